@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import let
+from claimyard.functions.expressions import let, named
 from claimyard.functions.money import MONEY, amount
 
 DOCUMENT = "map<string,string>"
@@ -30,7 +30,8 @@ def parse_document(text: Column) -> Column:
     On its own ``from_json`` ignores whatever follows the object and respells 1.50 as 1.5. Cheap tests pick out the
     few texts where either can happen, and only those take the slower way.
     """
-    nothing_follows = (F.instr(text, "}") == F.length(text)) | _is_one_value(text)
+    first_brace_is_last = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    nothing_follows = first_brace_is_last | _is_one_value(text)
     numbers_as_written = F.when(text.rlike(_INEXACT_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
     return F.from_json(F.when(nothing_follows, numbers_as_written.otherwise(text)), DOCUMENT, _STRICT_JSON)
 
@@ -41,14 +42,12 @@ def _is_one_value(text: Column) -> Column:
     return (alone == 1) & (followed == 2)
 
 
-def render_document(document: Column, numeric_keys: Sequence[str] = ()) -> Column:
-    """A document as one line of JSON, with the fields under ``numeric_keys`` as whole numbers."""
-
-    def typed(key: Column, value: Column) -> Column:
-        number = value.try_cast("bigint").cast("variant")
-        return F.when(key.isin(*numeric_keys), number).otherwise(value.cast("variant"))
-
-    return F.to_json(F.transform_values(document, typed))
+def render_document(document: Column, numeric_keys: Sequence[str]) -> Column:
+    """A document as one line of JSON: first the fields under ``numeric_keys`` as whole numbers, then the text fields."""
+    numbers = patch_of(**{key: document[key].try_cast("bigint") for key in numeric_keys})
+    texts = F.map_filter(document, lambda key, _: ~key.isin(*numeric_keys))
+    members = [F.btrim(F.to_json(fields), F.lit("{}")) for fields in (numbers, texts)]
+    return F.concat(F.lit("{"), F.btrim(F.concat_ws(",", *members), F.lit(",")), F.lit("}"))
 
 
 def patch_of(**fields: Column | str) -> Column:
@@ -100,3 +99,33 @@ def service_line_total(document: Column) -> Column:
     wide = "decimal(38,2)"
     charges = F.ifnull(F.map_values(F.map_filter(document, is_charge)), F.array())
     return F.aggregate(charges, F.lit(0).cast(wide), lambda so_far, text: so_far + amount(text)).try_cast(MONEY)
+
+
+def service_line_entries(document: Column) -> Column:
+    """A list with an element per line number, holding its (number, width, name, value) entries, shortest key first.
+
+    The entries are sorted once and cut where the number changes, so long claims cost no more per line than short ones.
+    """
+
+    def entry(field: Column) -> Column:
+        key = field["key"]
+        width = F.instr(key, "_")
+        parts = {
+            "number": F.substring(key, 3, width - 3).cast("int"),
+            "width": width,
+            "name": F.substr(key, width + 1),
+            "value": field["value"],
+        }
+        return F.struct(*named(parts))
+
+    def cut(entries: Column) -> Column:
+        def is_edge(place: Column) -> Column:
+            return ~F.get(entries, place - 1)["number"].eqNullSafe(F.get(entries, place)["number"])
+
+        def between(edges: Column) -> Column:
+            return F.transform(edges, lambda edge, index: F.slice(entries, edge + 1, F.get(edges, index + 1) - edge))
+
+        return F.array_compact(let(F.filter(F.sequence(F.lit(0), F.size(entries)), is_edge), between))
+
+    line_fields = F.filter(F.map_entries(document), lambda field: field["key"].rlike(r"(?s)\ALX\d{2,3}_."))
+    return let(F.sort_array(F.transform(line_fields, entry)), cut)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+from claimyard.operators.addresses import PostalIndex
 from claimyard.operators.feeds import FeedSpec
 from claimyard.operators.forms import RemitAddress
 from claimyard.operators.remittances import ResponseRules
@@ -31,6 +32,11 @@ def response_rules(warehouse: Warehouse) -> ResponseRules:
     return ResponseRules.from_lists(warehouse.lists, OWN_CHANNEL)
 
 
+def postal_index(warehouse: Warehouse) -> PostalIndex:
+    """The postal directory, ready for lookups."""
+    return PostalIndex.of(warehouse.table("address_directory"))
+
+
 def directories(warehouse: Warehouse) -> Directories:
     """The postal directory, the provider registry and the rule lists."""
-    return Directories(warehouse.table("address_directory"), warehouse.table("provider_registry"), warehouse.lists)
+    return Directories(postal_index(warehouse), warehouse.table("provider_registry"), warehouse.lists)

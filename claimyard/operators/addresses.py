@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,60 +19,71 @@ PATIENT_ADDRESS_FIELDS = ("patient_addr1", "patient_city", "patient_state", "pat
 # Up to this many streets that share a ZIP and a house number are compared directly; more are searched by spelling.
 FEW_STREETS = 16
 
+_BY_ZIP = ("_street", "_zip")
+_BY_PLACE = ("_street", "_city", "_state")
+
 
 def patient_address() -> Address:
     """The address in the columns ``PATIENT_ADDRESS_FIELDS``."""
     return Address(*map(F.col, PATIENT_ADDRESS_FIELDS))
 
 
+@dataclass(frozen=True)
+class PostalIndex:
+    """The directory entries that are the only distinct one for their street and ZIP, or street, city and state.
+
+    Leaving out all others means that a lookup never multiplies rows and never guesses at an ambiguous address.
+    """
+
+    by_zip: DataFrame
+    by_place: DataFrame
+
+    @classmethod
+    def of(cls, directory: DataFrame) -> PostalIndex:
+        """The index of a postal directory."""
+        entries = directory.select(
+            *named(_comparable(Address(*map(F.col, ("street", "city", "state"))))),
+            F.col("zip5").alias("_zip"),
+            F.struct(*DIRECTORY_COLUMNS).alias("entry"),
+        )
+
+        def sole_entries(keys: Sequence[str]) -> DataFrame:
+            is_sole = " AND ".join(["min(entry) = max(entry)", *[f"{key} != ''" for key in keys]])
+            return entries.groupBy(*keys).agg(F.expr(f"if({is_sole}, min(entry), NULL) AS entry")).where("entry IS NOT NULL")
+
+        return cls(sole_entries(_BY_ZIP), sole_entries(_BY_PLACE))
+
+    def stored(self) -> PostalIndex:
+        """The same index computed once, for a stream that consults it in every batch."""
+        return PostalIndex(materialize(self.by_zip, "postal-by-zip"), materialize(self.by_place, "postal-by-place"))
+
+
 def resolve_addresses(
-    rows: DataFrame, address: Address, directory: DataFrame, suffixes: Sequence[str] | None = None
+    rows: DataFrame, address: Address, postal: PostalIndex, suffixes: Sequence[str] | None = None
 ) -> DataFrame:
     """Add ``postal``, the directory entry for each row's address, and ``match_try``; both are null without a hit.
 
     Try 1 matches street and ZIP, if the address has one. Try 2 matches street, city and state. With ``suffixes``, try
-    3 repeats it without whatever follows the street suffix. A try hits only if exactly one distinct entry fits, so
-    rows are never multiplied and ambiguous addresses are never guessed.
+    3 repeats it without whatever follows the street suffix.
     """
-    entries = directory.select(
-        *named(_comparable(Address(*map(F.col, ("street", "city", "state"))))),
-        F.col("zip5").alias("_zip"),
-        F.struct(*DIRECTORY_COLUMNS).alias("entry"),
-    )
-    by_zip, by_place = ["_street", "_zip"], ["_street", "_city", "_state"]
-    places = _unambiguous(entries, by_place)
-
-    found = rows.withColumns(_comparable(address))
-    tries = []
+    tries = {}
     if address.zip_code is not None:
-        found = _try(found.withColumn("_zip", zip5(address.zip_code)), _unambiguous(entries, by_zip), by_zip, 1)
-        tries.append(1)
-    found = _try(found, places, by_place, 2)
-    tries.append(2)
+        tries[1] = (postal.by_zip, _BY_ZIP, {"_zip": zip5(address.zip_code)})
+    tries[2] = (postal.by_place, _BY_PLACE, {})
     if suffixes is not None:
-        found = _try(found.withColumn("_street", cut_after_suffix(F.col("_street"), suffixes)), places, by_place, 3)
-        tries.append(3)
-
-    hits = {number: F.col(f"_hit{number}") for number in tries}
-    return found.select(
-        *rows.columns,
-        F.coalesce(*[F.when(hit.isNotNull(), number) for number, hit in hits.items()]).alias("match_try"),
-        F.coalesce(*hits.values()).alias("postal"),
-    )
-
+        tries[3] = (postal.by_place, _BY_PLACE, {"_street": cut_after_suffix(F.col("_street"), suffixes)})
 
-def _comparable(address: Address) -> dict[str, Column]:
-    return {name: normalize_place(part) for name, part in zip(("_street", "_city", "_state"), address)}
-
-
-def _unambiguous(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have exactly one distinct entry, which is so where the least and the greatest are the same."""
-    extremes = entries.groupBy(*keys).agg(F.min("entry").alias("entry"), F.max("entry").alias("greatest"))
-    return extremes.where((F.col("entry") == F.col("greatest")) & (F.least(*keys) != "")).drop("greatest")
+    found = rows.withColumns(_comparable(address))
+    for number, (index, keys, new_keys) in tries.items():
+        hits = index.withColumnRenamed("entry", f"_hit{number}")
+        found = lookup(found.withColumns(new_keys), hits, keys, nulls_match=True)
+    first_hit = " ".join(f"WHEN _hit{number} IS NOT NULL THEN {number}" for number in tries)
+    entry = F.coalesce(*[f"_hit{number}" for number in tries])
+    return found.select(*rows.columns, F.expr(f"CASE {first_hit} END AS match_try"), entry.alias("postal"))
 
 
-def _try(rows: DataFrame, index: DataFrame, keys: Sequence[str], number: int) -> DataFrame:
-    return lookup(rows, index.withColumnRenamed("entry", f"_hit{number}"), keys)
+def _comparable(address: Address) -> dict[str, Column]:
+    return {name: normalize_place(part) for name, part in zip(_BY_PLACE, address)}
 
 
 def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.documents import parse_document, patch_document
+from claimyard.session import spread
 
 
 def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -19,7 +20,7 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 def with_document(rows: DataFrame) -> DataFrame:
     """Add ``document``, the fields of ``content``; it is null if the content is null or unreadable."""
-    return with_computed(rows, "document", parse_document(F.col("content")))
+    return with_computed(spread(rows), "document", parse_document(F.col("content")))
 
 
 def with_fields(rows: DataFrame, *keys: str) -> DataFrame:
@@ -33,5 +34,5 @@ def apply_patches(rows: DataFrame, patches: DataFrame, key: str, *, keep_others:
     ``patches`` has one row per key; its further columns are passed on. With ``keep_others`` the result is the whole
     table, in which all other rows are unchanged.
     """
-    joined = rows.join(patches, key, "left" if keep_others else "inner")
+    joined = spread(rows).join(patches, key, "left" if keep_others else "inner")
     return joined.withColumn("content", patch_document(F.col("content"), F.col("patch"))).drop("patch")

@@ -15,6 +15,7 @@ from claimyard.functions.text import or_empty
 from claimyard.operators.documents import with_computed, with_fields
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import number_rows
+from claimyard.session import spread
 
 LINE = ("file_name", "line_no")
 
@@ -49,7 +50,7 @@ def parse_dumps(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     opens = line.substr(1, 7).rlike(r"\A\s*\{")
     outcome = F.when(F.isnotnull("document"), "claim").when(opens, "malformed").otherwise("skipped")
-    parsed = with_computed(lines, "document", F.when(opens, parse_document(line)))
+    parsed = with_computed(spread(lines), "document", F.when(opens, parse_document(line)))
     return with_fields(parsed, "vx_pm_sk", "cust_id", "pat_acct").withColumn("outcome", outcome)
 
 

@@ -19,7 +19,7 @@ from claimyard.functions.text import WORD_CHARACTERS, or_empty, split_record, st
 from claimyard.operators.documents import with_computed
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import keep_first
-from claimyard.session import materialize
+from claimyard.session import materialize, spread
 from claimyard.sources.lists import LookupLists
 
 RECORD = ("file_name", "line_no")
@@ -58,10 +58,13 @@ class FeedSpec:
 
 
 def cleaned_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line in upper case, without spaces and quotes. It is found by number, without sorting text."""
+    """Each file's first line in upper case, without spaces and quotes.
+
+    The first line numbers are found and stored beforehand, so that the text itself is neither sorted nor shuffled.
+    """
     files = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), (F.count("*") - 1).alias("data_lines"))
     header = F.upper(F.regexp_replace(strip(F.col("line")), "[ '\"]", ""))
-    return lines.join(files, list(RECORD)).select(
+    return lines.join(materialize(files, "first-lines"), list(RECORD)).select(
         "file_name", F.col("line_no").alias("header_line_no"), header.alias("header"), "data_lines"
     )
 
@@ -132,15 +135,15 @@ class Feed:
         self._columns = list(dict.fromkeys(column for layout in self._layouts for column in layout.columns))
         digests = constant([layout.sha256 for layout in self._layouts], "array<string>")
         files = accepted.select("file_name", "header_line_no", F.array_position(digests, F.col("sha256")).alias("layout"))
-        self._data = lines.join(files, "file_name").where("line_no > header_line_no").select(*RECORD, "layout", "line")
+        self._data = spread(lines).join(files, "file_name").where("line_no > header_line_no").select(*RECORD, "layout", "line")
 
     def position(self, column: str) -> int:
-        """Where a feed column lies in ``cells``, or -1 if no file has it."""
-        return self._columns.index(column) if column in self._columns else -1
+        """Where a feed column lies in ``cells``; a last, empty cell stands for all columns that no file has."""
+        return self._columns.index(column) if column in self._columns else len(self._columns)
 
     def cell(self, column: str | Column) -> Column:
         """The raw text of a feed column, given by name or by position; '' if it is missing."""
-        return or_empty(F.get("cells", self.position(column) if isinstance(column, str) else column))
+        return F.expr(f"cells[{self.position(column)}]") if isinstance(column, str) else F.get("cells", column)
 
     def field(self, key: str) -> Column:
         """The stripped text of the feed column behind a document key."""
@@ -196,12 +199,15 @@ class Feed:
         return cells
 
     def _cells_in(self, layout: _Layout) -> Column:
+        width = len(layout.columns)
+
         def arranged(fields: Column) -> Column:
-            complete = F.size(fields) == len(layout.columns)
+            complete = F.size(fields) == width + 1
             if layout.columns == self._columns:
                 return F.when(complete, fields)
             places = {column: place for place, column in enumerate(layout.columns)}
-            sources = constant([places.get(column, -1) for column in self._columns], "array<int>")
-            return F.when(complete, F.transform(sources, lambda place: F.get(fields, place)))
+            sources = constant([*(places.get(column, width) for column in self._columns), width], "array<int>")
+            return F.when(complete, F.transform(sources, lambda place: fields[place]))
 
-        return let(split_record(F.col("line"), layout.delimiter), arranged)
+        with_empty_cell = F.concat("line", F.lit(layout.delimiter))
+        return let(split_record(with_empty_cell, layout.delimiter), arranged)

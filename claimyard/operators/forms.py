@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import is_true, named
 from claimyard.functions.text import digits
+from claimyard.operators.joins import lookup
+from claimyard.operators.ranking import first_per_group
+from claimyard.sources.scans import PAGE_BREAK
 
-PAGE_BREAK = "\f"
 ROUTED_STATUSES = ("verified", "verified_addr")
 
 
@@ -26,12 +28,23 @@ class RemitAddress:
     zip4: str
 
 
-def verify_forms(lines: DataFrame, remit_to: RemitAddress) -> DataFrame:
-    """Judge each form's first page: 'verified', 'verified_addr' if only the address is right, or 'unverified'.
+def _from_page(lines: DataFrame, page: int) -> DataFrame:
+    """The forms as if they began on a later page: everything before it is blank."""
+    line, line_no, start = F.col("line"), F.col("line_no"), F.col("page_start")
+    breaks = first_per_group(lines.where(line.startswith(PAGE_BREAK)), ["file_name"], "line_no", page - 1, "break_no")
+    starts = breaks.where(F.col("break_no") == page - 1).select("file_name", line_no.alias("page_start"))
+    text = F.when(line_no == start, F.substr(line, F.lit(2))).when(line_no > start, line).otherwise("")
+    return lookup(lines, starts, ["file_name"]).withColumn("line", text)
+
+
+def verify_forms(lines: DataFrame, remit_to: RemitAddress, page: int = 1) -> DataFrame:
+    """Judge one page of each form: 'verified', 'verified_addr' if only the address is right, or 'unverified'.
 
     The tax id is the first line of exactly nine digits, other than the ZIP+4, that also occur in the file's name. One
     aggregation finds the first match of each kind and the first page break, so a form's lines are never gathered.
     """
+    if page > 1:
+        lines = _from_page(lines, page)
     line, line_no = F.col("line"), F.col("line_no")
     numerals = digits(line)
     is_tax_id = (

@@ -16,6 +16,7 @@ from claimyard.functions.text import or_empty, remove
 from claimyard.operators.documents import with_computed, with_document, with_fields
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import keep_first
+from claimyard.session import spread
 
 OPEN_STATUSES = ("PB", "W")
 
@@ -104,9 +105,10 @@ def unknown_codes(waiting: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def match_codes(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every record's distinct diagnosis codes, with their first place in its list and their first description."""
-    pieces = F.split(normalize_codes(parse_document(F.col("content"))["diagnoses"]), ",")
+    pieces = F.split(normalize_codes(F.col("document")["diagnoses"]), ",")
     codes = (
-        with_computed(records, "pieces", pieces)
+        with_document(records)
+        .withColumn("pieces", pieces)
         .selectExpr("pm_sk", "pieces", "explode(array_distinct(array_remove(pieces, ''))) AS code")
         .selectExpr("pm_sk", "code", "int(array_position(pieces, code)) AS code_position")
     )
@@ -134,6 +136,6 @@ def apply_corrections(records: DataFrame, patches: DataFrame) -> DataFrame:
     """All records, with their (pm_sk, patch) merged in if they are open and readable, and ``fields_patched``."""
     content, patch = F.col("content"), F.col("patch")
     applies = patch.isNotNull() & _is_open() & parse_document(content).isNotNull()
-    guarded = records.join(patches, "pm_sk", "left").withColumn("patch", F.when(applies, patch))
+    guarded = spread(records).join(patches, "pm_sk", "left").withColumn("patch", F.when(applies, patch))
     patched = {"content": patch_document(content, patch), "fields_patched": F.zeroifnull(F.array_size(F.map_keys(patch)))}
     return guarded.withColumns(patched).drop("patch")

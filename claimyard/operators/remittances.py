@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.codes import claim_class, remittance_fields
-from claimyard.functions.documents import parse_document
 from claimyard.functions.expressions import any_of, yes_no
 from claimyard.functions.money import format_dollars, whole_dollars
 from claimyard.functions.text import Rules, contains_any
+from claimyard.operators.documents import with_document
 from claimyard.operators.joins import having, lookup
 from claimyard.operators.ranking import group_max, latest_per_group
 from claimyard.sources.lists import LookupLists
@@ -111,8 +111,8 @@ def summarize_latest(latest_responses: DataFrame, more: Sequence[Column] = ()) -
 
 def with_claim_class(responses: DataFrame, records: DataFrame) -> DataFrame:
     """Add the billing record's party (``fp_tp``) and claim class (``inst_prof``); both are null without a record."""
-    inst_prof = claim_class(parse_document(F.col("content"))["claim_type"])
-    classes = records.select("pm_sk", "cust_id", F.col("claim_type").alias("fp_tp"), inst_prof.alias("inst_prof"))
+    inst_prof = claim_class(F.col("document")["claim_type"]).alias("inst_prof")
+    classes = with_document(records).select("pm_sk", "cust_id", F.col("claim_type").alias("fp_tp"), inst_prof)
     return responses.join(classes, ["pm_sk", "cust_id"], "left")
 
 

@@ -21,7 +21,7 @@ from claimyard.functions.documents import merge_patches, patch_of, service_line_
 from claimyard.functions.expressions import any_of, is_true, named
 from claimyard.functions.money import REPAIR_TOLERANCE, amount, charge_verdict
 from claimyard.functions.text import contains_any, non_empty, or_empty
-from claimyard.operators.addresses import patient_address, resolve_addresses
+from claimyard.operators.addresses import PostalIndex, patient_address, resolve_addresses
 from claimyard.operators.documents import with_computed, with_fields
 from claimyard.operators.facilities import resolve_facilities
 from claimyard.operators.joins import lookup
@@ -51,7 +51,7 @@ UNLISTED_PLACES = (("DPO", "AE"),)
 class Directories:
     """What repairs look things up in."""
 
-    addresses: DataFrame
+    postal: PostalIndex
     providers: DataFrame
     lists: LookupLists
 
@@ -101,7 +101,7 @@ def repair_city_state(
     allowed = doubtful & any_of((address.city == city) & (address.state == state) for city, state in unlisted)
     found = doubtful & postal.isNotNull()
     corrected = _solved(patient_city=postal["city"], patient_state=postal["state"])
-    return resolve_addresses(bills, address, directories.addresses, directories.lists.terms("street_suffix")).select(
+    return resolve_addresses(bills, address, directories.postal, directories.lists.terms("street_suffix")).select(
         *bills.columns,
         F.when(allowed, "allowed").when(found, "fixed").when(doubtful, "unresolved").alias("city_state_outcome"),
         F.when(allowed, _solved()).when(found, corrected).alias("city_state_patch"),
@@ -210,7 +210,7 @@ def fill_facility_map(facility_map: DataFrame, decided: DataFrame) -> DataFrame:
     return lookup(facility_map, found.distinct(), keys).withColumn("canonical_name", filled).drop("found_name")
 
 
-def fix_bad_cities(bills: DataFrame, directory: DataFrame) -> DataFrame:
+def fix_bad_cities(bills: DataFrame, directory: PostalIndex) -> DataFrame:
     """The stricter city repair, adding ``city_fixed`` and ``patch``.
 
     The reason shown to staff must quote a wrong city, and the street must match in full. A fixed bill is released

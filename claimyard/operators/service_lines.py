@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.codes import zero_pad
 from claimyard.functions.dates import compact_date, parse_compact_date
-from claimyard.functions.documents import service_line_total
+from claimyard.functions.documents import service_line_entries, service_line_total
 from claimyard.functions.expressions import constant, let, named
 from claimyard.functions.money import amount, charge_verdict, discrepancy, total
 from claimyard.functions.text import strip
@@ -69,28 +69,20 @@ def gather_service_lines(lines: DataFrame, lines_per_part: int | None = None) ->
 
 def explode_service_lines(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A typed row for each line number in each record's document. LX01 and LX001 are one line; the shorter key wins."""
-    document, number = F.col("document"), F.col("line_number")
-    numbers = F.transform(
-        F.map_keys(document), lambda key: F.regexp_extract(key, r"(?s)\ALX(\d{2,3})_.", 1).try_cast("int")
-    )
-    lines = (
-        with_document(records)
-        .select(*keys, document, F.explode(F.array_distinct(F.array_compact(numbers))).alias("line_number"))
-        .withColumns({"short": F.format_string("LX%02d_", number), "long": F.format_string("LX%03d_", number)})
-    )
+    lines = with_document(records).select(*keys, F.explode(service_line_entries(F.col("document"))).alias("entries"))
 
     def field(name: str) -> Column:
-        short_key, long_key = (F.concat(prefix, F.lit(name)) for prefix in ("short", "long"))
-        return F.when(F.map_contains_key(document, short_key), document[short_key]).otherwise(document[long_key])
+        return F.expr(f"get(entries.value, int(array_position(entries.name, '{name}')) - 1)")
 
     quantity = field("unit_quantity")
     typed = {
+        "line_number": F.expr("entries[0].number"),
         "service_date": parse_compact_date(field("service_date")),
         **{name: field(name) for name in ("revenue_code", "cpt_code", "modifier1")},
         **{name: amount(field(name)) for name in ("charge", "non_covered_charge")},
         "unit_quantity": F.when(quantity.rlike(r"\A\d{1,9}\z"), quantity.try_cast("int")),
     }
-    return lines.select(*keys, number, *named(typed))
+    return lines.select(*keys, *named(typed))
 
 
 def with_charge_verdict(totals: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from claimyard.functions.addresses import split_address
 from claimyard.functions.expressions import named
 from claimyard.functions.names import NAME_LIMIT, Abbreviations, abbreviate_name
 from claimyard.functions.text import strip
-from claimyard.operators.addresses import resolve_addresses
+from claimyard.operators.addresses import PostalIndex, resolve_addresses
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import keep_last
 from claimyard.sources.lists import LookupLists
@@ -63,7 +63,7 @@ def propose_names(logs: DataFrame, rules: Abbreviations) -> DataFrame:
     return proposed.withColumns(columns).select(*_RESOLUTION)
 
 
-def propose_zips(logs: DataFrame, directory: DataFrame, suffixes: Sequence[str] | None = None) -> DataFrame:
+def propose_zips(logs: DataFrame, directory: PostalIndex, suffixes: Sequence[str] | None = None) -> DataFrame:
     """The ``zip5`` for the last open request of each key in each log; a miss leaves the ``change_line`` without a note.
 
     With ``suffixes`` a missed address is tried again without whatever follows its street suffix.
@@ -79,7 +79,7 @@ def propose_zips(logs: DataFrame, directory: DataFrame, suffixes: Sequence[str]
     return resolved.select(*requests.columns, "postal.zip5", change_line.alias("change_line"))
 
 
-def resolve_requests(logs: DataFrame, directory: DataFrame, lists: LookupLists) -> DataFrame:
+def resolve_requests(logs: DataFrame, directory: PostalIndex, lists: LookupLists) -> DataFrame:
     """The answers to both kinds of request, 'name' and 'zip', each with its ``proposal`` and ``change_line``."""
     zips = propose_zips(logs, directory, lists.terms("street_suffix")).withColumns(
         {"kind": F.lit("zip"), "pm_sk": _record_key(F.col("request_key")), "proposal": F.col("zip5")}
@@ -110,12 +110,16 @@ def change_logs(resolutions: DataFrame, counts: DataFrame) -> DataFrame:
     """The lines of every log's change log by ``section``: names, ZIPs, then the counts."""
     section = F.when(F.col("kind") == "name", 1).otherwise(2)
     answers = resolutions.select("file_name", section.alias("section"), "line_no", F.col("change_line").alias("line"))
-    footer = F.format_string("names changed %d, remaining %d; zips changed %d, remaining %d", *_COUNTS)
-    footers = counts.select("file_name", *named({"section": F.lit(3), "line_no": F.lit(1), "line": footer}))
-    return answers.unionByName(footers)
+    return answers.unionByName(count_lines(counts))
 
 
-def annotate_zips(logs: DataFrame, directory: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+def count_lines(counts: DataFrame) -> DataFrame:
+    """The last line of every log's change log."""
+    line = F.format_string("names changed %d, remaining %d; zips changed %d, remaining %d", *_COUNTS)
+    return counts.select("file_name", *named({"section": F.lit(3), "line_no": F.lit(1), "line": line}))
+
+
+def annotate_zips(logs: DataFrame, directory: PostalIndex, suffixes: Sequence[str]) -> DataFrame:
     """The logs with their open ZIP requests replaced by the answers to them."""
     answers = propose_zips(logs, directory, suffixes).selectExpr("file_name", "line_no", "change_line AS line")
     return logs.where(~_is_zip_request(F.col("line"))).unionByName(answers)

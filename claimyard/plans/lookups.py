@@ -1,0 +1,68 @@
+"""Growing the lookup tables from web services, so that all other jobs can join instead of calling."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimyard.functions.addresses import normalize_place, zip5
+from claimyard.functions.documents import patch_of
+from claimyard.functions.text import or_empty
+from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS
+from claimyard.operators.counties import search_text
+from claimyard.operators.documents import with_document
+from claimyard.operators.joins import lacking
+from claimyard.sources.services import Service, call_service
+from claimyard.sources.store import Output, Store
+from claimyard.sources.warehouse import SCHEMAS
+
+# Each lookup table and the fields of its entries. Its service answers with one such JSON object or a list of them.
+LOOKUP_TABLES = {
+    "address_directory": SCHEMAS["address_directory"],
+    "provider_registry": SCHEMAS["provider_registry"],
+    "gazetteer": "lat double, lon double",
+}
+
+
+def wanted_lookups(bills: DataFrame, mandates: DataFrame) -> DataFrame:
+    """The distinct (table_name, request): patient addresses as 'STREET,CITY,ST,ZIP', provider ids and 'COUNTY, ST'."""
+    document = F.col("document")
+    *place, zip_code = (or_empty(document[key]) for key in PATIENT_ADDRESS_FIELDS)
+    street, city, state = map(normalize_place, place)
+    address = F.when(street != "", F.concat_ws(",", street, city, state, zip5(zip_code)))
+    per_bill = F.explode(patch_of(address_directory=address, provider_registry=document["facility_npi"]))
+    from_bills = with_document(bills).select(per_bill.alias("table_name", "request"))
+    from_counties = mandates.select(F.lit("gazetteer").alias("table_name"), F.upper(search_text()).alias("request"))
+    return from_bills.unionByName(from_counties).where("request != ''").distinct()
+
+
+def refresh_lookups(bills: DataFrame, mandates: DataFrame, services: Mapping[str, Service], store: Store) -> Output:
+    """Send each request that the store has no answer to, once, to the service of its lookup table.
+
+    Publishes the ``answers`` and the new entries of each table, whose whole is ``store.appended(name)``. 'unknown' is
+    an answer too; only failed calls are repeated by the next run. A task that is lost repeats its own calls.
+    """
+    keys = ["table_name", "request"]
+    wanted = wanted_lookups(bills, mandates)
+    if store.paths("answers"):
+        wanted = lacking(wanted, store.appended("answers").where("status != 'failed'").select(keys), keys)
+    with store.next() as output:
+        requests = output.save("requests", wanted)
+        calls = [
+            call_service(requests.where(F.col("table_name") == name), service).select(F.lit(name).alias("table_name"), "*")
+            for name, service in services.items()
+        ]
+        answers = output.save("answers", functools.reduce(DataFrame.unionByName, calls))
+        for name in services:
+            output.add(name, _entries(answers, name))
+    return output
+
+
+def _entries(answers: DataFrame, name: str) -> DataFrame:
+    """Typed entries, each with its request as ``term`` and its rank within the answer as ``entry_id``."""
+    listed = F.from_json("answer", f"array<struct<{LOOKUP_TABLES[name]}>>")
+    ranked = answers.where(F.col("table_name") == name).select("request", F.posexplode(listed).alias("entry_id", "entry"))
+    return ranked.selectExpr("request AS term", "entry_id", "entry.*")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.money import amount, total
 from claimyard.operators import dumps, worklogs
+from claimyard.operators.addresses import PostalIndex
 from claimyard.sources.delimited import PIPES
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import read_written_lines, write_files, write_lines
@@ -73,7 +74,7 @@ def drop_unresolved(lines: DataFrame, logs: DataFrame, output_dir: str) -> Outpu
 
 
 def resolve_then_drop(
-    lines: DataFrame, logs: DataFrame, directory: DataFrame, suffixes: Sequence[str], output_dir: str
+    lines: DataFrame, logs: DataFrame, directory: PostalIndex, suffixes: Sequence[str], output_dir: str
 ) -> Output:
     """Answer the ZIP requests in ``annotated_logs``, and remove only the claims that those still flag.
 

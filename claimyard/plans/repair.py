@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimyard.operators import bills as queues
 from claimyard.operators import repairs
+from claimyard.operators.addresses import PostalIndex
 from claimyard.operators.documents import apply_patches
 from claimyard.operators.joins import lookup
 from claimyard.operators.repairs import REPAIRED_FIELDS, Directories
@@ -72,7 +73,7 @@ def build_facility_map(bills: DataFrame, directories: Directories, run_date: dat
 
 
 def release_city_fixes(
-    bills: DataFrame, customers: DataFrame, directory: DataFrame, run_date: datetime.date, output_dir: str
+    bills: DataFrame, customers: DataFrame, directory: PostalIndex, run_date: datetime.date, output_dir: str
 ) -> Output:
     """Correct wrong cities, and export each customer's batch if every bill in it is fixed and professional.
 

@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.operators import worklogs
+from claimyard.operators.addresses import PostalIndex
 from claimyard.sources.lists import LookupLists
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import write_files
 
 
-def resolve_logs(logs: DataFrame, directory: DataFrame, lists: LookupLists, output_dir: str) -> Output:
-    """Propose short names and missing ZIPs. Publishes all ``change_logs`` and the datasets of ``add_resolutions``."""
+def resolve_logs(logs: DataFrame, directory: PostalIndex, lists: LookupLists, output_dir: str) -> Output:
+    """Propose short company names and missing ZIP codes; see ``add_resolutions`` for the datasets."""
     with Store(logs.sparkSession, output_dir).next() as output:
-        resolutions, counts = add_resolutions(output, logs, directory, lists)
-        output.add("change_logs", worklogs.change_logs(resolutions, counts), _write_change_logs)
+        add_resolutions(output, logs, directory, lists)
     return output
 
 
-def add_resolutions(output: Output, logs: DataFrame, directory: DataFrame, lists: LookupLists) -> tuple[DataFrame, DataFrame]:
-    """Add and return the tables ``resolutions`` and ``counts``; ``outgoing`` gets the change logs that hold a request."""
+def add_resolutions(output: Output, logs: DataFrame, directory: PostalIndex, lists: LookupLists) -> None:
+    """Add the tables ``resolutions`` and ``counts``, and a change log for every log.
+
+    Change logs that hold a request go to ``outgoing``; the others, which have only their counts, to ``withheld``.
+    """
     resolutions = output.save("resolutions", worklogs.resolve_requests(logs, directory, lists))
     counts = output.save("counts", worklogs.run_counts(logs, resolutions))
     output.add("outgoing", worklogs.change_logs(resolutions, counts.where("released")), _write_change_logs)
-    return resolutions, counts
+    output.add("withheld", worklogs.count_lines(counts.where("NOT released")), _write_change_logs)
 
 
 def _write_change_logs(lines: DataFrame, path: str) -> None:
     write_files(lines, path, section=F.col("section"))
 
 
-def fill_zips(logs: DataFrame, directory: DataFrame, output_dir: str) -> Output:
+def fill_zips(logs: DataFrame, directory: PostalIndex, output_dir: str) -> Output:
     """Answer only the ZIP requests, without a second try. Publishes ``zips``, ``change_logs`` and ``counts``."""
     with Store(logs.sparkSession, output_dir).next() as output:
         zips = output.save("zips", worklogs.propose_zips(logs, directory))

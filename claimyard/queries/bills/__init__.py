@@ -30,8 +30,8 @@ def _decisions(warehouse: Warehouse) -> DataFrame:
 
 
 def _city_fix_run(warehouse: Warehouse) -> Output:
-    tables = map(warehouse.table, ("raw_bills", "customers", "address_directory"))
-    return repair.release_city_fixes(*tables, RUN_DATE, scratch_path(warehouse.spark, "city-fixes"))
+    bills, customers, directory = warehouse.table("raw_bills"), warehouse.table("customers"), office.postal_index(warehouse)
+    return repair.release_city_fixes(bills, customers, directory, RUN_DATE, scratch_path(warehouse.spark, "city-fixes"))
 
 
 def _stored_bills(warehouse: Warehouse) -> KeyedTable:
@@ -147,6 +147,13 @@ def release_city_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.select("id", "cust_id", "cust_name", "patient_city", "patient_state", *_FLAGS, "city_fixed", "released")
 
 
+def summarize_release_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each customer's batch of city fixes is exported or held back: its fixed, professional and total bills."""
+    warehouse = Warehouse(spark, data_dir)
+    staged = repairs.repair_inputs(queues.stage(warehouse.table("raw_bills"), RUN_DATE))
+    return repairs.release_batches(repairs.fix_bad_cities(staged, office.postal_index(warehouse)))
+
+
 def load_released_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's queue sizes before and after the released city fixes are loaded as accepted."""
     warehouse = Warehouse(spark, data_dir)

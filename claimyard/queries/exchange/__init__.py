@@ -1,11 +1,11 @@
-"""Queries on extracts, converted files and configuration workbooks."""
+"""Queries on extracts, snapshots, converted files and configuration workbooks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.operators.exchange import readable_rows
-from claimyard.plans import exchange
+from claimyard.plans import exchange, snapshot
 from claimyard.session import scratch_path
 from claimyard.sources.delimited import WINDOWS_PIPES
 from claimyard.sources.warehouse import Warehouse
@@ -40,3 +40,9 @@ def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account-return rules on which the workbooks and the customers' stored configuration disagree."""
     tables = map(Warehouse(spark, data_dir).table, ("workbooks", "customers"))
     return exchange.find_config_drift(*tables, scratch_path(spark, "drift")).read("differences")
+
+
+def snapshot_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, types and counts of a snapshot of the billing tables, taken here from the warehouse folder."""
+    tables = {name: Warehouse(spark, data_dir).table(name) for name in snapshot.BILLING_TABLES}
+    return snapshot.snapshot_tables(spark, tables, scratch_path(spark, "snapshot")).read("manifest")

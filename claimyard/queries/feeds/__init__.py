@@ -74,9 +74,14 @@ def total_feed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_claims.claim_columns(feed_claims.claims_with_payers(feed), feed_claims.payment_fields(feed))
 
 
+def number_feed_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming claim's service lines, one numbered row each, for claims too long to hold in one value."""
+    return service_lines.feed_service_lines(_feed(spark, data_dir))
+
+
 def attach_feed_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming claim's records as numbered service-line keys for its document."""
-    return service_lines.gather_service_lines(service_lines.feed_service_lines(_feed(spark, data_dir)))
+    return service_lines.gather_service_lines(number_feed_service_lines(spark, data_dir))
 
 
 def feed_date_digits(spark: SparkSession, data_dir: str) -> DataFrame:

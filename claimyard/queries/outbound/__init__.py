@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimyard.office import RUN_DATE
+from claimyard.office import RUN_DATE, postal_index
 from claimyard.operators import dumps, worklogs
 from claimyard.operators.dumps import LINE
 from claimyard.plans import outbound
@@ -59,7 +59,7 @@ def summarize_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_then_drop_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each outgoing claim is kept, removed, or rescued by answering the logs' ZIP requests first."""
     warehouse = Warehouse(spark, data_dir)
-    directory, suffixes = warehouse.table("address_directory"), warehouse.lists.terms("street_suffix")
+    directory, suffixes = postal_index(warehouse), warehouse.lists.terms("street_suffix")
     output = outbound.resolve_then_drop(
         warehouse.lines("dump"), warehouse.lines("log"), directory, suffixes, scratch_path(spark, "rescue")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.functions.addresses import canonical_address
+from claimyard.office import postal_index
 from claimyard.operators import addresses, service_lines
 from claimyard.operators import records as billing
 from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS, patient_address
@@ -30,7 +31,7 @@ def _diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _resolved_patients(warehouse: Warehouse) -> DataFrame:
     patients = with_fields(with_document(warehouse.table("pre_billing")), *PATIENT_ADDRESS_FIELDS)
-    directory, suffixes = warehouse.table("address_directory"), warehouse.lists.terms("street_suffix")
+    directory, suffixes = postal_index(warehouse), warehouse.lists.terms("street_suffix")
     return addresses.resolve_addresses(patients.select("pm_sk", *PATIENT_ADDRESS_FIELDS), patient_address(), directory, suffixes)
 
 

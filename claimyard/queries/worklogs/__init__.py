@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimyard.office import postal_index
 from claimyard.operators.worklogs import resolve_requests, run_counts
 from claimyard.plans.worklogs import fill_zips, resolve_logs
 from claimyard.session import scratch_path
@@ -14,26 +15,26 @@ from claimyard.streaming import files as file_streams
 def resolve_billing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short form for each overlong company name in the logs, and a ZIP for each address without one."""
     warehouse = Warehouse(spark, data_dir)
-    logs, directory = warehouse.lines("log"), warehouse.table("address_directory")
+    logs, directory = warehouse.lines("log"), postal_index(warehouse)
     return resolve_logs(logs, directory, warehouse.lists, scratch_path(spark, "change-logs")).read("resolutions")
 
 
 def fill_log_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ZIP of each address that the logs list without one, where the full street matches."""
     warehouse = Warehouse(spark, data_dir)
-    return fill_zips(warehouse.lines("log"), warehouse.table("address_directory"), scratch_path(spark, "zips")).read("zips")
+    return fill_zips(warehouse.lines("log"), postal_index(warehouse), scratch_path(spark, "zips")).read("zips")
 
 
 def summarize_log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved and remaining requests per log, and whether its change log is handed on."""
     warehouse = Warehouse(spark, data_dir)
     logs = warehouse.lines("log")
-    return run_counts(logs, resolve_requests(logs, warehouse.table("address_directory"), warehouse.lists))
+    return run_counts(logs, resolve_requests(logs, postal_index(warehouse), warehouse.lists))
 
 
 def stream_log_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that result from reading the logs as a stream."""
     warehouse = Warehouse(spark, data_dir)
-    logs, directory = warehouse.line_stream("log"), warehouse.table("address_directory")
+    logs, directory = warehouse.line_stream("log"), postal_index(warehouse)
     store = file_streams.resolve_logs(logs, directory, warehouse.lists, scratch_path(spark, "log-stream"))
     return store.appended("resolutions")

@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder in which jobs keep intermediate tables."""
+"""The Spark session, its cores, and the shared folder in which jobs keep intermediate tables."""
 
 from __future__ import annotations
 
@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One task reads a whole Parquet row group, which can be this large. A share below the second size is not worth a task.
+_ROW_GROUP_BYTES = 128 << 20
+_TASK_BYTES = 200 << 10
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; ``spark-submit`` supplies the master if none is given."""
@@ -45,6 +49,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows among all cores ahead of costly work, if they come from too few row groups to keep the cores busy.
+
+    A large input is parallel as it is, and passes without a shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(cores, size // _TASK_BYTES)
+    if size > cores * _ROW_GROUP_BYTES or tasks < 2 or tasks <= len(rows.inputFiles()):
+        return rows
+    return rows.repartition(tasks)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -1,0 +1,118 @@
+"""Scanned PDF forms as lines of text.
+
+Rendering a PDF and recognising characters are left to engines installed on the executors. Spark shares the pages among
+them, however unevenly they are spread over the files, and puts the text back in order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from claimyard.session import spread
+
+PAGE_BREAK = "\f"
+
+_PAGES = pa.schema(
+    {"file_name": pa.string(), "page_no": pa.int32(), "width": pa.int32(), "ink": pa.binary(), "problem": pa.string()}
+)
+_DARKEST_PAPER = 128
+
+
+def render_with_poppler(content: bytes, dots_per_inch: int) -> Iterator[np.ndarray]:
+    """Grey pages by way of the optional package ``pdf2image``, one at a time."""
+    import pdf2image
+
+    try:
+        for page in range(1, pdf2image.pdfinfo_from_bytes(content)["Pages"] + 1):
+            (image,) = pdf2image.convert_from_bytes(content, dots_per_inch, first_page=page, last_page=page, grayscale=True)
+            yield np.asarray(image)
+    except (pdf2image.exceptions.PDFPageCountError, pdf2image.exceptions.PDFSyntaxError) as error:
+        raise ValueError(str(error)) from error
+
+
+def read_with_tesseract(page: np.ndarray) -> str:
+    """The text of a grey page by way of the optional package ``pytesseract``."""
+    import pytesseract
+
+    return pytesseract.image_to_string(page).rstrip("\n\f")
+
+
+@dataclass(frozen=True)
+class Scanner:
+    """``render`` yields a PDF's pages as grey arrays or raises ``ValueError``; ``read`` gives the text of one.
+
+    A straight stroke of at least ``rule_inches``, which is longer than any printed character, is a ruled line.
+    """
+
+    render: Callable[[bytes, int], Iterable[np.ndarray]] = render_with_poppler
+    read: Callable[[np.ndarray], str] = read_with_tesseract
+    dots_per_inch: int = 500
+    rule_inches: float = 0.2
+
+
+def without_ruled_lines(ink: np.ndarray, length: int) -> np.ndarray:
+    """A boolean image without its horizontal and vertical runs of ``length`` or more, such as boxes around digits."""
+    return ink & ~_long_runs(ink, length) & ~_long_runs(ink.T, length).T
+
+
+def _long_runs(ink: np.ndarray, length: int) -> np.ndarray:
+    edges = np.diff(np.pad(ink, ((0, 0), (1, 1))).astype(np.int8)).ravel()
+    starts, ends = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
+    short = ends - starts < length
+    edges[starts[short]] = edges[ends[short]] = 0
+    return edges.cumsum(dtype=np.int8).reshape(len(ink), -1)[:, :-1] > 0
+
+
+def render_pages(files: DataFrame, scanner: Scanner) -> DataFrame:
+    """(file_name, page_no, width, ink, problem): black-and-white pages at a bit per dot, and what stopped a broken file."""
+
+    def pages(name: str, content: bytes) -> Iterator[dict]:
+        try:
+            for number, grey in enumerate(scanner.render(content, scanner.dots_per_inch), 1):
+                ink = np.packbits(grey < _DARKEST_PAPER, axis=1).tobytes()
+                yield {"file_name": name, "page_no": number, "width": grey.shape[1], "ink": ink}
+        except ValueError as error:
+            yield {"file_name": name, "problem": str(error)}
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                for page in pages(name.as_py(), content.as_py()):
+                    yield pa.RecordBatch.from_pylist([page], _PAGES)
+
+    schema = "file_name string, page_no int, width int, ink binary, problem string"
+    return spread(files.select("file_name", "content")).mapInArrow(render, schema)
+
+
+def read_pages(pages: DataFrame, scanner: Scanner) -> DataFrame:
+    """(file_name, page_no, text) of rendered pages, read after their ruled lines have been erased."""
+    rule_length = int(scanner.rule_inches * scanner.dots_per_inch)
+
+    def text(width: int, packed: bytes) -> str:
+        rows = np.frombuffer(packed, np.uint8).reshape(-1, (width + 7) // 8)
+        ink = without_ruled_lines(np.unpackbits(rows, axis=1, count=width).view(bool), rule_length)
+        return scanner.read(np.where(ink, np.uint8(0), np.uint8(255)))
+
+    @F.arrow_udf("string")
+    def read(widths: pa.Array, inks: pa.Array) -> pa.Array:
+        return pa.array([text(width.as_py(), ink.as_py()) for width, ink in zip(widths, inks)], pa.string())
+
+    shared = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "file_name", "page_no")
+    return shared.select("file_name", "page_no", read("width", "ink").alias("text"))
+
+
+def page_lines(texts: DataFrame) -> DataFrame:
+    """Page texts as (file_name, line_no, line); every page but the first opens with a form feed."""
+    page = ["file_name", "page_no"]
+    opening = F.when(F.col("page_no") > 1, PAGE_BREAK)
+    split = texts.select(*page, F.split(F.concat_ws("", opening, "text"), r"\r\n?|\n").alias("lines"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("page_no"))
+    offsets = split.selectExpr(*page, "size(lines) AS size").select(*page, (lines_so_far - F.col("size")).alias("earlier"))
+    lines = split.join(offsets, page).select("file_name", "earlier", F.posexplode("lines").alias("place", "line"))
+    return lines.selectExpr("file_name", "earlier + place + 1 AS line_no", "line")

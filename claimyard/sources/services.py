@@ -1,0 +1,76 @@
+"""Asking a web service from the executors, within the limits that its provider sets."""
+
+from __future__ import annotations
+
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from http import HTTPStatus
+from http.client import HTTPException
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_ANSWERS = pa.schema({"request": pa.string(), "status": pa.string(), "answer": pa.string()})
+
+
+@dataclass(frozen=True)
+class Service:
+    """``ask`` turns a request into JSON text, or None if nothing fits it, and raises ``OSError`` if the call fails.
+
+    At most ``connections`` tasks call at once, and together they keep below ``calls_per_second``. A failed call is
+    repeated after a pause that doubles each time.
+    """
+
+    ask: Callable[[str], str | None]
+    connections: int = 4
+    calls_per_second: float | None = None
+    attempts: int = 3
+    first_pause_seconds: float = 1.0
+
+    def answer(self, request: str) -> dict[str, str | None]:
+        """One row of ``call_service``."""
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+            if self.calls_per_second:
+                time.sleep(self.connections / self.calls_per_second)
+            try:
+                answer = self.ask(request)
+            except (OSError, HTTPException):
+                continue
+            return {"request": request, "status": "unknown" if answer is None else "found", "answer": answer}
+        return {"request": request, "status": "failed", "answer": None}
+
+
+def from_url(template: str, timeout_seconds: float = 30) -> Callable[[str], str | None]:
+    """An ``ask`` that fetches ``template`` with the request in place of ``{request}``; 'not found' means no answer."""
+
+    def ask(request: str) -> str | None:
+        url = template.format(request=urllib.parse.quote(request, safe=""))
+        try:
+            with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
+                return response.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            if error.code == HTTPStatus.NOT_FOUND:
+                return None
+            raise
+
+    return ask
+
+
+def call_service(requests: DataFrame, service: Service) -> DataFrame:
+    """(request, status, answer) for each ``request``, where the status is 'found', 'unknown' or 'failed'.
+
+    Every evaluation calls the service again, so store the result before using it.
+    """
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([service.answer(text) for text in batch["request"].to_pylist()], _ANSWERS)
+
+    shared = requests.select("request").repartition(service.connections, "request")
+    return shared.mapInArrow(call, "request string, status string, answer string")

@@ -68,6 +68,10 @@ class Output:
         """Where a dataset lies."""
         return f"{self._location}/{name}"
 
+    def names(self) -> list[str]:
+        """The datasets that were written."""
+        return sorted(self._files.children(self._location))
+
     def has(self, name: str) -> bool:
         """Whether a dataset was written."""
         return self._files.exists(self.path(name))

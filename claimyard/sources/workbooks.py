@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimyard.session import spread
+
 _SHEET_ROWS = pa.schema(
     {"file_name": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "problem": pa.string()}
 )
@@ -55,7 +57,7 @@ def first_sheets(workbooks: DataFrame, columns: Sequence[str]) -> DataFrame:
                     rows = [{"problem": f"{type(error).__name__}: {error}"}]
                 yield pa.RecordBatch.from_pylist([{"file_name": name.as_py(), **row} for row in rows], _SHEET_ROWS)
 
-    unpacked = workbooks.select("file_name", "content").mapInArrow(
+    unpacked = spread(workbooks.select("file_name", "content")).mapInArrow(
         unpack, "file_name string, row_no int, cells array<string>, problem string"
     )
     wanted = unpacked.where("problem IS NOT NULL OR (row_no > 1 AND array_join(cells, '') != '')")

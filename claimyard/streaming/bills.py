@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from claimyard.operators.documents import apply_patches
 from claimyard.operators.repairs import Directories
 from claimyard.plans.records import records_table
 from claimyard.plans.repair import staging_rows
+from claimyard.session import materialize
 from claimyard.sources.keyed import OUTBOX, KeyedTable, new_notices
 from claimyard.sources.store import Output, Store
 from claimyard.streaming.batches import run_batches
@@ -28,6 +30,8 @@ def repair_bills(
 ) -> KeyedTable:
     """Repair a stream of bills against the ``settled`` accounts, and return the staging table that this keeps by id."""
     staging = KeyedTable(Store(bills.sparkSession, output_dir), "staging", ["id"])
+    settled = materialize(settled, "settled-accounts")
+    directories = dataclasses.replace(directories, postal=directories.postal.stored())
 
     def handle(output: Output, batch: DataFrame) -> None:
         staged = queues.stage_domestic(batch, directories.lists, run_date, settled)

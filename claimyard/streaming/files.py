@@ -6,10 +6,13 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.operators import dumps, forms, worklogs
+from claimyard.operators.addresses import PostalIndex
 from claimyard.operators.feeds import FeedSpec
 from claimyard.operators.forms import RemitAddress
 from claimyard.plans.forms import add_routed_forms
@@ -42,10 +45,11 @@ def digest_claims(lines: DataFrame, logs: DataFrame, output_dir: str, every: str
     return store
 
 
-def resolve_logs(lines: DataFrame, directory: DataFrame, lists: LookupLists, output_dir: str, every: str | None = None) -> Store:
+def resolve_logs(lines: DataFrame, directory: PostalIndex, lists: LookupLists, output_dir: str, every: str | None = None) -> Store:
     """Answer each work log once."""
     store = Store(lines.sparkSession, output_dir)
-    run_batches(lines, store, lambda output, batch: add_resolutions(output, numbered(batch), directory, lists), every)
+    index = dataclasses.replace(directory, by_place=materialize(directory.by_place, "postal-by-place"))
+    run_batches(lines, store, lambda output, batch: add_resolutions(output, numbered(batch), index, lists), every)
     return store
 
 

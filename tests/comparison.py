@@ -29,13 +29,21 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Columns, types and rows are the same, in any row order."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Columns, types and rows are the same, in any row order. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql_for(name))
         types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
+
+
+def sql_rows(name: str, data_dir: str, columns: Sequence[str] = ("*",)) -> list[tuple]:
+    """The rows of a DuckDB statement."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql_for(name)).project(", ".join(columns)).fetchall()
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
