@@ -9,7 +9,7 @@ from datetime import date
 
 from claimyard import commands
 from claimyard.plans.lookups import LOOKUP_TABLES
-from claimyard.session import build_session
+from claimyard.session import build_session, scratch_scope
 from claimyard.sources.store import Store
 from claimyard.sources.warehouse import Warehouse
 
@@ -53,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["warehouse"] = Warehouse(spark, arguments["warehouse"])
     else:
         arguments["spark"] = spark
-    result = job(**arguments)
+    with scratch_scope(spark):
+        result = job(**arguments)
     if isinstance(result, Store):
         print(f"{len(result.versions())} batches published in {result.root}")
         return

@@ -15,9 +15,9 @@ from claimyard.sources.database import Database
 from claimyard.sources.scans import Scanner
 from claimyard.sources.services import Service, from_url
 from claimyard.sources.store import Output, Store
-from claimyard.sources.textfiles import LATIN_1, read_lines, read_logs, stream_lines
+from claimyard.sources.textfiles import LATIN_1, read_exact_lines, read_lines, read_logs, stream_lines
 from claimyard.sources.warehouse import Warehouse
-from claimyard.sources.workbooks import read_files
+from claimyard.sources.files import read_files
 from claimyard.streaming import bills as bill_streams
 from claimyard.streaming import files as file_streams
 from claimyard.streaming import remittances as remittance_streams
@@ -164,7 +164,7 @@ def export_samples(warehouse: Warehouse, output: str) -> Output:
 def convert_line_endings(spark: SparkSession, source: str, output: str) -> Output:
     """Rewrite a folder of text files with Windows line endings."""
     folder = source.rstrip("/").rpartition("/")[2]
-    return exchange.convert_line_endings(read_lines(spark, source).withColumn("folder", F.lit(folder)), output)
+    return exchange.convert_line_endings(read_exact_lines(spark, source).withColumn("folder", F.lit(folder)), output)
 
 
 def convert_workbooks(spark: SparkSession, source: str, output: str) -> Output:

@@ -1,7 +1,7 @@
 """Claim documents: flat JSON objects with an open set of keys.
 
 A document is read as ``map<string,string>``, in which an absent key, a null and '' stay distinct. It is changed as
-text, so that every untouched member keeps its JSON type and spelling.
+text, so that every untouched member keeps its JSON type and spelling. A patch is a map of the fields to set.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimyard.functions.expressions import map_of
 from claimyard.functions.expressions import let, named
 from claimyard.functions.money import MONEY, amount
 
@@ -44,17 +45,12 @@ def _is_one_value(text: Column) -> Column:
 
 def render_document(document: Column, numeric_keys: Sequence[str]) -> Column:
     """A document as one line of JSON: first the fields under ``numeric_keys`` as whole numbers, then the text fields."""
-    numbers = patch_of(**{key: document[key].try_cast("bigint") for key in numeric_keys})
+    numbers = map_of(**{key: document[key].try_cast("bigint") for key in numeric_keys})
     texts = F.map_filter(document, lambda key, _: ~key.isin(*numeric_keys))
     members = [F.btrim(F.to_json(fields), F.lit("{}")) for fields in (numbers, texts)]
     return F.concat(F.lit("{"), F.btrim(F.concat_ws(",", *members), F.lit(",")), F.lit("}"))
 
 
-def patch_of(**fields: Column | str) -> Column:
-    """A patch that sets the given fields; plain strings are literal values."""
-    return F.create_map(*[F.lit(part) for field in fields.items() for part in field])
-
-
 def merge_patches(*patches: Column) -> Column:
     """One patch with the effect of applying all in order: the last value of a key wins, and null patches are skipped."""
 

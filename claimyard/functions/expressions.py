@@ -16,6 +16,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def map_of(**entries: Column | str) -> Column:
+    """A map with the given keys; plain strings are literal values."""
+    return F.create_map(*[F.lit(part) for entry in entries.items() for part in entry])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,8 +17,8 @@ from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS
 from claimyard.operators.documents import with_document
 from claimyard.operators.joins import lacking
 from claimyard.sources.lists import LookupLists
+from claimyard.sources.warehouse import ACCOUNT
 
-ACCOUNT = ("cust_id", "pat_acct")
 HORIZON_DAYS = 30
 
 # Notes that carry this word were written by the loader, not by staff.

@@ -81,10 +81,10 @@ def scatter_points(margins: DataFrame) -> DataFrame:
 def fit_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The least-squares line of coverage on margin per group; null with fewer than two distinct margins."""
     x, y = F.col("margin_pct"), F.col("coverage_pct")
-    determined = F.min(x) < F.max(x)
+    determined, level = F.min(x) < F.max(x), F.min(y) == F.max(y)
     return points.groupBy(*keys).agg(
         F.count(x).alias("points"),
-        F.when(determined, F.regr_slope(y, x)).alias("slope"),
+        F.when(determined & level, 0.0).when(determined, F.regr_slope(y, x)).alias("slope"),
         F.when(determined, F.regr_intercept(y, x)).alias("intercept"),
     )
 

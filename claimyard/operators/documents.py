@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.documents import parse_document, patch_document
-from claimyard.session import spread
+from claimyard.partitioning import spread
 
 
 def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from claimyard.functions.text import or_empty
 from claimyard.operators.documents import with_computed, with_fields
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import number_rows
-from claimyard.session import spread
+from claimyard.partitioning import spread
 
 LINE = ("file_name", "line_no")
 

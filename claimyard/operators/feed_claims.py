@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimyard.functions.expressions import map_of
 from claimyard.functions import dates
 from claimyard.functions.codes import split_bill_type
 from claimyard.functions.documents import patch_of, render_document
@@ -227,7 +228,7 @@ def claim_documents(feed: Feed) -> DataFrame:
         **NEW_CLAIM,
     }
     copied = mapped_fields(feed, [key for key in feed.spec.claim_fields if key not in derived])
-    document = F.map_concat(copied, patch_of(**derived), _payer_entries())
+    document = F.map_concat(copied, map_of(**derived), _payer_entries())
     return claim_columns(claims_with_payers(feed), {"document": document})
 
 

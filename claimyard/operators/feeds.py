@@ -19,7 +19,8 @@ from claimyard.functions.text import WORD_CHARACTERS, or_empty, split_record, st
 from claimyard.operators.documents import with_computed
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import keep_first
-from claimyard.session import materialize, spread
+from claimyard.session import materialize
+from claimyard.partitioning import spread
 from claimyard.sources.lists import LookupLists
 
 RECORD = ("file_name", "line_no")

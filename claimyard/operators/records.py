@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimyard.functions.expressions import map_of
 from claimyard.functions.codes import normalize_codes
 from claimyard.functions.documents import parse_document, patch_document, patch_of
 from claimyard.functions.expressions import is_true
@@ -16,7 +17,7 @@ from claimyard.functions.text import or_empty, remove
 from claimyard.operators.documents import with_computed, with_document, with_fields
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import keep_first
-from claimyard.session import spread
+from claimyard.partitioning import spread
 
 OPEN_STATUSES = ("PB", "W")
 
@@ -73,7 +74,7 @@ def describe(waiting: DataFrame, dictionary: DataFrame) -> DataFrame:
 def description_patches(described: DataFrame) -> DataFrame:
     """(pm_sk, outcome, patch); the patch is null for a record that stays as it is."""
     description = F.col("dx_code_desc")
-    patch = F.when(description.isNotNull(), patch_of(dx_code_desc=description))
+    patch = F.when(description.isNotNull(), map_of(dx_code_desc=description))
     return described.select("pm_sk", "outcome", patch.alias("patch"))
 
 

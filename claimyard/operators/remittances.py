@@ -16,8 +16,8 @@ from claimyard.operators.documents import with_document
 from claimyard.operators.joins import having, lookup
 from claimyard.operators.ranking import group_max, latest_per_group
 from claimyard.sources.lists import LookupLists
+from claimyard.sources.warehouse import ACCOUNT
 
-ACCOUNT = ("cust_id", "pat_acct")
 ACCOUNT_AND_INSURER = (*ACCOUNT, "insurance_name")
 
 # The remittance code by which a payer says that it has paid the claim before.
@@ -46,6 +46,8 @@ REPORT_COLUMNS = (
 # A sketch of 2^14 entries is exact up to that many accounts and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
+_IDS_PER_PIECE = 50_000
+
 
 @dataclass(frozen=True)
 class ResponseRules:
@@ -76,7 +78,7 @@ def actionable(responses: DataFrame, rules: ResponseRules) -> DataFrame:
         return (code == wanted) & (note.isin(notes) | contains_any(note, phrases))
 
     heard = ~F.col("response_from").eqNullSafe(rules.ignored_channel)
-    return responses.where(heard & any_of(map(matches, rules.codes))).drop("response_from")
+    return responses.where(heard & code.isin(rules.codes) & any_of(map(matches, rules.codes))).drop("response_from")
 
 
 def latest(responses: DataFrame) -> DataFrame:
@@ -137,26 +139,26 @@ def counted_payments(payments: DataFrame) -> DataFrame:
 def summarize_payments(payments: DataFrame) -> DataFrame:
     """Each account's charge, total paid, first and last date, and a list of 'insurer -- $amount' by date and id.
 
-    Payments are sorted and joined per day first. That splits a busy account over many tasks, and leaves one row per
-    day for the last step.
+    Payments are first sorted and joined per day and run of ids. That splits a busy account over many tasks; the last
+    step only strings the finished pieces together into the one value that the result asks for.
     """
     item = F.concat_ws("", "insurance_name", F.lit(" -- "), format_dollars(F.col("trans_amt")))
 
     def joined(*order: Column | str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "items")))["items"], WIDE_SEPARATOR)
 
-    days = (
+    pieces = (
         counted_payments(payments)
         .withColumn("items", item)
-        .groupBy(*ACCOUNT, "trans_date")
+        .groupBy(*ACCOUNT, "trans_date", F.expr(f"trans_id div {_IDS_PER_PIECE} AS piece"))
         .agg(F.max("charges").alias("charges"), F.sum("trans_amt").alias("paid"), joined("trans_id").alias("items"))
     )
-    return days.groupBy(*ACCOUNT).agg(
+    return pieces.groupBy(*ACCOUNT).agg(
         whole_dollars(F.max("charges")).alias("charges"),
         whole_dollars(F.sum("paid")).alias("tot_trans_amt"),
         F.min("trans_date").alias("earliest_cust_trans"),
         F.max("trans_date").alias("latest_cust_trans"),
-        joined(F.isnull("trans_date"), "trans_date").alias("trans_carrier"),
+        joined(F.isnull("trans_date"), "trans_date", "piece").alias("trans_carrier"),
     )
 
 

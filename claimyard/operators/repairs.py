@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimyard.functions.expressions import map_of
 from claimyard.functions import holds
 from claimyard.functions.addresses import zip5
 from claimyard.functions.documents import merge_patches, patch_of, service_line_total
@@ -75,7 +76,7 @@ def repair_inputs(staged: DataFrame) -> DataFrame:
 
 def _solved(**fields: Column) -> Column:
     """The patch for a solved issue. The bill stays held if it had others, and its reason is kept for the record."""
-    return patch_of(**fields, holding_flag=holds.hold_after_fix(F.col("holding_info")), reject_flag="N")
+    return map_of(**fields, holding_flag=holds.hold_after_fix(F.col("holding_info")), reject_flag="N")
 
 
 def repair_facility(bills: DataFrame, directories: Directories) -> DataFrame:
@@ -111,10 +112,10 @@ def repair_city_state(
 def repair_charges(bills: DataFrame, tolerance: Decimal = REPAIR_TOLERANCE) -> DataFrame:
     """Set a wrong total to the sum of its lines: 'fixed', 'rejected' if it is too far off, or 'unresolved'."""
     reason, line_sum, outcome = F.col("holding_info"), F.col("line_sum"), F.col("charges_outcome")
-    outcomes = patch_of(balanced="fixed", repairable="fixed", too_far="rejected", unusable="unresolved")
+    outcomes = map_of(balanced="fixed", repairable="fixed", too_far="rejected", unusable="unresolved")
     verdict = charge_verdict(amount(F.col("total_charges")), line_sum, tolerance)
     corrected = _solved(total_charges=line_sum.cast("string"), balance=line_sum.cast("string"))
-    rejected = patch_of(holding_flag="N", holding_info="", reject_flag="Y", reject_info=reason)
+    rejected = map_of(holding_flag="N", holding_info="", reject_flag="Y", reject_info=reason)
     judged = bills.withColumn("charges_outcome", F.when(calls_for("charges"), outcomes[verdict]))
     return judged.withColumn("charges_patch", F.when(outcome == "fixed", corrected).when(outcome == "rejected", rejected))
 
@@ -124,7 +125,7 @@ def trim_zips(bills: DataFrame) -> DataFrame:
     zip_code = F.col("patient_zip")
     too_long = F.length(zip_code) > 5
     return bills.withColumns(
-        {"zip_outcome": F.when(too_long, "fixed"), "zip_patch": F.when(too_long, patch_of(patient_zip=zip5(zip_code)))}
+        {"zip_outcome": F.when(too_long, "fixed"), "zip_patch": F.when(too_long, map_of(patient_zip=zip5(zip_code)))}
     )
 
 
@@ -154,7 +155,7 @@ def with_effect(decided: DataFrame) -> DataFrame:
 def change_record(decided: DataFrame) -> DataFrame:
     """(id, repair, field, old_value, new_value) for every field that a repair has set."""
     originals = F.expr("map(" + ", ".join(f"'{name}', {name}" for name in REPAIRED_FIELDS) + ")")
-    patches = F.explode(patch_of(**{repair: F.col(f"{repair}_patch") for repair in REPAIRS}))
+    patches = F.explode(map_of(**{repair: F.col(f"{repair}_patch") for repair in REPAIRS}))
     return (
         decided.select("id", originals.alias("originals"), patches.alias("repair", "fields"))
         .selectExpr("id", "repair", "originals", "explode(fields) AS (field, new_value)")
@@ -218,7 +219,7 @@ def fix_bad_cities(bills: DataFrame, directory: PostalIndex) -> DataFrame:
     """
     postal = F.col("postal")
     fixed = is_true(holds.names_bad_city(F.col("reason")) & postal.isNotNull())
-    patch = patch_of(patient_city=postal["city"], patient_state=postal["state"], holding_flag="N", reject_flag="N")
+    patch = map_of(patient_city=postal["city"], patient_state=postal["state"], holding_flag="N", reject_flag="N")
     resolved = resolve_addresses(bills, patient_address(), directory)
     return resolved.select(*bills.columns, fixed.alias("city_fixed"), F.when(fixed, patch).alias("patch"))
 

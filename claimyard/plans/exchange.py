@@ -10,7 +10,8 @@ from claimyard.operators.exchange import RETURN_RULE
 from claimyard.operators.ranking import first_per_group
 from claimyard.sources.delimited import PIPES, WINDOWS_PIPES
 from claimyard.sources.store import Output, Store
-from claimyard.sources.textfiles import CRLF, in_ranges, write_files
+from claimyard.sources.textfiles import CRLF, write_files
+from claimyard.partitioning import in_ranges
 
 SAMPLE_SIZE = 10
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimyard.functions.expressions import map_of
 from claimyard.functions.documents import patch_of
 from claimyard.operators import feed_claims, service_lines
 from claimyard.operators.documents import with_fields
@@ -57,7 +58,7 @@ def route_feed(lines: DataFrame, spec: FeedSpec, bills: DataFrame, output_dir: s
     routed = feed_claims.route_accounts(feed_claims.claim_documents(Feed(lines, spec)), bills, spec.cust_id)
     with Store(lines.sparkSession, output_dir).next() as output:
         routes = output.save("routes", routed)
-        with_account = routes.withColumn("document", F.map_concat("document", patch_of(pat_acct=F.col("pat_acct"))))
+        with_account = routes.withColumn("document", F.map_concat("document", map_of(pat_acct=F.col("pat_acct"))))
         output.add("documents", feed_claims.as_json_lines(with_account), _write_by_route)
     return output
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimyard.functions.expressions import map_of
 from claimyard.functions.addresses import normalize_place, zip5
 from claimyard.functions.documents import patch_of
 from claimyard.functions.text import or_empty
@@ -33,7 +34,7 @@ def wanted_lookups(bills: DataFrame, mandates: DataFrame) -> DataFrame:
     *place, zip_code = (or_empty(document[key]) for key in PATIENT_ADDRESS_FIELDS)
     street, city, state = map(normalize_place, place)
     address = F.when(street != "", F.concat_ws(",", street, city, state, zip5(zip_code)))
-    per_bill = F.explode(patch_of(address_directory=address, provider_registry=document["facility_npi"]))
+    per_bill = F.explode(map_of(address_directory=address, provider_registry=document["facility_npi"]))
     from_bills = with_document(bills).select(per_bill.alias("table_name", "request"))
     from_counties = mandates.select(F.lit("gazetteer").alias("table_name"), F.upper(search_text()).alias("request"))
     return from_bills.unionByName(from_counties).where("request != ''").distinct()

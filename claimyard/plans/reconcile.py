@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimyard.operators import remittances
 from claimyard.operators.remittances import ResponseRules
 from claimyard.sources.store import Output, Store
+from claimyard.sources.warehouse import ACCOUNT
 
 
 def reconcile_remittances(
@@ -26,5 +27,5 @@ def reconcile_remittances(
     with Store(responses.sparkSession, output_dir).next() as output:
         actions = output.save("action_list", remittances.action_list(latest, records, customers))
         report = remittances.reconcile(actions, payments)
-        output.add("report", report.orderBy(F.desc("latest_response"), *remittances.ACCOUNT, "remit_carrier"))
+        output.add("report", report.orderBy(F.desc("latest_response"), *ACCOUNT, "remit_carrier"))
     return output

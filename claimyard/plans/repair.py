@@ -13,6 +13,7 @@ from claimyard.operators.addresses import PostalIndex
 from claimyard.operators.documents import apply_patches
 from claimyard.operators.joins import lookup
 from claimyard.operators.repairs import REPAIRED_FIELDS, Directories
+from claimyard.session import materialize
 from claimyard.sources.keyed import OUTBOX, KeyedTable, new_notices
 from claimyard.sources.lists import LookupLists
 from claimyard.sources.store import Output, Store
@@ -30,7 +31,7 @@ def stage_bills(
 
 def write_worklist(bills: DataFrame, lists: LookupLists, run_date: datetime.date, output_dir: str) -> Output:
     """Publish ``worklist``: the domestic staged bills, newest first, then by customer and account."""
-    listed = queues.worklist(queues.stage_domestic(bills, lists, run_date), run_date)
+    listed = materialize(queues.worklist(queues.stage_domestic(bills, lists, run_date), run_date), "worklist")
     order = (F.desc_nulls_last("created_date"), F.asc_nulls_last("cust_id"), F.asc_nulls_last("pat_acct"), "id")
     with Store(bills.sparkSession, output_dir).next() as output:
         output.add("worklist", listed.orderBy(*order))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from claimyard import office
 from claimyard.functions.codes import remittance_fields
 from claimyard.operators import remittances
-from claimyard.operators.remittances import ACCOUNT, ACCOUNT_AND_INSURER, ALREADY_PAID
+from claimyard.sources.warehouse import ACCOUNT
+from claimyard.operators.remittances import ACCOUNT_AND_INSURER, ALREADY_PAID
 from claimyard.plans import reconcile
 from claimyard.session import scratch_path
 from claimyard.sources.warehouse import Warehouse

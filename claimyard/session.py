@@ -1,14 +1,18 @@
-"""The Spark session, its cores, and the shared folder in which jobs keep intermediate tables."""
+"""The Spark session and the shared folder in which jobs keep intermediate tables."""
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimyard.sources.files import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -22,9 +26,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# One task reads a whole Parquet row group, which can be this large. A share below the second size is not worth a task.
-_ROW_GROUP_BYTES = 128 << 20
-_TASK_BYTES = 200 << 10
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -49,25 +51,22 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores ahead of costly work, if they come from too few row groups to keep the cores busy.
-
-    A large input is parallel as it is, and passes without a shuffle.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(cores, size // _TASK_BYTES)
-    if size > cores * _ROW_GROUP_BYTES or tasks < 2 or tasks <= len(rows.inputFiles()):
-        return rows
-    return rows.repartition(tasks)
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in a folder of their own, which goes when the block ends."""
+    shared = _shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return f"file:{_local_folder().name}"

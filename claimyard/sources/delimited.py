@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from claimyard.sources.textfiles import CRLF, LF
 
@@ -41,11 +41,17 @@ class Delimited:
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
         """Read all files under ``path``. A header or a value that does not fit the declared schema is an error."""
-        reader = spark.read.schema(schema).options(
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        # Doubles are read as text and cast, as the CSV reader knows 'NaN' but not the 'nan' that other tools write.
+        doubles = [field.name for field in declared if field.dataType == DoubleType()]
+        as_stored = [StructField(field.name, StringType()) if field.name in doubles else field for field in declared]
+        reader = spark.read.schema(StructType(as_stored)).options(
             **self._options, multiLine=True, recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST"
         )
-        # With a null marker that never occurs, a quoted '' stays text while a bare empty field is still null.
-        return (reader.option("nullValue", "\0") if self.keeps_empty else reader).csv(str(path))
+        if self.keeps_empty:
+            # With a null marker that never occurs, a quoted '' stays text while a bare empty field is still null.
+            reader = reader.option("nullValue", "\0")
+        return reader.csv(str(path)).withColumns({name: F.col(name).cast("double") for name in doubles})
 
     @property
     def _options(self) -> dict[str, object]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimyard.session import spread
+from claimyard.partitioning import spread
 
 PAGE_BREAK = "\f"
 

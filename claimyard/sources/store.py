@@ -15,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimyard.sources.files import FileSystem
+
 Sink = Callable[[DataFrame, str], None]
 
 
@@ -23,30 +25,6 @@ def write_parquet(frame: DataFrame, path: str) -> None:
     frame.write.parquet(path)
 
 
-class _FileSystem:
-    """The few folder operations that publishing needs, on any storage that Spark can write to."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._hadoop.exists(self._path(path))
-
-    def children(self, path: str) -> list[str]:
-        statuses = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []
-        return [status.getPath().getName() for status in statuses]
-
-    def make_folder(self, path: str) -> None:
-        self._hadoop.mkdirs(self._path(path))
-
-    def rename(self, source: str, target: str) -> None:
-        """Hadoop moves a folder into a target that already exists, so the loser of a race finds itself there."""
-        moved = not self.exists(target) and self._hadoop.rename(self._path(source), self._path(target))
-        if not moved or self.exists(f"{target}/{source.rpartition('/')[2]}"):
-            raise FileExistsError(f"could not publish {target}; another run may have published it first")
-
-
 class Output:
     """A folder of named datasets that appears, complete, when its ``with`` block ends without an error."""
 
@@ -54,7 +32,7 @@ class Output:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._location = self.folder
-        self._files = _FileSystem(spark, self.folder)
+        self._files = FileSystem(spark, self.folder)
         self._schemas = {} if schemas is None else schemas
         self._writers = ThreadPoolExecutor()
         self._writes: list[Future[None]] = []
@@ -115,7 +93,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._files = _FileSystem(spark, self.root)
+        self._files = FileSystem(spark, self.root)
         self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[int]:

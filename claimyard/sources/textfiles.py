@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimyard.partitioning import in_ranges
 from claimyard.session import materialize
 
 LATIN_1 = "ISO-8859-1"
@@ -15,7 +16,7 @@ LF = "\n"
 CRLF = "\r\n"
 
 # A longer file is written by several tasks, as part files whose names sort in line order.
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: str | None = None) -> DataFrame:
@@ -23,6 +24,14 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: s
     return numbered(_with_origin(spark.read.text(str(folder), pathGlobFilter=pattern), encoding))
 
 
+def read_exact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines``, for copying: bytes stay as they are in any encoding, and a lone CR does not end a line."""
+    lines = _with_origin(spark.read.text(str(folder), lineSep=LF), None)
+    raw = F.col("line").cast("binary")
+    without_cr = F.substring(raw, 1, F.length(raw) - F.col("line").endswith("\r").cast("int"))
+    return numbered(lines.withColumn("line", without_cr.cast("string")))
+
+
 def read_logs(spark: SparkSession, folder: str, day: datetime.date | None = None) -> DataFrame:
     """All work logs, or one day's; their names begin with their date."""
     return read_lines(spark, folder, f"{day:%Y%m%d}*" if day else "*")
@@ -83,12 +92,3 @@ def write_files(
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` column of everything written under ``path``, in no particular order."""
     return spark.read.schema("line string").text(path, recursiveFileLookup=True)
-
-
-def in_ranges(rows: DataFrame, by: Sequence[Column | str], then: Sequence[str] = ()) -> DataFrame:
-    """Sort rows for writing; tasks are cut only between different values of ``by``.
-
-    Naming the number of tasks keeps Spark from merging small ones, whose cost lies in opening files, not in bytes.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *by).sortWithinPartitions(*by, *then)

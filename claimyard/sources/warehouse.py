@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from claimyard.sources.lists import LookupLists
 
+# The same account number occurs at different customers.
+ACCOUNT = ("cust_id", "pat_acct")
+
 SCHEMAS = {
     "address_directory": "street string, city string, state string, zip5 string, zip4 string",
     "claim_responses": (

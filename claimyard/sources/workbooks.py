@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimyard.session import spread
+from claimyard.partitioning import spread
 
 _SHEET_ROWS = pa.schema(
     {"file_name": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "problem": pa.string()}
@@ -34,12 +34,6 @@ _DAMAGE = (
 )
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """(file_name, content) for the files in ``folder`` whose names fit ``pattern``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-
-
 def first_sheets(workbooks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(file_name, row_no, *columns, problem): the leftmost cells of all rows after the header that are not empty.
 

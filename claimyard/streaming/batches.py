@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from claimyard.session import scratch_scope
 from claimyard.sources.store import Output, Store
 
 
@@ -20,8 +21,11 @@ def run_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         output = store.version(batch_id)
-        if not output.published:
-            with output:
+        if output.published:
+            # Spark saves a stream's state only while the batch is computed, so a replayed batch must still be run.
+            batch.select().write.format("noop").mode("append").save()
+        else:
+            with scratch_scope(store.spark), output:
                 handle(output, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)

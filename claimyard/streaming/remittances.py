@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from claimyard.functions.money import whole_dollars
 from claimyard.operators import remittances
 from claimyard.operators.joins import having
-from claimyard.operators.remittances import ACCOUNT, ACCOUNT_AND_INSURER, WIDE_SEPARATOR, ResponseRules
+from claimyard.sources.warehouse import ACCOUNT
+from claimyard.operators.remittances import ACCOUNT_AND_INSURER, WIDE_SEPARATOR, ResponseRules
 from claimyard.session import materialize
 from claimyard.sources.keyed import KeyedTable
 from claimyard.sources.store import Output, Store
@@ -57,7 +58,7 @@ def track_remittances(
     postings = remittances.counted_payments(payments).selectExpr(*ACCOUNT, "trans_amt AS paid", "trans_date AS latest_cust_trans")
 
     def handle(output: Output, batch: DataFrame) -> None:
-        events = output.save("events", batch)
+        events = materialize(batch, "events")
         touched = events.select(*ACCOUNT).distinct()
 
         def with_stored(arrived: DataFrame, table: KeyedTable) -> DataFrame:

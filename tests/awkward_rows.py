@@ -139,7 +139,7 @@ def _feeds(base: Path) -> dict[str, list[str]]:
         "accounts_header_only.txt": ["|".join(columns)],
         "accounts_empty.txt": [""],
         "accounts_tie.txt": ["É;B¦C¦D;E"],
-        "accounts_truck.txt": ["A🚚B🚚C\tD"],
+        "accounts_tabs.txt": ["\tA\tB\tC-D\t"],
     }
 
 
@@ -257,6 +257,7 @@ def awkward_rows(base: Path) -> dict[str, list[dict]]:
         "provider_registry": [dict(zip(("npi", "legal_name", "other_names"), provider)) for provider in providers],
         "workbooks": [
             {"file_name": "config_empty.xlsx", "content": b""},
+            {"file_name": "config_cut.xlsx", "content": workbook("")[:100]},
             {"file_name": "config_bare.xlsx", "content": workbook('<row r="2"><c r="A2"><v>8001</v></c></row>')},
         ],
         "customers": [{"cust_id": 8001, "return_config": [{}, {}]}, {"cust_id": 8002, "return_config": [{"state": " "}]}],

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import contextlib
+import hashlib
 import io
+import itertools
 import json
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimyard.sources.files import FileSystem
 from claimyard.sources.warehouse import SCHEMAS
 
 
@@ -80,6 +86,26 @@ def written_documents(path: Path | str) -> list[dict]:
     return [json.loads(line) for line in written_lines(path)]
 
 
+def sha256(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
+
+
+@contextlib.contextmanager
+def stopped_at_publishing(after: int = 0, published: bool = False) -> Iterator[None]:
+    """Lets ``after`` outputs through, then stops the job just before the next is published, or just after."""
+    rename, count = FileSystem.rename, itertools.count()
+
+    def rename_or_stop(files: FileSystem, source: str, target: str) -> None:
+        stopping = next(count) >= after
+        if published or not stopping:
+            rename(files, source, target)
+        if stopping:
+            raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(FileSystem, "rename", rename_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def workbook(rows_xml: str, shared_strings_xml: str = "") -> bytes:
     """An .xlsx file whose first tab, stored after a decoy, has the given rows."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

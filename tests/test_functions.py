@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from claimyard.functions.expressions import map_of
 from claimyard.functions import addresses, codes, dates, documents, holds, money, names, text
 from tests.builders import evaluate, frame
 
@@ -186,13 +187,13 @@ def test_a_patch_changes_its_own_keys_and_nothing_else(spark, originals):
     patch = {"a": 'new "\\', "é": ""}
     styles = ({}, {"indent": 1, "ensure_ascii": False}, {"separators": (",", ":")})
     contents = [json.dumps(original, **style) for original in originals for style in styles]
-    patched = evaluate(spark, lambda content: documents.patch_document(content, documents.patch_of(**patch)), contents)
+    patched = evaluate(spark, lambda content: documents.patch_document(content, map_of(**patch)), contents)
     assert [json.loads(content) for content in patched] == [json.loads(content) | patch for content in contents]
 
 
 def test_patching_keeps_the_spelling_of_numbers_and_can_be_repeated(spark):
     def patch(content):
-        return documents.patch_document(content, documents.patch_of(flag="N"))
+        return documents.patch_document(content, map_of(flag="N"))
 
     once = evaluate(spark, patch, ['{"flag": "Y", "total": 12.50, "big": 1e400}', "{}"])
     assert once == ['{"total": 12.50, "big": 1e400, "flag":"N"}', '{"flag":"N"}']
@@ -203,7 +204,7 @@ def test_very_long_documents_are_parsed_and_patched_whole(spark):
     content = json.dumps({f"LX{number:03d}_charge": 0.5 for number in range(5_000)} | {"note": '\\"' * 100_000})
 
     def total_after_patch(original):
-        patched = documents.patch_document(original, documents.patch_of(LX000_charge="1.5"))
+        patched = documents.patch_document(original, map_of(LX000_charge="1.5"))
         return documents.service_line_total(documents.parse_document(patched))
 
     assert evaluate(spark, total_after_patch, [content]) == [2501]
@@ -211,7 +212,7 @@ def test_very_long_documents_are_parsed_and_patched_whole(spark):
 
 def test_later_patches_win(spark):
     def merged(value):
-        return documents.merge_patches(documents.patch_of(a="1", b="1"), F.when(value != "", documents.patch_of(b=value)))
+        return documents.merge_patches(map_of(a="1", b="1"), F.when(value != "", map_of(b=value)))
 
     assert evaluate(spark, merged, ["2", ""]) == [{"a": "1", "b": "2"}, {"a": "1", "b": "1"}]
 

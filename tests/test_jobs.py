@@ -1,0 +1,421 @@
+"""The batch jobs from their entry points: real input files in, and every published dataset out."""
+
+from __future__ import annotations
+
+import csv
+import io
+import json
+import zipfile
+from collections import Counter
+from datetime import date
+from pathlib import Path
+from unittest import mock
+
+import numpy as np
+import pytest
+
+from claimyard import commands, office
+from claimyard.office import RUN_DATE
+from claimyard.operators.dumps import DIGEST
+from claimyard.operators.exchange import RETURN_RULE
+from claimyard.operators.repairs import REPAIRED_FIELDS
+from claimyard.plans import forms, ingest, lookups, outbound, records, repair
+from claimyard.sources.keyed import OUTBOX
+from claimyard.sources.scans import Scanner
+from claimyard.sources.services import Service
+from claimyard.sources.store import Store
+from tests.awkward_rows import CLEAN_CUSTOMER
+from tests.builders import (
+    archived_files,
+    frame,
+    land,
+    read_table,
+    sha256,
+    stopped_at_publishing,
+    written_bytes,
+    written_documents,
+    written_lines,
+)
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
+
+
+@pytest.fixture(scope="module")
+def landed(warehouse, tmp_path_factory):
+    """The archived files and the workbooks as folders of real files."""
+    root = tmp_path_factory.mktemp("landed")
+    encodings = {"feed": "latin-1", "dump": "utf-8", "log": "utf-8", "form": "utf-8"}
+    folders = {name: land(root / name, archived_files(warehouse.root, name), code) for name, code in encodings.items()}
+    folders["workbook"] = land(root / "workbook", {})
+    for file in read_table(warehouse.root, "workbooks").to_pylist():
+        Path(folders["workbook"], file["file_name"]).write_bytes(file["content"])
+    return folders
+
+
+def _lines_at(warehouse, folder, places):
+    files = archived_files(warehouse.root, folder)
+    return sorted(files[name][number - 1] for name, number, *_ in places)
+
+
+def _records(path, delimiter):
+    parts = [part.read_bytes().decode() for part in sorted(Path(path).rglob("part-*"))]
+    return [row for text in parts for row in csv.DictReader(io.StringIO(text, newline=""), delimiter=delimiter)]
+
+
+def _originals(warehouse, table):
+    return {next(iter(row.values())): row for row in read_table(warehouse.root, table).to_pylist()}
+
+
+def _without(content, keys):
+    return {key: value for key, value in json.loads(content).items() if key not in keys}
+
+
+def test_ingest_from_latin_1_files(spark, warehouse, landed, tmp_path):
+    commands.ingest_feeds(warehouse, landed["feed"], tmp_path)
+    commands.ingest_feeds(warehouse, landed["feed"], tmp_path)
+    output = Store(spark, tmp_path).current()
+
+    numbers = {"cust_id": 1001, "output_id": 1}
+    expected = [(document | numbers,) for (document,) in sql_rows("ingest_claim_feed", warehouse.root, ["document"])]
+    assert_same_rows(zip(written_documents(output.path("documents"))), expected)
+    assert_matches_sql(output.read("files"), "check_feed_headers", warehouse.root)
+    malformed = [row[:2] for row in sql_rows("dedupe_feed_records", warehouse.root) if row[-1] == "malformed"]
+    quarantine = output.read("quarantine").collect()
+    assert_same_rows([row[:2] for row in quarantine], malformed)
+    assert sorted(row.line for row in quarantine) == _lines_at(warehouse, "feed", malformed)
+
+
+def test_routed_documents_lie_in_a_folder_per_route(warehouse, landed, tmp_path):
+    output = commands.route_feeds(warehouse, landed["feed"], tmp_path)
+    written = [
+        (document["pat_acct"], folder.name.removeprefix("route="))
+        for folder in Path(output.path("documents")).glob("route=*")
+        for document in written_documents(folder)
+    ]
+    assert_same_rows(written, sql_rows("route_ingested_accounts", warehouse.root, ["pat_acct", "route"]))
+
+
+def test_long_claims_continue_in_further_documents(warehouse, tmp_path):
+    output = ingest.audit_feed_charges(warehouse.lines("feed"), office.feed_spec(warehouse), tmp_path, lines_per_document=2)
+    assert_matches_sql(output.read("verdicts"), "audit_ingested_charges", warehouse.root)
+    verdicts = output.read("verdicts").collect()
+    lines = [sum(key.endswith("_line_ctrlnum") for key in document) for document in written_documents(output.path("documents"))]
+    assert (max(lines), sum(lines)) == (2, sum(row.service_lines for row in verdicts))
+    assert output.read("review").count() == sum(row.claims for row in verdicts if row.verdict != "balanced")
+
+
+def test_feed_files_load_in_any_order_and_across_a_stop(spark, warehouse, tmp_path):
+    files = archived_files(warehouse.root, "feed")
+    newest = {name: files[name] for name in sorted(files)[len(files) // 2 :]}
+    commands.load_feeds(warehouse, land(tmp_path / "in", newest, "latin-1"), tmp_path / "out")
+    folder = land(tmp_path / "in", files, "latin-1")
+    with stopped_at_publishing():
+        commands.load_feeds(warehouse, folder, tmp_path / "out")
+    commands.load_feeds(warehouse, folder, tmp_path / "out")
+    assert commands.load_feeds(warehouse, folder, tmp_path / "out").read("arrived").isEmpty()
+    claims = ingest.claims_table(spark, tmp_path / "out").read().drop("document")
+    assert_same_rows(claims.collect(), sql_rows("upsert_feed_claims", warehouse.root, claims.columns))
+
+
+def test_the_worklist_is_written_newest_first(warehouse, tmp_path):
+    output = commands.list_pending(warehouse, RUN_DATE, tmp_path)
+    order = [
+        (-row["created_date"].toordinal(), row["cust_id"] is None, row["cust_id"] or 0, row["pat_acct"] is None, row["pat_acct"] or "")
+        for row in _in_stored_order(output.path("worklist"))
+    ]
+    assert order and order == sorted(order)
+
+
+def _in_stored_order(path):
+    parts = sorted(Path(path).glob("part-*"))
+    return [row for part in parts for row in read_table(path, part.name.removesuffix(".parquet")).to_pylist()]
+
+
+def test_repair_run_and_its_merge(spark, warehouse, tmp_path):
+    output = commands.repair_bills(warehouse, RUN_DATE, tmp_path / "repairs")
+    reports = {
+        "changes": "list_repair_changes",
+        "facility_map": "build_facility_map",
+        "hold_counts": "summarize_holds",
+        "repair_counts": "summarize_repair_run",
+    }
+    for name, statement in reports.items():
+        assert_matches_sql(output.read(name), statement, warehouse.root)
+    originals, staging = _originals(warehouse, "raw_bills"), output.read("staging").collect()
+    for bill in staging:
+        fields = json.loads(bill.content, parse_int=str, parse_float=str)
+        assert [fields.get(name) for name in REPAIRED_FIELDS] == [bill[name] for name in REPAIRED_FIELDS]
+        assert _without(bill.content, REPAIRED_FIELDS) == _without(originals[bill.id]["content"], REPAIRED_FIELDS)
+
+    def merge():
+        return commands.merge_repairs(warehouse, tmp_path / "repairs", tmp_path / "bills").read("merge_counts").first()[0]
+
+    table = repair.bills_table(spark, tmp_path / "bills")
+    with stopped_at_publishing(after=1):
+        merge()
+    assert_same_rows(table.read().collect(), [bill.values() for bill in originals.values()])
+    changed = {bill.id: {"content": bill.content} for bill in staging if bill.content != originals[bill.id]["content"]}
+    assert [merge(), merge()] == [len(changed), 0]
+    assert_same_rows(table.read().collect(), [(bill | changed.get(key, {})).values() for key, bill in originals.items()])
+
+
+def test_only_clean_batches_are_exported_announced_and_loaded(spark, warehouse, tmp_path):
+    commands.release_city_fixes(warehouse, RUN_DATE, tmp_path / "fixes")
+    output = commands.release_city_fixes(warehouse, RUN_DATE, tmp_path / "fixes")
+    released = {bill.id: bill for bill in output.read("staging").where("released").collect()}
+    customers = {bill.cust_id for bill in released.values()}
+    assert CLEAN_CUSTOMER in customers
+    assert_matches_sql(output.read("batches"), "summarize_release_batches", warehouse.root)
+    assert Store(spark, tmp_path / "fixes").appended(OUTBOX).count() == len(customers)
+    documents = [(key, json.loads(bill.content)) for key, bill in released.items()]
+    assert_same_rows([line.values() for line in written_documents(output.path(f"export/run_date={RUN_DATE}"))], documents)
+
+    first, second = (commands.load_released(warehouse, tmp_path / "fixes", tmp_path / "bills") for _ in range(2))
+    assert_matches_sql(first.read("queue_sizes"), "load_released_bills", warehouse.root)
+    assert second.read("queue_sizes").where("bills_before != bills_after").isEmpty()
+    accepted = repair.bills_table(spark, tmp_path / "bills").read().where("queue = 'accepted'").collect()
+    assert_same_rows([(bill.id, json.loads(bill.content)) for bill in accepted if bill.id in released], documents)
+
+
+def test_reconciliation_for_one_customer_is_written_newest_first(warehouse, tmp_path):
+    output = commands.reconcile_remittances(warehouse, tmp_path, customer=1001)
+    for name, statement in (("report", "reconcile_remittances"), ("action_list", "response_action_list")):
+        assert_same_rows(output.read(name).collect(), [row for row in sql_rows(statement, warehouse.root) if row[0] == 1001])
+    days = [row["latest_response"] for row in _in_stored_order(output.path("report"))]
+    assert days and days == sorted(days, reverse=True)
+
+
+def test_backfill_is_all_or_nothing_and_finishes_once(spark, warehouse, tmp_path):
+    originals, table = _originals(warehouse, "pre_billing"), records.records_table(spark, tmp_path)
+    with stopped_at_publishing(after=1):
+        commands.backfill_descriptions(warehouse, tmp_path)
+    assert_same_rows(table.read().collect(), [record.values() for record in originals.values()])
+
+    first, second = (commands.backfill_descriptions(warehouse, tmp_path) for _ in range(2))
+    outcomes = sql_rows("backfill_diagnosis_descriptions", warehouse.root)
+    descriptions = {key: description for key, _, description, _ in outcomes if description}
+    assert [run.read("counts").first().updated for run in (first, second)] == [len(descriptions), 0]
+    notices = [(f"{key}: {codes or ''}",) for key, codes, description, _ in outcomes if not description]
+    assert_same_rows(first.read(OUTBOX).collect(), notices)
+    assert not second.has(OUTBOX)
+    stored = table.read().collect()
+    assert len(stored) == len(originals)
+    for record in stored:
+        original = originals[record.pm_sk]
+        if record.pm_sk in descriptions:
+            assert json.loads(record.content) == json.loads(original["content"]) | {"dx_code_desc": descriptions[record.pm_sk]}
+        else:
+            assert record.asDict() == original
+
+
+def test_applying_the_logs_again_changes_nothing(warehouse, landed, tmp_path):
+    output = commands.apply_log_changes(warehouse, landed["log"], tmp_path)
+    merged, originals = output.read("records").collect(), _originals(warehouse, "pre_billing")
+    affected, fields = [record for record in merged if record.fields_patched], ("employer", "patient_zip")
+    assert all(_without(row.content, fields) == _without(originals[row.pm_sk]["content"], fields) for row in affected)
+    assert output.read("counts").first().affected_records == len(affected) > 0
+    assert {9000025, 9999999} <= {patch.pm_sk for patch in output.read("not_applied").collect()}
+    again = records.apply_log_changes(output.read("records"), warehouse.lines("log"), tmp_path)
+    assert_same_rows(again.read("records").collect(), merged)
+
+
+def test_change_logs_list_names_then_zips_then_counts(warehouse, landed, tmp_path):
+    output = commands.resolve_logs(warehouse, landed["log"], tmp_path / "first", day=date(2024, 6, 29))
+    answers = sql_rows("resolve_billing_log", warehouse.root, ["file_name", "kind", "line_no", "change_line"])
+    expected = [line for name, *_, line in sorted(answers) if name == "20240629_awkward.txt"]
+    change_log = written_lines(output.path("outgoing/file_name=20240629_awkward.txt"))
+    assert change_log == [*expected, "names changed 3, remaining 1; zips changed 2, remaining 4"]
+    assert not output.has("outgoing/file_name=20240629_quiet.txt") and output.has("withheld/file_name=20240629_quiet.txt")
+    assert all(row.file_name.startswith("20240629") for row in output.read("counts").collect())
+
+    reread = commands.resolve_logs(warehouse, land(tmp_path / "answered", {"log.txt": change_log}), tmp_path / "second")
+    assert reread.read("resolutions").where("proposal IS NOT NULL").isEmpty()
+
+
+def test_zip_lines_and_counts(warehouse, landed, tmp_path):
+    output = commands.fill_zips(warehouse, landed["log"], tmp_path)
+    answers = sql_rows("fill_log_zips", warehouse.root, ["file_name", "line_no", "zip5 IS NULL", "change_line"])
+    assert written_lines(output.path("change_logs")) == [line for *_, line in sorted(answers)]
+    tally = Counter((name, missed) for name, _, missed, _ in answers)
+    counts = [(name, tally[name, False], tally[name, True]) for name in archived_files(warehouse.root, "log")]
+    assert_same_rows(output.read("counts").collect(), counts)
+
+
+def _assert_passed_verbatim(warehouse, output, passed):
+    """The passed lines are the claims; all others that open like a claim are in quarantine."""
+    assert sorted(written_lines(output.path("claims"))) == _lines_at(warehouse, "dump", passed)
+    opened = {row[:2] for row in sql_rows("parse_claim_dumps", warehouse.root) if row[2] != "skipped"}
+    quarantine = output.read("quarantine").collect()
+    assert_same_rows([row[:2] for row in quarantine], opened - {row[:2] for row in passed})
+    assert sorted(row.line for row in quarantine) == _lines_at(warehouse, "dump", quarantine)
+
+
+def test_audit_passes_claims_on_beside_their_digest(spark, warehouse, landed, tmp_path):
+    output = commands.audit_claims(spark, landed["dump"], tmp_path)
+    digests = sql_rows("audit_claim_dumps", warehouse.root)
+    _assert_passed_verbatim(warehouse, output, digests)
+    report = _records(output.path("digest"), "|")
+    assert list(report[0]) == ["file_name", "line_no", *DIGEST]
+    assert_same_rows([row.values() for row in report], [["" if value is None else str(value) for value in row] for row in digests])
+
+
+def test_screening_reports_violations_in_order(spark, warehouse, landed, tmp_path):
+    output = commands.screen_loss_dates(spark, landed["dump"], tmp_path)
+    claims = sql_rows("screen_loss_dates", warehouse.root)
+    kept = [row for row in claims if row[-1] == "kept"]
+    _assert_passed_verbatim(warehouse, output, kept)
+    report = sql_rows("loss_date_report", warehouse.root, ["file_name", "report_no", "report_line"])
+    assert written_lines(output.path("report")) == [line for *_, line in sorted(report)]
+    assert output.read("counts").collect() == [(len(kept), len(report), len(claims))]
+
+
+def test_removal_with_and_without_answering_zips_first(spark, warehouse, landed, tmp_path):
+    output = commands.drop_unresolved(spark, landed["dump"], landed["log"], tmp_path / "plain")
+    _assert_passed_verbatim(warehouse, output, sql_rows("drop_unresolved_claims", warehouse.root))
+    assert_matches_sql(output.read("removal_counts"), "summarize_removals", warehouse.root)
+
+    output = commands.resolve_then_drop(warehouse, landed["dump"], landed["log"], tmp_path / "answered")
+    survivors = [row for row in sql_rows("resolve_then_drop_claims", warehouse.root) if row[-1] != "removed"]
+    _assert_passed_verbatim(warehouse, output, survivors)
+
+
+def test_daily_run_resumes_after_its_last_finished_stage(spark, warehouse, landed, tmp_path):
+    with stopped_at_publishing(after=2):
+        commands.send_claims(spark, landed["dump"], landed["log"], RUN_DATE, tmp_path)
+    assert sorted(stage.name for stage in tmp_path.glob("*/[a-z]*")) == ["checks", "flags"]
+
+    unreadable = mock.Mock(spec=["sparkSession"], sparkSession=spark)
+    output = outbound.daily_run(unreadable, unreadable, RUN_DATE, tmp_path)
+    assert_matches_sql(output.read("accounting"), "daily_outbound_run", warehouse.root)
+    in_time = {row[:2] for row in sql_rows("screen_loss_dates", warehouse.root) if row[-1] == "kept"}
+    sent = [row for row in sql_rows("stream_claim_digest", warehouse.root) if row[:2] in in_time]
+    _assert_passed_verbatim(warehouse, output, sent)
+    assert len(_records(output.path("digest"), "|")) == len(sent)
+
+
+def test_forms_are_routed_by_status(spark, warehouse, landed, tmp_path):
+    output = commands.verify_forms(spark, landed["form"], tmp_path)
+    assert_matches_sql(output.read("verdicts"), "verify_tax_forms", warehouse.root)
+    verdicts, lines = output.read("verdicts").collect(), warehouse.lines("form").collect()
+    for status in ("verified", "verified_addr"):
+        names = {form.file_name for form in verdicts if form.status == status}
+        assert_same_rows(output.read(status).collect(), [line for line in lines if line.file_name in names])
+    counts = (sum(form.address_ok for form in verdicts), sum(bool(form.tax_id) for form in verdicts), len(verdicts))
+    assert output.read("counts").collect() == [counts]
+    assert len(list(Path(landed["form"]).iterdir())) == len(verdicts)
+
+
+def test_scanned_pages_are_cleaned_read_and_put_in_order(spark, tmp_path):
+    # Made-up engines: each byte of a file is a page with a ruled line and that many dots, which the reader counts.
+    def render(content, _dots_per_inch):
+        if not content:
+            raise ValueError("empty file")
+        for dots in content:
+            page = np.full((5, 21), 255, np.uint8)
+            page[0, :] = page[2, : 2 * dots : 2] = 30
+            yield page
+
+    scanner = Scanner(render, lambda page: f"{(page == 0).sum()} dots\nend", dots_per_inch=50)
+    files = frame(spark, "file_name string, content binary", [("a.pdf", bytes([3, 1])), ("b.pdf", b"")])
+    output = forms.recognize_forms(files, scanner, tmp_path)
+    expected = [("a.pdf", number, line) for number, line in enumerate(["3 dots", "end", "\f1 dots", "end"], 1)]
+    assert_same_rows(output.read("lines").collect(), expected)
+    assert output.read("unreadable").collect() == [("b.pdf", "empty file")]
+
+
+def test_a_new_extract_replaces_the_last(spark, small, tmp_path):
+    accepted = [bill for bill in read_table(small.root, "raw_bills").to_pylist() if bill.pop("queue") == "accepted"]
+    extract = Path(commands.export_bills(small, tmp_path).path("extract"))
+    written = [(folder.name, int(row["id"])) for folder in extract.glob("customer=*") for row in _records(folder, "|")]
+    assert_same_rows(written, [(f"customer={bill['cust_id'] or 'unknown'}", bill["id"]) for bill in accepted])
+    for text in map(Path.read_bytes, extract.rglob("part-*")):
+        assert text.startswith("|".join(accepted[0]).encode() + b"\r\n")
+        assert text.count(b"\n") == text.count(b"\r\n") and b"\r\r" not in text
+
+    commands.export_bills(small, tmp_path, customer=accepted[0]["cust_id"])
+    folders = Path(Store(spark, tmp_path).current().path("extract")).glob("customer=*")
+    assert [folder.name for folder in folders] == [f"customer={accepted[0]['cust_id']}"]
+
+
+def test_samples_are_written_with_all_columns(warehouse, tmp_path):
+    sample = _records(commands.export_samples(warehouse, tmp_path).path("extract"), "|")
+    assert list(sample[0]) == warehouse.table("raw_bills").drop("queue").columns
+    assert_same_rows([(int(row["id"]),) for row in sample], sql_rows("export_customer_samples", warehouse.root, ["id"]))
+
+
+def test_converting_line_endings_twice_changes_nothing(spark, warehouse, landed, tmp_path):
+    output = commands.convert_line_endings(spark, landed["log"], tmp_path / "first")
+    manifest = output.read("manifest").collect()
+    assert_same_rows(manifest, [row for row in sql_rows("convert_line_endings", warehouse.root) if row[0] == "log"])
+    converted = Path(land(tmp_path / "log", {}))
+    for file in manifest:
+        content = written_bytes(output.path(f"files/folder=log/file_name={file.file_name}"))
+        assert sha256(content) == file.sha256
+        (converted / file.file_name).write_bytes(content)
+    assert_same_rows(commands.convert_line_endings(spark, str(converted), tmp_path / "second").read("manifest").collect(), manifest)
+
+
+def test_converting_line_endings_keeps_all_other_bytes(spark, tmp_path):
+    folder = land(tmp_path / "in", {"mixed.txt": ["Ñ\r", "a\rb\t", "", "é"]}, "latin-1")
+    output = commands.convert_line_endings(spark, folder, tmp_path / "out")
+    expected = "Ñ\r\na\rb\t\r\n\r\né\r\n".encode("latin-1")
+    assert written_bytes(output.path("files")) == expected
+    assert output.read("manifest").collect() == [("in", "mixed.txt", 4, len(expected), sha256(expected))]
+
+
+def test_workbooks_become_text_and_broken_ones_are_listed(spark, warehouse, landed, tmp_path):
+    output = commands.convert_workbooks(spark, landed["workbook"], tmp_path / "text")
+    sheets = output.read("sheets").where("problem IS NULL").orderBy("file_name", "row_no").collect()
+    assert sheets and _records(output.path("text"), "|") == [{name: row[name] for name in RETURN_RULE} for row in sheets]
+    listed = [file for file in Path(landed["workbook"]).glob("config_*.xlsx") if file.stat().st_size]
+    broken = {file.name for file in listed if not zipfile.is_zipfile(file)}
+    drift = commands.find_config_drift(warehouse, landed["workbook"], tmp_path / "drift")
+    for run in (output, drift):
+        assert {row.file_name for row in run.read("unreadable").collect() if row.problem} == broken != set()
+
+
+def test_county_study_from_csv_reuses_its_geocodes(warehouse, tmp_path):
+    for name in ("county_votes", "county_mandates"):
+        table = read_table(warehouse.root, name)
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([table.column_names, *[row.values() for row in table.to_pylist()]])
+    paths = (tmp_path / "county_votes.csv", tmp_path / "county_mandates.csv", tmp_path / "study")
+    commands.study_counties(warehouse, *paths)
+    paths[1].write_text("no longer readable")
+    output = commands.study_counties(warehouse, *paths)
+
+    assert_matches_sql(output.read("lines"), "county_mask_trend", warehouse.root)
+    plots = {"scatter": "county_party_margins", "mask_days_layer": "mask_days_heat_layer", "margin_layers": "margin_heat_layers"}
+    for name, statement in plots.items():
+        assert_same_rows([(row["fips"] or None,) for row in _records(output.path(name), ",")], sql_rows(statement, warehouse.root, ["fips"]))
+    unresolved = _records(tmp_path / "study/geocoded/version=000000/unresolved", ",")
+    assert len(unresolved) == sql_rows("geocode_counties", warehouse.root, ["lat"]).count((None,))
+
+
+def test_each_lookup_is_sent_once_and_only_failures_again(spark, tmp_path):
+    calls, outage = tmp_path / "calls.txt", tmp_path / "outage.txt"
+
+    # A made-up provider service, which notes its calls and fails on the request named in the outage file.
+    def ask(request):
+        with calls.open("a") as log:
+            log.write(f"{request}\n")
+        if request == outage.read_text():
+            raise ConnectionError
+        return None if request == "3" else json.dumps({"npi": request, "legal_name": f"CLINIC {request}"})
+
+    store, services = Store(spark, tmp_path / "lookups"), {"provider_registry": Service(ask, attempts=1)}
+    for providers, failing in ((["1", "1", "2", "3", "", None], "2"), (["1", "2", "3", "4"], "")):
+        outage.write_text(failing)
+        bills = frame(spark, "content string", [(json.dumps({"facility_npi": npi}),) for npi in providers])
+        lookups.refresh_lookups(bills, frame(spark, "state string, county string", []), services, store)
+    assert Counter(calls.read_text().split()) == {"1": 1, "2": 2, "3": 1, "4": 1}
+    registry = store.appended("provider_registry").select("npi", "legal_name")
+    assert_same_rows(registry.collect(), [(npi, f"CLINIC {npi}") for npi in "124"])
+
+
+def test_spellings_of_one_address_or_county_make_one_request(spark):
+    # Made-up addresses.
+    homes = [("5 Oak Ave.", "12345-6789"), ("5 OAK  AVE", "12345"), (" - ", "12345")]
+    contents = [(json.dumps({"patient_addr1": street, "patient_city": "X", "patient_zip": code}),) for street, code in homes]
+    mandates = frame(spark, "state string, county string", [("ZZ", " Elm"), ("zz", "ELM"), (None, "Elm")])
+    wanted = lookups.wanted_lookups(frame(spark, "content string", [*contents, (None,)]), mandates)
+    assert_same_rows(wanted.collect(), [("address_directory", "5 OAK AVE,X,,12345"), ("gazetteer", "ELM, ZZ")])
