@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 
 from claimyard import office
 from claimyard.operators.bills import settled_accounts
-from claimyard.plans import counties, exchange, forms, ingest, lookups, outbound, reconcile, records, repair, snapshot, worklogs
+from claimyard.plans import (
+    counties,
+    exchange,
+    forms,
+    ingest,
+    lookups,
+    outbound,
+    reconcile,
+    records,
+    repair,
+    snapshot,
+    worklogs,
+)
 from claimyard.sources.database import Database
+from claimyard.sources.files import read_files
 from claimyard.sources.scans import Scanner
 from claimyard.sources.services import Service, from_url
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import LATIN_1, read_exact_lines, read_lines, read_logs, stream_lines
 from claimyard.sources.warehouse import Warehouse
-from claimyard.sources.files import read_files
 from claimyard.streaming import bills as bill_streams
 from claimyard.streaming import files as file_streams
 from claimyard.streaming import remittances as remittance_streams
@@ -34,7 +46,9 @@ def ingest_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
 
 def route_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
     """Ingest account feeds, and sort the claims by whether their accounts are already known."""
-    return ingest.route_feed(_feed_lines(warehouse, source), office.feed_spec(warehouse), warehouse.table("raw_bills"), output)
+    return ingest.route_feed(
+        _feed_lines(warehouse, source), office.feed_spec(warehouse), warehouse.table("raw_bills"), output
+    )
 
 
 def audit_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
@@ -50,7 +64,9 @@ def load_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
 
 def stage_bills(warehouse: Warehouse, run_date: date, output: str) -> Output:
     """Stage the recent pending bills of unsettled accounts."""
-    return repair.stage_bills(warehouse.table("raw_bills"), warehouse.table("customers"), warehouse.lists, run_date, output)
+    return repair.stage_bills(
+        warehouse.table("raw_bills"), warehouse.table("customers"), warehouse.lists, run_date, output
+    )
 
 
 def list_pending(warehouse: Warehouse, run_date: date, output: str) -> Output:
@@ -104,7 +120,9 @@ def apply_log_changes(warehouse: Warehouse, logs: str, output: str) -> Output:
 
 def resolve_logs(warehouse: Warehouse, logs: str, output: str, day: date | None = None) -> Output:
     """Propose short company names and missing ZIPs for the work logs."""
-    return worklogs.resolve_logs(read_logs(warehouse.spark, logs, day), office.postal_index(warehouse), warehouse.lists, output)
+    return worklogs.resolve_logs(
+        read_logs(warehouse.spark, logs, day), office.postal_index(warehouse), warehouse.lists, output
+    )
 
 
 def fill_zips(warehouse: Warehouse, logs: str, output: str, day: date | None = None) -> Output:
@@ -197,7 +215,9 @@ def refresh_lookups(warehouse: Warehouse, table: str, url: str, output: str) ->
 
 def stream_feeds(warehouse: Warehouse, source: str, output: str, every: str | None = None) -> Store:
     """Ingest account feeds as they land."""
-    return file_streams.ingest_feeds(stream_lines(warehouse.spark, source, LATIN_1), office.feed_spec(warehouse), output, every)
+    return file_streams.ingest_feeds(
+        stream_lines(warehouse.spark, source, LATIN_1), office.feed_spec(warehouse), output, every
+    )
 
 
 def stream_claims(spark: SparkSession, source: str, logs: str, output: str, every: str | None = None) -> Store:

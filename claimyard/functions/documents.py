@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import map_of
-from claimyard.functions.expressions import let, named
+from claimyard.functions.expressions import let, map_of, named
 from claimyard.functions.money import MONEY, amount
 
 DOCUMENT = "map<string,string>"
@@ -44,7 +43,7 @@ def _is_one_value(text: Column) -> Column:
 
 
 def render_document(document: Column, numeric_keys: Sequence[str]) -> Column:
-    """A document as one line of JSON: first the fields under ``numeric_keys`` as whole numbers, then the text fields."""
+    """A document as one line of JSON: the ``numeric_keys`` as whole numbers, then all other fields as text."""
     numbers = map_of(**{key: document[key].try_cast("bigint") for key in numeric_keys})
     texts = F.map_filter(document, lambda key, _: ~key.isin(*numeric_keys))
     members = [F.btrim(F.to_json(fields), F.lit("{}")) for fields in (numbers, texts)]
@@ -52,7 +51,7 @@ def render_document(document: Column, numeric_keys: Sequence[str]) -> Column:
 
 
 def merge_patches(*patches: Column) -> Column:
-    """One patch with the effect of applying all in order: the last value of a key wins, and null patches are skipped."""
+    """One patch with the effect of all in order: the last value of a key wins, and null patches are skipped."""
 
     def overlay(merged: Column, patch: Column) -> Column:
         return F.map_concat(_without_keys(merged, patch), patch)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimyard.functions.addresses import Address, cut_after_suffix, normalize_place, zip5
 from claimyard.functions.expressions import named
 from claimyard.operators.joins import lookup
+from claimyard.partitioning import spread
 from claimyard.session import materialize
 
 DIRECTORY_COLUMNS = ("street", "city", "state", "zip5", "zip4")
@@ -41,7 +42,7 @@ class PostalIndex:
     @classmethod
     def of(cls, directory: DataFrame) -> PostalIndex:
         """The index of a postal directory."""
-        entries = directory.select(
+        entries = spread(directory).select(
             *named(_comparable(Address(*map(F.col, ("street", "city", "state"))))),
             F.col("zip5").alias("_zip"),
             F.struct(*DIRECTORY_COLUMNS).alias("entry"),
@@ -49,7 +50,8 @@ class PostalIndex:
 
         def sole_entries(keys: Sequence[str]) -> DataFrame:
             is_sole = " AND ".join(["min(entry) = max(entry)", *[f"{key} != ''" for key in keys]])
-            return entries.groupBy(*keys).agg(F.expr(f"if({is_sole}, min(entry), NULL) AS entry")).where("entry IS NOT NULL")
+            sole_entry = F.expr(f"if({is_sole}, min(entry), NULL) AS entry")
+            return entries.groupBy(*keys).agg(sole_entry).where("entry IS NOT NULL")
 
         return cls(sole_entries(_BY_ZIP), sole_entries(_BY_PLACE))
 
@@ -99,7 +101,9 @@ def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame, max
     typed = materialize(typed.where("_zip != '' AND typed_street != ''"), "typed-streets")
     listed = directory.select(F.col("zip5").alias("_zip"), normalize_place(F.col("street")).alias("suggested_street"))
     listed = materialize(_with_house(listed.distinct(), "suggested_street"), "listed-streets")
-    houses = listed.groupBy(house).agg(F.count("*").alias("_streets"), F.max(F.length("suggested_street")).alias("_longest"))
+    houses = listed.groupBy(house).agg(
+        F.count("*").alias("_streets"), F.max(F.length("suggested_street")).alias("_longest")
+    )
     crowded = houses.where(F.col("_streets") > FEW_STREETS).drop("_streets")
 
     def with_signatures(streets: DataFrame, name: str) -> DataFrame:

@@ -41,9 +41,10 @@ def search_text() -> Column:
 def vote_shares(votes: DataFrame, first_year: int = ELECTIONS[0]) -> DataFrame:
     """Complete precinct returns added up to each party's share per county and election."""
     complete = votes.dropna(subset=[name for name in votes.columns if name != "precinct"])
+    code = F.col("county_fips").try_cast("bigint")
     counties = (
         complete.where((F.col("year") >= first_year) & (F.col("party") != "OTHER"))
-        .groupBy("year", F.col("state_po").alias("state"), F.col("county_fips").try_cast("bigint").alias("fips"), "party")
+        .groupBy("year", F.col("state_po").alias("state"), code.alias("fips"), "party")
         .agg(
             F.min("county_name").alias("county"),
             F.sum("candidatevotes").alias("votes"),
@@ -107,8 +108,8 @@ def residuals(points: DataFrame, elections: Sequence[int] = ELECTIONS) -> DataFr
 
 def with_intensity(weighted: DataFrame, scale: float = 1) -> DataFrame:
     """Add a heat map's ceiling, the greatest ``weight`` times ``scale``, and each point's share of it."""
-    ceiling = weighted.agg(F.max("weight") * scale).scalar()
-    return weighted.withColumn("max_intensity", ceiling).withColumn("intensity", F.try_divide("weight", "max_intensity"))
+    with_ceiling = weighted.withColumn("max_intensity", weighted.agg(F.max("weight") * scale).scalar())
+    return with_ceiling.withColumn("intensity", F.try_divide("weight", "max_intensity"))
 
 
 def mask_days_layer(geocoded: DataFrame) -> DataFrame:

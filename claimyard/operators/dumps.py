@@ -105,7 +105,9 @@ def with_digest(checked: DataFrame) -> DataFrame:
         "pending_info": or_empty(F.when(held_for == "", document["reject_info"]).otherwise(held_for)),
         "sum_svc_lines": service_line_total(document),
     }
-    columns = {name: F.expr(f"ifnull(document['{key}'], '')") if key else computed[name] for name, key in DIGEST.items()}
+    columns = {
+        name: F.expr(f"ifnull(document['{key}'], '')") if key else computed[name] for name, key in DIGEST.items()
+    }
     return checked.withColumn("digest", F.struct(*named(columns)))
 
 

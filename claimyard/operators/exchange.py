@@ -63,9 +63,9 @@ def file_manifest(lines: DataFrame, names: Sequence[str], ending: str = CRLF) ->
     parallel blocks; the task streams the sorted blocks through the hash and holds only a batch of them at a time.
     """
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    blocks = lines.groupBy(*names, F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")).agg(
-        F.count("*").alias("lines"), F.concat(F.array_join(in_order, ending), F.lit(ending)).cast("binary").alias("data")
-    )
+    data = F.concat(F.array_join(in_order, ending), F.lit(ending)).cast("binary")
+    block_number = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
+    blocks = lines.groupBy(*names, block_number).agg(F.count("*").alias("lines"), data.alias("data"))
 
     def summarize(file: tuple[str, ...], file_blocks: Iterator[dict]) -> dict:
         digest, line_count, byte_count = hashlib.sha256(), 0, 0

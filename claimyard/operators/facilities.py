@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from claimyard.functions.expressions import constant, named
 from claimyard.functions.names import choose_facility_name, facility_base, incoming_facility
 from claimyard.functions.text import Rules, or_empty
+from claimyard.partitioning import spread
 
 
 def registry_bases(registry: DataFrame) -> DataFrame:
     """Each provider's legal name and first other name, reduced to their distinctive words."""
-    return registry.select(
+    return spread(registry).select(
         "npi",
         facility_base(F.col("legal_name")).alias("legal_base"),
         facility_base(or_empty(F.get("other_names", 0))).alias("other_base"),
@@ -25,11 +26,8 @@ def resolve_facilities(rows: DataFrame, name: Column, registry: DataFrame, overr
     An override is a piece of a name and 'NAME|NPI'; the last one found in the name wins over the registry. The source
     is 'override', 'registry', or 'unresolved' if neither knows the facility or the name is null.
     """
-    table = [
-        {"piece": piece, "name": value.rpartition("|")[0], "npi": value.rpartition("|")[2]} for piece, value in overrides
-    ]
-    rules = constant(table, "array<struct<piece:string,name:string,npi:string>>")
-    last_rule = F.try_element_at(F.filter(rules, lambda rule: name.contains(rule["piece"])), F.lit(-1))
+    rules = constant(overrides, "array<array<string>>")
+    last_rule = F.try_element_at(F.filter(rules, lambda rule: name.contains(rule[0])), F.lit(-1))
     providers = registry_bases(registry.where("legal_name IS NOT NULL")).withColumnRenamed("npi", "facility_npi")
 
     override, legal_base = F.col("_override"), F.col("legal_base")
@@ -37,8 +35,8 @@ def resolve_facilities(rows: DataFrame, name: Column, registry: DataFrame, overr
     chosen = choose_facility_name(legal_base, F.col("other_base"), incoming_facility(name))
     resolution = {
         "source": F.when(overridden, "override").when(registered, "registry").otherwise("unresolved"),
-        "new_name": F.when(overridden, override["name"]).when(registered, chosen),
-        "new_npi": F.when(overridden, override["npi"]).when(registered, F.col("facility_npi")),
+        "new_name": F.when(overridden, F.substring_index(override, "|", 1)).when(registered, chosen),
+        "new_npi": F.when(overridden, F.substring_index(override, "|", -1)).when(registered, F.col("facility_npi")),
     }
-    known = rows.join(providers, "facility_npi", "left").withColumn("_override", last_rule)
+    known = rows.join(providers, "facility_npi", "left").withColumn("_override", last_rule[1])
     return known.select(*rows.columns, *named(resolution))

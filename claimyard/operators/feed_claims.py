@@ -12,11 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import map_of
 from claimyard.functions import dates
 from claimyard.functions.codes import split_bill_type
-from claimyard.functions.documents import patch_of, render_document
-from claimyard.functions.expressions import constant, let, named
+from claimyard.functions.documents import render_document
+from claimyard.functions.expressions import constant, let, map_of, named
 from claimyard.functions.money import MONEY, amount, normalize_money, unsigned_money
 from claimyard.functions.text import blank_if, contains_any, remove, strip
 from claimyard.operators.documents import with_computed
@@ -104,7 +103,9 @@ _CODE_GROUPS = {
     "other_diagnoses": _CodeGroup(["OTHER_DIAG_CD"], 24, _bare_diagnosis, _as_sent),
     "patient_reasons": _CodeGroup(["PAT_RSN_FOR_VISIT"], 3, strip, _without_dots),
     "external_causes": _CodeGroup(["EXT_CAUSE_OF_INJ_CD"], 12, _bare_diagnosis, _as_sent),
-    "principal_procedure": _CodeGroup(["PRNCPL_PROC_CD_AND_DT_CODE", "PRNCPL_PROC_CD_AND_DT_DATE"], 1, strip, _procedure),
+    "principal_procedure": _CodeGroup(
+        ["PRNCPL_PROC_CD_AND_DT_CODE", "PRNCPL_PROC_CD_AND_DT_DATE"], 1, strip, _procedure
+    ),
     "other_procedures": _CodeGroup(["OTH_PROC_CDS_CODE", "OTH_PROC_CDS_DATE"], 12, strip, _procedure),
 }
 
@@ -117,7 +118,9 @@ def _slot_positions(feed: Feed, columns: Sequence[str], slots: int) -> Column:
 def mapped_fields(feed: Feed, keys: Sequence[str]) -> Column:
     """A map from the given document keys to the stripped text of their feed columns."""
     places = constant([feed.position(feed.spec.claim_fields.get(key, "")) for key in keys], "array<int>")
-    return F.map_from_arrays(constant(keys, "array<string>"), F.transform(places, lambda place: strip(feed.cell(place))))
+    return F.map_from_arrays(
+        constant(keys, "array<string>"), F.transform(places, lambda place: strip(feed.cell(place)))
+    )
 
 
 def date_fields(feed: Feed) -> dict[str, Column]:
@@ -168,7 +171,8 @@ def claims_with_payers(feed: Feed) -> DataFrame:
         return contains_any(names, [feed.spec.own_payer])
 
     def tidy(text: Column, place: Column) -> Column:
-        return F.when(place.isin(_PAYER_PLACE["payment"], _PAYER_PLACE["balance"]), unsigned_money(text)).otherwise(text)
+        is_money = place.isin(_PAYER_PLACE["payment"], _PAYER_PLACE["balance"])
+        return F.when(is_money, unsigned_money(text)).otherwise(text)
 
     def in_payer_order(filled: Column) -> Column:
         own = F.try_element_at(F.filter(filled, is_own), F.lit(-1))
@@ -205,7 +209,9 @@ def payment_fields(feed: Feed) -> dict[str, Column]:
 def _payer_entries() -> Column:
     """``payers`` under the keys OP0_payer_name, OP1_payer_name and so on."""
     keys = [[f"OP{number}_{key}" for key in PAYER_FIELDS] for number in range(PAYER_SLOTS + 1)]
-    entries = F.zip_with(constant(keys, "array<array<string>>"), "payers", lambda names, payer: F.arrays_zip(names, payer))
+    entries = F.zip_with(
+        constant(keys, "array<array<string>>"), "payers", lambda names, payer: F.arrays_zip(names, payer)
+    )
     return F.map_from_entries(F.flatten(F.array_compact(entries)))
 
 

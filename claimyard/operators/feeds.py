@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.dates import compact_date
 from claimyard.functions.expressions import constant, let, named
-from claimyard.functions.text import WORD_CHARACTERS, or_empty, split_record, strip
+from claimyard.functions.text import WORD_CHARACTERS, split_record, strip
 from claimyard.operators.documents import with_computed
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import keep_first
-from claimyard.session import materialize
 from claimyard.partitioning import spread
+from claimyard.session import materialize
 from claimyard.sources.lists import LookupLists
 
 RECORD = ("file_name", "line_no")
@@ -129,14 +129,14 @@ class Feed:
         self.spec = spec
         self.headers = materialize(with_delimiter(with_verdict(cleaned_headers(lines), spec)), "feed-headers")
         accepted = self.headers.where("verdict = 'accepted'")
-        self._layouts = [
-            _Layout(sha256, delimiter, header.split(delimiter))
-            for sha256, delimiter, header in sorted(accepted.select("sha256", "delimiter", "header").distinct().collect())
-        ]
+        found = accepted.select("sha256", "delimiter", "header").distinct().collect()
+        self._layouts = [_Layout(row.sha256, row.delimiter, row.header.split(row.delimiter)) for row in sorted(found)]
         self._columns = list(dict.fromkeys(column for layout in self._layouts for column in layout.columns))
+
         digests = constant([layout.sha256 for layout in self._layouts], "array<string>")
-        files = accepted.select("file_name", "header_line_no", F.array_position(digests, F.col("sha256")).alias("layout"))
-        self._data = spread(lines).join(files, "file_name").where("line_no > header_line_no").select(*RECORD, "layout", "line")
+        layout_number = F.array_position(digests, F.col("sha256")).alias("layout")
+        files = accepted.select("file_name", "header_line_no", layout_number)
+        self._data = spread(lines).join(files, "file_name").where("line_no > header_line_no").drop("header_line_no")
 
     def position(self, column: str) -> int:
         """Where a feed column lies in ``cells``; a last, empty cell stands for all columns that no file has."""

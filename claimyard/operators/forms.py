@@ -82,7 +82,9 @@ def verify_forms(lines: DataFrame, remit_to: RemitAddress, page: int = 1) -> Dat
 
 def verification_counts(forms: DataFrame) -> DataFrame:
     """One row: verified addresses, verified tax ids and all forms."""
-    return forms.selectExpr("count_if(address_ok) AS verified_addresses", "count(tax_id) AS verified_ids", "count(*) AS forms")
+    return forms.selectExpr(
+        "count_if(address_ok) AS verified_addresses", "count(tax_id) AS verified_ids", "count(*) AS forms"
+    )
 
 
 def status_counts(forms: DataFrame) -> DataFrame:

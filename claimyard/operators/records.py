@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import map_of
 from claimyard.functions.codes import normalize_codes
-from claimyard.functions.documents import parse_document, patch_document, patch_of
-from claimyard.functions.expressions import is_true
+from claimyard.functions.documents import parse_document, patch_document
+from claimyard.functions.expressions import is_true, map_of
 from claimyard.functions.names import Abbreviations, abbreviate_name, clean_company_name
 from claimyard.functions.text import or_empty, remove
 from claimyard.operators.documents import with_computed, with_document, with_fields
@@ -59,7 +58,8 @@ def describe(waiting: DataFrame, dictionary: DataFrame) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(F.struct(order, "items")))["items"], "@")
 
     item = F.upper(remove(F.concat_ws("|", "term", "value"), "'"))
-    texts = dictionary.withColumn("items", item).groupBy(F.col("term").alias("code")).agg(joined("entry_id").alias("items"))
+    entries = dictionary.select(F.col("term").alias("code"), "entry_id", item.alias("items"))
+    texts = entries.groupBy("code").agg(joined("entry_id").alias("items"))
     any_known = F.count("items") > 0
     return (
         lookup(_one_row_per_code(waiting), texts, ["code"])
@@ -138,5 +138,8 @@ def apply_corrections(records: DataFrame, patches: DataFrame) -> DataFrame:
     content, patch = F.col("content"), F.col("patch")
     applies = patch.isNotNull() & _is_open() & parse_document(content).isNotNull()
     guarded = spread(records).join(patches, "pm_sk", "left").withColumn("patch", F.when(applies, patch))
-    patched = {"content": patch_document(content, patch), "fields_patched": F.zeroifnull(F.array_size(F.map_keys(patch)))}
+    patched = {
+        "content": patch_document(content, patch),
+        "fields_patched": F.zeroifnull(F.array_size(F.map_keys(patch))),
+    }
     return guarded.withColumns(patched).drop("patch")

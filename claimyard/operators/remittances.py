@@ -51,7 +51,10 @@ _IDS_PER_PIECE = 50_000
 
 @dataclass(frozen=True)
 class ResponseRules:
-    """Which responses call for action: (code, whole note) and (code, phrase in any case) pairs, from any channel but one."""
+    """Which responses call for action, unless they come from the ignored channel.
+
+    ``notes`` pairs a code with a whole note; ``phrases`` pairs a code with text that the note contains, in any case.
+    """
 
     notes: Rules
     phrases: Rules
@@ -87,7 +90,7 @@ def latest(responses: DataFrame) -> DataFrame:
 
 
 def at_any_latest_time(responses: DataFrame) -> DataFrame:
-    """Responses timed like the latest of any of their customer's accounts; ``stale`` marks those outdated in their own."""
+    """Responses timed like the latest in any group of their customer; ``stale`` ones are outdated in their own."""
     maxima = group_max(responses, ACCOUNT_AND_INSURER, "created_at")
     times = ["cust_id", "created_at"]
     passed = having(responses.where("created_at IS NOT NULL"), maxima.select(times).distinct(), times, nulls_match=True)

@@ -15,11 +15,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import map_of
 from claimyard.functions import holds
 from claimyard.functions.addresses import zip5
-from claimyard.functions.documents import merge_patches, patch_of, service_line_total
-from claimyard.functions.expressions import any_of, is_true, named
+from claimyard.functions.documents import merge_patches, service_line_total
+from claimyard.functions.expressions import any_of, is_true, map_of, named
 from claimyard.functions.money import REPAIR_TOLERANCE, amount, charge_verdict
 from claimyard.functions.text import contains_any, non_empty, or_empty
 from claimyard.operators.addresses import PostalIndex, patient_address, resolve_addresses
@@ -47,6 +46,12 @@ REPAIRED_FIELDS = (
 # (city, state) pairs that are valid although no directory lists them: diplomatic post offices overseas.
 UNLISTED_PLACES = (("DPO", "AE"),)
 
+_TRIGGERS = {
+    "facility": holds.has_facility_issue,
+    "city_state": holds.has_city_issue,
+    "charges": holds.has_charge_issue,
+}
+
 
 @dataclass(frozen=True)
 class Directories:
@@ -59,8 +64,7 @@ class Directories:
 
 def calls_for(repair: str) -> Column:
     """Whether a bill's ``holding_info`` calls for the 'facility', 'city_state' or 'charges' repair."""
-    tests = {"facility": holds.has_facility_issue, "city_state": holds.has_city_issue, "charges": holds.has_charge_issue}
-    return tests[repair](F.col("holding_info"))
+    return _TRIGGERS[repair](F.col("holding_info"))
 
 
 def repair_inputs(staged: DataFrame) -> DataFrame:
@@ -117,7 +121,9 @@ def repair_charges(bills: DataFrame, tolerance: Decimal = REPAIR_TOLERANCE) -> D
     corrected = _solved(total_charges=line_sum.cast("string"), balance=line_sum.cast("string"))
     rejected = map_of(holding_flag="N", holding_info="", reject_flag="Y", reject_info=reason)
     judged = bills.withColumn("charges_outcome", F.when(calls_for("charges"), outcomes[verdict]))
-    return judged.withColumn("charges_patch", F.when(outcome == "fixed", corrected).when(outcome == "rejected", rejected))
+    return judged.withColumn(
+        "charges_patch", F.when(outcome == "fixed", corrected).when(outcome == "rejected", rejected)
+    )
 
 
 def trim_zips(bills: DataFrame) -> DataFrame:

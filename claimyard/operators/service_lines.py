@@ -37,7 +37,9 @@ def feed_service_lines(feed: Feed) -> DataFrame:
 
     values = F.array(*[value(key, column) for key, column in feed.spec.service_fields.items()]).cast("array<string>")
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    records = feed.well_formed().select(*CLAIM_IN_FILE, "line_no", "has_physician", *named({"block": block, "values": values}))
+    records = feed.well_formed().select(
+        *CLAIM_IN_FILE, "line_no", "has_physician", *named({"block": block, "values": values})
+    )
     records = materialize(records, "service-lines")
 
     first_records = keep_first(records.drop("block", "values"), CLAIM_IN_FILE, "line_no")
@@ -88,7 +90,9 @@ def explode_service_lines(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_charge_verdict(totals: DataFrame) -> DataFrame:
     """Add the ``discrepancy`` between ``total_charges`` and ``line_sum``, and the ``verdict`` on it."""
     stated, line_sum = F.col("total_charges"), F.col("line_sum")
-    return totals.withColumns({"discrepancy": discrepancy(stated, line_sum), "verdict": charge_verdict(stated, line_sum)})
+    return totals.withColumns(
+        {"discrepancy": discrepancy(stated, line_sum), "verdict": charge_verdict(stated, line_sum)}
+    )
 
 
 def check_totals(records: DataFrame, keys: Sequence[str]) -> DataFrame:

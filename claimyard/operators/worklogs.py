@@ -128,8 +128,9 @@ def annotate_zips(logs: DataFrame, directory: PostalIndex, suffixes: Sequence[st
 def open_issues(logs: DataFrame) -> DataFrame:
     """(reason, vx_pm_sk) for every line that reports an issue which nobody has resolved."""
     line = F.col("line")
+    unanswered = ~line.contains("to change") & ~line.contains("to add")
     reason = (
-        F.when(line.rlike(r"\AI\d{7}\|") & ~line.contains("to change") & ~line.contains("to add"), "no found insured zip")
+        F.when(line.rlike(r"\AI\d{7}\|") & unanswered, "no found insured zip")
         .when(line.rlike(r"\A\d{7}\s:\sno\sdx_code_desc"), "no dx_code_desc (full)")
         .when(line.rlike(r"\A\d{7}:\s[\p{L}0-9_]"), "other issues")
     )

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 
 from claimyard.sources.files import FileSystem
 
-# With more stored bytes per core than the first size, an input is parallel as it is. Less than the second is not worth
-# a task of its own.
-_PARALLEL_BYTES = 256 << 20
+# Stored bytes per task: the least worth a task, the least at which Spark splits a file, and so many that an input is
+# sure to be parallel as it is.
 _TASK_BYTES = 200 << 10
+_SPLIT_BYTES = 4 << 20
+_PARALLEL_BYTES = 256 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -24,18 +25,15 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
     tasks = min(cores, size // _TASK_BYTES)
-    if tasks < 2 or size > cores * _PARALLEL_BYTES or _has_row_groups(rows, tasks // 2 + 1):
+    if tasks < 2 or size > cores * _PARALLEL_BYTES or _scan_fills(rows, size, tasks):
         return rows
     return rows.repartition(tasks)
 
 
-def _has_row_groups(rows: DataFrame, enough: int) -> bool:
+def _scan_fills(rows: DataFrame, size: int, tasks: int) -> bool:
     files = rows.inputFiles()
-    found = len(files)
-    for file in files:
-        if found < enough and file.endswith(".parquet"):
-            found += FileSystem(rows.sparkSession, file).row_groups(file) - 1
-    return found >= enough
+    row_groups = (FileSystem(rows.sparkSession, file).row_groups(file) for file in files if file.endswith(".parquet"))
+    return len(files) >= tasks or (size >= tasks * _SPLIT_BYTES and sum(row_groups) >= tasks)
 
 
 def in_ranges(rows: DataFrame, by: Sequence[Column | str], then: Sequence[str] = ()) -> DataFrame:

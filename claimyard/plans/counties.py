@@ -29,7 +29,10 @@ def geocode_once(mandates: DataFrame, gazetteer: DataFrame, stored_dir: str) ->
 
 
 def study_mask_trend(votes: DataFrame, geocoded: DataFrame, output_dir: str) -> Output:
-    """Publish the ``margins`` and fitted ``lines``, and as CSV the ``scatter``, ``mask_days_layer`` and ``margin_layers``."""
+    """Publish the ``margins`` and the fitted ``lines``.
+
+    For plotting, ``scatter``, ``mask_days_layer`` and ``margin_layers`` are written as CSV.
+    """
     with Store(votes.sparkSession, output_dir).next() as output:
         output.add("mask_days_layer", counties.mask_days_layer(geocoded), CSV.write)
         margins = output.save("margins", counties.party_margins(counties.vote_shares(votes), geocoded))
@@ -39,7 +42,9 @@ def study_mask_trend(votes: DataFrame, geocoded: DataFrame, output_dir: str) ->
     return output
 
 
-def study_csv_files(spark: SparkSession, votes_csv: str, mandates_csv: str, gazetteer: DataFrame, output_dir: str) -> Output:
+def study_csv_files(
+    spark: SparkSession, votes_csv: str, mandates_csv: str, gazetteer: DataFrame, output_dir: str
+) -> Output:
     """Run the study on headed CSV files, keeping the geocoded mandates in ``<output_dir>/geocoded``."""
     mandates = CSV.read(spark, mandates_csv, SCHEMAS["county_mandates"])
     votes = CSV.read(spark, votes_csv, SCHEMAS["county_votes"])

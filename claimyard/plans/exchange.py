@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from claimyard.operators import exchange
 from claimyard.operators.exchange import RETURN_RULE
 from claimyard.operators.ranking import first_per_group
+from claimyard.partitioning import in_ranges
 from claimyard.sources.delimited import PIPES, WINDOWS_PIPES
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import CRLF, write_files
-from claimyard.partitioning import in_ranges
 
 SAMPLE_SIZE = 10
 
@@ -38,8 +38,9 @@ def _write_per_customer(bills: DataFrame, path: str) -> None:
 def export_samples(bills: DataFrame, output_dir: str, size: int = SAMPLE_SIZE) -> Output:
     """Publish each customer's first accepted bills, numbered in ``samples`` and as a Windows-style ``extract``."""
     known = accepted_bills(bills).where("cust_id IS NOT NULL")
+    first_bills = first_per_group(known.drop("notes", "content"), ["cust_id"], "id", size, "sample_no")
     with Store(bills.sparkSession, output_dir).next() as output:
-        chosen = output.save("samples", first_per_group(known.drop("notes", "content"), ["cust_id"], "id", size, "sample_no"))
+        chosen = output.save("samples", first_bills)
         output.add("extract", known.join(chosen, "id", "left_semi"), WINDOWS_PIPES.write)
     return output
 
@@ -60,7 +61,7 @@ def _add_sheets(output: Output, workbooks: DataFrame) -> DataFrame:
 
 
 def convert_workbooks(workbooks: DataFrame, output_dir: str) -> Output:
-    """Publish each workbook as pipe-delimited ``text/file_name=<name>``, all ``sheets``, and the ``unreadable`` files."""
+    """Publish all ``sheets``, each as pipe-delimited ``text/file_name=<name>``, and the ``unreadable`` files."""
     with Store(workbooks.sparkSession, output_dir).next() as output:
         rows = in_ranges(_add_sheets(output, workbooks), ["file_name"], then=["row_no"]).drop("row_no")
         output.add("text", rows, lambda frame, path: PIPES.write(frame, path, folder_by="file_name"))

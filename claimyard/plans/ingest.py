@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import map_of
-from claimyard.functions.documents import patch_of
 from claimyard.operators import feed_claims, service_lines
 from claimyard.operators.documents import with_fields
 from claimyard.operators.feeds import CLAIM_KEY, RECORD, Feed, FeedSpec, header_report
@@ -102,7 +101,8 @@ def load_feed_claims(lines: DataFrame, spec: FeedSpec, table: KeyedTable) -> Out
     if store.paths("files"):
         lines = lacking(lines, store.appended("files").where("verdict = 'accepted'").select("file_name"), ["file_name"])
     feed = Feed(lines, spec)
-    versions = with_fields(feed_claims.claim_documents(feed), *CLAIM_KEY).withColumn("versions", F.lit(1).cast("bigint"))
+    claims = with_fields(feed_claims.claim_documents(feed), *CLAIM_KEY)
+    versions = claims.withColumn("versions", F.lit(1).cast("bigint"))
     with store.next() as output:
         output.add("files", header_report(feed.headers))
         arrived = output.save("arrived", versions)

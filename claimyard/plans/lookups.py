@@ -8,9 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import map_of
 from claimyard.functions.addresses import normalize_place, zip5
-from claimyard.functions.documents import patch_of
+from claimyard.functions.expressions import map_of
 from claimyard.functions.text import or_empty
 from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS
 from claimyard.operators.counties import search_text
@@ -52,18 +51,22 @@ def refresh_lookups(bills: DataFrame, mandates: DataFrame, services: Mapping[str
         wanted = lacking(wanted, store.appended("answers").where("status != 'failed'").select(keys), keys)
     with store.next() as output:
         requests = output.save("requests", wanted)
-        calls = [
-            call_service(requests.where(F.col("table_name") == name), service).select(F.lit(name).alias("table_name"), "*")
-            for name, service in services.items()
-        ]
+        calls = [_call(requests, name, service) for name, service in services.items()]
         answers = output.save("answers", functools.reduce(DataFrame.unionByName, calls))
         for name in services:
             output.add(name, _entries(answers, name))
     return output
 
 
+def _call(requests: DataFrame, name: str, service: Service) -> DataFrame:
+    answers = call_service(requests.where(F.col("table_name") == name), service)
+    return answers.select(F.lit(name).alias("table_name"), "*")
+
+
 def _entries(answers: DataFrame, name: str) -> DataFrame:
     """Typed entries, each with its request as ``term`` and its rank within the answer as ``entry_id``."""
     listed = F.from_json("answer", f"array<struct<{LOOKUP_TABLES[name]}>>")
-    ranked = answers.where(F.col("table_name") == name).select("request", F.posexplode(listed).alias("entry_id", "entry"))
+    ranked = answers.where(F.col("table_name") == name).select(
+        "request", F.posexplode(listed).alias("entry_id", "entry")
+    )
     return ranked.selectExpr("request AS term", "entry_id", "entry.*")

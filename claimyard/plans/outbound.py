@@ -57,7 +57,11 @@ def screen_loss_dates(lines: DataFrame, output_dir: str) -> Output:
     """Keep the claims not served before their loss. Adds a sorted ``report`` per dump on the others, and ``counts``."""
     with Store(lines.sparkSession, output_dir).next() as output:
         claims = dumps.screened_claims(_add_ledger(output, dumps.screen_loss_dates(lines)))
-        counts = ("count_if(outcome = 'kept') AS kept", "count_if(outcome = 'violation') AS violations", "count(*) AS claims")
+        counts = (
+            "count_if(outcome = 'kept') AS kept",
+            "count_if(outcome = 'violation') AS violations",
+            "count(*) AS claims",
+        )
         output.add("counts", claims.selectExpr(*counts))
         report = dumps.violation_report(claims).selectExpr("file_name", "report_no AS line_no", "report_line AS line")
         output.add("report", report, write_files)
@@ -82,8 +86,9 @@ def resolve_then_drop(
     """
     spark = lines.sparkSession
     with Store(spark, output_dir).next() as output:
-        write_files(worklogs.annotate_zips(logs, directory, suffixes), output.path("annotated_logs"))
-        keys = output.save("flagged_keys", worklogs.flagged_keys(read_written_lines(spark, output.path("annotated_logs"))))
+        annotated = output.path("annotated_logs")
+        write_files(worklogs.annotate_zips(logs, directory, suffixes), annotated)
+        keys = output.save("flagged_keys", worklogs.flagged_keys(read_written_lines(spark, annotated)))
         checked = dumps.check_unresolved(dumps.parse_dumps(lines), keys)
         _add_ledger(output, dumps.with_flag(checked, worklogs.flagged_keys(logs), "flagged_before"))
     return output

@@ -22,7 +22,9 @@ def reconcile_remittances(
 ) -> Output:
     """Publish the ``action_list`` and the ``report``, newest response first, for all customers or for one."""
     if cust_id is not None:
-        responses, payments, records = (table.where(F.col("cust_id") == cust_id) for table in (responses, payments, records))
+        responses, payments, records = (
+            table.where(F.col("cust_id") == cust_id) for table in (responses, payments, records)
+        )
     latest = remittances.latest(remittances.actionable(responses, rules))
     with Store(responses.sparkSession, output_dir).next() as output:
         actions = output.save("action_list", remittances.action_list(latest, records, customers))

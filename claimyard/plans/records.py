@@ -45,5 +45,7 @@ def apply_log_changes(records: DataFrame, logs: DataFrame, output_dir: str) -> O
         patches = output.save("patches", noted_patches(logs))
         affected = output.save("records", billing.apply_corrections(records, patches)).where("fields_patched > 0")
         output.add("not_applied", patches.join(affected, "pm_sk", "left_anti"))
-        output.add("counts", affected.selectExpr("count(*) AS affected_records", "zeroifnull(sum(fields_patched)) AS fields"))
+        output.add(
+            "counts", affected.selectExpr("count(*) AS affected_records", "zeroifnull(sum(fields_patched)) AS fields")
+        )
     return output

@@ -89,7 +89,8 @@ def release_city_fixes(
         output.add("batches", batches)
         output.add(OUTBOX, new_notices(store, repairs.release_notices(batches, run_date)))
         gated = lookup(fixes, batches.select("cust_id", "released"), ["cust_id"], nulls_match=True)
-        staging = output.save("staging", queues.with_customer(staging_rows(bills, gated, "city_fixed", "released"), customers))
+        corrected = staging_rows(bills, gated, "city_fixed", "released")
+        staging = output.save("staging", queues.with_customer(corrected, customers))
         output.add("export", staging.where("released").withColumn("run_date", F.lit(run_date)), _write_export)
     return output
 

@@ -34,13 +34,17 @@ def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output
     The source is read exactly once, one table at a time. Times are stored as the wall-clock times they are.
     """
     with Store(spark, output_dir).next() as output:
-        manifests = [_manifest(name, output.save(f"{name}.parquet", _wall_clock(table))) for name, table in tables.items()]
+        manifests = [
+            _manifest(name, output.save(f"{name}.parquet", _wall_clock(table))) for name, table in tables.items()
+        ]
         output.add("manifest", functools.reduce(DataFrame.unionByName, manifests))
     return output
 
 
 def _wall_clock(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: table[name].cast("timestamp_ntz") for name, kind in table.dtypes if kind == "timestamp"})
+    return table.withColumns(
+        {name: table[name].cast("timestamp_ntz") for name, kind in table.dtypes if kind == "timestamp"}
+    )
 
 
 def _manifest(name: str, stored: DataFrame) -> DataFrame:

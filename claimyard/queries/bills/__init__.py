@@ -30,8 +30,9 @@ def _decisions(warehouse: Warehouse) -> DataFrame:
 
 
 def _city_fix_run(warehouse: Warehouse) -> Output:
-    bills, customers, directory = warehouse.table("raw_bills"), warehouse.table("customers"), office.postal_index(warehouse)
-    return repair.release_city_fixes(bills, customers, directory, RUN_DATE, scratch_path(warehouse.spark, "city-fixes"))
+    bills, customers = warehouse.table("raw_bills"), warehouse.table("customers")
+    output_dir = scratch_path(warehouse.spark, "city-fixes")
+    return repair.release_city_fixes(bills, customers, office.postal_index(warehouse), RUN_DATE, output_dir)
 
 
 def _stored_bills(warehouse: Warehouse) -> KeyedTable:
@@ -53,7 +54,9 @@ def stage_pending_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domestic staged bills as staff see them, before any repair."""
     warehouse = Warehouse(spark, data_dir)
-    output = repair.write_worklist(warehouse.table("raw_bills"), warehouse.lists, RUN_DATE, scratch_path(spark, "worklist"))
+    output = repair.write_worklist(
+        warehouse.table("raw_bills"), warehouse.lists, RUN_DATE, scratch_path(spark, "worklist")
+    )
     return output.read("worklist")
 
 
@@ -81,7 +84,9 @@ def repair_facility_names(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     held = _repair_inputs(warehouse).where(repairs.calls_for("facility")).withColumn("old_facility", F.col("facility"))
     decided = repairs.repair_facility(held, office.directories(warehouse))
-    return repairs.after_repair(decided, "facility").select("id", "outcome", "old_facility", "facility", "reported_npi", *_FLAGS)
+    return repairs.after_repair(decided, "facility").select(
+        "id", "outcome", "old_facility", "facility", "reported_npi", *_FLAGS
+    )
 
 
 def repair_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +109,9 @@ def repair_pending_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that the daily repair run leaves: each bill released, rejected or still held."""
     warehouse = Warehouse(spark, data_dir)
     bills, customers = warehouse.table("raw_bills"), warehouse.table("customers")
-    output = repair.repair_bills(bills, customers, office.directories(warehouse), RUN_DATE, scratch_path(spark, "repairs"))
+    output = repair.repair_bills(
+        bills, customers, office.directories(warehouse), RUN_DATE, scratch_path(spark, "repairs")
+    )
     return output.read("staging").select("id", "cust_id", "cust_name", "pat_acct", *REPAIRED_FIELDS)
 
 
@@ -112,7 +119,8 @@ def build_facility_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doubtful facility names, with their frequency and their proper names where a repair found one."""
     warehouse = Warehouse(spark, data_dir)
     bills, directories = warehouse.table("raw_bills"), office.directories(warehouse)
-    return repair.build_facility_map(bills, directories, RUN_DATE, scratch_path(spark, "facility-map")).read("facility_map")
+    output = repair.build_facility_map(bills, directories, RUN_DATE, scratch_path(spark, "facility-map"))
+    return output.read("facility_map")
 
 
 def summarize_holds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +152,9 @@ def merge_repairs_into_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_city_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bills after the strict city repair, and whether their customer's batch was clean enough to export."""
     staging = _city_fix_run(Warehouse(spark, data_dir)).read("staging")
-    return staging.select("id", "cust_id", "cust_name", "patient_city", "patient_state", *_FLAGS, "city_fixed", "released")
+    return staging.select(
+        "id", "cust_id", "cust_name", "patient_city", "patient_state", *_FLAGS, "city_fixed", "released"
+    )
 
 
 def summarize_release_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,9 @@ def route_ingested_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     lines, bills = warehouse.lines("feed"), warehouse.table("raw_bills")
     routes = ingest.route_feed(lines, office.feed_spec(warehouse), bills, scratch_path(spark, "routes")).read("routes")
-    return with_fields(routes, "statement_period").select(*RECORD, "pat_acct", "statement_period", "known_bills", "route")
+    return with_fields(routes, "statement_period").select(
+        *RECORD, "pat_acct", "statement_period", "known_bills", "route"
+    )
 
 
 def audit_ingested_charges(spark: SparkSession, data_dir: str) -> DataFrame:

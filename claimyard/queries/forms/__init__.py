@@ -13,10 +13,12 @@ from claimyard.streaming import files as file_streams
 
 def verify_tax_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each form's first page has the office's remittance address and the tax id of its file name."""
-    return route_forms(Warehouse(spark, data_dir).lines("form"), REMIT_TO, scratch_path(spark, "forms")).read("verdicts")
+    lines = Warehouse(spark, data_dir).lines("form")
+    return route_forms(lines, REMIT_TO, scratch_path(spark, "forms")).read("verdicts")
 
 
 def stream_form_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts per status that result from routing the forms as a stream."""
     lines = Warehouse(spark, data_dir).line_stream("form")
-    return file_streams.route_forms(lines, REMIT_TO, scratch_path(spark, "form-stream")).current().read("running_counts")
+    store = file_streams.route_forms(lines, REMIT_TO, scratch_path(spark, "form-stream"))
+    return store.current().read("running_counts")

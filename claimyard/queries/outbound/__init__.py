@@ -30,13 +30,16 @@ def parse_claim_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_claim_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest of each complete outgoing claim, with the sum of its service lines."""
-    return dumps.digest_rows(outbound.audit_claims(_dumps(spark, data_dir), scratch_path(spark, "audit")).read("ledger"))
+    output = outbound.audit_claims(_dumps(spark, data_dir), scratch_path(spark, "audit"))
+    return dumps.digest_rows(output.read("ledger"))
 
 
 def screen_loss_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outgoing claim, whether its loss came before its first service, as it must."""
     ledger = outbound.screen_loss_dates(_dumps(spark, data_dir), scratch_path(spark, "loss-dates")).read("ledger")
-    return dumps.screened_claims(ledger).select(*LINE, "cust_id", "pat_acct", "loss_date", "first_service_date", "outcome")
+    return dumps.screened_claims(ledger).select(
+        *LINE, "cust_id", "pat_acct", "loss_date", "first_service_date", "outcome"
+    )
 
 
 def loss_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,8 @@ def resolve_then_drop_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     output = outbound.resolve_then_drop(
         warehouse.lines("dump"), warehouse.lines("log"), directory, suffixes, scratch_path(spark, "rescue")
     )
-    outcome = F.when(F.col("outcome") == "unresolved", "removed").when(F.col("flagged_before"), "rescued").otherwise("kept")
+    removed, flagged_before = F.col("outcome") == "unresolved", F.col("flagged_before")
+    outcome = F.when(removed, "removed").when(flagged_before, "rescued").otherwise("kept")
     return output.read("ledger").where("vx_pm_sk IS NOT NULL").select(*LINE, "vx_pm_sk", outcome.alias("outcome"))
 
 
@@ -76,5 +80,7 @@ def daily_outbound_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_claim_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digests that result from filtering and auditing the outgoing claims as a stream."""
     warehouse = Warehouse(spark, data_dir)
-    store = file_streams.digest_claims(warehouse.line_stream("dump"), warehouse.lines("log"), scratch_path(spark, "digests"))
+    store = file_streams.digest_claims(
+        warehouse.line_stream("dump"), warehouse.lines("log"), scratch_path(spark, "digests")
+    )
     return dumps.digest_rows(store.appended("ledger"))

@@ -32,7 +32,9 @@ def _diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 def _resolved_patients(warehouse: Warehouse) -> DataFrame:
     patients = with_fields(with_document(warehouse.table("pre_billing")), *PATIENT_ADDRESS_FIELDS)
     directory, suffixes = postal_index(warehouse), warehouse.lists.terms("street_suffix")
-    return addresses.resolve_addresses(patients.select("pm_sk", *PATIENT_ADDRESS_FIELDS), patient_address(), directory, suffixes)
+    return addresses.resolve_addresses(
+        patients.select("pm_sk", *PATIENT_ADDRESS_FIELDS), patient_address(), directory, suffixes
+    )
 
 
 def backfill_diagnosis_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,9 @@ def report_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_backfill_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next batch of records that await a diagnosis description, lowest keys first."""
-    batch = take_batch(billing.awaiting_description(_records(spark, data_dir)), "pm_sk", BACKFILL_BATCH_SIZE, "batch_position")
+    batch = take_batch(
+        billing.awaiting_description(_records(spark, data_dir)), "pm_sk", BACKFILL_BATCH_SIZE, "batch_position"
+    )
     return batch.select("pm_sk", "batch_position", "cust_id", "codes")
 
 
@@ -77,7 +81,9 @@ def check_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_discrepancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of how far each customer's wrong totals are off."""
-    return service_lines.discrepancy_quantiles(service_lines.check_totals(_records(spark, data_dir), ["cust_id"]), "cust_id")
+    return service_lines.discrepancy_quantiles(
+        service_lines.check_totals(_records(spark, data_dir), ["cust_id"]), "cust_id"
+    )
 
 
 def clean_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +100,9 @@ def abbreviate_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's employer and ZIP after the corrections noted in the work logs were merged in."""
     warehouse = Warehouse(spark, data_dir)
-    output = updates.apply_log_changes(warehouse.table("pre_billing"), warehouse.lines("log"), scratch_path(spark, "corrected"))
+    output = updates.apply_log_changes(
+        warehouse.table("pre_billing"), warehouse.lines("log"), scratch_path(spark, "corrected")
+    )
     fields = ("employer", "patient_zip")
     return with_fields(with_document(output.read("records")), *fields).select("pm_sk", *fields, "fields_patched")
 

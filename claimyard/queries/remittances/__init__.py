@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from claimyard import office
 from claimyard.functions.codes import remittance_fields
 from claimyard.operators import remittances
-from claimyard.sources.warehouse import ACCOUNT
 from claimyard.operators.remittances import ACCOUNT_AND_INSURER, ALREADY_PAID
 from claimyard.plans import reconcile
 from claimyard.session import scratch_path
-from claimyard.sources.warehouse import Warehouse
+from claimyard.sources.warehouse import ACCOUNT, Warehouse
 from claimyard.streaming import remittances as remittance_streams
 
 
@@ -28,7 +27,7 @@ def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_at_any_latest_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses that pass a looser test of 'latest', which compares times across accounts, marking the stale ones."""
+    """The responses that a looser 'latest', comparing times across accounts, lets through; stale ones are marked."""
     return remittances.at_any_latest_time(actionable_responses(spark, data_dir))
 
 
@@ -54,7 +53,9 @@ def reconcile_remittances(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every insurer whose latest word is 'already paid', whether the money was posted and when."""
     warehouse = Warehouse(spark, data_dir)
     tables = map(warehouse.table, ("claim_responses", "payments", "pre_billing", "customers"))
-    output = reconcile.reconcile_remittances(*tables, office.response_rules(warehouse), scratch_path(spark, "remittances"))
+    output = reconcile.reconcile_remittances(
+        *tables, office.response_rules(warehouse), scratch_path(spark, "remittances")
+    )
     return output.read("report")
 
 

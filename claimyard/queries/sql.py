@@ -10,7 +10,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_for(name: str) -> str:
-    """A self-contained statement: the files that ``<name>.sql`` lists under '-- uses:' become common table expressions."""
+    """``<name>.sql`` as one statement, with the files that it lists under '-- uses:' as common table expressions."""
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:

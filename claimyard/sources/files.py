@@ -30,12 +30,9 @@ class FileSystem:
         return self._hadoop.exists(self._path(path))
 
     def children(self, path: str) -> list[str]:
-        """The names in a folder; none if it does not exist. They are fetched in one piece, as there can be many."""
-        if not self.exists(path):
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._hadoop.listStatus(self._path(path)))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-        return [child.rpartition("/")[2] for child in listing.split("\0") if child]
+        """The names in a folder; none if it does not exist."""
+        statuses = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []
+        return [status.getPath().getName() for status in statuses]
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""

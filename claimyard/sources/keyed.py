@@ -47,11 +47,12 @@ class KeyedTable:
             raise FileNotFoundError(f"no {self.name} has been published in {self.store.root}")
         return self._overlay(history[0].read(self.name), [output.read(self._changes) for output in history[1:]])
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of the same keys, ready to be reduced to their next state."""
+    def with_stored(self, rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """``rows`` and the stored rows of their keys, or of the ``wanted`` keys, to be reduced to their next state."""
         if not self.exists():
             return rows
-        return rows.unionByName(having(self.read(), rows.select(*self.keys).distinct(), self.keys, nulls_match=True))
+        keys = (rows if wanted is None else wanted).select(*self.keys).distinct()
+        return rows.unionByName(having(self.read(), keys, self.keys, nulls_match=True))
 
     def after(self, rows: DataFrame) -> DataFrame:
         """The table as it will be once ``rows`` have been upserted."""

@@ -30,7 +30,9 @@ def render_with_poppler(content: bytes, dots_per_inch: int) -> Iterator[np.ndarr
 
     try:
         for page in range(1, pdf2image.pdfinfo_from_bytes(content)["Pages"] + 1):
-            (image,) = pdf2image.convert_from_bytes(content, dots_per_inch, first_page=page, last_page=page, grayscale=True)
+            (image,) = pdf2image.convert_from_bytes(
+                content, dots_per_inch, first_page=page, last_page=page, grayscale=True
+            )
             yield np.asarray(image)
     except (pdf2image.exceptions.PDFPageCountError, pdf2image.exceptions.PDFSyntaxError) as error:
         raise ValueError(str(error)) from error
@@ -70,7 +72,10 @@ def _long_runs(ink: np.ndarray, length: int) -> np.ndarray:
 
 
 def render_pages(files: DataFrame, scanner: Scanner) -> DataFrame:
-    """(file_name, page_no, width, ink, problem): black-and-white pages at a bit per dot, and what stopped a broken file."""
+    """(file_name, page_no, width, ink, problem): the pages in black and white, at one bit per dot.
+
+    Where rendering fails, a row without a page names the problem.
+    """
 
     def pages(name: str, content: bytes) -> Iterator[dict]:
         try:
@@ -113,6 +118,7 @@ def page_lines(texts: DataFrame) -> DataFrame:
     opening = F.when(F.col("page_no") > 1, PAGE_BREAK)
     split = texts.select(*page, F.split(F.concat_ws("", opening, "text"), r"\r\n?|\n").alias("lines"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("page_no"))
-    offsets = split.selectExpr(*page, "size(lines) AS size").select(*page, (lines_so_far - F.col("size")).alias("earlier"))
+    sizes = split.selectExpr(*page, "size(lines) AS size")
+    offsets = sizes.select(*page, (lines_so_far - F.col("size")).alias("earlier"))
     lines = split.join(offsets, page).select("file_name", "earlier", F.posexplode("lines").alias("place", "line"))
     return lines.selectExpr("file_name", "earlier + place + 1 AS line_no", "line")

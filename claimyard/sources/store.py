@@ -7,6 +7,7 @@ the earlier ones according to how it is read. Like streaming checkpoints, this n
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -88,18 +89,28 @@ class Output:
 
 
 class Store:
-    """The numbered outputs of one job's runs, as ``<root>/version=000000`` and so on."""
+    """The numbered outputs of one job's runs, as ``<root>/version=000000`` and so on.
+
+    Published outputs never change, so what has been seen of them is remembered, and a stream's cost per batch does
+    not grow with the batches behind it.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._schemas: dict[str, StructType] = {}
+        self._versions: list[int] = []
+        self._was_written = functools.cache(self._files.exists)
 
     def versions(self) -> list[int]:
         """The numbers of the published outputs, oldest first."""
-        names = self._files.children(self.root)
-        return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        if not self._versions:
+            names = [name for name in self._files.children(self.root) if name.startswith("version=")]
+            self._versions = sorted(int(name.removeprefix("version=")) for name in names)
+        while self._versions and self._files.exists(self._folder(self._versions[-1] + 1)):
+            self._versions.append(self._versions[-1] + 1)
+        return list(self._versions)
 
     def version(self, number: int) -> Output:
         """One output, whether published or not."""
@@ -119,7 +130,7 @@ class Store:
     def paths(self, name: str) -> list[str]:
         """Every published copy of a dataset, oldest first."""
         candidates = (f"{self._folder(number)}/{name}" for number in self.versions())
-        return [path for path in candidates if self._files.exists(path)]
+        return [path for path in candidates if self._was_written(path)]
 
     def appended(self, name: str) -> DataFrame:
         """The rows of all runs, for Parquet datasets to which each run adds."""

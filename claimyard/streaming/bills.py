@@ -54,7 +54,9 @@ def record_notices(bills: DataFrame, output_dir: str, every: str | None = None)
     return store
 
 
-def describe_records(records: DataFrame, dictionary: DataFrame, output_dir: str, every: str | None = None) -> KeyedTable:
+def describe_records(
+    records: DataFrame, dictionary: DataFrame, output_dir: str, every: str | None = None
+) -> KeyedTable:
     """Store every arriving record, with a diagnosis description where one was missing, and return that table.
 
     Its ``outcome`` is 'updated', 'unknown' or 'untouched'; the unknown records are also listed in an ``outbox``.

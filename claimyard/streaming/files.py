@@ -45,7 +45,9 @@ def digest_claims(lines: DataFrame, logs: DataFrame, output_dir: str, every: str
     return store
 
 
-def resolve_logs(lines: DataFrame, directory: PostalIndex, lists: LookupLists, output_dir: str, every: str | None = None) -> Store:
+def resolve_logs(
+    lines: DataFrame, directory: PostalIndex, lists: LookupLists, output_dir: str, every: str | None = None
+) -> Store:
     """Answer each work log once."""
     store = Store(lines.sparkSession, output_dir)
     index = dataclasses.replace(directory, by_place=materialize(directory.by_place, "postal-by-place"))

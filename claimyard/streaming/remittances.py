@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.money import whole_dollars
 from claimyard.operators import remittances
-from claimyard.operators.joins import having
-from claimyard.sources.warehouse import ACCOUNT
 from claimyard.operators.remittances import ACCOUNT_AND_INSURER, WIDE_SEPARATOR, ResponseRules
 from claimyard.session import materialize
 from claimyard.sources.keyed import KeyedTable
 from claimyard.sources.store import Output, Store
+from claimyard.sources.warehouse import ACCOUNT
 from claimyard.streaming.batches import run_batches
 
 _RESPONSE = (*ACCOUNT_AND_INSURER, "created_at", "charges", "code", "note")
 
 
-def track_latest_responses(responses: DataFrame, rules: ResponseRules, output_dir: str, every: str | None = None) -> KeyedTable:
+def track_latest_responses(
+    responses: DataFrame, rules: ResponseRules, output_dir: str, every: str | None = None
+) -> KeyedTable:
     """Keep and return a table of each account and insurer's latest actionable time, codes and charge.
 
     The stream's state holds, per group, when each code of the rules was last seen. That is enough to emit a changed
@@ -55,20 +56,19 @@ def track_remittances(
         KeyedTable(store, name, ACCOUNT) for name in ("latest_responses", "payment_totals", "reconciliation")
     )
     answers = remittances.actionable(responses, rules).where("created_at IS NOT NULL").select(*_RESPONSE)
-    postings = remittances.counted_payments(payments).selectExpr(*ACCOUNT, "trans_amt AS paid", "trans_date AS latest_cust_trans")
+    postings = remittances.counted_payments(payments).selectExpr(
+        *ACCOUNT, "trans_amt AS paid", "trans_date AS latest_cust_trans"
+    )
 
     def handle(output: Output, batch: DataFrame) -> None:
         events = materialize(batch, "events")
         touched = events.select(*ACCOUNT).distinct()
-
-        def with_stored(arrived: DataFrame, table: KeyedTable) -> DataFrame:
-            return arrived.unionByName(having(table.read(), touched, ACCOUNT, nulls_match=True)) if table.exists() else arrived
-
         new_answers = events.where("code IS NOT NULL").select(*answers.columns)
         new_postings = events.where("code IS NULL").select(*postings.columns)
-        totals = _add_up(with_stored(new_postings, totals_table))
+        totals = _add_up(totals_table.with_stored(new_postings, touched))
         totals_table.upsert(output, totals)
-        latest = materialize(remittances.latest(with_stored(new_answers, latest_table)).distinct(), "latest-responses")
+        candidates = latest_table.with_stored(new_answers, touched)
+        latest = materialize(remittances.latest(candidates).distinct(), "latest-responses")
         latest_table.upsert(output, latest)
         rounded = totals.withColumn("tot_trans_amt", whole_dollars(F.col("paid"))).drop("paid")
         report = remittances.compare_with_payments(remittances.summarize_latest(latest), rounded)

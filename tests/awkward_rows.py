@@ -15,31 +15,85 @@ HOME = {"patient_addr1": "12 ELM-TREE ST", "patient_city": "TESTVILL", "patient_
 ALL_ISSUES = "bad city name: TESTVILL; total <> sum of charges; facility name unknown"
 CLEAN_CUSTOMER = 8001
 
-UNREADABLE = [None, "", "null", "[]", '{"claim_type": "837P"', '{"claim_type": "837P"} x', '{"a": 1}{"b": 2}', "{'a': 1}"]
+UNREADABLE = [
+    None,
+    "",
+    "null",
+    "[]",
+    '{"claim_type": "837P"',
+    '{"claim_type": "837P"} x',
+    '{"a": 1}{"b": 2}',
+    "{'a': 1}",
+]
 
 DOCUMENTS = [
     {},
     {**HOME, "holding_info": "bad city name: TESTVILL", "facility": None, "total_charges": 12.5, "cust_id": 7},
     {**HOME, "holding_info": ALL_ISSUES, "facility": "AB_Lakeside Medical Center", "facility_npi": "T1"}
     | {"total_charges": "200", "LX01_charge": 100, "patient_zip": "99901-0001"},
-    {**HOME, "holding_info": ALL_ISSUES, "facility": "Orvale Point Urgent", "total_charges": "200.01", "LX01_charge": "100"},
-    {**HOME, "holding_info": ALL_ISSUES, "facility": "", "facility_npi": "T2", "total_charges": "0", "LX01_charge": " 99.995\t"},
-    {**HOME, "holding_info": ALL_ISSUES, "facility": "x", "facility_npi": "T3", "total_charges": "5", "LX01_charge": "-5"},
+    {
+        **HOME,
+        "holding_info": ALL_ISSUES,
+        "facility": "Orvale Point Urgent",
+        "total_charges": "200.01",
+        "LX01_charge": "100",
+    },
+    {
+        **HOME,
+        "holding_info": ALL_ISSUES,
+        "facility": "",
+        "facility_npi": "T2",
+        "total_charges": "0",
+        "LX01_charge": " 99.995\t",
+    },
+    {
+        **HOME,
+        "holding_info": ALL_ISSUES,
+        "facility": "x",
+        "facility_npi": "T3",
+        "total_charges": "5",
+        "LX01_charge": "-5",
+    },
     {**HOME, "holding_info": "<> sum of charges;\t;", "total_charges": ".5", "LX01_charge": "1.", "LX02_charge": None},
     {**HOME, "holding_info": "sum of charges <>", "total_charges": "1000000000000", "LX01_charge": "999999999999.995"},
-    {**HOME, "holding_info": "sum of charges <>", "total_charges": "3", "LX01_charge": " ", "chargeLX": "1", "LX03_charge": ""},
+    {
+        **HOME,
+        "holding_info": "sum of charges <>",
+        "total_charges": "3",
+        "LX01_charge": " ",
+        "chargeLX": "1",
+        "LX03_charge": "",
+    },
     {**HOME, "holding_info": "statement", "patient_city": "DPO", "patient_state": "AE", "patient_zip": " 99901"},
     {**HOME, "holding_info": "state", "patient_addr1": "12 elm tree st., apt 4", "patient_city": " testville "},
     {**HOME, "holding_info": "state", "patient_addr1": "7 TWIN RD", "patient_city": "TESTVILLE"},
     {**HOME, "holding_info": "state", "patient_addr1": "...", "patient_city": "TESTVILLE"},
-    {**HOME, "holding_info": "", "reject_info": None, "hodling_info": "Facility Name? bad city name: X", "patient_addr1": "12 ELM TRE ST"},
+    {
+        **HOME,
+        "holding_info": "",
+        "reject_info": None,
+        "hodling_info": "Facility Name? bad city name: X",
+        "patient_addr1": "12 ELM TRE ST",
+    },
     {"claim_type": "837P", "diagnoses": "T.1, T1,,t1,T10", "employer": "A&CO X CO"},
     {"claim_type": "837P", "diagnoses": None, "employer": "LLC PARTNERS"},
     {"claim_type": "837P", "diagnoses": "", "employer": "ÉCO C/O C O"},
     {"claim_type": "837P", "diagnoses": "T1", "dx_code_desc": None, "employer": ""},
     {"employer": "THE NORTH–WEST NORTHÉ OF\tSOUTH AND 🚚 UNLIMITED HEAVY HAULAGE BROTHERS", "note": 'a "}" \\ : 1.50'},
-    {"LX01_charge": None, "LX001_charge": "5", "LX001_cpt_code": "007", "LX1_charge": "1", "LX1000_charge": "1", "LX05_": "x"},
-    {"LX00_service_date": "20240230", "LX100_service_date": "20240229", "LX100_unit_quantity": "1234567890", "LX07_other": None},
+    {
+        "LX01_charge": None,
+        "LX001_charge": "5",
+        "LX001_cpt_code": "007",
+        "LX1_charge": "1",
+        "LX1000_charge": "1",
+        "LX05_": "x",
+    },
+    {
+        "LX00_service_date": "20240230",
+        "LX100_service_date": "20240229",
+        "LX100_unit_quantity": "1234567890",
+        "LX07_other": None,
+    },
 ]
 
 NOTES = ['a|b "c" \\', "one\r\ntwo\nthree\rfour", " ", "", "None", "autoLoad 7", "bad city name: X", '"', "#é "]
@@ -152,10 +206,20 @@ def _dump() -> list[str]:
         {"LX02_service_date": "20240101"},
     ]
     claims = [
-        json.dumps({**complete, "cust_id": 8 + number % 4, "vx_pm_sk": 9000000 + number, **dates[number % 4], **document})
+        json.dumps(
+            {**complete, "cust_id": 8 + number % 4, "vx_pm_sk": 9000000 + number, **dates[number % 4], **document}
+        )
         for number, document in enumerate(DOCUMENTS)
     ]
-    spaced = [" " * 6 + claims[1] + " \t", " " * 7 + claims[1], "\f" + claims[1], claims[2], "{}", '{"a": 1,}', '{"a": 1}]']
+    spaced = [
+        " " * 6 + claims[1] + " \t",
+        " " * 7 + claims[1],
+        "\f" + claims[1],
+        claims[2],
+        "{}",
+        '{"a": 1,}',
+        '{"a": 1}]',
+    ]
     return [*claims, *spaced, *[text for text in UNREADABLE if text is not None]]
 
 
@@ -170,7 +234,12 @@ def _responses() -> list[dict]:
     accounts = itertools.product((None, 8001), (None, "T1"), (None, "A", "a"), (None, JUNE, datetime(2024, 6, 1)))
     return [
         {"cust_id": customer, "pat_acct": account, "insurance_name": insurer, "created_at": time}
-        | {"code": "835-B13", "note": note, "pm_sk": 9000000 + number % 30, "charges": Decimal("-0.50") if number % 2 else None}
+        | {
+            "code": "835-B13",
+            "note": note,
+            "pm_sk": 9000000 + number % 30,
+            "charges": Decimal("-0.50") if number % 2 else None,
+        }
         for number, (customer, account, insurer, time) in enumerate(accounts)
         for note in notes[number % 5 : number % 5 + 2]
     ]
@@ -178,7 +247,9 @@ def _responses() -> list[dict]:
 
 def _payments() -> list[dict]:
     amounts = (None, Decimal("-0.49"), Decimal("-1234.50"), Decimal("123456789.50"))
-    cases = itertools.product((None, 8001), (None, "T1"), amounts, (date(2024, 6, 16), None, date(2024, 1, 1)), (False, None))
+    cases = itertools.product(
+        (None, 8001), (None, "T1"), amounts, (date(2024, 6, 16), None, date(2024, 1, 1)), (False, None)
+    )
     return [
         {"trans_id": 9_900_000_000 - number, "cust_id": customer, "pat_acct": account, "trans_amt": paid}
         | {"trans_date": day, "duplicate_payment": duplicate, "insurance_name": "A" if number % 3 else None}
@@ -188,13 +259,21 @@ def _payments() -> list[dict]:
 
 def _bills(contents: list[str | None]) -> list[dict]:
     held = {"queue": "pending", "processed": False, "created_at": JUNE}
-    fixable = json.dumps({**HOME, "holding_info": "bad city name: TESTVILL", "claim_type": "837P", "cust_id": 1}, indent=1)
+    fixable = json.dumps(
+        {**HOME, "holding_info": "bad city name: TESTVILL", "claim_type": "837P", "cust_id": 1}, indent=1
+    )
     bills = [
         *[{**held, "cust_id": 8002, "pat_acct": f"T{number}", "content": text} for number, text in enumerate(contents)],
         *[{**held, "cust_id": 8003, "notes": notes, "content": fixable} for notes in NOTES],
         *[{**held, "queue": "accepted", "pat_acct": notes, "notes": notes, "content": notes} for notes in NOTES],
         {**held, "cust_id": CLEAN_CUSTOMER, "pat_acct": "T1", "content": fixable, "created_at": datetime(2024, 6, 1)},
-        {**held, "cust_id": CLEAN_CUSTOMER, "content": fixable, "gross_charges": Decimal("1.25"), "created_at": datetime(2025, 1, 1)},
+        {
+            **held,
+            "cust_id": CLEAN_CUSTOMER,
+            "content": fixable,
+            "gross_charges": Decimal("1.25"),
+            "created_at": datetime(2025, 1, 1),
+        },
         {**held, "cust_id": CLEAN_CUSTOMER, "content": "{}", "created_at": datetime(2024, 5, 31, 23, 59, 59, 999999)},
         {**held, "cust_id": CLEAN_CUSTOMER, "queue": "rejected"},
         {**held, "cust_id": 1001, "pat_acct": "T1", "queue": "parked"},
@@ -204,7 +283,9 @@ def _bills(contents: list[str | None]) -> list[dict]:
 
 
 def _counties() -> dict[str, list[dict]]:
-    returns = itertools.product((2016, 2020, 2024), (99001.9, 99002.0, 99003.0, 991234.0, float("nan")), ("DEMOCRAT", "REPUBLICAN"))
+    returns = itertools.product(
+        (2016, 2020, 2024), (99001.9, 99002.0, 99003.0, 991234.0, float("nan")), ("DEMOCRAT", "REPUBLICAN")
+    )
     votes = [
         {"year": year, "state_po": "ZZ", "county_name": party, "county_fips": fips, "party": party}
         | {"candidatevotes": 5 if year == 2016 else number, "totalvotes": 0 if fips == 99003 else 50 + number}
@@ -212,7 +293,12 @@ def _counties() -> dict[str, list[dict]]:
     ]
     mandates = [
         {"state": "ZZ", "county": county, "statefips": 99, "countyfips": code, "maskdays": 0, "maskcoverage": coverage}
-        for county, code, coverage in ((' t"e,st\t', 1, 0.5), ("", 2, float("nan")), (None, 3, 0.1), ("a\nb", 1234, 0.5))
+        for county, code, coverage in (
+            (' t"e,st\t', 1, 0.5),
+            ("", 2, float("nan")),
+            (None, 3, 0.1),
+            ("a\nb", 1234, 0.5),
+        )
     ]
     return {"county_votes": votes, "county_mandates": mandates}
 
@@ -226,9 +312,20 @@ def awkward_rows(base: Path) -> dict[str, list[dict]]:
         "log": {"20240629_awkward.txt": LOG, "20240629_quiet.txt": ["nothing to do"]},
         "form": FORMS,
     }
-    entries = [("diagnosis", "T1", "it's é"), ("diagnosis", "T10", ""), ("diagnosis", "T1", "again"), ("gazetteer", 'T"E,ST, zz', "")]
+    entries = [
+        ("diagnosis", "T1", "it's é"),
+        ("diagnosis", "T10", ""),
+        ("diagnosis", "T1", "again"),
+        ("gazetteer", 'T"E,ST, zz', ""),
+    ]
     last_entry = max(read_table(base, "lookup_lists")["entry_id"].to_pylist())
-    streets = [("12 ELM - TREE ST", None), ("12 ELM - TREE ST", None), ("7 TWIN RD", "0001"), ("7 TWIN RD", None), ("-", "0001")]
+    streets = [
+        ("12 ELM - TREE ST", None),
+        ("12 ELM - TREE ST", None),
+        ("7 TWIN RD", "0001"),
+        ("7 TWIN RD", None),
+        ("-", "0001"),
+    ]
     providers = [
         ("T1", "RIVERTON HEALTH, LLC", ["LAKESIDE CENTERS A CAMPUS OF X"]),
         ("T2", "MEDICAL CENTER", [None, "X"]),
@@ -239,7 +336,12 @@ def awkward_rows(base: Path) -> dict[str, list[dict]]:
         "payments": _payments(),
         "raw_bills": _bills(contents),
         "pre_billing": [
-            {"pm_sk": 9000000 + number, "cust_id": 8001, "status": "W", "content": text} for number, text in enumerate(contents)
+            {
+                "pm_sk": 9000000 + number,
+                "cust_id": 8001,
+                "status": "W",
+                "content": text,
+            } for number, text in enumerate(contents)
         ],
         "file_lines": [
             {"folder": folder, "file_name": name, "line_no": number, "line": line}
@@ -252,7 +354,13 @@ def awkward_rows(base: Path) -> dict[str, list[dict]]:
             for number, (name, term, value) in enumerate(entries, 1)
         ],
         "address_directory": [
-            {"street": street, "city": "TESTVILLE", "state": "ZZ", "zip5": "99901", "zip4": zip4} for street, zip4 in streets
+            {
+                "street": street,
+                "city": "TESTVILLE",
+                "state": "ZZ",
+                "zip5": "99901",
+                "zip4": zip4,
+            } for street, zip4 in streets
         ],
         "provider_registry": [dict(zip(("npi", "legal_name", "other_names"), provider)) for provider in providers],
         "workbooks": [
@@ -260,6 +368,9 @@ def awkward_rows(base: Path) -> dict[str, list[dict]]:
             {"file_name": "config_cut.xlsx", "content": workbook("")[:100]},
             {"file_name": "config_bare.xlsx", "content": workbook('<row r="2"><c r="A2"><v>8001</v></c></row>')},
         ],
-        "customers": [{"cust_id": 8001, "return_config": [{}, {}]}, {"cust_id": 8002, "return_config": [{"state": " "}]}],
+        "customers": [
+            {"cust_id": 8001, "return_config": [{}, {}]},
+            {"cust_id": 8002, "return_config": [{"state": " "}]},
+        ],
         **_counties(),
     }

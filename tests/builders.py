@@ -59,7 +59,9 @@ def write_warehouse(target: Path, base: Path, more: Mapping[str, list[dict]]) ->
 def archived_files(root: Path | str, folder: str) -> dict[str, list[str]]:
     """The lines, in order, of each archived text file of a folder."""
     files: dict[str, list[str]] = {}
-    for row in read_table(root, "file_lines").sort_by([("file_name", "ascending"), ("line_no", "ascending")]).to_pylist():
+    for row in read_table(root, "file_lines").sort_by(
+        [("file_name", "ascending"), ("line_no", "ascending")]
+    ).to_pylist():
         if row["folder"] == folder:
             files.setdefault(row["file_name"], []).append(row["line"])
     return files
@@ -111,15 +113,18 @@ def workbook(rows_xml: str, shared_strings_xml: str = "") -> bytes:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     links = {"a": ("worksheet", "worksheets/sheet1.xml"), "b": ("worksheet", "/xl/worksheets/sheet2.xml")}
+    tabs, decoy = '<sheet r:id="b"/><sheet r:id="a"/>', '<row r="2"><c><v>0</v></c></row>'
     parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="2"><c><v>0</v></c></row></sheetData></worksheet>',
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}"><sheets>{tabs}</sheets></workbook>',
+        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{decoy}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows_xml}</sheetData></worksheet>",
     }
     if shared_strings_xml:
         links["c"] = ("sharedStrings", "sharedStrings.xml")
         parts["xl/sharedStrings.xml"] = f"<sst {main}>{shared_strings_xml}</sst>"
-    listed = "".join(f'<Relationship Id="{key}" Type="{office}/{kind}" Target="{to}"/>' for key, (kind, to) in links.items())
+    listed = "".join(
+        f'<Relationship Id="{key}" Type="{office}/{kind}" Target="{to}"/>' for key, (kind, to) in links.items()
+    )
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{listed}</Relationships>"
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -12,12 +12,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import map_of
 from claimyard.functions import addresses, codes, dates, documents, holds, money, names, text
+from claimyard.functions.expressions import map_of
 from tests.builders import evaluate, frame
 
 RULES = names.Abbreviations(
-    substrings=[("VIRGINIA", "VA"), ("WEST VIRGINIA", "WV"), ("GROUP", "GRP"), ("INSURANCE", "INS"), ("DOLLAR", "$1\\")],
+    substrings=[
+        ("VIRGINIA", "VA"),
+        ("WEST VIRGINIA", "WV"),
+        ("GROUP", "GRP"),
+        ("INSURANCE", "INS"),
+        ("DOLLAR", "$1\\"),
+    ],
     words=[("GRP", ""), ("COMMUNITY", "CMTY"), ("MEDICAL", "MED"), ("NORTHEAST", "NE"), ("EAST", "E")],
 )
 
@@ -71,11 +77,20 @@ CASES = {
     "incoming_facility": (names.incoming_facility, {"AB_Lakeside_12_West": "LAKESIDE WEST", "ABC": ""}),
     "choose_facility_name": (
         lambda incoming: names.choose_facility_name(F.lit("RIVERTON HEALTH"), F.lit("LAKESIDE"), incoming),
-        {"LAKESIDE MEDICAL CENTER": "LAKESIDE MEDICAL CENTER", "LAKESIDE HEALTH": "RIVERTON HEALTH", "HSP CTR": "RIVERTON HEALTH CTR"},
+        {
+            "LAKESIDE MEDICAL CENTER": "LAKESIDE MEDICAL CENTER",
+            "LAKESIDE HEALTH": "RIVERTON HEALTH",
+            "HSP CTR": "RIVERTON HEALTH CTR",
+        },
     ),
     "cut_after_suffix": (
         lambda street: addresses.cut_after_suffix(street, ["ST", "AVE", "PARK", "STREET"]),
-        {"1 MAIN STREET APT 4": "1 MAIN STREET", "1 PARK AVE STE 5": "1 PARK", "1 FIRST STE 5": "1 FIRST STE 5", "ST X": "ST"},
+        {
+            "1 MAIN STREET APT 4": "1 MAIN STREET",
+            "1 PARK AVE STE 5": "1 PARK",
+            "1 FIRST STE 5": "1 FIRST STE 5",
+            "ST X": "ST",
+        },
     ),
     "hold_after_fix": (holds.hold_after_fix, {"bad state; ;": "N", "bad state; bad zip": "Y", "": "Y", None: "Y"}),
     "claim_class": (codes.claim_class, {"837I": "Inst", "837P": "Prof", None: "Prof"}),
@@ -114,7 +129,12 @@ def test_hand_traced_cases(spark, name):
 
 def test_dollars_are_padded_grouped_and_never_minus_zero(spark):
     amounts = [Decimal("-1234.50"), Decimal("-0.49"), Decimal("123456789.50"), None]
-    assert evaluate(spark, money.format_dollars, amounts, money.MONEY) == ["$  -1,235", "$       0", "$123,456,790", None]
+    assert evaluate(spark, money.format_dollars, amounts, money.MONEY) == [
+        "$  -1,235",
+        "$       0",
+        "$123,456,790",
+        None,
+    ]
 
 
 def test_totals_are_repairable_up_to_twice_the_line_sum(spark):
@@ -133,7 +153,9 @@ def test_totals_are_repairable_up_to_twice_the_line_sum(spark):
 
 def test_age_counts_calendar_days(spark):
     moments = [datetime(2024, 6, 29, 23, 59), datetime(2024, 7, 1)]
-    assert evaluate(spark, lambda moment: dates.age_days(moment, date(2024, 6, 30)), moments, "timestamp_ntz") == [1, -1]
+    assert evaluate(
+        spark, lambda moment: dates.age_days(moment, date(2024, 6, 30)), moments, "timestamp_ntz"
+    ) == [1, -1]
 
 
 def _split_by_hand(line, delimiter):
@@ -154,7 +176,9 @@ def _split_by_hand(line, delimiter):
 @pytest.mark.parametrize("delimiter", ["|", ",", "\t", "^", "¦"])
 def test_records_split_as_by_hand(spark, delimiter):
     generator = random.Random(1)
-    lines = ["".join(generator.choices(f'""{delimiter}{delimiter}a🚚 \\', k=generator.randrange(9))) for _ in range(3_000)]
+    lines = [
+        "".join(generator.choices(f'""{delimiter}{delimiter}a🚚 \\', k=generator.randrange(9))) for _ in range(3_000)
+    ]
     lines.append(delimiter.join(['"a""b"', "c"] * 20_000))
     fields = evaluate(spark, lambda line: text.split_record(line, delimiter), lines)
     assert fields == [_split_by_hand(line, delimiter) for line in lines]
@@ -172,13 +196,20 @@ def test_only_whole_valid_objects_parse_and_numbers_stay_as_written(spark):
     # A valid document, corrupted on purpose at every place by every one of these pieces.
     valid = '{"a": 1.50, "b":-0,"c" : "x}\\": 2.0", "d": 1E+2, "e": null}'
     pieces = ["", " ", "}", "]", ",", '"', "'", "0", ".", "\t", "{}", "},{}]"]
-    contents = [valid[:place] + piece + valid[place + gap :] for place in range(len(valid) + 1) for piece in pieces for gap in (0, 1, 99)]
+    contents = [
+        valid[:place] + piece + valid[place + gap :]
+        for place in range(len(valid) + 1)
+        for piece in pieces
+        for gap in (0, 1, 99)
+    ]
     assert evaluate(spark, documents.parse_document, contents) == [_parse_by_hand(content) for content in contents]
 
 
 _TEXT = st.text('ab"\\{}[],: é🚚\n', max_size=6)
 _SCALAR = st.one_of(st.none(), st.booleans(), st.integers(-(2**63), 2**63 - 1), _TEXT)
-_DOCUMENT = st.dictionaries(_TEXT, st.one_of(_SCALAR, st.lists(_SCALAR, max_size=2), st.dictionaries(_TEXT, _SCALAR, max_size=2)))
+_DOCUMENT = st.dictionaries(
+    _TEXT, st.one_of(_SCALAR, st.lists(_SCALAR, max_size=2), st.dictionaries(_TEXT, _SCALAR, max_size=2))
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -95,10 +95,15 @@ def test_routed_documents_lie_in_a_folder_per_route(warehouse, landed, tmp_path)
 
 
 def test_long_claims_continue_in_further_documents(warehouse, tmp_path):
-    output = ingest.audit_feed_charges(warehouse.lines("feed"), office.feed_spec(warehouse), tmp_path, lines_per_document=2)
+    output = ingest.audit_feed_charges(
+        warehouse.lines("feed"), office.feed_spec(warehouse), tmp_path, lines_per_document=2
+    )
     assert_matches_sql(output.read("verdicts"), "audit_ingested_charges", warehouse.root)
     verdicts = output.read("verdicts").collect()
-    lines = [sum(key.endswith("_line_ctrlnum") for key in document) for document in written_documents(output.path("documents"))]
+    lines = [
+        sum(key.endswith("_line_ctrlnum") for key in document)
+        for document in written_documents(output.path("documents"))
+    ]
     assert (max(lines), sum(lines)) == (2, sum(row.service_lines for row in verdicts))
     assert output.read("review").count() == sum(row.claims for row in verdicts if row.verdict != "balanced")
 
@@ -119,7 +124,13 @@ def test_feed_files_load_in_any_order_and_across_a_stop(spark, warehouse, tmp_pa
 def test_the_worklist_is_written_newest_first(warehouse, tmp_path):
     output = commands.list_pending(warehouse, RUN_DATE, tmp_path)
     order = [
-        (-row["created_date"].toordinal(), row["cust_id"] is None, row["cust_id"] or 0, row["pat_acct"] is None, row["pat_acct"] or "")
+        (
+            -row["created_date"].toordinal(),
+            row["cust_id"] is None,
+            row["cust_id"] or 0,
+            row["pat_acct"] is None,
+            row["pat_acct"] or "",
+        )
         for row in _in_stored_order(output.path("worklist"))
     ]
     assert order and order == sorted(order)
@@ -147,7 +158,9 @@ def test_repair_run_and_its_merge(spark, warehouse, tmp_path):
         assert _without(bill.content, REPAIRED_FIELDS) == _without(originals[bill.id]["content"], REPAIRED_FIELDS)
 
     def merge():
-        return commands.merge_repairs(warehouse, tmp_path / "repairs", tmp_path / "bills").read("merge_counts").first()[0]
+        return commands.merge_repairs(
+            warehouse, tmp_path / "repairs", tmp_path / "bills"
+        ).read("merge_counts").first()[0]
 
     table = repair.bills_table(spark, tmp_path / "bills")
     with stopped_at_publishing(after=1):
@@ -155,7 +168,9 @@ def test_repair_run_and_its_merge(spark, warehouse, tmp_path):
     assert_same_rows(table.read().collect(), [bill.values() for bill in originals.values()])
     changed = {bill.id: {"content": bill.content} for bill in staging if bill.content != originals[bill.id]["content"]}
     assert [merge(), merge()] == [len(changed), 0]
-    assert_same_rows(table.read().collect(), [(bill | changed.get(key, {})).values() for key, bill in originals.items()])
+    assert_same_rows(
+        table.read().collect(), [(bill | changed.get(key, {})).values() for key, bill in originals.items()]
+    )
 
 
 def test_only_clean_batches_are_exported_announced_and_loaded(spark, warehouse, tmp_path):
@@ -167,7 +182,9 @@ def test_only_clean_batches_are_exported_announced_and_loaded(spark, warehouse,
     assert_matches_sql(output.read("batches"), "summarize_release_batches", warehouse.root)
     assert Store(spark, tmp_path / "fixes").appended(OUTBOX).count() == len(customers)
     documents = [(key, json.loads(bill.content)) for key, bill in released.items()]
-    assert_same_rows([line.values() for line in written_documents(output.path(f"export/run_date={RUN_DATE}"))], documents)
+    assert_same_rows(
+        [line.values() for line in written_documents(output.path(f"export/run_date={RUN_DATE}"))], documents
+    )
 
     first, second = (commands.load_released(warehouse, tmp_path / "fixes", tmp_path / "bills") for _ in range(2))
     assert_matches_sql(first.read("queue_sizes"), "load_released_bills", warehouse.root)
@@ -179,7 +196,9 @@ def test_only_clean_batches_are_exported_announced_and_loaded(spark, warehouse,
 def test_reconciliation_for_one_customer_is_written_newest_first(warehouse, tmp_path):
     output = commands.reconcile_remittances(warehouse, tmp_path, customer=1001)
     for name, statement in (("report", "reconcile_remittances"), ("action_list", "response_action_list")):
-        assert_same_rows(output.read(name).collect(), [row for row in sql_rows(statement, warehouse.root) if row[0] == 1001])
+        assert_same_rows(
+            output.read(name).collect(), [row for row in sql_rows(statement, warehouse.root) if row[0] == 1001]
+        )
     days = [row["latest_response"] for row in _in_stored_order(output.path("report"))]
     assert days and days == sorted(days, reverse=True)
 
@@ -202,7 +221,9 @@ def test_backfill_is_all_or_nothing_and_finishes_once(spark, warehouse, tmp_path
     for record in stored:
         original = originals[record.pm_sk]
         if record.pm_sk in descriptions:
-            assert json.loads(record.content) == json.loads(original["content"]) | {"dx_code_desc": descriptions[record.pm_sk]}
+            assert json.loads(record.content) == json.loads(original["content"]) | {
+                "dx_code_desc": descriptions[record.pm_sk]
+            }
         else:
             assert record.asDict() == original
 
@@ -224,7 +245,9 @@ def test_change_logs_list_names_then_zips_then_counts(warehouse, landed, tmp_pat
     expected = [line for name, *_, line in sorted(answers) if name == "20240629_awkward.txt"]
     change_log = written_lines(output.path("outgoing/file_name=20240629_awkward.txt"))
     assert change_log == [*expected, "names changed 3, remaining 1; zips changed 2, remaining 4"]
-    assert not output.has("outgoing/file_name=20240629_quiet.txt") and output.has("withheld/file_name=20240629_quiet.txt")
+    assert not output.has("outgoing/file_name=20240629_quiet.txt") and output.has(
+        "withheld/file_name=20240629_quiet.txt"
+    )
     assert all(row.file_name.startswith("20240629") for row in output.read("counts").collect())
 
     reread = commands.resolve_logs(warehouse, land(tmp_path / "answered", {"log.txt": change_log}), tmp_path / "second")
@@ -255,7 +278,9 @@ def test_audit_passes_claims_on_beside_their_digest(spark, warehouse, landed, tm
     _assert_passed_verbatim(warehouse, output, digests)
     report = _records(output.path("digest"), "|")
     assert list(report[0]) == ["file_name", "line_no", *DIGEST]
-    assert_same_rows([row.values() for row in report], [["" if value is None else str(value) for value in row] for row in digests])
+    assert_same_rows(
+        [row.values() for row in report], [["" if value is None else str(value) for value in row] for row in digests]
+    )
 
 
 def test_screening_reports_violations_in_order(spark, warehouse, landed, tmp_path):
@@ -351,7 +376,9 @@ def test_converting_line_endings_twice_changes_nothing(spark, warehouse, landed,
         content = written_bytes(output.path(f"files/folder=log/file_name={file.file_name}"))
         assert sha256(content) == file.sha256
         (converted / file.file_name).write_bytes(content)
-    assert_same_rows(commands.convert_line_endings(spark, str(converted), tmp_path / "second").read("manifest").collect(), manifest)
+    assert_same_rows(
+        commands.convert_line_endings(spark, str(converted), tmp_path / "second").read("manifest").collect(), manifest
+    )
 
 
 def test_converting_line_endings_keeps_all_other_bytes(spark, tmp_path):
@@ -365,7 +392,9 @@ def test_converting_line_endings_keeps_all_other_bytes(spark, tmp_path):
 def test_workbooks_become_text_and_broken_ones_are_listed(spark, warehouse, landed, tmp_path):
     output = commands.convert_workbooks(spark, landed["workbook"], tmp_path / "text")
     sheets = output.read("sheets").where("problem IS NULL").orderBy("file_name", "row_no").collect()
-    assert sheets and _records(output.path("text"), "|") == [{name: row[name] for name in RETURN_RULE} for row in sheets]
+    assert sheets and _records(output.path("text"), "|") == [
+        {name: row[name] for name in RETURN_RULE} for row in sheets
+    ]
     listed = [file for file in Path(landed["workbook"]).glob("config_*.xlsx") if file.stat().st_size]
     broken = {file.name for file in listed if not zipfile.is_zipfile(file)}
     drift = commands.find_config_drift(warehouse, landed["workbook"], tmp_path / "drift")
@@ -384,9 +413,16 @@ def test_county_study_from_csv_reuses_its_geocodes(warehouse, tmp_path):
     output = commands.study_counties(warehouse, *paths)
 
     assert_matches_sql(output.read("lines"), "county_mask_trend", warehouse.root)
-    plots = {"scatter": "county_party_margins", "mask_days_layer": "mask_days_heat_layer", "margin_layers": "margin_heat_layers"}
+    plots = {
+        "scatter": "county_party_margins",
+        "mask_days_layer": "mask_days_heat_layer",
+        "margin_layers": "margin_heat_layers",
+    }
     for name, statement in plots.items():
-        assert_same_rows([(row["fips"] or None,) for row in _records(output.path(name), ",")], sql_rows(statement, warehouse.root, ["fips"]))
+        assert_same_rows(
+            [(row["fips"] or None,) for row in _records(output.path(name), ",")],
+            sql_rows(statement, warehouse.root, ["fips"]),
+        )
     unresolved = _records(tmp_path / "study/geocoded/version=000000/unresolved", ",")
     assert len(unresolved) == sql_rows("geocode_counties", warehouse.root, ["lat"]).count((None,))
 
@@ -415,7 +451,9 @@ def test_each_lookup_is_sent_once_and_only_failures_again(spark, tmp_path):
 def test_spellings_of_one_address_or_county_make_one_request(spark):
     # Made-up addresses.
     homes = [("5 Oak Ave.", "12345-6789"), ("5 OAK  AVE", "12345"), (" - ", "12345")]
-    contents = [(json.dumps({"patient_addr1": street, "patient_city": "X", "patient_zip": code}),) for street, code in homes]
+    contents = [
+        (json.dumps({"patient_addr1": street, "patient_city": "X", "patient_zip": code}),) for street, code in homes
+    ]
     mandates = frame(spark, "state string, county string", [("ZZ", " Elm"), ("zz", "ELM"), (None, "Elm")])
     wanted = lookups.wanted_lookups(frame(spark, "content string", [*contents, (None,)]), mandates)
     assert_same_rows(wanted.collect(), [("address_directory", "5 OAK AVE,X,,12345"), ("gazetteer", "ELM, ZZ")])

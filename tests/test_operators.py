@@ -19,7 +19,9 @@ from tests.builders import frame, sha256, text_files
 from tests.comparison import assert_same_rows
 
 _generator = random.Random(7)
-ROWS = [(_generator.choice(["hot"] * 3 + ["a", "b", "", None]), _generator.choice([None, *range(6)]), n) for n in range(300)]
+ROWS = [
+    (_generator.choice(["hot"] * 3 + ["a", "b", "", None]), _generator.choice([None, *range(6)]), n) for n in range(300)
+]
 
 
 @pytest.fixture
@@ -38,14 +40,18 @@ def _groups():
 def test_joins_neither_add_nor_lose_rows(spark, rows, nulls_match):
     table = frame(spark, "key string, label string", [("hot", "H"), (None, "N"), ("absent", "X")])
     labels = {"hot": "H"} | ({None: "N"} if nulls_match else {})
-    found, kept, left = (join(rows, table, ["key"], nulls_match=nulls_match) for join in (joins.lookup, joins.having, joins.lacking))
+    found, kept, left = (
+        join(rows, table, ["key"], nulls_match=nulls_match) for join in (joins.lookup, joins.having, joins.lacking)
+    )
     assert_same_rows(found.collect(), [(*row, labels.get(row[0])) for row in ROWS])
     assert_same_rows(kept.collect(), [row for row in ROWS if row[0] in labels])
     assert_same_rows(left.collect(), [row for row in ROWS if row[0] not in labels])
 
 
 def test_symmetric_difference_ignores_repeats(spark, rows):
-    left, right = (frame(spark, "x string", [(x,) for x in side]) for side in (["a", "a", "b", None], ["b", "b", "c", None]))
+    left, right = (
+        frame(spark, "x string", [(x,) for x in side]) for side in (["a", "a", "b", None], ["b", "b", "c", None])
+    )
     assert_same_rows(joins.symmetric_difference(left, right, ("l", "r")).collect(), [("l", "a"), ("r", "c")])
     assert joins.symmetric_difference(rows, rows, ("l", "r")).isEmpty()
 
@@ -83,20 +89,32 @@ def test_nearest_streets_are_exact_in_crowded_and_quiet_places(spark):
     generator = random.Random(3)
 
     def streets(zip_code, house, count):
-        return [(zip_code, f"{house} {''.join(generator.choices('ABCÉ', k=generator.randrange(7)))}".strip()) for _ in range(count)]
+        return [
+            (zip_code, f"{house} {''.join(generator.choices('ABCÉ', k=generator.randrange(7)))}".strip())
+            for _ in range(count)
+        ]
 
     listed = streets("1", "7", 20 * addresses.FEW_STREETS) + streets("1", "8", 5) + streets("2", "7", 5)
-    typed = streets("1", "7", 80) + streets("1", "8", 40) + streets("3", "7", 5) + [("1", "7 " + "A" * 5_000), ("1", ""), (None, "7 A")]
+    typed = streets("1", "7", 80) + streets("1", "8", 40) + streets("3", "7", 5) + [
+        ("1", "7 " + "A" * 5_000),
+        ("1", ""),
+        (None, "7 A"),
+    ]
     expected = []
     for zip_code, street in typed:
         same_house = {other for place, other in listed if place == zip_code and other[:1] == street[:1]}
-        close = sorted((edits, other) for other in same_house if (edits := _edit_distance(street[:20], other)) in (1, 2))
+        close = sorted(
+            (edits, other) for other in same_house if (edits := _edit_distance(street[:20], other)) in (1, 2)
+        )
         if close:
             expected.append((zip_code, street, street, close[0][1], close[0][0], len(close)))
 
     address = Address(F.col("road"), F.lit(""), F.lit(""), F.col("zip"))
     directory = frame(spark, "zip5 string, street string", listed)
-    assert_same_rows(addresses.nearest_streets(frame(spark, "zip string, road string", typed), address, directory).collect(), expected)
+    assert_same_rows(
+        addresses.nearest_streets(frame(spark, "zip string, road string", typed), address, directory).collect(),
+        expected,
+    )
 
 
 def _spec(*headers):
@@ -113,7 +131,9 @@ def test_feeds_may_have_several_agreed_column_orders(spark):
     old, new = "PATIENT_ACCOUNT_NUMBER|ATT_PRV_NM_ID_LAST_NAME", "EXTRA;ATT_PRV_NM_ID_LAST_NAME;PATIENT_ACCOUNT_NUMBER"
     files = {"old": [old, "A|DOC", "B|DOC|surplus"], "new": [new, '"x;y";DOC;B'], "changed": [new[::-1], "C;DOC;z"]}
     claims = feed_claims.claim_documents(Feed(text_files(spark, files), _spec(old, new))).collect()
-    fields = [[claim.document[key] for key in ("data_file", "patient_account", "extra", "never_sent")] for claim in claims]
+    fields = [
+        [claim.document[key] for key in ("data_file", "patient_account", "extra", "never_sent")] for claim in claims
+    ]
     assert_same_rows(fields, [("old", "A", "", ""), ("new", "B", "x;y", "")])
 
 
@@ -123,7 +143,9 @@ def test_service_lines_are_numbered_across_blocks_and_gaps(spark):
     lines = feed_service_lines(Feed(frame(spark, "file_name string, line_no bigint, line string", rows), _spec(header)))
     fields = {f"LX{number:03d}_charge": str(number) for number in range(1, 1_201)}
     assert gather_service_lines(lines).collect() == [("f", 100, 1_200, fields)]
-    assert_same_rows(gather_service_lines(lines, 500).select("part", "line_count").collect(), [(0, 500), (1, 500), (2, 200)])
+    assert_same_rows(
+        gather_service_lines(lines, 500).select("part", "line_count").collect(), [(0, 500), (1, 500), (2, 200)]
+    )
 
 
 def test_manifest_hashes_files_that_span_many_blocks_and_batches(spark, set_conf):
@@ -131,13 +153,17 @@ def test_manifest_hashes_files_that_span_many_blocks_and_batches(spark, set_conf
     files = {"long": [f"é {number}\t" for number in range(7_500)], "blank": ["", ""]}
     contents = {name: "".join(f"{line}\r\n" for line in lines).encode() for name, lines in files.items()}
     manifest = exchange.file_manifest(text_files(spark, files).repartition(5), ["file_name"])
-    assert_same_rows(manifest.collect(), [(name, len(files[name]), len(data), sha256(data)) for name, data in contents.items()])
+    assert_same_rows(
+        manifest.collect(), [(name, len(files[name]), len(data), sha256(data)) for name, data in contents.items()]
+    )
 
 
 def test_account_estimate_of_a_large_group_ignores_repeats(spark):
     responses = spark.range(200_000).selectExpr("id % 7 AS cust_id", "string(id) AS pat_acct", "'X' AS code")
     responses = responses.withColumn("created_at", F.lit(datetime(2024, 1, 5)))
-    once, twice = (remittances.estimate_accounts(rows).collect() for rows in (responses, responses.union(responses).repartition(3)))
+    once, twice = (
+        remittances.estimate_accounts(rows).collect() for rows in (responses, responses.union(responses).repartition(3))
+    )
     (estimate,) = {row.accounts for row in once + twice}
     assert estimate == pytest.approx(200_000, rel=0.05)
 
@@ -160,7 +186,10 @@ def test_lines_need_two_distinct_margins(spark):
 
 def test_a_later_page_of_a_form_can_be_judged(spark):
     # A made-up form with a cover sheet.
-    files = {"w9_123456789.pdf": ["cover", "\fPO BOX 550123", "VELMORA, GA 00714-0123", "\f123456789"], "short.pdf": ["cover"]}
+    files = {
+        "w9_123456789.pdf": ["cover", "\fPO BOX 550123", "VELMORA, GA 00714-0123", "\f123456789"],
+        "short.pdf": ["cover"],
+    }
     verdicts = forms.verify_forms(text_files(spark, files), REMIT_TO, page=2).select("file_name", "status")
     assert dict(verdicts.collect()) == {"w9_123456789.pdf": "verified_addr", "short.pdf": "unverified"}
 

@@ -31,7 +31,13 @@ def whole_plans(set_conf):
 
 @pytest.mark.parametrize(
     "name",
-    ["response_action_list", "summarize_repair_run", "summarize_log_runs", "suggest_nearest_addresses", "margin_heat_layers"],
+    [
+        "response_action_list",
+        "summarize_repair_run",
+        "summarize_log_runs",
+        "suggest_nearest_addresses",
+        "margin_heat_layers",
+    ],
 )
 def test_no_python_cross_join_or_forced_broadcast(spark, small, set_conf, name):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -75,7 +81,9 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, set_conf, join):
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(0, 30_000, 1, 6).select(F.expr("if(id % 3 = 0, id, -1)").alias("key"), F.xxhash64("id").alias("load"))
+    rows = spark.range(0, 30_000, 1, 6).select(
+        F.expr("if(id % 3 = 0, id, -1)").alias("key"), F.xxhash64("id").alias("load")
+    )
     joined = join(rows, rows.groupBy("key").count(), ["key"])
     joined.collect()
     assert "skew=true" in _plan(joined)

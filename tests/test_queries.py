@@ -68,7 +68,9 @@ def _workbook_rows_by_pattern(root):
         if not re.fullmatch(r"config_.*\.xlsx", name) or not zipfile.is_zipfile(io.BytesIO(content)):
             continue
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            parts = defaultdict(str, {part.rpartition("/")[2]: archive.read(part).decode() for part in archive.namelist()})
+            parts = defaultdict(
+                str, {part.rpartition("/")[2]: archive.read(part).decode() for part in archive.namelist()}
+            )
         link = re.search(r'r:id="(\w+)"', parts["workbook.xml"])[1]
         sheet = re.search(rf'Id="{link}"[^>]*/(\w+\.xml)"', parts["workbook.xml.rels"])[1]
         strings = re.findall(r"<t[^>]*>(.*?)</t>", parts["sharedStrings.xml"])

@@ -15,12 +15,12 @@ from claimyard.plans.snapshot import snapshot_tables
 from claimyard.sources import lists, textfiles
 from claimyard.sources.database import Database
 from claimyard.sources.delimited import CSV, PIPES, WINDOWS_PIPES
+from claimyard.sources.files import read_files
 from claimyard.sources.scans import without_ruled_lines
 from claimyard.sources.services import Service, from_url
 from claimyard.sources.textfiles import LATIN_1, read_lines, read_logs, write_files
 from claimyard.sources.warehouse import Warehouse
 from claimyard.sources.workbooks import first_sheets
-from claimyard.sources.files import read_files
 from tests.builders import frame, land, text_files, workbook, written_bytes, written_lines
 from tests.comparison import assert_same_rows
 
@@ -60,13 +60,17 @@ def test_delimited_text_reads_back(spark, tmp_path, dialect, as_read):
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     schema = "first string, id int, moment timestamp_ntz, last string"
     path = str(tmp_path / "out")
-    dialect.write(frame(spark, schema, [(text, number, moment, text) for number, text in enumerate(TRICKY_TEXTS)]), path)
+    dialect.write(
+        frame(spark, schema, [(text, number, moment, text) for number, text in enumerate(TRICKY_TEXTS)]), path
+    )
     expected = [(as_read(text), number, moment, as_read(text)) for number, text in enumerate(TRICKY_TEXTS)]
     assert_same_rows(dialect.read(spark, path, schema).collect(), expected)
 
 
 def test_windows_text_has_one_carriage_return_per_break(spark, tmp_path):
-    WINDOWS_PIPES.write(frame(spark, "a string, b string, c string", [("x\r\ny\nz", None, "p|q")]), str(tmp_path / "out"))
+    WINDOWS_PIPES.write(
+        frame(spark, "a string, b string, c string", [("x\r\ny\nz", None, "p|q")]), str(tmp_path / "out")
+    )
     assert written_bytes(tmp_path) == b'a|b|c\r\n"x\r\ny\r\nz"||"p|q"\r\n'
 
 
@@ -82,7 +86,11 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
               <row r="9"><c r="B9"><v>2.5</v></c><c t="str"><f>A1</f><v>007</v></c></row>"""
     strings = "<si><t>id</t></si><si><r><t>É</t></r><r><t>&amp;</t></r><rPh><t>hint</t></rPh></si>"
     # The last two are damaged on purpose.
-    files = {"good one.xlsx": workbook(rows, strings), "no strings.xlsx": workbook(rows), "cut.xlsx": workbook(rows)[:90]}
+    files = {
+        "good one.xlsx": workbook(rows, strings),
+        "no strings.xlsx": workbook(rows),
+        "cut.xlsx": workbook(rows)[:90],
+    }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     sheets = first_sheets(read_files(spark, tmp_path), ["a", "b", "c"]).collect()
@@ -103,7 +111,10 @@ def test_only_bounded_rule_lists_are_compiled(small, monkeypatch):
 
 @pytest.mark.parametrize(
     ("bounds", "ranges"),
-    [((3, 90), {"partitionColumn": "id", "lowerBound": "3", "upperBound": "90", "numPartitions": 4}), ((None, None), {})],
+    [
+        ((3, 90), {"partitionColumn": "id", "lowerBound": "3", "upperBound": "90", "numPartitions": 4}),
+        ((None, None), {}),
+    ],
 )
 def test_database_tables_are_asked_for_in_ranges(bounds, ranges):
     session = mock.MagicMock()

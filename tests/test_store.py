@@ -60,7 +60,9 @@ def test_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path):
     ]
     table, model = KeyedTable(Store(spark, tmp_path), "rows", ["key"], max_change_sets=2), {}
     for changes, cleared in steps:
-        rows = frame(spark, "key string, value int", [(key, value) for key, values in changes.items() for value in values])
+        rows = frame(
+            spark, "key string, value int", [(key, value) for key, values in changes.items() for value in values]
+        )
         with table.store.next() as output:
             table.upsert(output, rows, frame(spark, "key string", [(key,) for key in cleared]))
         model = {key: values for key, values in model.items() if key not in cleared} | changes

@@ -10,12 +10,11 @@ from claimyard import commands, office
 from claimyard.operators import dumps
 from claimyard.operators.bills import settled_accounts
 from claimyard.operators.documents import with_document, with_fields
-from claimyard.sources.warehouse import ACCOUNT
 from claimyard.operators.remittances import ACCOUNT_AND_INSURER, REPORT_COLUMNS
 from claimyard.operators.repairs import REPAIRED_FIELDS
 from claimyard.plans.records import records_table
 from claimyard.sources.keyed import OUTBOX, KeyedTable
-from claimyard.sources.warehouse import Warehouse
+from claimyard.sources.warehouse import ACCOUNT, Warehouse
 from claimyard.streaming import bills as bill_streams
 from tests.builders import archived_files, land, read_table, stopped_at_publishing, written_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
@@ -76,7 +75,9 @@ def test_feed_files_are_ingested_once(warehouse, tmp_path):
 
 
 def test_claims_are_digested_once(spark, warehouse, tmp_path):
-    deliver, logs = _landing(warehouse, "dump", tmp_path / "in"), land(tmp_path / "logs", archived_files(warehouse.root, "log"))
+    deliver, logs = _landing(warehouse, "dump", tmp_path / "in"), land(
+        tmp_path / "logs", archived_files(warehouse.root, "log")
+    )
     store = _run_with_stops(deliver, lambda: commands.stream_claims(spark, tmp_path / "in", logs, tmp_path / "out"))
     claims = assert_matches_sql(dumps.digest_rows(store.appended("ledger")), "stream_claim_digest", warehouse.root)
     assert len(_all_written_lines(store, "claims")) == claims
@@ -97,7 +98,12 @@ def test_form_counts_run_on(spark, warehouse, tmp_path):
 
 def test_bills_are_repaired_once_even_if_sent_again(warehouse, tmp_path):
     live, deliver = _arriving(warehouse, tmp_path / "in", "raw_bills", repeated=["raw_bills"])
-    arguments = (settled_accounts(warehouse.table("raw_bills")), office.directories(warehouse), office.RUN_DATE, tmp_path / "out")
+    arguments = (
+        settled_accounts(warehouse.table("raw_bills")),
+        office.directories(warehouse),
+        office.RUN_DATE,
+        tmp_path / "out",
+    )
     staging = _run_with_stops(deliver, lambda: bill_streams.repair_bills(live.stream("raw_bills"), *arguments))
     assert_matches_sql(staging.read().select("id", *REPAIRED_FIELDS), "stream_pending_repairs", warehouse.root)
 
@@ -119,7 +125,9 @@ def test_records_are_completed_and_reported_once(spark, warehouse, tmp_path):
 def test_late_responses_never_displace_newer_ones(warehouse, tmp_path):
     live, deliver = _arriving(warehouse, tmp_path / "in", "claim_responses", repeated=["claim_responses"])
     store = _run_with_stops(deliver, lambda: commands.stream_statuses(live, tmp_path / "out"))
-    assert_matches_sql(KeyedTable(store, "statuses", ACCOUNT_AND_INSURER).read(), "stream_latest_responses", warehouse.root)
+    assert_matches_sql(
+        KeyedTable(store, "statuses", ACCOUNT_AND_INSURER).read(), "stream_latest_responses", warehouse.root
+    )
 
 
 def test_reconciliation_rows_come_change_and_go(warehouse, tmp_path):
