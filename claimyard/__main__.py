@@ -1,4 +1,4 @@
-"""``python -m claimyard <job> ...``; this file can also be given to ``spark-submit``."""
+"""Runs ``python -m claimyard <job> ...``."""
 
 from claimyard.cli import main
 

@@ -69,14 +69,9 @@ def _stop(checked: DataFrame, reason: Column) -> DataFrame:
     return checked.withColumn("outcome", F.ifnull(F.when(outcome == "claim", reason), outcome))
 
 
-def with_flag(claims: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add a column that is true where the claim's ``vx_pm_sk`` is among the distinct ``keys``, and null elsewhere."""
-    return lookup(claims, keys.withColumn(name, F.lit(True)), ["vx_pm_sk"])
-
-
 def check_unresolved(checked: DataFrame, flagged_keys: DataFrame) -> DataFrame:
     """Stop claims without a ``vx_pm_sk`` ('no_key') and those that the work logs flag ('unresolved')."""
-    marked = with_flag(checked, flagged_keys, "flagged")
+    marked = lookup(checked, flagged_keys, ["vx_pm_sk"])
     return _stop(marked, F.when(F.isnull("vx_pm_sk"), "no_key").when(F.col("flagged"), "unresolved")).drop("flagged")
 
 

@@ -17,7 +17,7 @@ from claimyard.functions.dates import compact_date
 from claimyard.functions.expressions import constant, let, named
 from claimyard.functions.text import WORD_CHARACTERS, split_record, strip
 from claimyard.operators.documents import with_computed
-from claimyard.operators.joins import lookup
+from claimyard.operators.joins import lacking, lookup
 from claimyard.operators.ranking import keep_first
 from claimyard.partitioning import spread
 from claimyard.session import materialize
@@ -58,12 +58,14 @@ class FeedSpec:
         )
 
 
-def cleaned_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line in upper case, without spaces and quotes.
+def cleaned_headers(lines: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """The first line of each file whose name is not in ``skipped``, in upper case and without spaces and quotes.
 
     The first line numbers are found and stored beforehand, so that the text itself is neither sorted nor shuffled.
     """
     files = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), (F.count("*") - 1).alias("data_lines"))
+    if skipped is not None:
+        files = lacking(files, skipped, ["file_name"])
     header = F.upper(F.regexp_replace(strip(F.col("line")), "[ '\"]", ""))
     return lines.join(materialize(files, "first-lines"), list(RECORD)).select(
         "file_name", F.col("line_no").alias("header_line_no"), header.alias("header"), "data_lines"
@@ -119,15 +121,15 @@ class _Layout:
 
 
 class Feed:
-    """A delivery of feed files whose headers have been judged.
+    """A delivery of feed files, less those named in ``skipped``, whose headers have been judged.
 
     Records carry their fields in one array, ``cells``, in the same column order whatever their file's layout. The
     layouts are few, as each must match an agreed digest, so column positions are compiled into the expressions.
     """
 
-    def __init__(self, lines: DataFrame, spec: FeedSpec) -> None:
+    def __init__(self, lines: DataFrame, spec: FeedSpec, skipped: DataFrame | None = None) -> None:
         self.spec = spec
-        self.headers = materialize(with_delimiter(with_verdict(cleaned_headers(lines), spec)), "feed-headers")
+        self.headers = materialize(with_delimiter(with_verdict(cleaned_headers(lines, skipped), spec)), "feed-headers")
         accepted = self.headers.where("verdict = 'accepted'")
         found = accepted.select("sha256", "delimiter", "header").distinct().collect()
         self._layouts = [_Layout(row.sha256, row.delimiter, row.header.split(row.delimiter)) for row in sorted(found)]
@@ -136,7 +138,7 @@ class Feed:
         digests = constant([layout.sha256 for layout in self._layouts], "array<string>")
         layout_number = F.array_position(digests, F.col("sha256")).alias("layout")
         files = accepted.select("file_name", "header_line_no", layout_number)
-        self._data = spread(lines).join(files, "file_name").where("line_no > header_line_no").drop("header_line_no")
+        self._data = lookup(spread(lines), files, ["file_name"]).where("line_no > header_line_no")
 
     def position(self, column: str) -> int:
         """Where a feed column lies in ``cells``; a last, empty cell stands for all columns that no file has."""

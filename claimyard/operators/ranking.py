@@ -51,20 +51,21 @@ def take_batch(rows: DataFrame, order: str, count: int, name: str) -> DataFrame:
     return numbered.select("row.*", (F.col("index") + 1).alias(name))
 
 
-def number_in_blocks(rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 by ``order``, given a ``block`` column that cuts this order into small runs.
+def number_runs(rows: DataFrame, keys: Sequence[str], run: str, name: str) -> DataFrame:
+    """Number each group's rows from 1, given that they lie in order within tasks, in runs that ``run`` puts in order.
 
-    Each block is numbered on its own and shifted by the sizes of the blocks before it. ``rows`` is read twice.
+    A row's number is its place within its run plus the sizes of the group's earlier runs. So the rows stay where they
+    are, and only one row per run is sorted.
     """
-    earlier = Window.partitionBy(*keys).orderBy(block)
-    sizes = rows.groupBy(*keys, block).count()
-    offsets = sizes.select(*keys, block, (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(*keys, block).orderBy(*order))
-    shifted = lookup(rows, offsets, [*keys, block], nulls_match=True)
-    return shifted.withColumn(name, F.col("_offset") + within).drop("_offset")
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "runs")
+    runs = placed.groupBy(*keys, run).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    rows_so_far = F.sum("size").over(Window.partitionBy(*keys).orderBy(run))
+    shifts = materialize(runs.select(*keys, run, (rows_so_far - F.col("last")).alias("_shift")), "shifts")
+    shifted = lookup(placed, shifts, [*keys, run], nulls_match=True)
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(run, "_place", "_shift")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 by any unique ``order``; sampled ranges serve as the blocks."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return number_in_blocks(materialize(ranged, "ranges"), keys, "_block", order, name).drop("_block")
+    """Number each group's rows from 1 by a unique ``order``. A range sort shares a large group among many tasks."""
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return number_runs(in_order.withColumn("_task", F.spark_partition_id()), keys, "_task", name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimyard.functions.codes import zero_pad
@@ -15,12 +15,10 @@ from claimyard.functions.money import amount, charge_verdict, discrepancy, total
 from claimyard.functions.text import strip
 from claimyard.operators.documents import with_computed, with_document
 from claimyard.operators.feeds import CLAIM_IN_FILE, RECORD, Feed
-from claimyard.operators.joins import lookup
-from claimyard.operators.ranking import keep_first, number_in_blocks
 from claimyard.session import materialize
 
 # A claim's records are numbered in runs of this many lines of its file, so that a huge claim is shared among tasks.
-_LINES_PER_BLOCK = 20_000
+_LINES_PER_BLOCK = 10_000
 
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1_000
@@ -36,23 +34,26 @@ def feed_service_lines(feed: Feed) -> DataFrame:
         return compact_date(strip(feed.cell(column))) if key == "service_date" else feed.cell(column)
 
     values = F.array(*[value(key, column) for key, column in feed.spec.service_fields.items()]).cast("array<string>")
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    records = feed.well_formed().select(
-        *CLAIM_IN_FILE, "line_no", "has_physician", *named({"block": block, "values": values})
+    block_keys = [*CLAIM_IN_FILE, "block"]
+    blocked = feed.well_formed().withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+    records = materialize(blocked.select(*block_keys, "line_no", "has_physician", values.alias("values")), "services")
+
+    first_record = F.min(F.struct("line_no", "has_physician"))
+    blocks = records.groupBy(block_keys).agg(F.count("*").alias("size"), first_record.alias("first_record"))
+    so_far = Window.partitionBy(*CLAIM_IN_FILE).orderBy("block")
+    places = blocks.select(
+        *block_keys,
+        (F.sum("size").over(so_far) - F.col("size")).alias("earlier"),
+        F.first("first_record").over(so_far).alias("claim"),
     )
-    records = materialize(records, "service-lines")
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(block_keys).orderBy("line_no"))
+    numbered = records.join(places.where("claim.has_physician"), block_keys).withColumn("line_number", number)
 
-    first_records = keep_first(records.drop("block", "values"), CLAIM_IN_FILE, "line_no")
-    ordered = records.drop("has_physician").withColumnRenamed("line_no", "record_line_no")
-    numbered = number_in_blocks(ordered, CLAIM_IN_FILE, "block", ["record_line_no"], "line_number")
     names = constant(list(feed.spec.service_fields), "array<string>")
     prefix = F.concat(F.lit("LX"), zero_pad(F.col("line_number"), 3), F.lit("_"))
     keys = let(prefix, lambda prefix: F.transform(names, lambda name: F.concat(prefix, name)))
-    return (
-        lookup(numbered, first_records, CLAIM_IN_FILE)
-        .where("has_physician")
-        .select(*RECORD, "line_number", F.map_from_arrays(keys, "values").alias("service_fields"))
-    )
+    fields = F.map_from_arrays(keys, "values").alias("service_fields")
+    return numbered.select("file_name", "claim.line_no", "line_number", fields)
 
 
 def gather_service_lines(lines: DataFrame, lines_per_part: int | None = None) -> DataFrame:

@@ -138,8 +138,16 @@ def open_issues(logs: DataFrame) -> DataFrame:
 
 
 def flagged_keys(logs: DataFrame) -> DataFrame:
-    """The distinct ``vx_pm_sk`` of the claims that must not be sent."""
-    return open_issues(logs).select("vx_pm_sk").distinct()
+    """(vx_pm_sk, flagged) for each distinct key whose claims must not be sent."""
+    return open_issues(logs).select("vx_pm_sk").distinct().withColumn("flagged", F.lit(True))
+
+
+def changed_flags(logs_before: DataFrame, logs_after: DataFrame) -> DataFrame:
+    """(vx_pm_sk, flagged_before, flagged) for each key that either state of the logs flags."""
+    before = open_issues(logs_before).selectExpr("vx_pm_sk", "false AS later")
+    after = open_issues(logs_after).selectExpr("vx_pm_sk", "true AS later")
+    keys = before.unionByName(after).groupBy("vx_pm_sk")
+    return keys.agg(F.some(~F.col("later")).alias("flagged_before"), F.some("later").alias("flagged"))
 
 
 def removal_counts(logs: DataFrame, claims: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from claimyard.functions.expressions import map_of
 from claimyard.operators import feed_claims, service_lines
 from claimyard.operators.documents import with_fields
 from claimyard.operators.feeds import CLAIM_KEY, RECORD, Feed, FeedSpec, header_report
-from claimyard.operators.joins import lacking
 from claimyard.sources.keyed import KeyedTable
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import LATIN_1, read_lines, write_lines
@@ -98,9 +97,8 @@ def load_feed_claims(lines: DataFrame, spec: FeedSpec, table: KeyedTable) -> Out
     repeated one changes nothing. A refused file is judged again next time, as it may have been corrected.
     """
     store = table.store
-    if store.paths("files"):
-        lines = lacking(lines, store.appended("files").where("verdict = 'accepted'").select("file_name"), ["file_name"])
-    feed = Feed(lines, spec)
+    judged = store.appended("files") if store.paths("files") else None
+    feed = Feed(lines, spec, None if judged is None else judged.where("verdict = 'accepted'").select("file_name"))
     claims = with_fields(feed_claims.claim_documents(feed), *CLAIM_KEY)
     versions = claims.withColumn("versions", F.lit(1).cast("bigint"))
     with store.next() as output:

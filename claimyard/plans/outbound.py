@@ -88,9 +88,8 @@ def resolve_then_drop(
     with Store(spark, output_dir).next() as output:
         annotated = output.path("annotated_logs")
         write_files(worklogs.annotate_zips(logs, directory, suffixes), annotated)
-        keys = output.save("flagged_keys", worklogs.flagged_keys(read_written_lines(spark, annotated)))
-        checked = dumps.check_unresolved(dumps.parse_dumps(lines), keys)
-        _add_ledger(output, dumps.with_flag(checked, worklogs.flagged_keys(logs), "flagged_before"))
+        keys = output.save("flagged_keys", worklogs.changed_flags(logs, read_written_lines(spark, annotated)))
+        _add_ledger(output, dumps.check_unresolved(dumps.parse_dumps(lines), keys))
     return output
 
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimyard.operators.ranking import number_runs
 from claimyard.partitioning import in_ranges
-from claimyard.session import materialize
 
 LATIN_1 = "ISO-8859-1"
 LF = "\n"
 CRLF = "\r\n"
 
 # A longer file is written by several tasks, as part files whose names sort in line order.
-LINES_PER_PART = 100_000
+LINES_PER_PART = 25_000
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: str | None = None) -> DataFrame:
@@ -55,20 +55,10 @@ def _with_origin(text: DataFrame, encoding: str | None) -> DataFrame:
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their ``line_no``, unless they have one.
-
-    Large files are read in parallel splits. A line's number is its place within its split plus the lines of the
-    file's earlier splits, so only one row per split has to be sorted.
-    """
+    """Give freshly scanned lines their ``line_no``, unless they have one. Large files are read in parallel splits."""
     if "line_no" in lines.columns:
         return lines
-    scanned = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "lines")
-    splits = scanned.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (lines_so_far - F.col("last")).alias("shift"))
-    return scanned.join(materialize(shifts, "splits"), ["file_name", "split"]).selectExpr(
-        "file_name", "place + shift AS line_no", "line"
-    )
+    return number_runs(lines, ["file_name"], "split", "line_no").select("file_name", "line_no", "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimyard.operators.feeds import FeedSpec
 from claimyard.sources.files import FileSystem
 from claimyard.sources.warehouse import SCHEMAS
 
@@ -92,6 +93,13 @@ def sha256(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
+def feed_spec(*headers: str) -> FeedSpec:
+    """An agreement on a feed with only a few columns."""
+    claim_fields = {"patient_account": "PATIENT_ACCOUNT_NUMBER", "extra": "EXTRA", "never_sent": "NOWHERE"}
+    digests, lengths = [sha256(header.encode()) for header in headers], [str(len(header)) for header in headers]
+    return FeedSpec(1, "OWN", claim_fields, {"charge": "EXTRA"}, digests, lengths, header_marker="PATIENT")
+
+
 @contextlib.contextmanager
 def stopped_at_publishing(after: int = 0, published: bool = False) -> Iterator[None]:
     """Lets ``after`` outputs through, then stops the job just before the next is published, or just after."""

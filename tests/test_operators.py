@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from claimyard.functions.addresses import Address
 from claimyard.office import REMIT_TO
 from claimyard.operators import addresses, counties, exchange, feed_claims, forms, joins, ranking, remittances, repairs
-from claimyard.operators.feeds import Feed, FeedSpec, with_delimiter
+from claimyard.operators.feeds import Feed, with_delimiter
 from claimyard.operators.records import BackfillScope, awaiting_description
 from claimyard.operators.service_lines import discrepancy_quantiles, feed_service_lines, gather_service_lines
-from tests.builders import frame, sha256, text_files
+from tests.builders import feed_spec, frame, sha256, text_files
 from tests.comparison import assert_same_rows
 
 _generator = random.Random(7)
@@ -117,12 +117,6 @@ def test_nearest_streets_are_exact_in_crowded_and_quiet_places(spark):
     )
 
 
-def _spec(*headers):
-    claim_fields = {"patient_account": "PATIENT_ACCOUNT_NUMBER", "extra": "EXTRA", "never_sent": "NOWHERE"}
-    digests, lengths = [sha256(header.encode()) for header in headers], [str(len(header)) for header in headers]
-    return FeedSpec(1, "OWN", claim_fields, {"charge": "EXTRA"}, digests, lengths, header_marker="PATIENT")
-
-
 def test_a_delimiter_can_be_any_character(spark):
     assert with_delimiter(frame(spark, "header string", [("A🚚B🚚C\tD",)])).first()[1:] == ("🚚", 2)
 
@@ -130,7 +124,7 @@ def test_a_delimiter_can_be_any_character(spark):
 def test_feeds_may_have_several_agreed_column_orders(spark):
     old, new = "PATIENT_ACCOUNT_NUMBER|ATT_PRV_NM_ID_LAST_NAME", "EXTRA;ATT_PRV_NM_ID_LAST_NAME;PATIENT_ACCOUNT_NUMBER"
     files = {"old": [old, "A|DOC", "B|DOC|surplus"], "new": [new, '"x;y";DOC;B'], "changed": [new[::-1], "C;DOC;z"]}
-    claims = feed_claims.claim_documents(Feed(text_files(spark, files), _spec(old, new))).collect()
+    claims = feed_claims.claim_documents(Feed(text_files(spark, files), feed_spec(old, new))).collect()
     fields = [
         [claim.document[key] for key in ("data_file", "patient_account", "extra", "never_sent")] for claim in claims
     ]
@@ -140,7 +134,9 @@ def test_feeds_may_have_several_agreed_column_orders(spark):
 def test_service_lines_are_numbered_across_blocks_and_gaps(spark):
     header = "PATIENT_ACCOUNT_NUMBER|ATT_PRV_NM_ID_LAST_NAME|EXTRA"
     rows = [("f", 5, header), *[("f", 100 * number, f"A|DOC|{number}") for number in range(1_200, 0, -1)]]
-    lines = feed_service_lines(Feed(frame(spark, "file_name string, line_no bigint, line string", rows), _spec(header)))
+    lines = feed_service_lines(
+        Feed(frame(spark, "file_name string, line_no bigint, line string", rows), feed_spec(header))
+    )
     fields = {f"LX{number:03d}_charge": str(number) for number in range(1, 1_201)}
     assert gather_service_lines(lines).collect() == [("f", 100, 1_200, fields)]
     assert_same_rows(

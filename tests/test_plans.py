@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from claimyard import office, partitioning
 from claimyard.operators import bills, feed_claims, joins, ranking, repairs
 from claimyard.operators.feeds import Feed
-from tests.builders import read_table
+from claimyard.session import materialize
+from tests.builders import feed_spec, read_table
 from tests.named_queries import QUERIES
 
 
@@ -75,12 +76,28 @@ def test_samples_are_cut_before_the_shuffle(small):
     assert re.search(r"Exchange[\s\S]*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize("join", [joins.lookup, joins.having, joins.lacking])
-def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, set_conf, join):
+@pytest.fixture
+def scaled_down(set_conf):
+    """Makes kilobytes count as large: too large to broadcast, and enough for a partition to be hot."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+
+
+@pytest.mark.usefixtures("scaled_down")
+def test_a_huge_feed_file_is_shared_among_tasks(spark):
+    header = "PATIENT_ACCOUNT_NUMBER|ATT_PRV_NM_ID_LAST_NAME"
+    line = F.when(F.col("id") == 0, header).otherwise(F.format_string("%d|%s", F.col("id") % 9, F.xxhash64("id")))
+    lines = spark.range(0, 20_000, 1, 6).select(F.lit("f"), "id", line).toDF("file_name", "line_no", "line")
+    claims = Feed(materialize(lines, "huge-file"), feed_spec(header)).claims()
+    assert len(claims.collect()) == 9
+    assert "skew=true" in _plan(claims)
+
+
+@pytest.mark.usefixtures("scaled_down")
+@pytest.mark.parametrize("join", [joins.lookup, joins.having, joins.lacking])
+def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, join):
     rows = spark.range(0, 30_000, 1, 6).select(
         F.expr("if(id % 3 = 0, id, -1)").alias("key"), F.xxhash64("id").alias("load")
     )
