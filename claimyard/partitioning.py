@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 
 from claimyard.sources.files import FileSystem
 
-# Stored bytes per task: the least worth a task, the least at which Spark splits a file, and so many that an input is
-# sure to be parallel as it is.
+# Stored bytes per task: the least that is worth a task, and so many that an input is sure to be parallel as it is.
 _TASK_BYTES = 200 << 10
-_SPLIT_BYTES = 4 << 20
 _PARALLEL_BYTES = 256 << 20
 
 
@@ -31,9 +29,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def _scan_fills(rows: DataFrame, size: int, tasks: int) -> bool:
-    files = rows.inputFiles()
-    row_groups = (FileSystem(rows.sparkSession, file).row_groups(file) for file in files if file.endswith(".parquet"))
-    return len(files) >= tasks or (size >= tasks * _SPLIT_BYTES and sum(row_groups) >= tasks)
+    """Spark cuts a file only between row groups, and not into pieces smaller than the cost of opening one."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if len(files) >= tasks:
+        return True
+    row_groups = (FileSystem(spark, file).row_groups(file) for file in files if file.endswith(".parquet"))
+    return size >= tasks * spark._jconf.filesOpenCostInBytes() and sum(row_groups) >= tasks
 
 
 def in_ranges(rows: DataFrame, by: Sequence[Column | str], then: Sequence[str] = ()) -> DataFrame:

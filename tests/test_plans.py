@@ -106,9 +106,12 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, join):
     assert "skew=true" in _plan(joined)
 
 
-@pytest.mark.parametrize("row_groups", [1, 200])
-def test_only_inputs_with_too_few_row_groups_are_spread(spark, data_root, tmp_path, row_groups):
+@pytest.mark.parametrize(("row_groups", "least_split", "shuffles"), [(1, "1k", 1), (200, "1k", 0), (200, "1g", 1)])
+def test_only_inputs_that_scan_in_too_few_tasks_are_spread(
+    spark, data_root, tmp_path, set_conf, row_groups, least_split, shuffles
+):
+    set_conf("spark.sql.files.openCostInBytes", least_split)
     table, path = read_table(data_root / "sf0.1", "raw_bills"), tmp_path / "all bills.parquet"
     pq.write_table(table, path, row_group_size=len(table) // row_groups)
     plan = _plan(partitioning.spread(spark.read.parquet(str(path))))
-    assert _shuffles(plan) == (row_groups == 1 and spark.sparkContext.defaultParallelism > 1)
+    assert _shuffles(plan) == (shuffles if spark.sparkContext.defaultParallelism > 1 else 0)
