@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.codes import county_fips, zero_pad
 from claimyard.functions.text import strip
-from claimyard.operators.joins import lookup
+from claimyard.operators.joins import for_every, lookup
 from claimyard.operators.ranking import keep_first
 
 COUNTY = ("state", "fips")
@@ -93,8 +93,7 @@ def fit_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def trend_lines(points: DataFrame, elections: Sequence[int] = ELECTIONS) -> DataFrame:
     """The line over 'all' points and that of each election, also for a scope without points."""
     scoped = points.withColumn("scope", F.explode(F.array(F.lit("all"), F.col("year").cast("string"))))
-    scopes = points.sparkSession.tvf.explode(F.lit(["all", *map(str, elections)])).toDF("scope")
-    return scopes.join(fit_lines(scoped, ["scope"]), "scope", "left").fillna({"points": 0})
+    return for_every("scope", ["all", *map(str, elections)], fit_lines(scoped, ["scope"])).fillna({"points": 0})
 
 
 def residuals(points: DataFrame, elections: Sequence[int] = ELECTIONS) -> DataFrame:

@@ -37,6 +37,11 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def for_every(key: str, labels: Sequence[str], summary: DataFrame) -> DataFrame:
+    """One row of a summary for each of the labels, with nulls for a label that had nothing to summarise."""
+    return summary.sparkSession.tvf.explode(F.lit(list(labels))).toDF(key).join(summary, key, "left")
+
+
 def symmetric_difference(left: DataFrame, right: DataFrame, sides: tuple[str, str]) -> DataFrame:
     """The distinct rows found in only one of two tables, after a ``side`` column that says which. One shuffle."""
     tagged = left.withColumn("_in_left", F.lit(True)).unionByName(right.withColumn("_in_left", F.lit(False)))

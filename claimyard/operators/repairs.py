@@ -7,7 +7,6 @@ through the lookups; the patches meet the whole documents at the end.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -18,13 +17,11 @@ from pyspark.sql import functions as F
 from claimyard.functions import holds
 from claimyard.functions.addresses import zip5
 from claimyard.functions.documents import merge_patches, service_line_total
-from claimyard.functions.expressions import any_of, is_true, map_of, named
+from claimyard.functions.expressions import any_of, map_of, named
 from claimyard.functions.money import REPAIR_TOLERANCE, amount, charge_verdict
-from claimyard.functions.text import contains_any, non_empty, or_empty
 from claimyard.operators.addresses import PostalIndex, patient_address, resolve_addresses
 from claimyard.operators.documents import with_computed, with_fields
 from claimyard.operators.facilities import resolve_facilities
-from claimyard.operators.joins import lookup
 from claimyard.sources.lists import LookupLists
 
 # In the order in which their patches are applied.
@@ -156,92 +153,3 @@ def after_repair(decided: DataFrame, repair: str) -> DataFrame:
 def with_effect(decided: DataFrame) -> DataFrame:
     """The bills whose patch gives at least one field another value."""
     return decided.where(" OR ".join(f"NOT ifnull(patch['{name}'], {name}) <=> {name}" for name in REPAIRED_FIELDS))
-
-
-def change_record(decided: DataFrame) -> DataFrame:
-    """(id, repair, field, old_value, new_value) for every field that a repair has set."""
-    originals = F.expr("map(" + ", ".join(f"'{name}', {name}" for name in REPAIRED_FIELDS) + ")")
-    patches = F.explode(map_of(**{repair: F.col(f"{repair}_patch") for repair in REPAIRS}))
-    return (
-        decided.select("id", originals.alias("originals"), patches.alias("repair", "fields"))
-        .selectExpr("id", "repair", "originals", "explode(fields) AS (field, new_value)")
-        .selectExpr("id", "repair", "field", "originals[field] AS old_value", "new_value")
-    )
-
-
-def hold_counts(decided: DataFrame) -> DataFrame:
-    """Distinct account numbers and bills under each hold flag after the repairs."""
-    return (
-        patched_fields(decided)
-        .groupBy("holding_flag")
-        .agg(F.count_distinct("pat_acct").alias("pat_accts"), F.count("*").alias("records"))
-    )
-
-
-def repair_counts(decided: DataFrame) -> DataFrame:
-    """Bills attempted, changed, rejected and remaining for each repair, and for 'all' but the ZIP cut together."""
-    overall = """CASE WHEN charges_outcome = 'rejected' THEN 'rejected'
-                      WHEN coalesce(facility_patch, city_state_patch, charges_patch) IS NOT NULL THEN 'fixed'
-                      ELSE 'unresolved' END AS all_outcome"""
-    rows = [
-        f"""struct('{repair}' AS repair,
-                   count({repair}_outcome) AS attempted,
-                   count_if({repair}_outcome IN ('fixed', 'allowed')) AS changed,
-                   count_if({repair}_outcome = 'rejected') AS rejected,
-                   count_if({repair}_outcome = 'unresolved') AS remaining)"""
-        for repair in (*REPAIRS, "all")
-    ]
-    counted = decided.selectExpr("*", overall).selectExpr(f"array({', '.join(rows)}) AS repairs")
-    return counted.select(F.inline("repairs"))
-
-
-def doubtful_facilities(bills: DataFrame) -> DataFrame:
-    """The facility map before any repair: each customer's doubtful names, with how many bills carry the name at all."""
-    counts = (
-        bills.where(contains_any(F.col("reason"), ["facility name"]))
-        .groupBy("cust_id", F.col("facility").alias("incoming_name"), "facility_npi")
-        .count()
-    )
-    names = counts.groupBy("incoming_name").agg(F.sum("count").alias("name_count"))
-    blank = counts.drop("count").withColumn("canonical_name", F.lit(""))
-    return lookup(blank, names, ["incoming_name"], nulls_match=True)
-
-
-def fill_facility_map(facility_map: DataFrame, decided: DataFrame) -> DataFrame:
-    """Fill the blank canonical names of a facility map with those that repairs found for the same name and provider."""
-    keys = ["incoming_name", "facility_npi"]
-    found = decided.where("facility_outcome = 'fixed'").selectExpr(
-        "facility AS incoming_name", "facility_npi", "facility_patch['facility'] AS found_name"
-    )
-    filled = or_empty(F.ifnull(non_empty(F.col("canonical_name")), "found_name"))
-    return lookup(facility_map, found.distinct(), keys).withColumn("canonical_name", filled).drop("found_name")
-
-
-def fix_bad_cities(bills: DataFrame, directory: PostalIndex) -> DataFrame:
-    """The stricter city repair, adding ``city_fixed`` and ``patch``.
-
-    The reason shown to staff must quote a wrong city, and the street must match in full. A fixed bill is released
-    whatever else it was held for.
-    """
-    postal = F.col("postal")
-    fixed = is_true(holds.names_bad_city(F.col("reason")) & postal.isNotNull())
-    patch = map_of(patient_city=postal["city"], patient_state=postal["state"], holding_flag="N", reject_flag="N")
-    resolved = resolve_addresses(bills, patient_address(), directory)
-    return resolved.select(*bills.columns, fixed.alias("city_fixed"), F.when(fixed, patch).alias("patch"))
-
-
-def release_batches(fixes: DataFrame) -> DataFrame:
-    """Each customer's fixed, professional and total bills. A batch is ``released`` only if all three are equal."""
-    batches = fixes.groupBy("cust_id").agg(
-        F.count_if("city_fixed").alias("fixed"),
-        F.count_if(F.col("claim_type") == "837P").alias("professional"),
-        F.count("*").alias("bills"),
-    )
-    return batches.withColumn("released", F.expr("fixed = bills AND professional = bills"))
-
-
-def release_notices(batches: DataFrame, run_date: datetime.date) -> DataFrame:
-    """(notice_date, message) for each released batch."""
-    customer = F.ifnull(F.col("cust_id").cast("string"), F.lit("unknown"))
-    message = F.format_string("corrected bills of customer %s are ready to load", customer)
-    return batches.where("released").select(F.lit(run_date).alias("notice_date"), message.alias("message"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.operators import bills as queues
-from claimyard.operators import repairs
+from claimyard.operators import releases, repair_reports, repairs
 from claimyard.operators.addresses import PostalIndex
 from claimyard.operators.documents import apply_patches
 from claimyard.operators.joins import lookup
@@ -50,10 +50,10 @@ def repair_bills(
     with Store(bills.sparkSession, output_dir).next() as output:
         decided = output.save("decisions", repairs.repair_all(repairs.repair_inputs(staged), directories))
         output.add("staging", queues.with_customer(staging_rows(bills, decided), customers))
-        output.add("changes", repairs.change_record(decided))
-        output.add("facility_map", repairs.fill_facility_map(repairs.doubtful_facilities(decided), decided))
-        output.add("hold_counts", repairs.hold_counts(decided))
-        output.add("repair_counts", repairs.repair_counts(decided))
+        output.add("changes", repair_reports.change_record(decided))
+        output.add("facility_map", repair_reports.facility_map(decided))
+        output.add("hold_counts", repair_reports.hold_counts(decided))
+        output.add("repair_counts", repair_reports.repair_counts(decided))
     return output
 
 
@@ -69,7 +69,7 @@ def build_facility_map(bills: DataFrame, directories: Directories, run_date: dat
     columns = ("cust_id", "reason", "facility", "facility_npi", "facility_outcome", "facility_patch")
     with Store(bills.sparkSession, output_dir).next() as output:
         decided = output.save("decisions", repairs.repair_facility(staged, directories).select(*columns))
-        output.add("facility_map", repairs.fill_facility_map(repairs.doubtful_facilities(decided), decided))
+        output.add("facility_map", repair_reports.facility_map(decided))
     return output
 
 
@@ -84,10 +84,10 @@ def release_city_fixes(
     store = Store(bills.sparkSession, output_dir)
     staged = repairs.repair_inputs(queues.stage(bills, run_date)).drop("line_sum")
     with store.next() as output:
-        fixes = output.save("decisions", repairs.fix_bad_cities(staged, directory))
-        batches = repairs.release_batches(fixes)
+        fixes = output.save("decisions", releases.fix_bad_cities(staged, directory))
+        batches = releases.release_batches(fixes)
         output.add("batches", batches)
-        output.add(OUTBOX, new_notices(store, repairs.release_notices(batches, run_date)))
+        output.add(OUTBOX, new_notices(store, releases.release_notices(batches, run_date)))
         gated = lookup(fixes, batches.select("cust_id", "released"), ["cust_id"], nulls_match=True)
         corrected = staging_rows(bills, gated, "city_fixed", "released")
         staging = output.save("staging", queues.with_customer(corrected, customers))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimyard import office
 from claimyard.office import RUN_DATE
 from claimyard.operators import bills as queues
-from claimyard.operators import facilities, repairs
+from claimyard.operators import facilities, releases, repair_reports, repairs
 from claimyard.operators.documents import with_document, with_fields
 from claimyard.operators.repairs import REPAIRED_FIELDS
 from claimyard.plans import repair
@@ -125,17 +125,17 @@ def build_facility_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and bills per hold flag after the repair run."""
-    return repairs.hold_counts(_decisions(Warehouse(spark, data_dir)))
+    return repair_reports.hold_counts(_decisions(Warehouse(spark, data_dir)))
 
 
 def summarize_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills attempted, changed, rejected and left open by each kind of repair."""
-    return repairs.repair_counts(_decisions(Warehouse(spark, data_dir)))
+    return repair_reports.repair_counts(_decisions(Warehouse(spark, data_dir)))
 
 
 def list_repair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of the repair run: the old and new value of every field that a repair set."""
-    return repairs.change_record(_decisions(Warehouse(spark, data_dir)))
+    return repair_reports.change_record(_decisions(Warehouse(spark, data_dir)))
 
 
 def merge_repairs_into_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def summarize_release_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each customer's batch of city fixes is exported or held back: its fixed, professional and total bills."""
     warehouse = Warehouse(spark, data_dir)
     staged = repairs.repair_inputs(queues.stage(warehouse.table("raw_bills"), RUN_DATE))
-    return repairs.release_batches(repairs.fix_bad_cities(staged, office.postal_index(warehouse)))
+    return releases.release_batches(releases.fix_bad_cities(staged, office.postal_index(warehouse)))
 
 
 def load_released_bills(spark: SparkSession, data_dir: str) -> DataFrame:

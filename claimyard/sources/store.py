@@ -35,8 +35,6 @@ class Output:
         self._location = self.folder
         self._files = FileSystem(spark, self.folder)
         self._schemas = {} if schemas is None else schemas
-        self._writers = ThreadPoolExecutor()
-        self._writes: list[Future[None]] = []
 
     @property
     def published(self) -> bool:
@@ -70,6 +68,8 @@ class Output:
         self._writes.append(self._writers.submit(write, name, frame, sink))
 
     def _write(self, name: str, frame: DataFrame, sink: Sink) -> None:
+        if self._location == self.folder:
+            raise RuntimeError(f"datasets can be added to {self.folder} only within its 'with' block")
         sink(frame, self.path(name))
         self._schemas[name] = frame.schema
 
@@ -77,6 +77,8 @@ class Output:
         parent, slash, _ = self.folder.rpartition("/")
         self._location = f"{parent}{slash}_unpublished-{uuid.uuid4().hex}"
         self._files.make_folder(self._location)
+        self._writers = ThreadPoolExecutor()
+        self._writes: list[Future[None]] = []
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
@@ -98,6 +100,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._checkpoint = f"{self.root}/_checkpoint"
         self._files = FileSystem(spark, self.root)
         self._schemas: dict[str, StructType] = {}
         self._versions: list[int] = []
@@ -117,9 +120,17 @@ class Store:
         return Output(self.spark, self._folder(number), self._schemas)
 
     def next(self) -> Output:
-        """The output for a new run."""
+        """The output for a new run of a batch job."""
+        if self._files.exists(self._checkpoint):
+            raise FileExistsError(f"{self.root} belongs to a stream, which would take this run for its next batch")
         return self.version(max(self.versions(), default=-1) + 1)
 
+    def stream_checkpoint(self) -> str:
+        """The checkpoint folder for the one stream whose batches are this store's outputs."""
+        if self.versions() and not self._files.exists(self._checkpoint):
+            raise FileExistsError(f"{self.root} holds other runs, which a new stream would take for its own batches")
+        return self._checkpoint
+
     def current(self) -> Output:
         """The newest output, for jobs in which a run replaces the one before."""
         versions = self.versions()

@@ -30,4 +30,4 @@ def run_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{store.root}/_checkpoint").awaitTermination()
+    writer.start(checkpointLocation=store.stream_checkpoint()).awaitTermination()

@@ -28,8 +28,14 @@ from claimyard.sources.warehouse import SCHEMAS
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of literal rows."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    literal = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(literal, struct)
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A warehouse table; the columns that a row does not name are null."""
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    return frame(spark, SCHEMAS[name], [[row.get(column) for column in columns] for row in rows])
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
@@ -51,8 +57,8 @@ def read_table(root: Path | str, name: str) -> pa.Table:
 def write_warehouse(target: Path, base: Path, more: Mapping[str, list[dict]]) -> str:
     """A copy of the tables in ``base`` with further rows."""
     for name in SCHEMAS:
-        table = read_table(base, name)
-        extended = pa.concat_tables([table, pa.Table.from_pylist(more.get(name, []), table.schema)])
+        given = read_table(base, name)
+        extended = pa.concat_tables([given, pa.Table.from_pylist(more.get(name, []), given.schema)])
         pq.write_table(extended, target / f"{name}.parquet")
     return str(target)
 

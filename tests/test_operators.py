@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.addresses import Address
 from claimyard.office import REMIT_TO
-from claimyard.operators import addresses, counties, exchange, feed_claims, forms, joins, ranking, remittances, repairs
+from claimyard.operators import (
+    addresses,
+    counties,
+    exchange,
+    feed_claims,
+    forms,
+    joins,
+    ranking,
+    remittances,
+    repair_reports,
+)
 from claimyard.operators.feeds import Feed, with_delimiter
 from claimyard.operators.records import BackfillScope, awaiting_description
 from claimyard.operators.service_lines import discrepancy_quantiles, feed_service_lines, gather_service_lines
@@ -206,4 +216,4 @@ def test_facility_map_is_filled_only_where_blank(spark):
         [("x", npi, "fixed", {"facility": "FOUND"}) for npi in ("1", "1", None)],
     )
     filled = [("x", "1", "FOUND"), ("x", "1", "BY HAND"), ("x", None, ""), ("y", "1", "")]
-    assert_same_rows(repairs.fill_facility_map(facility_map, decided).collect(), filled)
+    assert_same_rows(repair_reports.fill_facility_map(facility_map, decided).collect(), filled)

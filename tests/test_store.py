@@ -86,7 +86,7 @@ def test_a_scope_removes_only_its_own_intermediate_tables(spark):
     assert not inside.exists() and outside.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock(conf={})
     cluster.sparkContext.master = master

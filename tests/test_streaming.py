@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from claimyard import commands, office
 from claimyard.operators import dumps
@@ -14,6 +15,7 @@ from claimyard.operators.remittances import ACCOUNT_AND_INSURER, REPORT_COLUMNS
 from claimyard.operators.repairs import REPAIRED_FIELDS
 from claimyard.plans.records import records_table
 from claimyard.sources.keyed import OUTBOX, KeyedTable
+from claimyard.sources.store import Store
 from claimyard.sources.warehouse import ACCOUNT, Warehouse
 from claimyard.streaming import bills as bill_streams
 from tests.builders import archived_files, land, read_table, stopped_at_publishing, written_lines
@@ -146,3 +148,12 @@ def test_a_backlog_is_worked_off_in_batches(warehouse, tmp_path):
     store = bill_streams.record_notices(live.stream("raw_bills", files_per_batch=1), tmp_path / "out")
     assert store.versions() == list(range(DELIVERIES))
     assert_matches_sql(store.appended(OUTBOX), "stream_daily_notices", warehouse.root)
+
+
+def test_a_stream_shares_its_folder_with_no_other_job(spark, small, tmp_path):
+    with Store(spark, tmp_path / "batch").next() as output:
+        output.add("numbers", spark.range(1))
+    with pytest.raises(FileExistsError):
+        commands.stream_notices(small, tmp_path / "batch")
+    with pytest.raises(FileExistsError):
+        commands.stream_notices(small, tmp_path / "stream").next()
