@@ -20,6 +20,6 @@ SELECT facility, facility_npi,
            AS source,
        CASE source WHEN 'override' THEN split_part(override, '|', 1)
                    WHEN 'registry' THEN trim(if(other_base <> '' AND other_score > legal_score, other_base, legal_base)
-                                             || ' ' || kind) END AS new_name,
+                                             || ' ' || kind, ' ') END AS new_name,
        CASE source WHEN 'override' THEN split_part(override, '|', 2) WHEN 'registry' THEN facility_npi END AS new_npi
 FROM scored

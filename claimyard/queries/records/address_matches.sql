@@ -7,7 +7,7 @@ WITH typed AS (
     UNION ALL
     SELECT 'log ' || file_name, line_no, string_split(address, ','), NULL FROM zip_requests
 ), normal AS (
-    SELECT origin, origin_key, zip, [nullif(trim(regexp_replace(upper(p), '([^[:^punct:]&]|[[:space:]])+', ' ', 'g')), '') FOR p IN parts] AS k,
+    SELECT origin, origin_key, zip, [nullif(trim(regexp_replace(upper(p), '([^[:^punct:]&]|[[:space:]])+', ' ', 'g'), ' '), '') FOR p IN parts] AS k,
            string_split(k[1], ' ') AS words
     FROM typed
 ), wanted AS (

@@ -4,7 +4,7 @@
 WITH names AS (
     SELECT doc['employer'] AS name FROM record_documents UNION SELECT name FROM name_requests
 ), spaced AS (
-    SELECT name, trim(regexp_replace(name, '([^[:^punct:]&]|[[:space:]])+', ' ', 'g')) AS text FROM names
+    SELECT name, trim(regexp_replace(name, '([^[:^punct:]&]|[[:space:]])+', ' ', 'g'), ' ') AS text FROM names
 ), cut AS (
     SELECT name, list_reduce(
                ['DBA', 'LLC', 'INC', 'COMPANY', 'CO', 'CORP', 'CORPORATION', 'ATTN', 'PC', 'FKA'],
@@ -24,13 +24,13 @@ WITH names AS (
     FROM lookup_lists
 ), first_tier AS (
     SELECT name, clean_name, whole_words,
-           list_reduce(substrings, lambda t, r: [trim(regexp_replace(replace(t[1], r[1], r[2]), ' +', ' ', 'g'))],
+           list_reduce(substrings, lambda t, r: [trim(regexp_replace(replace(t[1], r[1], r[2]), ' +', ' ', 'g'), ' ')],
                        [clean_name])[1] AS shorter
     FROM cleaned, rules
 ), second_tier AS (
     SELECT name, clean_name, shorter,
            list_reduce(whole_words, lambda t, r: [trim(regexp_replace(
-               translate(replace(regexp_replace(t[1], '[\pL0-9_]+', '<\0>', 'g'), r[1], r[2]), '<>', ''), ' +', ' ', 'g'))],
+               translate(replace(regexp_replace(t[1], '[\pL0-9_]+', '<\0>', 'g'), r[1], r[2]), '<>', ''), ' +', ' ', 'g'), ' ')],
                [shorter])[1] AS shortest
     FROM first_tier
 )

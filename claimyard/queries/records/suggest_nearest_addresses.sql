@@ -2,7 +2,7 @@
 -- uses: record_documents, address_matches, postal_entries
 WITH missed AS (
     SELECT pm_sk, left(doc['patient_zip'], 5) AS zip5,
-           trim(regexp_replace(upper(doc['patient_addr1']), '([^[:^punct:]&]|[[:space:]])+', ' ', 'g')) AS typed_street
+           trim(regexp_replace(upper(doc['patient_addr1']), '([^[:^punct:]&]|[[:space:]])+', ' ', 'g'), ' ') AS typed_street
     FROM record_documents ANTI JOIN address_matches USING (origin, origin_key)
 ), pairs AS (
     SELECT DISTINCT pm_sk, typed_street, street_key,

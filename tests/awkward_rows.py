@@ -77,7 +77,7 @@ DOCUMENTS = [
     },
     {"claim_type": "837P", "diagnoses": "T.1, T1,,t1,T10", "employer": "A&CO X CO"},
     {"claim_type": "837P", "diagnoses": None, "employer": "LLC PARTNERS"},
-    {"claim_type": "837P", "diagnoses": "", "employer": "ÉCO C/O C O"},
+    {"claim_type": "837P", "diagnoses": "", "employer": "\xa0ÉCO C/O C O"},
     {"claim_type": "837P", "diagnoses": "T1", "dx_code_desc": None, "employer": ""},
     {"employer": "THE NORTH–WEST NORTHÉ OF\tSOUTH AND 🚚 UNLIMITED HEAVY HAULAGE BROTHERS", "note": 'a "}" \\ : 1.50'},
     {
