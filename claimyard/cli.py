@@ -21,6 +21,7 @@ _OPTIONS = {
     "run_date": {"help": "the day of the run, as YYYY-MM-DD", "type": date.fromisoformat},
     "day": {"help": "read only the logs of this day, as YYYY-MM-DD", "type": date.fromisoformat},
     "customer": {"help": "only this customer id", "type": int},
+    "by_insurer": {"help": "list one sum per insurer instead of every payment", "action": "store_true"},
     "votes": {"help": "CSV file or folder with the precinct returns"},
     "mandates": {"help": "CSV file or folder with the mask mandates"},
     "url": {"help": "address of the database or service"},

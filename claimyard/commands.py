@@ -100,10 +100,12 @@ def load_released(warehouse: Warehouse, source: str, output: str) -> Output:
     return repair.load_released(Store(warehouse.spark, source).current().path("export"), table)
 
 
-def reconcile_remittances(warehouse: Warehouse, output: str, customer: int | None = None) -> Output:
+def reconcile_remittances(
+    warehouse: Warehouse, output: str, customer: int | None = None, by_insurer: bool = False
+) -> Output:
     """Check 'already paid' responses against the posted payments."""
     tables = map(warehouse.table, ("claim_responses", "payments", "pre_billing", "customers"))
-    return reconcile.reconcile_remittances(*tables, office.response_rules(warehouse), output, customer)
+    return reconcile.reconcile_remittances(*tables, office.response_rules(warehouse), output, customer, by_insurer)
 
 
 def backfill_descriptions(warehouse: Warehouse, output: str) -> Output:

@@ -15,7 +15,7 @@ from claimyard.functions.money import MONEY, amount, total, whole_dollars
 from claimyard.functions.text import blank_if, contains_any, digits, or_empty
 from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS
 from claimyard.operators.documents import with_document
-from claimyard.operators.joins import lacking
+from claimyard.operators.joins import lookup
 from claimyard.sources.lists import LookupLists
 from claimyard.sources.warehouse import ACCOUNT
 
@@ -38,25 +38,28 @@ def settled_accounts(bills: DataFrame) -> DataFrame:
     return bills.where("queue IN ('accepted', 'rejected')").select(*ACCOUNT).distinct()
 
 
-def stage(
-    bills: DataFrame, run_date: datetime.date, settled: DataFrame | None = None, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
-    """The unprocessed pending bills younger than the horizon whose accounts are unsettled, with their ``document``.
+def recent(bills: DataFrame, run_date: datetime.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The unprocessed pending bills younger than the horizon, with their ``document`` and without loader notes.
 
-    Bills dated after the run date pass, and loader notes are blanked. ``settled`` defaults to the settled accounts of
-    ``bills`` itself.
+    Bills dated after the run date pass.
     """
     first_day = F.lit(run_date - datetime.timedelta(days=horizon_days - 1)).cast("timestamp_ntz")
-    recent = pending(bills).where("processed = false").where(F.col("created_at") >= first_day).drop("queue")
-    unsettled = lacking(recent, settled_accounts(bills) if settled is None else settled, ACCOUNT)
-    return with_document(without_loader_notes(unsettled))
+    waiting = pending(bills).where("processed = false").where(F.col("created_at") >= first_day)
+    return with_document(without_loader_notes(waiting.drop("queue")))
 
 
-def stage_domestic(
-    bills: DataFrame, lists: LookupLists, run_date: datetime.date, settled: DataFrame | None = None
-) -> DataFrame:
-    """The staged bills that automatic repairs can work on."""
-    return stage(bills, run_date, settled).where(is_domestic(lists))
+def unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    """The rows whose account is not among the ``settled`` ones.
+
+    Spark would move an anti join ahead of the parsing and shuffle whole documents. An outer join stays where it is put,
+    so rows that have been cut down to a few fields stay small.
+    """
+    return lookup(rows, settled.withColumn("settled", F.lit(True)), ACCOUNT).where("settled IS NULL").drop("settled")
+
+
+def stage(bills: DataFrame, run_date: datetime.date) -> DataFrame:
+    """The bills that await repair: the recent ones of unsettled accounts."""
+    return unsettled(recent(bills, run_date), settled_accounts(bills))
 
 
 def without_loader_notes(bills: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def is_domestic(lists: LookupLists) -> Column:
     )
 
 
-def worklist(staged: DataFrame, run_date: datetime.date) -> DataFrame:
-    """Staged bills as staff see them, with their reason, addresses, charges and age in days."""
+def worklist(bills: DataFrame, lists: LookupLists, run_date: datetime.date) -> DataFrame:
+    """The domestic staged bills as staff see them, with their reason, addresses, charges and age in days."""
     document, created_at = F.col("document"), F.col("created_at")
     stated_total = whole_dollars(amount(document["total_charges"])).cast(MONEY)
     columns = {
@@ -101,7 +104,8 @@ def worklist(staged: DataFrame, run_date: datetime.date) -> DataFrame:
         "reject_flag": document["reject_flag"],
         "aging": age_days(created_at, run_date),
     }
-    return staged.select(*named(columns))
+    domestic = recent(bills, run_date).where(is_domestic(lists))
+    return unsettled(domestic.select(*named(columns)), settled_accounts(bills))
 
 
 def classify_holds(bills: DataFrame) -> DataFrame:

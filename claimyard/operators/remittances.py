@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.codes import claim_class, remittance_fields
 from claimyard.functions.expressions import any_of, yes_no
-from claimyard.functions.money import format_dollars, whole_dollars
+from claimyard.functions.money import MONEY, format_dollars, whole_dollars
 from claimyard.functions.text import Rules, contains_any
 from claimyard.operators.documents import with_document
 from claimyard.operators.joins import having, lookup
@@ -139,6 +139,24 @@ def counted_payments(payments: DataFrame) -> DataFrame:
     return payments.where("duplicate_payment = false")
 
 
+def payments_by_insurer(payments: DataFrame) -> DataFrame:
+    """Each insurer's counted payments on an account as one payment, dated like the last, with their ``postings``.
+
+    Summaries of these have the same totals and last dates, but a list that stays short however busy the account is.
+    """
+    return (
+        counted_payments(payments)
+        .groupBy(*ACCOUNT_AND_INSURER, "duplicate_payment")
+        .agg(
+            F.count("*").alias("postings"),
+            F.max("trans_id").alias("trans_id"),
+            F.max("charges").alias("charges"),
+            F.sum("trans_amt").cast(MONEY).alias("trans_amt"),
+            F.max("trans_date").alias("trans_date"),
+        )
+    )
+
+
 def summarize_payments(payments: DataFrame) -> DataFrame:
     """Each account's charge, total paid, first and last date, and a list of 'insurer -- $amount' by date and id.
 

@@ -19,6 +19,7 @@ from claimyard.functions.addresses import zip5
 from claimyard.functions.documents import merge_patches, service_line_total
 from claimyard.functions.expressions import any_of, map_of, named
 from claimyard.functions.money import REPAIR_TOLERANCE, amount, charge_verdict
+from claimyard.operators import bills as queues
 from claimyard.operators.addresses import PostalIndex, patient_address, resolve_addresses
 from claimyard.operators.documents import with_computed, with_fields
 from claimyard.operators.facilities import resolve_facilities
@@ -64,8 +65,20 @@ def calls_for(repair: str) -> Column:
     return _TRIGGERS[repair](F.col("holding_info"))
 
 
+def staged_inputs(
+    bills: DataFrame, run_date: datetime.date, lists: LookupLists | None = None, settled: DataFrame | None = None
+) -> DataFrame:
+    """The ``repair_inputs`` of the staged bills, or with ``lists`` only of the domestic ones.
+
+    ``settled`` defaults to the settled accounts of ``bills`` itself.
+    """
+    recent = queues.recent(bills, run_date)
+    inputs = repair_inputs(recent if lists is None else recent.where(queues.is_domestic(lists)))
+    return queues.unsettled(inputs, queues.settled_accounts(bills) if settled is None else settled)
+
+
 def repair_inputs(staged: DataFrame) -> DataFrame:
-    """Staged bills cut down to the fields that repairs read or change."""
+    """Bills with a ``document``, cut down to the fields that repairs read or change."""
     document = F.col("document")
     derived = {
         "reason": holds.pending_reason(F.col("notes"), document),

@@ -19,8 +19,13 @@ def reconcile_remittances(
     rules: ResponseRules,
     output_dir: str,
     cust_id: int | None = None,
+    by_insurer: bool = False,
 ) -> Output:
-    """Publish the ``action_list`` and the ``report``, newest response first, for all customers or for one."""
+    """Publish the ``action_list`` and the ``report``, newest response first, for all customers or for one.
+
+    The report lists every payment of an account in one value. Where a catch-all account has millions, ``by_insurer``
+    lists one sum per insurer instead; all other columns stay the same.
+    """
     if cust_id is not None:
         responses, payments, records = (
             table.where(F.col("cust_id") == cust_id) for table in (responses, payments, records)
@@ -28,6 +33,6 @@ def reconcile_remittances(
     latest = remittances.latest(remittances.actionable(responses, rules))
     with Store(responses.sparkSession, output_dir).next() as output:
         actions = output.save("action_list", remittances.action_list(latest, records, customers))
-        report = remittances.reconcile(actions, payments)
+        report = remittances.reconcile(actions, remittances.payments_by_insurer(payments) if by_insurer else payments)
         output.add("report", report.orderBy(F.desc("latest_response"), *ACCOUNT, "remit_carrier"))
     return output

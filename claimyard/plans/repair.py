@@ -31,7 +31,7 @@ def stage_bills(
 
 def write_worklist(bills: DataFrame, lists: LookupLists, run_date: datetime.date, output_dir: str) -> Output:
     """Publish ``worklist``: the domestic staged bills, newest first, then by customer and account."""
-    listed = materialize(queues.worklist(queues.stage_domestic(bills, lists, run_date), run_date), "worklist")
+    listed = materialize(queues.worklist(bills, lists, run_date), "worklist")
     order = (F.desc_nulls_last("created_date"), F.asc_nulls_last("cust_id"), F.asc_nulls_last("pat_acct"), "id")
     with Store(bills.sparkSession, output_dir).next() as output:
         output.add("worklist", listed.orderBy(*order))
@@ -46,9 +46,9 @@ def repair_bills(
     Publishes ``staging`` (the repaired bills), ``decisions`` (each repair's outcome), ``changes`` (old and new
     values), ``facility_map``, ``hold_counts`` and ``repair_counts``.
     """
-    staged = queues.stage_domestic(bills, directories.lists, run_date)
+    staged = repairs.staged_inputs(bills, run_date, directories.lists)
     with Store(bills.sparkSession, output_dir).next() as output:
-        decided = output.save("decisions", repairs.repair_all(repairs.repair_inputs(staged), directories))
+        decided = output.save("decisions", repairs.repair_all(staged, directories))
         output.add("staging", queues.with_customer(staging_rows(bills, decided), customers))
         output.add("changes", repair_reports.change_record(decided))
         output.add("facility_map", repair_reports.facility_map(decided))
@@ -65,7 +65,7 @@ def staging_rows(bills: DataFrame, decided: DataFrame, *more: str) -> DataFrame:
 
 def build_facility_map(bills: DataFrame, directories: Directories, run_date: datetime.date, output_dir: str) -> Output:
     """Publish ``facility_map`` on its own: the doubtful names, how often they occur and what they were repaired to."""
-    staged = repairs.repair_inputs(queues.stage_domestic(bills, directories.lists, run_date))
+    staged = repairs.staged_inputs(bills, run_date, directories.lists)
     columns = ("cust_id", "reason", "facility", "facility_npi", "facility_outcome", "facility_patch")
     with Store(bills.sparkSession, output_dir).next() as output:
         decided = output.save("decisions", repairs.repair_facility(staged, directories).select(*columns))
@@ -82,7 +82,7 @@ def release_city_fixes(
     customer) and an ``outbox`` notice for each released batch that has none for that day yet.
     """
     store = Store(bills.sparkSession, output_dir)
-    staged = repairs.repair_inputs(queues.stage(bills, run_date)).drop("line_sum")
+    staged = repairs.staged_inputs(bills, run_date).drop("line_sum")
     with store.next() as output:
         fixes = output.save("decisions", releases.fix_bad_cities(staged, directory))
         batches = releases.release_batches(fixes)

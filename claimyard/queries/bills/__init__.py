@@ -22,7 +22,7 @@ _FLAGS = ("holding_flag", "reject_flag")
 
 
 def _repair_inputs(warehouse: Warehouse) -> DataFrame:
-    return repairs.repair_inputs(queues.stage_domestic(warehouse.table("raw_bills"), warehouse.lists, RUN_DATE))
+    return repairs.staged_inputs(warehouse.table("raw_bills"), RUN_DATE, warehouse.lists)
 
 
 def _decisions(warehouse: Warehouse) -> DataFrame:
@@ -160,7 +160,7 @@ def release_city_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_release_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each customer's batch of city fixes is exported or held back: its fixed, professional and total bills."""
     warehouse = Warehouse(spark, data_dir)
-    staged = repairs.repair_inputs(queues.stage(warehouse.table("raw_bills"), RUN_DATE))
+    staged = repairs.staged_inputs(warehouse.table("raw_bills"), RUN_DATE)
     return releases.release_batches(releases.fix_bad_cities(staged, office.postal_index(warehouse)))
 
 

@@ -43,6 +43,12 @@ def summarize_account_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return remittances.summarize_payments(Warehouse(spark, data_dir).table("payments"))
 
 
+def summarize_insurer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each insurer has paid on each account, in how many postings, and when last."""
+    combined = remittances.payments_by_insurer(Warehouse(spark, data_dir).table("payments"))
+    return combined.selectExpr(*ACCOUNT_AND_INSURER, "postings", "trans_amt AS paid", "trans_date AS last_paid_on")
+
+
 def extract_remittance_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjustment, check number and amount in the note of every 'already paid' response."""
     paid = Warehouse(spark, data_dir).table("claim_responses").where(F.col("code") == ALREADY_PAID)

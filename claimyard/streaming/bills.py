@@ -34,8 +34,8 @@ def repair_bills(
     directories = dataclasses.replace(directories, postal=directories.postal.stored())
 
     def handle(output: Output, batch: DataFrame) -> None:
-        staged = queues.stage_domestic(batch, directories.lists, run_date, settled)
-        decided = output.save("decisions", repairs.repair_all(repairs.repair_inputs(staged), directories))
+        staged = repairs.staged_inputs(batch, run_date, directories.lists, settled)
+        decided = output.save("decisions", repairs.repair_all(staged, directories))
         staging.upsert(output, staging_rows(batch, decided))
 
     run_batches(queues.pending(bills), staging.store, handle, every)

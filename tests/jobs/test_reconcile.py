@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from claimyard import commands
 from tests.comparison import assert_same_rows, sql_rows
 from tests.jobs.reading import written_rows
@@ -15,3 +17,11 @@ def test_reconciliation_for_one_customer_is_written_newest_first(warehouse, tmp_
         )
     days = [row["latest_response"] for row in written_rows(output.path("report"))]
     assert days and days == sorted(days, reverse=True)
+
+
+def test_listing_by_insurer_changes_only_the_list(warehouse, tmp_path):
+    report = commands.reconcile_remittances(warehouse, tmp_path, by_insurer=True).read("report").collect()
+    expected = sql_rows("reconcile_remittances", warehouse.root)
+    assert_same_rows([row[:-1] for row in report], [row[:-1] for row in expected])
+    insurers = Counter(sql_rows("summarize_insurer_payments", warehouse.root, ["cust_id", "pat_acct"]))
+    assert all(row.trans_carrier.count(" -- ") == insurers[row[:2]] for row in report if row.trans_carrier)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimyard import office, partitioning
-from claimyard.operators import bills, feed_claims, joins, ranking, repairs
+from claimyard.operators import feed_claims, joins, ranking, repairs
 from claimyard.operators.feeds import Feed
 from claimyard.session import materialize
 from tests.builders import feed_spec, read_table
@@ -54,13 +54,23 @@ def test_work_within_a_document_needs_one_parse_and_no_shuffle(spark, small, nam
 
 
 def test_repairs_parse_once_and_push_their_filters_down(small):
-    staged = bills.stage_domestic(small.table("raw_bills"), small.lists, office.RUN_DATE)
-    plan = _plan(repairs.repair_all(repairs.repair_inputs(staged), office.directories(small)))
+    staged = repairs.staged_inputs(small.table("raw_bills"), office.RUN_DATE, small.lists)
+    plan = _plan(repairs.repair_all(staged, office.directories(small)))
     assert plan.count("from_json") == 1
     assert all(test in plan for test in ("EqualTo(queue,pending)", "GreaterThanOrEqual(created_at,"))
     assert "ReadSchema: struct<queue:string,cust_id:bigint,pat_acct:string>" in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["summarize_holds", "summarize_release_batches", "standardize_patient_addresses", "response_action_list"]
+)
+def test_lookups_shuffle_no_whole_documents(spark, small, set_conf, capsys, name):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    QUERIES[name](spark, small.root).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search("content|document", "".join(shuffled))
+
+
 def test_response_codes_reach_the_scan(spark, small):
     plan = _plan(QUERIES["actionable_responses"](spark, small.root))
     assert re.search(r"PushedFilters: .*In\(code, \[[^]]*835-B13", plan)

@@ -8,6 +8,7 @@ import io
 import re
 import zipfile
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,11 @@ def test_query_matches_its_sql(spark, warehouse, name):
     assert assert_matches_sql(result, name, warehouse.root) > 0
 
 
+def test_every_query_is_in_the_documentation():
+    listed = re.findall(r"^- `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert listed == list(QUERIES)
+
+
 def test_queries_without_sql_are_those_tested_below():
     assert set(QUERIES) - set(WITH_SQL) == {
         "approx_accounts_needing_action",
