@@ -160,7 +160,7 @@ def code_lists(feed: Feed) -> dict[str, Column]:
     return {key: packed(group) for key, group in _CODE_GROUPS.items()}
 
 
-def claims_with_payers(feed: Feed) -> DataFrame:
+def with_payers(claims: DataFrame, feed: Feed) -> DataFrame:
     """The claims with ``payers``, a list whose index is the payer number and whose entries follow ``PAYER_FIELDS``.
 
     Payer 0 is the last slot that names the office's own organisation, or null. The other filled slots follow in order.
@@ -184,12 +184,12 @@ def claims_with_payers(feed: Feed) -> DataFrame:
         lambda places: F.transform(places, lambda place: strip(feed.cell(place))),
     )
     payers = let(F.filter(slots, lambda slot: F.array_max(slot) != ""), in_payer_order)
-    return with_computed(feed.claims(), "payers", payers)
+    return with_computed(claims, "payers", payers)
 
 
 def payer_rows(feed: Feed) -> DataFrame:
     """One row per claim and numbered payer."""
-    payers = claims_with_payers(feed).select(*RECORD, F.posexplode("payers").alias("payer_no", "payer"))
+    payers = with_payers(feed.claims(), feed).select(*RECORD, F.posexplode("payers").alias("payer_no", "payer"))
     fields = [f"payer[{place}] AS {key.lower()}" for key, place in _PAYER_PLACE.items()]
     return payers.where("payer IS NOT NULL").selectExpr(*RECORD, "payer_no", *fields)
 
@@ -220,8 +220,8 @@ def claim_columns(claims: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return claims.select(*RECORD, *named(columns))
 
 
-def claim_documents(feed: Feed) -> DataFrame:
-    """(file_name, line_no, document) for every claim of the feed."""
+def claim_documents(feed: Feed, claims: DataFrame | None = None) -> DataFrame:
+    """(file_name, line_no, document) for the feed's claims, which can be given if they are already at hand."""
     tidied = amount_and_code_fields(feed)
     derived = {
         **date_fields(feed),
@@ -235,12 +235,12 @@ def claim_documents(feed: Feed) -> DataFrame:
     }
     copied = mapped_fields(feed, [key for key in feed.spec.claim_fields if key not in derived])
     document = F.map_concat(copied, map_of(**derived), _payer_entries())
-    return claim_columns(claims_with_payers(feed), {"document": document})
+    return claim_columns(with_payers(feed.claims() if claims is None else claims, feed), {"document": document})
 
 
-def as_json_lines(claims: DataFrame) -> DataFrame:
-    """Replace ``document`` by ``line``, its JSON text."""
-    return claims.withColumn("line", render_document(F.col("document"), NUMERIC_KEYS)).drop("document")
+def with_content(claims: DataFrame) -> DataFrame:
+    """Replace ``document`` by ``content``, its JSON text, which is much cheaper to shuffle and store."""
+    return claims.withColumn("content", render_document(F.col("document"), NUMERIC_KEYS)).drop("document")
 
 
 def date_spellings(feed: Feed) -> DataFrame:
@@ -251,7 +251,10 @@ def date_spellings(feed: Feed) -> DataFrame:
 
 
 def route_accounts(claims: DataFrame, bills: DataFrame, cust_id: int) -> DataFrame:
-    """Add ``pat_acct``, its number of ``known_bills`` and a ``route``: their queue, 'new' or 'no_account'."""
+    """Add the number of ``known_bills`` of each claim's ``pat_acct`` and a ``route``.
+
+    The route is the queue that those bills are in, 'new' without any, or 'no_account'.
+    """
     queues = constant(QUEUE_PRECEDENCE, "array<string>")
     precedence = F.nullifzero(F.array_position(queues, F.col("queue"))).cast("int")
     accounts = (
@@ -259,19 +262,19 @@ def route_accounts(claims: DataFrame, bills: DataFrame, cust_id: int) -> DataFra
         .groupBy("pat_acct")
         .agg(F.count("*").alias("known_bills"), F.element_at(queues, F.min(precedence)).alias("route"))
     )
-    known = lookup(claims.withColumn("pat_acct", F.col("document")["patient_account"]), accounts, ["pat_acct"])
+    known = lookup(claims, accounts, ["pat_acct"])
     unknown_route = F.when(F.col("pat_acct") == "", "no_account").otherwise("new")
     return known.withColumns({"known_bills": F.zeroifnull("known_bills"), "route": F.ifnull("route", unknown_route)})
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
-    """Reduce rows of (claim key, file_name, line_no, document, versions) to the newest file's row of each claim.
+    """Reduce rows of (claim key, file_name, line_no, content, versions) to the newest file's row of each claim.
 
     File names begin with their delivery date. The result has the same form, so files can be folded in in any order.
     """
     recency = F.struct("file_name", -F.col("line_no"))
     return (
         versions.groupBy(*CLAIM_KEY)
-        .agg(F.max_by(F.struct(*RECORD, "document"), recency).alias("current"), F.sum("versions").alias("versions"))
+        .agg(F.max_by(F.struct(*RECORD, "content"), recency).alias("current"), F.sum("versions").alias("versions"))
         .select(*CLAIM_KEY, "current.*", "versions")
     )

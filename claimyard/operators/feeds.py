@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.dates import compact_date
-from claimyard.functions.expressions import constant, let, named
+from claimyard.functions.expressions import constant, let
 from claimyard.functions.text import WORD_CHARACTERS, split_record, strip
 from claimyard.operators.documents import with_computed
 from claimyard.operators.joins import lacking, lookup
@@ -153,29 +153,29 @@ class Feed:
         return strip(self.cell(self.spec.claim_fields.get(key, "")))
 
     def records(self) -> DataFrame:
-        """Every line after an accepted header, with its ``cells``; these are null if the line is malformed."""
-        return with_computed(self._data, "cells", self._cells)
+        """Every line after an accepted header, with its ``cells``, the key of its claim and ``has_physician``.
 
-    def well_formed(self) -> DataFrame:
-        """The well-formed records, with the key of their claim and whether they name an attending physician."""
-        return self.records().where("cells IS NOT NULL").withColumns(self._claim_columns)
+        All these are null if the line is malformed: its quoting is broken, or it has too many or too few fields.
+        """
+        return with_computed(self._data, "cells", self._cells).withColumns(self._claim_columns)
 
-    def malformed(self) -> DataFrame:
-        """The lines with broken quoting or another number of fields than their header, verbatim."""
-        return self.records().where("cells IS NULL").select(*RECORD, "line")
+    def well_formed(self) -> DataFrame:
+        """The records that are not malformed."""
+        return self.records().where("cells IS NOT NULL")
 
     def claims(self) -> DataFrame:
-        """The first record of each claim in each file, if it names a physician, with its ``cells``.
+        """The first record of each claim in each file, if it names a physician, with its ``cells``."""
+        return self._as_claims(self._first_records())
 
-        A line is a fifth of the size of its cells, so it is the line that goes through the shuffle.
-        """
-        first = keep_first(self.well_formed().drop("cells"), CLAIM_IN_FILE, "line_no").where("has_physician")
-        return with_computed(first.select(*RECORD, "layout", "line"), "cells", self._cells)
+    def claims_and_malformed(self) -> tuple[DataFrame, DataFrame]:
+        """``claims`` and the malformed lines, verbatim, from a single pass over the feed."""
+        first_records = materialize(self._first_records(), "first-records")
+        malformed = first_records.where("has_physician IS NULL").select(*RECORD, "line")
+        return self._as_claims(spread(first_records)), malformed
 
     def outcomes(self) -> DataFrame:
         """Every record with its claim's key and its fate: 'kept', 'duplicate', 'no_physician' or 'malformed'."""
-        keyed = {name: F.when(F.isnotnull("cells"), value) for name, value in self._claim_columns.items()}
-        records = materialize(self.records().select(*RECORD, *named(keyed)), "feed-keys")
+        records = materialize(self.records().select(*RECORD, *self._claim_columns), "feed-keys")
         first_lines = records.groupBy(*CLAIM_IN_FILE).agg(F.min("line_no").alias("first_line_no"))
         outcome = (
             F.when(F.isnull("first_line_no"), "malformed")
@@ -185,14 +185,24 @@ class Feed:
         )
         return lookup(records, first_lines, CLAIM_IN_FILE).select(*RECORD, *CLAIM_KEY, outcome.alias("outcome"))
 
+    def _first_records(self) -> DataFrame:
+        """Each malformed line is a group of its own. Lines are shuffled, not cells, which are five times their size."""
+        alone = F.when(F.isnull("cells"), F.col("line_no")).alias("alone")
+        records = self.records().select(*CLAIM_IN_FILE, alone, "line_no", "has_physician", "layout", "line")
+        return keep_first(records, [*CLAIM_IN_FILE, "alone"], "line_no").drop(*CLAIM_KEY, "alone")
+
+    def _as_claims(self, first_records: DataFrame) -> DataFrame:
+        return with_computed(first_records.where("has_physician"), "cells", self._cells).select(*RECORD, "cells")
+
     @cached_property
     def _claim_columns(self) -> dict[str, Column]:
-        return {
+        columns = {
             "patient_account": strip(self.cell("PATIENT_ACCOUNT_NUMBER")),
             "statement_from": compact_date(strip(self.cell("STATEMENT_FROM"))),
             "statement_through": compact_date(strip(self.cell("STATEMENT_THROUGH"))),
             "has_physician": strip(self.cell("ATT_PRV_NM_ID_LAST_NAME")) != "",
         }
+        return {name: F.when(F.isnotnull("cells"), value) for name, value in columns.items()}
 
     @cached_property
     def _cells(self) -> Column:

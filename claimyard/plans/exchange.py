@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def convert_line_endings(lines: DataFrame, output_dir: str) -> Output:
     """Publish rows of (folder, file_name, line_no, line) as ``files`` with CRLF endings, and their ``manifest``."""
     names = ("folder", "file_name")
     with Store(lines.sparkSession, output_dir).next() as output:
-        output.add("files", lines, lambda frame, path: write_files(frame, path, names, ending=CRLF))
+        output.add("files", lines, functools.partial(write_files, names=names, ending=CRLF))
         output.add("manifest", exchange.file_manifest(lines, names, CRLF))
     return output
 
@@ -64,7 +66,7 @@ def convert_workbooks(workbooks: DataFrame, output_dir: str) -> Output:
     """Publish all ``sheets``, each as pipe-delimited ``text/file_name=<name>``, and the ``unreadable`` files."""
     with Store(workbooks.sparkSession, output_dir).next() as output:
         rows = in_ranges(_add_sheets(output, workbooks), ["file_name"], then=["row_no"]).drop("row_no")
-        output.add("text", rows, lambda frame, path: PIPES.write(frame, path, folder_by="file_name"))
+        output.add("text", rows, functools.partial(PIPES.write, folder_by="file_name"))
     return output
 
 

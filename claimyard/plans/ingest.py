@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from claimyard.operators.documents import with_fields
 from claimyard.operators.feeds import CLAIM_KEY, RECORD, Feed, FeedSpec, header_report
 from claimyard.sources.keyed import KeyedTable
 from claimyard.sources.store import Output, Store
-from claimyard.sources.textfiles import LATIN_1, read_lines, write_lines
+from claimyard.sources.textfiles import LATIN_1, read_lines, write_json_lines
 
 # A claim with more service lines than this continues in further documents, each repeating the claim's own fields.
 SERVICE_LINES_PER_DOCUMENT = 10_000
@@ -33,18 +35,23 @@ def add_ingested(output: Output, lines: DataFrame, spec: FeedSpec) -> None:
     """Add ``claims`` (a table), ``documents`` (JSON lines), ``files`` (header verdicts) and ``quarantine``."""
     feed = Feed(lines, spec)
     output.add("files", header_report(feed.headers))
-    output.add("quarantine", feed.malformed())
-    claims = output.save("claims", feed_claims.claim_documents(feed))
-    output.add("documents", feed_claims.as_json_lines(claims), write_lines)
+    kept, malformed = feed.claims_and_malformed()
+    output.add("quarantine", malformed)
+    claims = output.save("claims", feed_claims.with_content(feed_claims.claim_documents(feed, kept)))
+    output.add("documents", claims, write_json_lines)
 
 
 def map_feed(lines: DataFrame, spec: FeedSpec, output_dir: str) -> Output:
-    """Publish all well-formed ``records`` with their ``fields`` only renamed and stripped, and the ``quarantine``."""
-    feed = Feed(lines, spec)
+    """Publish all ``records`` with their ``fields`` only renamed and stripped.
+
+    A malformed record has its ``line`` instead of fields, and is also put in ``quarantine``.
+    """
+    feed, well_formed = Feed(lines, spec), F.isnotnull("cells")
     fields = feed_claims.mapped_fields(feed, list(spec.claim_fields))
+    columns = {"fields": F.when(well_formed, fields), "line": F.when(~well_formed, F.col("line"))}
     with Store(lines.sparkSession, output_dir).next() as output:
-        output.add("quarantine", feed.malformed())
-        output.add("records", feed_claims.claim_columns(feed.well_formed(), {"fields": fields}))
+        records = output.save("records", feed_claims.claim_columns(feed.records(), columns))
+        output.add("quarantine", records.where("line IS NOT NULL").drop("fields"))
     return output
 
 
@@ -53,18 +60,18 @@ def route_feed(lines: DataFrame, spec: FeedSpec, bills: DataFrame, output_dir: s
 
     Publishes the table ``routes`` and the JSON lines ``documents/route=<route>``.
     """
-    routed = feed_claims.route_accounts(feed_claims.claim_documents(Feed(lines, spec)), bills, spec.cust_id)
+    account = F.col("document")["patient_account"]
+    claims = with_fields(feed_claims.claim_documents(Feed(lines, spec)), "statement_period").withColumns(
+        {"pat_acct": account, "document": F.map_concat("document", map_of(pat_acct=account))}
+    )
     with Store(lines.sparkSession, output_dir).next() as output:
-        routes = output.save("routes", routed)
-        with_account = routes.withColumn("document", F.map_concat("document", map_of(pat_acct=F.col("pat_acct"))))
-        output.add("documents", feed_claims.as_json_lines(with_account), _write_by_route)
+        routes = output.save(
+            "routes", feed_claims.route_accounts(feed_claims.with_content(claims), bills, spec.cust_id)
+        )
+        output.add("documents", routes, functools.partial(write_json_lines, folder_by=["route"]))
     return output
 
 
-def _write_by_route(lines: DataFrame, path: str) -> None:
-    lines.select("route", "line").write.partitionBy("route").text(path)
-
-
 def audit_feed_charges(
     lines: DataFrame, spec: FeedSpec, output_dir: str, lines_per_document: int = SERVICE_LINES_PER_DOCUMENT
 ) -> Output:
@@ -78,7 +85,7 @@ def audit_feed_charges(
         parts = output.save("service_lines", gathered)
         claims = output.save("claims", feed_claims.claim_documents(feed))
         whole = claims.join(parts, list(RECORD)).select(F.map_concat("document", "service_fields").alias("document"))
-        output.add("documents", feed_claims.as_json_lines(whole), write_lines)
+        output.add("documents", feed_claims.with_content(whole), write_json_lines)
         checked = output.save("totals", service_lines.check_feed_totals(claims, parts))
         output.add("review", checked.where("verdict != 'balanced'"))
         output.add("verdicts", service_lines.summarize_verdicts(checked))
@@ -100,7 +107,7 @@ def load_feed_claims(lines: DataFrame, spec: FeedSpec, table: KeyedTable) -> Out
     judged = store.appended("files") if store.paths("files") else None
     feed = Feed(lines, spec, None if judged is None else judged.where("verdict = 'accepted'").select("file_name"))
     claims = with_fields(feed_claims.claim_documents(feed), *CLAIM_KEY)
-    versions = claims.withColumn("versions", F.lit(1).cast("bigint"))
+    versions = feed_claims.with_content(claims).withColumn("versions", F.lit(1).cast("bigint"))
     with store.next() as output:
         output.add("files", header_report(feed.headers))
         arrived = output.save("arrived", versions)

@@ -96,8 +96,8 @@ def release_city_fixes(
 
 
 def _write_export(released: DataFrame, path: str) -> None:
-    line = F.format_string('{"id": %d, "document": %s}', "id", F.regexp_replace("content", r"[\r\n]", " "))
-    released.select("run_date", "cust_id", line).write.partitionBy("run_date", "cust_id").text(path)
+    wrapped = F.format_string('{"id": %d, "document": %s}', "id", F.regexp_replace("content", r"[\r\n]", " "))
+    write_json_lines(released.withColumn("content", wrapped), path, folder_by=["run_date", "cust_id"])
 
 
 def bills_table(spark: SparkSession, table_dir: str) -> KeyedTable:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimyard import office
 from claimyard.operators import feed_claims, feeds, service_lines
-from claimyard.operators.documents import with_fields
+from claimyard.operators.documents import with_document, with_fields
 from claimyard.operators.feeds import CLAIM_KEY, RECORD, Feed
 from claimyard.plans import ingest
 from claimyard.session import scratch_path
@@ -37,7 +37,7 @@ def map_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed record's wanted columns under their document keys; malformed records are quarantined."""
     warehouse = Warehouse(spark, data_dir)
     output = ingest.map_feed(warehouse.lines("feed"), office.feed_spec(warehouse), scratch_path(spark, "feed-records"))
-    return output.read("records")
+    return output.read("records").where("line IS NULL").drop("line")
 
 
 def dedupe_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def number_feed_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_feed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has already been paid on each incoming claim."""
     feed = _feed(spark, data_dir)
-    return feed_claims.claim_columns(feed_claims.claims_with_payers(feed), feed_claims.payment_fields(feed))
+    return feed_claims.claim_columns(feed_claims.with_payers(feed.claims(), feed), feed_claims.payment_fields(feed))
 
 
 def number_feed_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def ingest_claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, de-duplicated claim documents of all feed files."""
     warehouse = Warehouse(spark, data_dir)
     output = ingest.ingest_feed(warehouse.lines("feed"), office.feed_spec(warehouse), scratch_path(spark, "ingest"))
-    return output.read("claims")
+    return with_document(output.read("claims")).drop("content")
 
 
 def route_ingested_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +101,7 @@ def route_ingested_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     lines, bills = warehouse.lines("feed"), warehouse.table("raw_bills")
     routes = ingest.route_feed(lines, office.feed_spec(warehouse), bills, scratch_path(spark, "routes")).read("routes")
-    return with_fields(routes, "statement_period").select(
-        *RECORD, "pat_acct", "statement_period", "known_bills", "route"
-    )
+    return routes.select(*RECORD, "pat_acct", "statement_period", "known_bills", "route")
 
 
 def audit_ingested_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +120,7 @@ def upsert_feed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivered in (backlog, lines):
         ingest.load_feed_claims(delivered, spec, table)
     fields = ("total_charges", "payment", "principal_diagnosis")
-    return with_fields(table.read(), *fields).select(*CLAIM_KEY, *RECORD, *fields, "versions")
+    return with_fields(with_document(table.read()), *fields).select(*CLAIM_KEY, *RECORD, *fields, "versions")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +129,4 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, spec = warehouse.line_stream("feed"), office.feed_spec(warehouse)
     claims = file_streams.ingest_feeds(lines, spec, scratch_path(spark, "ingest-stream")).appended("claims")
     fields = ("patient_account", "patient_lastname", "statement_period", "total_charges", "payment", "other_diagnoses")
-    return with_fields(claims, *fields).drop("document")
+    return with_fields(with_document(claims), *fields).select(*RECORD, *fields)

@@ -62,10 +62,15 @@ def numbered(lines: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column as it is, in no particular order; this is how JSON lines are written."""
+    """Write the ``line`` column as it is, in no particular order."""
     lines.select("line").write.text(path)
 
 
+def write_json_lines(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
+    """Write the documents in ``content`` one to a line, optionally in a folder for each value of ``folder_by``."""
+    rows.select(*folder_by, "content").write.partitionBy(*folder_by).text(path)
+
+
 def write_files(
     lines: DataFrame,
     path: str,

@@ -71,7 +71,8 @@ def test_feed_files_are_ingested_once(warehouse, tmp_path):
     deliver = _landing(warehouse, "feed", tmp_path / "in", "latin-1")
     store = _run_with_stops(deliver, lambda: commands.stream_feeds(warehouse, tmp_path / "in", tmp_path / "out"))
     assert store.versions() == list(range(DELIVERIES))
-    claims = assert_matches_sql(store.appended("claims"), "ingest_claim_feed", warehouse.root)
+    documents = with_document(store.appended("claims")).drop("content")
+    claims = assert_matches_sql(documents, "ingest_claim_feed", warehouse.root)
     assert len(_all_written_lines(store, "documents")) == claims
     assert_matches_sql(store.appended("files"), "check_feed_headers", warehouse.root)
 
