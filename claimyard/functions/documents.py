@@ -6,12 +6,13 @@ text, so that every untouched member keeps its JSON type and spelling. A patch i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import let, map_of, named
+from claimyard.functions.expressions import let, named
 from claimyard.functions.money import MONEY, amount
 
 DOCUMENT = "map<string,string>"
@@ -43,11 +44,14 @@ def _is_one_value(text: Column) -> Column:
 
 
 def render_document(document: Column, numeric_keys: Sequence[str]) -> Column:
-    """A document as one line of JSON: the ``numeric_keys`` as whole numbers, then all other fields as text."""
-    numbers = map_of(**{key: document[key].try_cast("bigint") for key in numeric_keys})
-    texts = F.map_filter(document, lambda key, _: ~key.isin(*numeric_keys))
-    members = [F.btrim(F.to_json(fields), F.lit("{}")) for fields in (numbers, texts)]
-    return F.concat(F.lit("{"), F.btrim(F.concat_ws(",", *members), F.lit(",")), F.lit("}"))
+    """A document as one line of JSON, in which whole numbers under ``numeric_keys`` are numbers and all else is text.
+
+    Quotes within values are escaped, so a search finds the members safely, and much faster than rebuilding the map.
+    """
+    text = F.to_json(document)
+    for key in numeric_keys:
+        text = F.regexp_replace(text, rf'"{re.escape(key)}":"(0|-?[1-9]\d*)"', f'"{key}":$1')
+    return text
 
 
 def merge_patches(*patches: Column) -> Column:

@@ -57,9 +57,10 @@ def unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
     return lookup(rows, settled.withColumn("settled", F.lit(True)), ACCOUNT).where("settled IS NULL").drop("settled")
 
 
-def stage(bills: DataFrame, run_date: datetime.date) -> DataFrame:
-    """The bills that await repair: the recent ones of unsettled accounts."""
-    return unsettled(recent(bills, run_date), settled_accounts(bills))
+def stage(bills: DataFrame, lists: LookupLists, run_date: datetime.date) -> DataFrame:
+    """The bills that await repair, that is the recent ones of unsettled accounts, each marked ``domestic`` or not."""
+    marked = recent(bills, run_date).withColumn("domestic", is_domestic(lists)).drop("document")
+    return unsettled(marked, settled_accounts(bills))
 
 
 def without_loader_notes(bills: DataFrame) -> DataFrame:

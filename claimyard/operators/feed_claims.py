@@ -221,7 +221,7 @@ def claim_columns(claims: DataFrame, columns: Mapping[str, Column]) -> DataFrame
 
 
 def claim_documents(feed: Feed, claims: DataFrame | None = None) -> DataFrame:
-    """(file_name, line_no, document) for the feed's claims, which can be given if they are already at hand."""
+    """(file_name, line_no, document) for the feed's ``claims``, which can be given if they are already at hand."""
     tidied = amount_and_code_fields(feed)
     derived = {
         **date_fields(feed),

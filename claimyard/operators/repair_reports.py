@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from claimyard.functions.expressions import map_of
 from claimyard.functions.text import contains_any, non_empty, or_empty
 from claimyard.operators.joins import for_every, lookup
-from claimyard.operators.repairs import REPAIRED_FIELDS, REPAIRS, patched_fields
+from claimyard.operators.repairs import REPAIRS, original_fields, patched_fields
 
 
 def change_record(decided: DataFrame) -> DataFrame:
     """(id, repair, field, old_value, new_value) for every field that a repair has set."""
-    originals = F.expr("map(" + ", ".join(f"'{name}', {name}" for name in REPAIRED_FIELDS) + ")")
     patches = F.explode(map_of(**{repair: F.col(f"{repair}_patch") for repair in REPAIRS}))
     return (
-        decided.select("id", originals.alias("originals"), patches.alias("repair", "fields"))
+        decided.select("id", original_fields().alias("originals"), patches.alias("repair", "fields"))
         .selectExpr("id", "repair", "originals", "explode(fields) AS (field, new_value)")
         .selectExpr("id", "repair", "field", "originals[field] AS old_value", "new_value")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimyard.functions import holds
 from claimyard.functions.addresses import zip5
 from claimyard.functions.documents import merge_patches, service_line_total
-from claimyard.functions.expressions import any_of, map_of, named
+from claimyard.functions.expressions import any_of, let, map_of, named
 from claimyard.functions.money import REPAIR_TOLERANCE, amount, charge_verdict
 from claimyard.operators import bills as queues
 from claimyard.operators.addresses import PostalIndex, patient_address, resolve_addresses
@@ -146,9 +146,16 @@ def trim_zips(bills: DataFrame) -> DataFrame:
 
 
 def repair_all(bills: DataFrame, directories: Directories) -> DataFrame:
-    """Decide all four repairs, and add ``patch``, their joint effect."""
+    """Decide all four repairs, and add ``patch``: the fields that have another value after all of them."""
     decided = trim_zips(repair_charges(repair_city_state(repair_facility(bills, directories), directories)))
-    return with_computed(decided, "patch", merge_patches(*[F.col(f"{repair}_patch") for repair in REPAIRS]))
+    joint, originals = merge_patches(*[F.col(f"{repair}_patch") for repair in REPAIRS]), original_fields()
+    effect = let(originals, lambda old: F.map_filter(joint, lambda key, value: ~value.eqNullSafe(old[key])))
+    return with_computed(decided, "patch", effect)
+
+
+def original_fields() -> Column:
+    """A bill's ``REPAIRED_FIELDS`` as a map."""
+    return map_of(**{name: F.col(name) for name in REPAIRED_FIELDS})
 
 
 def patched_fields(bills: DataFrame, patch: str = "patch") -> DataFrame:
@@ -161,8 +168,3 @@ def patched_fields(bills: DataFrame, patch: str = "patch") -> DataFrame:
 def after_repair(decided: DataFrame, repair: str) -> DataFrame:
     """The bills as one repair alone leaves them, with its ``outcome``."""
     return patched_fields(decided, f"{repair}_patch").withColumnRenamed(f"{repair}_outcome", "outcome")
-
-
-def with_effect(decided: DataFrame) -> DataFrame:
-    """The bills whose patch gives at least one field another value."""
-    return decided.where(" OR ".join(f"NOT ifnull(patch['{name}'], {name}) <=> {name}" for name in REPAIRED_FIELDS))

@@ -1,4 +1,8 @@
-"""Loading a customer's account feeds."""
+"""Loading a customer's account feeds.
+
+Every job that builds claims also publishes what it did not load: ``files`` has the verdict on each header, and
+``quarantine`` the malformed records.
+"""
 
 from __future__ import annotations
 
@@ -32,13 +36,16 @@ def ingest_feed(lines: DataFrame, spec: FeedSpec, output_dir: str) -> Output:
 
 
 def add_ingested(output: Output, lines: DataFrame, spec: FeedSpec) -> None:
-    """Add ``claims`` (a table), ``documents`` (JSON lines), ``files`` (header verdicts) and ``quarantine``."""
-    feed = Feed(lines, spec)
+    """Add the table ``claims`` and the JSON lines ``documents``."""
+    claims = output.save("claims", feed_claims.with_content(_claim_documents(output, Feed(lines, spec))))
+    output.add("documents", claims, write_json_lines)
+
+
+def _claim_documents(output: Output, feed: Feed) -> DataFrame:
     output.add("files", header_report(feed.headers))
-    kept, malformed = feed.claims_and_malformed()
+    claims, malformed = feed.claims_and_malformed()
     output.add("quarantine", malformed)
-    claims = output.save("claims", feed_claims.with_content(feed_claims.claim_documents(feed, kept)))
-    output.add("documents", claims, write_json_lines)
+    return feed_claims.claim_documents(feed, claims)
 
 
 def map_feed(lines: DataFrame, spec: FeedSpec, output_dir: str) -> Output:
@@ -61,13 +68,11 @@ def route_feed(lines: DataFrame, spec: FeedSpec, bills: DataFrame, output_dir: s
     Publishes the table ``routes`` and the JSON lines ``documents/route=<route>``.
     """
     account = F.col("document")["patient_account"]
-    claims = with_fields(feed_claims.claim_documents(Feed(lines, spec)), "statement_period").withColumns(
-        {"pat_acct": account, "document": F.map_concat("document", map_of(pat_acct=account))}
-    )
+    with_account = {"pat_acct": account, "document": F.map_concat("document", map_of(pat_acct=account))}
     with Store(lines.sparkSession, output_dir).next() as output:
-        routes = output.save(
-            "routes", feed_claims.route_accounts(feed_claims.with_content(claims), bills, spec.cust_id)
-        )
+        documents = with_fields(_claim_documents(output, Feed(lines, spec)), "statement_period")
+        claims = feed_claims.with_content(documents.withColumns(with_account))
+        routes = output.save("routes", feed_claims.route_accounts(claims, bills, spec.cust_id))
         output.add("documents", routes, functools.partial(write_json_lines, folder_by=["route"]))
     return output
 
@@ -83,8 +88,10 @@ def audit_feed_charges(
     gathered = service_lines.gather_service_lines(service_lines.feed_service_lines(feed), lines_per_document)
     with Store(lines.sparkSession, output_dir).next() as output:
         parts = output.save("service_lines", gathered)
-        claims = output.save("claims", feed_claims.claim_documents(feed))
-        whole = claims.join(parts, list(RECORD)).select(F.map_concat("document", "service_fields").alias("document"))
+        claims = output.save("claims", _claim_documents(output, feed))
+        # Stored maps compress so well that either side could be mistaken for small enough to broadcast.
+        joined = claims.join(parts.hint("merge"), list(RECORD))
+        whole = joined.select(F.map_concat("document", "service_fields").alias("document"))
         output.add("documents", feed_claims.with_content(whole), write_json_lines)
         checked = output.save("totals", service_lines.check_feed_totals(claims, parts))
         output.add("review", checked.where("verdict != 'balanced'"))
@@ -104,12 +111,11 @@ def load_feed_claims(lines: DataFrame, spec: FeedSpec, table: KeyedTable) -> Out
     repeated one changes nothing. A refused file is judged again next time, as it may have been corrected.
     """
     store = table.store
-    judged = store.appended("files") if store.paths("files") else None
-    feed = Feed(lines, spec, None if judged is None else judged.where("verdict = 'accepted'").select("file_name"))
-    claims = with_fields(feed_claims.claim_documents(feed), *CLAIM_KEY)
-    versions = feed_claims.with_content(claims).withColumn("versions", F.lit(1).cast("bigint"))
     with store.next() as output:
-        output.add("files", header_report(feed.headers))
+        judged = store.appended("files") if store.paths("files") else None
+        loaded = None if judged is None else judged.where("verdict = 'accepted'").select("file_name")
+        claims = with_fields(_claim_documents(output, Feed(lines, spec, loaded)), *CLAIM_KEY)
+        versions = feed_claims.with_content(claims).withColumn("versions", F.lit(1).cast("bigint"))
         arrived = output.save("arrived", versions)
         table.upsert(output, feed_claims.current_versions(table.with_stored(arrived)))
     return output

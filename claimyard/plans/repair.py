@@ -17,13 +17,14 @@ from claimyard.session import materialize
 from claimyard.sources.keyed import OUTBOX, KeyedTable, new_notices
 from claimyard.sources.lists import LookupLists
 from claimyard.sources.store import Output, Store
+from claimyard.sources.textfiles import write_json_lines
 
 
 def stage_bills(
     bills: DataFrame, customers: DataFrame, lists: LookupLists, run_date: datetime.date, output_dir: str
 ) -> Output:
     """Publish ``staging``: the bills that await repair, with their documents, customer and ``domestic`` mark."""
-    staged = queues.stage(bills, run_date).withColumn("domestic", queues.is_domestic(lists)).drop("document")
+    staged = queues.stage(bills, lists, run_date)
     with Store(bills.sparkSession, output_dir).next() as output:
         output.add("staging", queues.with_customer(staged, customers))
     return output
@@ -107,9 +108,10 @@ def bills_table(spark: SparkSession, table_dir: str) -> KeyedTable:
 
 def merge_repairs(staging: DataFrame, table: KeyedTable) -> Output:
     """Give the stored bills their repaired documents. ``merge_counts`` says how many rows that changed."""
-    stored = table.read()
-    differing = stored.join(staging.selectExpr("id", "content AS repaired"), "id").where("NOT content <=> repaired")
+    repaired = staging.selectExpr("id", "content AS repaired")
     with table.store.next() as output:
+        stored = table.read()
+        differing = stored.join(repaired, "id").where("NOT content <=> repaired")
         changed = output.save("merged", differing.withColumn("content", F.col("repaired")).select(*stored.columns))
         table.upsert(output, changed)
         output.add("merge_counts", changed.selectExpr("count(*) AS affected_rows"))
@@ -120,8 +122,8 @@ def load_released(export_dir: str, table: KeyedTable) -> Output:
     """Move the bills of an export of ``release_city_fixes`` to the accepted queue, and publish ``queue_sizes``."""
     reader = table.store.spark.read.schema("id bigint, document string").option("mode", "FAILFAST")
     released = reader.json(str(export_dir), recursiveFileLookup=True).withColumnRenamed("document", "content")
-    before = table.read()
     with table.store.next() as output:
+        before = table.read()
         accepted = output.save("accepted", queues.accept(before, released))
         table.upsert(output, accepted)
         output.add("queue_sizes", queues.queue_sizes(before, table.after(accepted)))

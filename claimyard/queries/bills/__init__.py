@@ -142,7 +142,7 @@ def merge_repairs_into_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of all bills after the repaired documents were merged into it, marking those that changed."""
     warehouse = Warehouse(spark, data_dir)
     table = _stored_bills(warehouse)
-    effective = repairs.with_effect(_decisions(warehouse))
+    effective = _decisions(warehouse).where("size(patch) > 0")
     merged = repair.merge_repairs(repair.staging_rows(warehouse.table("raw_bills"), effective), table).read("merged")
     bills = with_fields(with_document(table.read()), *REPAIRED_FIELDS)
     marked = bills.join(merged.selectExpr("id", "true AS changed"), "id", "left").fillna({"changed": False})

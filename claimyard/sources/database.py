@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+Bound = TypeVar("Bound", int, Decimal, datetime.date, datetime.datetime)
+
+# Without a fetch size some databases send a whole result at once. Times without a zone are to stay wall-clock times.
+_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
@@ -18,25 +27,22 @@ class Database:
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """The result of a statement that the database runs, over one connection."""
-        return self._reader(spark).load(query=statement)
+        return self.table(spark, f"({statement}) answer")
 
     def table(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
-        """A whole table, read in parallel ranges of the number, date or time column ``split_by`` if one is given.
-
-        The bounds only place the cuts; rows beyond them and nulls are read too.
-        """
-        ranges = {}
+        """A whole table, read in parallel ranges of the number, date or time column ``split_by`` if one is given."""
+        ranges = None
         if split_by:
             low, high = self.query(spark, f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {name}").first()
-            if low is not None:
-                ranges = {
-                    "partitionColumn": split_by,
-                    "lowerBound": str(low),
-                    "upperBound": str(high),
-                    "numPartitions": self.connections,
-                }
-        return self._reader(spark).load(dbtable=name, **ranges)
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        # Without a fetch size, some databases send a whole result at once.
-        return spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": "10000", **self.options})
+            ranges = range_conditions(split_by, low, high, self.connections)
+        return spark.read.jdbc(self.url, name, predicates=ranges, properties={**_DEFAULT_OPTIONS, **self.options})
+
+
+def range_conditions(column: str, low: Bound | None, high: Bound | None, count: int) -> list[str]:
+    """Up to ``count`` SQL conditions of which every row meets exactly one, be its value null or beyond the bounds."""
+    if low == high or count < 2:
+        return ["1 = 1"]
+    values = sorted({low + (high - low) * step // count for step in range(1, count)})
+    cuts = [f"'{value}'" if isinstance(value, datetime.date) else str(value) for value in values]
+    between = [f"{column} >= {start} AND {column} < {end}" for start, end in itertools.pairwise(cuts)]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]

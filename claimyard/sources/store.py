@@ -120,7 +120,10 @@ class Store:
         return Output(self.spark, self._folder(number), self._schemas)
 
     def next(self) -> Output:
-        """The output for a new run of a batch job."""
+        """The output for a new run of a batch job.
+
+        If another run publishes in the meantime, this one fails. So what it reads within its block is never stale.
+        """
         if self._files.exists(self._checkpoint):
             raise FileExistsError(f"{self.root} belongs to a stream, which would take this run for its next batch")
         return self.version(max(self.versions(), default=-1) + 1)

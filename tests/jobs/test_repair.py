@@ -12,7 +12,7 @@ from claimyard.sources.keyed import OUTBOX
 from claimyard.sources.store import Store
 from tests.awkward_rows import CLEAN_CUSTOMER
 from tests.builders import stopped_at_publishing, written_documents
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.jobs.reading import fields_except, rows_by_key, written_rows
 
 
@@ -59,6 +59,7 @@ def test_repair_run_and_its_merge(spark, warehouse, tmp_path):
         merge()
     assert_same_rows(table.read().collect(), [bill.values() for bill in originals.values()])
     changed = {bill.id: {"content": bill.content} for bill in staging if bill.content != originals[bill.id]["content"]}
+    assert len(changed) == sql_rows("merge_repairs_into_bills", warehouse.root, ["changed"]).count((True,))
     assert [merge(), merge()] == [len(changed), 0]
     assert_same_rows(
         table.read().collect(), [(bill | changed.get(key, {})).values() for key, bill in originals.items()]

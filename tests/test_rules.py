@@ -67,7 +67,7 @@ def test_the_own_payer_is_number_zero_and_its_payment_does_not_count(spark):
     assert document["payment"] == "30.00"
 
 
-def test_bills_are_staged_for_under_thirty_days_while_their_account_is_unsettled(spark):
+def test_bills_are_staged_for_under_thirty_days_while_their_account_is_unsettled(spark, directories):
     waiting = {"queue": "pending", "processed": False, "cust_id": 1, "created_at": datetime(2024, 6, 1)}
     rows = [
         waiting | {"id": 1, "pat_acct": "A"},
@@ -80,7 +80,7 @@ def test_bills_are_staged_for_under_thirty_days_while_their_account_is_unsettled
             for key, account in ((6, "B"), (7, None))
         ],
     ]
-    staged = bills.stage(table(spark, "raw_bills", rows), date(2024, 6, 30))
+    staged = bills.stage(table(spark, "raw_bills", rows), directories.lists, date(2024, 6, 30))
     assert sorted(bill.id for bill in staged.collect()) == [1, 4, 5]
 
 

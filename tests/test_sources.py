@@ -13,7 +13,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from claimyard.plans.snapshot import snapshot_tables
 from claimyard.sources import lists, textfiles
-from claimyard.sources.database import Database
+from claimyard.sources.database import Database, range_conditions
 from claimyard.sources.delimited import CSV, PIPES, WINDOWS_PIPES
 from claimyard.sources.files import read_files
 from claimyard.sources.scans import without_ruled_lines
@@ -110,21 +110,31 @@ def test_only_bounded_rule_lists_are_compiled(small, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("bounds", "ranges"),
+    ("column", "low", "high", "conditions"),
     [
-        ((3, 90), {"partitionColumn": "id", "lowerBound": "3", "upperBound": "90", "numPartitions": 4}),
-        ((None, None), {}),
+        ("cust_id", 1010, 1300, 5),
+        ("cust_id", 1001, 1002, 2),
+        ("cust_id", None, None, 1),
+        ("trans_date", date(2024, 2, 1), date(2024, 6, 1), 5),
+        ("created_at", datetime(2024, 2, 1), datetime(2024, 6, 1, 0, 0, 0, 7), 5),
     ],
 )
-def test_database_tables_are_asked_for_in_ranges(bounds, ranges):
+def test_database_ranges_hold_every_row_once(warehouse, column, low, high, conditions):
+    ranges = range_conditions(column, low, high, 5)
+    met = " + ".join(f"if({condition}, 1, 0)" for condition in ranges)
+    assert len(ranges) == conditions and warehouse.table("payments").where(f"{met} != 1").isEmpty()
+
+
+def test_a_database_table_is_asked_for_in_ranges():
     session = mock.MagicMock()
-    options = session.read.format("jdbc").options
-    options().load().first.return_value = bounds
+    session.read.jdbc.return_value.first.return_value = (0, 10)
     # The address and user are made up; nothing connects to them.
-    Database("jdbc:example:billing", {"user": "reader"}, connections=4).table(session, "raw_bills", "id")
-    options.assert_called_with(url="jdbc:example:billing", fetchsize="10000", user="reader")
-    options().load.assert_any_call(query="SELECT min(id) AS low, max(id) AS high FROM raw_bills")
-    options().load.assert_called_with(dbtable="raw_bills", **ranges)
+    Database("jdbc:example:billing", {"user": "reader"}, connections=2).table(session, "bills", "id")
+    bounds, rows = session.read.jdbc.call_args_list
+    assert bounds.args == ("jdbc:example:billing", "(SELECT min(id) AS low, max(id) AS high FROM bills) answer")
+    assert rows.args == ("jdbc:example:billing", "bills")
+    assert rows.kwargs["predicates"] == ["id IS NULL OR id < 5", "id >= 5"]
+    assert rows.kwargs["properties"]["user"] == "reader"
 
 
 def test_a_snapshot_is_a_warehouse(spark, small, tmp_path):
