@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from datetime import date
 
@@ -59,7 +60,7 @@ def audit_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
 def load_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
     """Fold the feed files that are not loaded yet into the table of current claims."""
     table = ingest.claims_table(warehouse.spark, output)
-    return ingest.load_feed_claims(_feed_lines(warehouse, source), office.feed_spec(warehouse), table)
+    return ingest.load_feed_folder(source, office.feed_spec(warehouse), table)
 
 
 def stage_bills(warehouse: Warehouse, run_date: date, output: str) -> Output:
@@ -156,7 +157,8 @@ def resolve_then_drop(warehouse: Warehouse, source: str, logs: str, output: str)
 
 def send_claims(spark: SparkSession, source: str, logs: str, run_date: date, output: str) -> Output:
     """Run all checks on the day's claim dumps, resuming a stopped run."""
-    return outbound.daily_run(read_lines(spark, source), read_logs(spark, logs), run_date, output)
+    readers = functools.partial(read_lines, spark, source), functools.partial(read_logs, spark, logs)
+    return outbound.daily_run(spark, *readers, run_date, output)
 
 
 def recognize_forms(spark: SparkSession, source: str, output: str) -> Output:

@@ -7,6 +7,7 @@ through the lookups; the patches meet the whole documents at the end.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal

@@ -17,7 +17,7 @@ from claimyard.operators.documents import with_fields
 from claimyard.operators.feeds import CLAIM_KEY, RECORD, Feed, FeedSpec, header_report
 from claimyard.sources.keyed import KeyedTable
 from claimyard.sources.store import Output, Store
-from claimyard.sources.textfiles import LATIN_1, read_lines, write_json_lines
+from claimyard.sources.textfiles import LATIN_1, read_lines, read_new_lines, write_json_lines
 
 # A claim with more service lines than this continues in further documents, each repeating the claim's own fields.
 SERVICE_LINES_PER_DOCUMENT = 10_000
@@ -104,18 +104,28 @@ def claims_table(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(Store(spark, table_dir), "claims", CLAIM_KEY)
 
 
+def load_feed_folder(input_dir: str, spec: FeedSpec, table: KeyedTable) -> Output:
+    """Run ``load_feed_claims`` on the Latin-1 files in ``input_dir``, opening only those that are not loaded yet."""
+    lines = read_new_lines(table.store.spark, input_dir, _loaded_files(table.store), LATIN_1)
+    return load_feed_claims(lines, spec, table)
+
+
 def load_feed_claims(lines: DataFrame, spec: FeedSpec, table: KeyedTable) -> Output:
     """Fold the feed files that are not loaded yet into the claims table.
 
     The changed claims and the record of the ``files`` are published together, so a stopped run leaves no trace and a
     repeated one changes nothing. A refused file is judged again next time, as it may have been corrected.
     """
-    store = table.store
-    with store.next() as output:
-        judged = store.appended("files") if store.paths("files") else None
-        loaded = None if judged is None else judged.where("verdict = 'accepted'").select("file_name")
-        claims = with_fields(_claim_documents(output, Feed(lines, spec, loaded)), *CLAIM_KEY)
+    with table.store.next() as output:
+        feed = Feed(lines, spec, skipped=_loaded_files(table.store))
+        claims = with_fields(_claim_documents(output, feed), *CLAIM_KEY)
         versions = feed_claims.with_content(claims).withColumn("versions", F.lit(1).cast("bigint"))
         arrived = output.save("arrived", versions)
         table.upsert(output, feed_claims.current_versions(table.with_stored(arrived)))
     return output
+
+
+def _loaded_files(store: Store) -> DataFrame:
+    if not store.paths("files"):
+        return store.spark.sql("SELECT '' AS file_name WHERE false")
+    return store.appended("files").where("verdict = 'accepted'").select("file_name")

@@ -7,9 +7,9 @@ passed, verbatim, and ``quarantine``, the stopped and malformed ones.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard.functions.money import amount, total
@@ -93,21 +93,28 @@ def resolve_then_drop(
     return output
 
 
-def daily_run(lines: DataFrame, logs: DataFrame, run_date: datetime.date, output_dir: str) -> Output:
+def daily_run(
+    spark: SparkSession,
+    read_dumps: Callable[[], DataFrame],
+    read_logs: Callable[[], DataFrame],
+    run_date: datetime.date,
+    output_dir: str,
+) -> Output:
     """Apply removal, loss-date screening and audit to the day's dumps, resuming after the last finished stage.
 
     The stages are folders under ``<output_dir>/<run_date>``: ``flags`` reads the logs, ``checks`` judges every line in
     one pass, and ``outgoing``, which is returned, holds ``claims``, ``digest``, ``quarantine`` and ``accounting``.
+    An input is read only if its stage has yet to run.
     """
     flags, checks, outgoing = (
-        Output(lines.sparkSession, f"{output_dir}/{run_date}/{stage}") for stage in ("flags", "checks", "outgoing")
+        Output(spark, f"{output_dir}/{run_date}/{stage}") for stage in ("flags", "checks", "outgoing")
     )
     if not flags.published:
         with flags:
-            flags.add("flagged_keys", worklogs.flagged_keys(logs))
+            flags.add("flagged_keys", worklogs.flagged_keys(read_logs()))
     if not checks.published:
         with checks:
-            checks.add("ledger", _check_all(lines, flags.read("flagged_keys")))
+            checks.add("ledger", _check_all(read_dumps(), flags.read("flagged_keys")))
     if not outgoing.published:
         with outgoing:
             ledger = checks.read("ledger")

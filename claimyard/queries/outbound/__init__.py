@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +75,8 @@ def resolve_then_drop_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_outbound_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job's account of every dump line: lines and charges per file and outcome."""
-    lines, logs = _dumps(spark, data_dir), _logs(spark, data_dir)
-    return outbound.daily_run(lines, logs, RUN_DATE, scratch_path(spark, "outbound")).read("accounting")
+    readers = functools.partial(_dumps, spark, data_dir), functools.partial(_logs, spark, data_dir)
+    return outbound.daily_run(spark, *readers, RUN_DATE, scratch_path(spark, "outbound")).read("accounting")
 
 
 def stream_claim_digest(spark: SparkSession, data_dir: str) -> DataFrame:

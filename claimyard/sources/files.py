@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """(file_name, content) for the files in ``folder`` whose names fit ``pattern``. Spark skips files of zero bytes."""
+    """(file_name, path, content) of the files in ``folder`` whose names fit ``pattern``. Spark skips empty files."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "path", "content")
 
 
 class FileSystem:

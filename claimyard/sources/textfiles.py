@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimyard.operators.joins import lacking
 from claimyard.operators.ranking import number_runs
 from claimyard.partitioning import in_ranges
+from claimyard.sources.files import read_files
 
 LATIN_1 = "ISO-8859-1"
 LF = "\n"
@@ -24,6 +27,16 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: s
     return numbered(_with_origin(spark.read.text(str(folder), pathGlobFilter=pattern), encoding))
 
 
+def read_new_lines(spark: SparkSession, folder: str, known: DataFrame, encoding: str | None = None) -> DataFrame:
+    """Like ``read_lines``, but without opening the files that have a ``file_name`` in ``known``.
+
+    The paths that are collected are a part of the listing which Spark holds for any scan of the folder.
+    """
+    new_files = lacking(read_files(spark, folder).drop("content"), known, ["file_name"])
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in new_files.select("path").collect()]
+    return numbered(_with_origin(spark.read.text(paths), encoding))
+
+
 def read_exact_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_lines``, for copying: bytes stay as they are in any encoding, and a lone CR does not end a line."""
     lines = _with_origin(spark.read.text(str(folder), lineSep=LF), None)

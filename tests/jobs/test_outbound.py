@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from unittest import mock
-
 from claimyard import commands
 from claimyard.office import RUN_DATE
 from claimyard.operators.dumps import DIGEST
-from claimyard.plans import outbound
 from tests.builders import stopped_at_publishing, written_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.jobs.reading import lines_at, written_records
@@ -58,8 +55,7 @@ def test_daily_run_resumes_after_its_last_finished_stage(spark, warehouse, lande
         commands.send_claims(spark, landed["dump"], landed["log"], RUN_DATE, tmp_path)
     assert sorted(stage.name for stage in tmp_path.glob("*/[a-z]*")) == ["checks", "flags"]
 
-    unreadable = mock.Mock(spec=["sparkSession"], sparkSession=spark)
-    output = outbound.daily_run(unreadable, unreadable, RUN_DATE, tmp_path)
+    output = commands.send_claims(spark, tmp_path / "no dumps", tmp_path / "no logs", RUN_DATE, tmp_path)
     assert_matches_sql(output.read("accounting"), "daily_outbound_run", warehouse.root)
     in_time = {row[:2] for row in sql_rows("screen_loss_dates", warehouse.root) if row[-1] == "kept"}
     sent = [row for row in sql_rows("stream_claim_digest", warehouse.root) if row[:2] in in_time]

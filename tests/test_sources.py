@@ -18,7 +18,7 @@ from claimyard.sources.delimited import CSV, PIPES, WINDOWS_PIPES
 from claimyard.sources.files import read_files
 from claimyard.sources.scans import without_ruled_lines
 from claimyard.sources.services import Service, from_url
-from claimyard.sources.textfiles import LATIN_1, read_lines, read_logs, write_files
+from claimyard.sources.textfiles import LATIN_1, read_lines, read_logs, read_new_lines, write_files
 from claimyard.sources.warehouse import Warehouse
 from claimyard.sources.workbooks import first_sheets
 from tests.builders import frame, land, text_files, workbook, written_bytes, written_lines
@@ -34,6 +34,12 @@ def test_line_numbers_survive_many_splits(spark, tmp_path, set_conf):
     assert_same_rows(lines.collect(), text_files(spark, files).collect())
 
 
+def test_known_files_are_left_out(spark, tmp_path):
+    folder = land(tmp_path, {"old.txt": ["a"], "new [2] 50%+*.txt": ["b", "c"]})
+    lines = read_new_lines(spark, folder, frame(spark, "file_name string", [("old.txt",)]))
+    assert_same_rows(lines.collect(), [("new [2] 50%+*.txt", 1, "b"), ("new [2] 50%+*.txt", 2, "c")])
+
+
 def test_one_days_logs(spark, tmp_path):
     folder = land(tmp_path, {"20240101_1.txt": ["a"], "20240102_1.txt": ["b"], "20240102.txt": ["c"]})
     assert sorted(row.line for row in read_logs(spark, folder, date(2024, 1, 2)).collect()) == ["b", "c"]
