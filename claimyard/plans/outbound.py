@@ -1,7 +1,8 @@
 """The checks on outgoing claims, one by one and as a single daily job.
 
 Each job parses the dumps once into ``ledger``, every line with its outcome. From it come ``claims``, the lines that
-passed, verbatim, and ``quarantine``, the stopped and malformed ones.
+passed, verbatim, and ``quarantine``, the stopped and malformed ones. ``read_lines`` and ``read_logs`` turn folders of
+files into the ``lines`` and ``logs`` that the jobs take.
 """
 
 from __future__ import annotations

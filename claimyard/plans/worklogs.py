@@ -1,4 +1,4 @@
-"""Answering the requests in the daily work logs."""
+"""Answering the requests in the daily work logs, all of them or one day's, as ``read_logs`` gives them."""
 
 from __future__ import annotations
 

@@ -2,4 +2,7 @@
 
 A query that stands for a job runs all of it, into a new folder under ``spark.checkpoint.dir``, and returns its main
 result as stored. The ``.sql`` file of the same name states that result for DuckDB; the tests compare the two.
+
+Queries take feeds, dumps, logs, forms and workbooks from the warehouse's archive tables. ``claimyard.commands`` has the
+entry points that run the same jobs on folders of files.
 """

@@ -80,6 +80,8 @@ class KeyedTable:
                 return [output, *reversed(changed)]
             if output.has(self._changes):
                 changed.append(output)
+        if changed:
+            raise FileNotFoundError(f"{self.store.root} holds changes to {self.name}, but its last full copy is gone")
         return []
 
     def _overlay(self, full_copy: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:

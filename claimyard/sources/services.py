@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -21,8 +22,8 @@ _ANSWERS = pa.schema({"request": pa.string(), "status": pa.string(), "answer": p
 class Service:
     """``ask`` turns a request into JSON text, or None if nothing fits it, and raises ``OSError`` if the call fails.
 
-    At most ``connections`` tasks call at once, and together they keep below ``calls_per_second``. A failed call is
-    repeated after a pause that doubles each time.
+    At most ``connections`` tasks call at once, and together they keep below ``calls_per_second``. A call that fails
+    or yields no valid JSON is repeated after a pause that doubles each time.
     """
 
     ask: Callable[[str], str | None]
@@ -40,7 +41,9 @@ class Service:
                 time.sleep(self.connections / self.calls_per_second)
             try:
                 answer = self.ask(request)
-            except (OSError, HTTPException):
+                if answer is not None:
+                    json.loads(answer)
+            except (OSError, HTTPException, ValueError):
                 continue
             return {"request": request, "status": "unknown" if answer is None else "found", "answer": answer}
         return {"request": request, "status": "failed", "answer": None}

@@ -1,7 +1,7 @@
 """Keeping payer statuses and the remittance reconciliation current.
 
-Responses can be weeks late and none may be dropped, so there is no watermark. Instead, what is remembered per account
-does not grow with the number of its responses or payments.
+Responses can be weeks late and none may be dropped, so there is no watermark. Instead, only each account's latest
+responses and its payment totals are remembered.
 """
 
 from __future__ import annotations

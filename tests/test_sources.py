@@ -151,7 +151,7 @@ def test_a_snapshot_is_a_warehouse(spark, small, tmp_path):
 
 
 def test_failed_calls_are_repeated_with_growing_pauses():
-    ask = mock.Mock(side_effect=[OSError, TimeoutError, "{}", None, OSError, OSError, OSError])
+    ask = mock.Mock(side_effect=[OSError, TimeoutError, "{}", None, OSError, "<html>busy</html>", OSError])
     with mock.patch("time.sleep") as sleep:
         assert [Service(ask).answer(request)["status"] for request in "abc"] == ["found", "unknown", "failed"]
     assert [call.args[0] for call in sleep.call_args_list] == [1, 2, 1, 2]

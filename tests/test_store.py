@@ -70,6 +70,14 @@ def test_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path):
     assert [Path(path).parent.name for path in table.store.paths("rows")] == ["version=000000", "version=000003"]
 
 
+def test_changes_without_their_full_copy_are_never_taken_for_an_empty_table(spark, tmp_path):
+    table = KeyedTable(Store(spark, tmp_path), "rows", ["id"])
+    with table.store.next() as output:
+        output.add("rows_changes", spark.range(1))
+    with pytest.raises(FileNotFoundError, match="full copy"):
+        table.create(spark.range(1))
+
+
 def test_the_outbox_takes_each_notice_once(spark, tmp_path):
     store = Store(spark, tmp_path)
     for messages in ("aab", "bc", "a"):
