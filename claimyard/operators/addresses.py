@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.addresses import Address, cut_after_suffix, normalize_place, zip5
-from claimyard.functions.expressions import named
+from claimyard.functions.expressions import is_true, named
 from claimyard.operators.joins import lookup
 from claimyard.partitioning import spread
 from claimyard.session import materialize
@@ -17,9 +17,16 @@ from claimyard.session import materialize
 DIRECTORY_COLUMNS = ("street", "city", "state", "zip5", "zip4")
 PATIENT_ADDRESS_FIELDS = ("patient_addr1", "patient_city", "patient_state", "patient_zip")
 
+# The most edits by which a typed street may differ from the one suggested for it.
+MAX_DISTANCE = 2
+
 # Up to this many streets that share a ZIP and a house number are compared directly; more are searched by spelling.
 FEW_STREETS = 16
 
+# A longer street has too many spellings to list. It is compared directly with the other long ones of its house number.
+LONG_STREET = 64
+
+_HOUSE = ("_zip", "_house")
 _BY_ZIP = ("_street", "_zip")
 _BY_PLACE = ("_street", "_city", "_state")
 
@@ -88,34 +95,27 @@ def _comparable(address: Address) -> dict[str, Column]:
     return {name: normalize_place(part) for name, part in zip(_BY_PLACE, address)}
 
 
-def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame, max_distance: int = 2) -> DataFrame:
+def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame) -> DataFrame:
     """The rows for which the directory has similar streets with the same ZIP and house number.
 
     They gain ``typed_street``, the nearest ``suggested_street`` (first in text order on ties), its edit ``distance``
     and the number of ``candidates``. Each distinct spelling is searched once. Where many streets share a ZIP and a
-    house number, two spellings are compared only if deleting up to ``max_distance`` characters from each can make them
+    house number, two spellings are compared only if deleting up to ``MAX_DISTANCE`` characters from each can make them
     equal. Every pair within that distance passes this test, so the result is exact without comparing all pairs.
     """
-    house, spelling = ["_zip", "_house"], ["_zip", "typed_street"]
+    spelling = ["_zip", "typed_street"]
     typed = rows.withColumns({"_zip": zip5(address.zip_code), "typed_street": normalize_place(address.street)})
     typed = materialize(typed.where("_zip != '' AND typed_street != ''"), "typed-streets")
-    listed = directory.select(F.col("zip5").alias("_zip"), normalize_place(F.col("street")).alias("suggested_street"))
-    listed = materialize(_with_house(listed.distinct(), "suggested_street"), "listed-streets")
-    houses = listed.groupBy(house).agg(
-        F.count("*").alias("_streets"), F.max(F.length("suggested_street")).alias("_longest")
-    )
-    crowded = houses.where(F.col("_streets") > FEW_STREETS).drop("_streets")
-
-    def with_signatures(streets: DataFrame, name: str) -> DataFrame:
-        street, longest = F.col(name), F.col("_longest")
-        signatures = F.when(longest.isNull(), F.array(F.lit(0).cast("bigint"))).when(
-            F.length(street) <= longest + max_distance, _deletion_hashes(street, max_distance)
-        )
-        return lookup(streets, crowded, house).select(*house, street, F.explode(signatures).alias("_signature"))
-
-    wanted = with_signatures(_with_house(typed.select(spelling).distinct(), "typed_street"), "typed_street")
-    pairs = wanted.join(with_signatures(listed, "suggested_street"), [*house, "_signature"])
-    distance = F.levenshtein("typed_street", "suggested_street", max_distance)
+    listed_street = normalize_place(F.col("street")).alias("suggested_street")
+    listed = spread(directory).select(F.col("zip5").alias("_zip"), listed_street).distinct()
+    listed = materialize(_with_house(listed, "suggested_street"), "listed-streets")
+    crowded = listed.groupBy(*_HOUSE).agg((F.count("*") > FEW_STREETS).alias("_crowded")).where("_crowded")
+
+    wanted = _with_signatures(_with_house(typed.select(spelling).distinct(), "typed_street"), "typed_street", crowded)
+    # Spark's size estimates overlook how much an explode adds, so neither side may be broadcast.
+    offered = _with_signatures(listed, "suggested_street", crowded).hint("merge")
+    pairs = wanted.join(offered, [*_HOUSE, "_signature"])
+    distance = F.levenshtein("typed_street", "suggested_street", MAX_DISTANCE)
     close = pairs.select(*spelling, distance.alias("distance"), "suggested_street").where("distance > 0").distinct()
     nearest = close.groupBy(spelling).agg(
         F.min(F.struct("distance", "suggested_street")).alias("best"), F.count("*").alias("candidates")
@@ -128,6 +128,15 @@ def _with_house(streets: DataFrame, name: str) -> DataFrame:
     return streets.withColumn("_house", F.substring_index(name, " ", 1))
 
 
+def _with_signatures(streets: DataFrame, name: str, crowded: DataFrame) -> DataFrame:
+    """A row per street and signature. Streets are compared if they share one, and 0 is that of direct comparison."""
+    street, searched = F.col(name), is_true(F.col("_crowded"))
+    is_direct = ~searched | (F.length(street) > LONG_STREET - MAX_DISTANCE)
+    by_spelling = F.when(searched & (F.length(street) <= LONG_STREET), _deletion_hashes(street, MAX_DISTANCE))
+    signatures = F.flatten(F.array_compact(F.array(F.when(is_direct, F.expr("array(0L)")), by_spelling)))
+    return lookup(streets, crowded, _HOUSE).select(*_HOUSE, street, F.explode(signatures).alias("_signature"))
+
+
 def _deletion_hashes(text: Column, deletions: int) -> Column:
     """Hashes of all spellings that lack up to ``deletions`` of the text's characters."""
 

@@ -336,12 +336,8 @@ def awkward_rows(base: Path) -> dict[str, list[dict]]:
         "payments": _payments(),
         "raw_bills": _bills(contents),
         "pre_billing": [
-            {
-                "pm_sk": 9000000 + number,
-                "cust_id": 8001,
-                "status": "W",
-                "content": text,
-            } for number, text in enumerate(contents)
+            {"pm_sk": 9000000 + number, "cust_id": 8001, "status": "W", "content": text}
+            for number, text in enumerate(contents)
         ],
         "file_lines": [
             {"folder": folder, "file_name": name, "line_no": number, "line": line}
@@ -354,13 +350,8 @@ def awkward_rows(base: Path) -> dict[str, list[dict]]:
             for number, (name, term, value) in enumerate(entries, 1)
         ],
         "address_directory": [
-            {
-                "street": street,
-                "city": "TESTVILLE",
-                "state": "ZZ",
-                "zip5": "99901",
-                "zip4": zip4,
-            } for street, zip4 in streets
+            {"street": street, "city": "TESTVILLE", "state": "ZZ", "zip5": "99901", "zip4": zip4}
+            for street, zip4 in streets
         ],
         "provider_registry": [dict(zip(("npi", "legal_name", "other_names"), provider)) for provider in providers],
         "workbooks": [

@@ -66,9 +66,8 @@ def write_warehouse(target: Path, base: Path, more: Mapping[str, list[dict]]) ->
 def archived_files(root: Path | str, folder: str) -> dict[str, list[str]]:
     """The lines, in order, of each archived text file of a folder."""
     files: dict[str, list[str]] = {}
-    for row in read_table(root, "file_lines").sort_by(
-        [("file_name", "ascending"), ("line_no", "ascending")]
-    ).to_pylist():
+    in_order = read_table(root, "file_lines").sort_by([("file_name", "ascending"), ("line_no", "ascending")])
+    for row in in_order.to_pylist():
         if row["folder"] == folder:
             files.setdefault(row["file_name"], []).append(row["line"])
     return files

@@ -50,9 +50,8 @@ def test_repair_run_and_its_merge(spark, warehouse, tmp_path):
         )
 
     def merge():
-        return commands.merge_repairs(
-            warehouse, tmp_path / "repairs", tmp_path / "bills"
-        ).read("merge_counts").first()[0]
+        run = commands.merge_repairs(warehouse, tmp_path / "repairs", tmp_path / "bills")
+        return run.read("merge_counts").first().affected_rows
 
     table = repair.bills_table(spark, tmp_path / "bills")
     with stopped_at_publishing(after=1):

@@ -153,9 +153,8 @@ def test_totals_are_repairable_up_to_twice_the_line_sum(spark):
 
 def test_age_counts_calendar_days(spark):
     moments = [datetime(2024, 6, 29, 23, 59), datetime(2024, 7, 1)]
-    assert evaluate(
-        spark, lambda moment: dates.age_days(moment, date(2024, 6, 30)), moments, "timestamp_ntz"
-    ) == [1, -1]
+    ages = evaluate(spark, lambda moment: dates.age_days(moment, date(2024, 6, 30)), moments, "timestamp_ntz")
+    assert ages == [1, -1]
 
 
 def _split_by_hand(line, delimiter):

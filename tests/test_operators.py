@@ -98,23 +98,20 @@ def _edit_distance(a, b):
 def test_nearest_streets_are_exact_in_crowded_and_quiet_places(spark):
     generator = random.Random(3)
 
-    def streets(zip_code, house, count):
-        return [
-            (zip_code, f"{house} {''.join(generator.choices('ABCÉ', k=generator.randrange(7)))}".strip())
-            for _ in range(count)
-        ]
+    def streets(zip_code, start, count):
+        endings = ("".join(generator.choices("ABCÉ", k=generator.randrange(7))) for _ in range(count))
+        return [(zip_code, f"{start} {ending}".strip()) for ending in endings]
 
+    about_long = "7 " + "X" * (addresses.LONG_STREET - 6)
     listed = streets("1", "7", 20 * addresses.FEW_STREETS) + streets("1", "8", 5) + streets("2", "7", 5)
-    typed = streets("1", "7", 80) + streets("1", "8", 40) + streets("3", "7", 5) + [
-        ("1", "7 " + "A" * 5_000),
-        ("1", ""),
-        (None, "7 A"),
-    ]
+    typed = streets("1", "7", 80) + streets("1", "8", 40) + streets("3", "7", 5) + [("1", ""), (None, "7 A")]
+    listed += [*streets("1", about_long, 25), ("1", "7 " + "A" * 500)]
+    typed += [*streets("1", about_long, 25), ("1", "7 " + "A" * 499 + "B")]
     expected = []
     for zip_code, street in typed:
         same_house = {other for place, other in listed if place == zip_code and other[:1] == street[:1]}
         close = sorted(
-            (edits, other) for other in same_house if (edits := _edit_distance(street[:20], other)) in (1, 2)
+            (edits, other) for other in same_house if (edits := _edit_distance(street, other)) in (1, 2)
         )
         if close:
             expected.append((zip_code, street, street, close[0][1], close[0][0], len(close)))
