@@ -134,9 +134,9 @@ def bad_city_notices(bills: DataFrame) -> DataFrame:
 
 
 def accept(bills: DataFrame, released: DataFrame) -> DataFrame:
-    """The bills named in ``released``, rows of (id, content), in the accepted queue and with that content."""
-    moved = bills.drop("content").join(released, "id").withColumn("queue", F.lit("accepted"))
-    return moved.select(*bills.columns)
+    """The ``released`` bills as rows of the accepted queue. Columns that they lack come from ``bills``, or are null."""
+    stored = bills.drop(*released.drop("id").columns).join(released, "id", "left_semi")
+    return released.join(stored, "id", "left").withColumn("queue", F.lit("accepted")).select(*bills.columns)
 
 
 def queue_sizes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -60,8 +60,9 @@ def passed(checked: DataFrame) -> DataFrame:
 
 
 def stopped(checked: DataFrame) -> DataFrame:
-    """Stopped claims and malformed lines, verbatim, with their outcome."""
-    return checked.where("outcome NOT IN ('claim', 'skipped')").select(*LINE, "outcome", "line")
+    """Stopped claims and malformed lines, verbatim, with their outcome and any ``missing_keys`` that were found."""
+    reasons = [name for name in ("outcome", "missing_keys") if name in checked.columns]
+    return checked.where("outcome NOT IN ('claim', 'skipped')").select(*LINE, *reasons, "line")
 
 
 def _stop(checked: DataFrame, reason: Column) -> DataFrame:
@@ -87,9 +88,10 @@ def check_loss_dates(checked: DataFrame) -> DataFrame:
 
 
 def check_required_keys(checked: DataFrame) -> DataFrame:
-    """Stop claims that lack one of ``REQUIRED_KEYS`` ('missing_field')."""
-    complete = F.forall(constant(REQUIRED_KEYS, "array<string>"), lambda key: F.map_contains_key("document", key))
-    return _stop(checked, F.when(~complete, "missing_field"))
+    """Stop claims that lack one of ``REQUIRED_KEYS`` ('missing_field'), and list those in ``missing_keys``."""
+    missing = F.filter(constant(REQUIRED_KEYS, "array<string>"), lambda key: ~F.map_contains_key("document", key))
+    listed = checked.withColumn("missing_keys", missing)
+    return _stop(listed, F.when(F.size("missing_keys") > 0, "missing_field"))
 
 
 def with_digest(checked: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from claimyard.sources.keyed import OUTBOX, KeyedTable, new_notices
 from claimyard.sources.lists import LookupLists
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import write_json_lines
+from claimyard.sources.warehouse import ACCOUNT
 
 
 def stage_bills(
@@ -97,8 +98,10 @@ def release_city_fixes(
 
 
 def _write_export(released: DataFrame, path: str) -> None:
-    wrapped = F.format_string('{"id": %d, "document": %s}', "id", F.regexp_replace("content", r"[\r\n]", " "))
-    write_json_lines(released.withColumn("content", wrapped), path, folder_by=["run_date", "cust_id"])
+    """Each line holds a bill's id and account, and its ``document`` as it is spelt in the staging table."""
+    bill = F.rtrim(F.to_json(F.struct("id", *ACCOUNT)), F.lit("}"))
+    line = F.format_string('%s,"document":%s}', bill, F.regexp_replace("content", r"[\r\n]", " "))
+    write_json_lines(released.withColumn("content", line), path, folder_by=["run_date", "cust_id"])
 
 
 def bills_table(spark: SparkSession, table_dir: str) -> KeyedTable:
@@ -120,8 +123,9 @@ def merge_repairs(staging: DataFrame, table: KeyedTable) -> Output:
 
 def load_released(export_dir: str, table: KeyedTable) -> Output:
     """Move the bills of an export of ``release_city_fixes`` to the accepted queue, and publish ``queue_sizes``."""
-    reader = table.store.spark.read.schema("id bigint, document string").option("mode", "FAILFAST")
-    released = reader.json(str(export_dir), recursiveFileLookup=True).withColumnRenamed("document", "content")
+    reader = table.store.spark.read.schema("id bigint, cust_id bigint, pat_acct string, document string")
+    exported = reader.json(str(export_dir), mode="FAILFAST", recursiveFileLookup=True)
+    released = exported.withColumnRenamed("document", "content")
     with table.store.next() as output:
         before = table.read()
         accepted = output.save("accepted", queues.accept(before, released))

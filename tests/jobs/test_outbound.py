@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from claimyard import commands
 from claimyard.office import RUN_DATE
-from claimyard.operators.dumps import DIGEST
+from claimyard.operators.dumps import DIGEST, REQUIRED_KEYS
 from tests.builders import stopped_at_publishing, written_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.jobs.reading import lines_at, written_records
@@ -23,6 +25,10 @@ def test_audit_passes_claims_on_beside_their_digest(spark, warehouse, landed, tm
     output = commands.audit_claims(spark, landed["dump"], tmp_path)
     digests = sql_rows("audit_claim_dumps", warehouse.root)
     _assert_passed_verbatim(warehouse, output, digests)
+    incomplete = output.read("quarantine").where("outcome = 'missing_field'").collect()
+    assert incomplete and all(
+        set(row.missing_keys) == REQUIRED_KEYS - json.loads(row.line).keys() for row in incomplete
+    )
     report = written_records(output.path("digest"), "|")
     assert list(report[0]) == ["file_name", "line_no", *DIGEST]
     assert_same_rows(

@@ -11,7 +11,7 @@ from claimyard.plans import repair
 from claimyard.sources.keyed import OUTBOX
 from claimyard.sources.store import Store
 from tests.awkward_rows import CLEAN_CUSTOMER
-from tests.builders import stopped_at_publishing, written_documents
+from tests.builders import land, stopped_at_publishing, written_documents
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.jobs.reading import fields_except, rows_by_key, written_rows
 
@@ -74,12 +74,21 @@ def test_only_clean_batches_are_exported_announced_and_loaded(spark, warehouse,
     assert_matches_sql(output.read("batches"), "summarize_release_batches", warehouse.root)
     assert Store(spark, tmp_path / "fixes").appended(OUTBOX).count() == len(customers)
     documents = [(key, json.loads(bill.content)) for key, bill in released.items()]
-    assert_same_rows(
-        [line.values() for line in written_documents(output.path(f"export/run_date={RUN_DATE}"))], documents
-    )
+    exported = written_documents(output.path(f"export/run_date={RUN_DATE}"))
+    assert_same_rows([(line["id"], line["document"]) for line in exported], documents)
 
     first, second = (commands.load_released(warehouse, tmp_path / "fixes", tmp_path / "bills") for _ in range(2))
     assert_matches_sql(first.read("queue_sizes"), "load_released_bills", warehouse.root)
     assert second.read("queue_sizes").where("bills_before != bills_after").isEmpty()
     accepted = repair.bills_table(spark, tmp_path / "bills").read().where("queue = 'accepted'").collect()
     assert_same_rows([(bill.id, json.loads(bill.content)) for bill in accepted if bill.id in released], documents)
+
+
+def test_loading_inserts_a_released_bill_that_is_not_stored_yet(spark, small, tmp_path):
+    # A made-up export.
+    line = '{"id":-1,"cust_id":7,"pat_acct":"A","document":{"total_charges": 1.50}}'
+    table = repair.bills_table(spark, tmp_path / "bills")
+    table.create(small.table("raw_bills"))
+    repair.load_released(land(tmp_path / "export", {"batch.json": [line]}), table)
+    inserted = table.read().where("id = -1").select("queue", "cust_id", "pat_acct", "content")
+    assert inserted.collect() == [("accepted", 7, "A", '{"total_charges": 1.50}')]
