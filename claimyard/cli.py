@@ -26,6 +26,10 @@ _OPTIONS = {
     "mandates": {"help": "CSV file or folder with the mask mandates"},
     "url": {"help": "address of the database or service"},
     "table": {"help": "the lookup table to extend", "choices": list(LOOKUP_TABLES)},
+    "calls_per_second": {"help": "the most calls that the service allows", "type": float},
+    "after_key": {"help": "only the records with a higher key", "type": int},
+    "skip_customers": {"help": "leave out these customer ids", "type": int, "nargs": "+", "default": ()},
+    "batch_files": {"help": "the most files per batch, so that a large backlog is published in steps", "type": int},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of ending once caught up"},
 }
 

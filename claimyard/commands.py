@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimyard import office
 from claimyard.operators.bills import settled_accounts
+from claimyard.operators.records import BackfillScope
 from claimyard.plans import (
     counties,
     exchange,
@@ -109,11 +111,14 @@ def reconcile_remittances(
     return reconcile.reconcile_remittances(*tables, office.response_rules(warehouse), output, customer, by_insurer)
 
 
-def backfill_descriptions(warehouse: Warehouse, output: str) -> Output:
+def backfill_descriptions(
+    warehouse: Warehouse, output: str, after_key: int | None = None, skip_customers: Sequence[int] = ()
+) -> Output:
     """Add the missing diagnosis descriptions to the stored billing records."""
     table = records.records_table(warehouse.spark, output)
     table.create(warehouse.table("pre_billing"))
-    return records.backfill_descriptions(table, warehouse.lists.entries("diagnosis"))
+    scope = BackfillScope(after_key, skip_customers)
+    return records.backfill_descriptions(table, warehouse.lists.entries("diagnosis"), scope)
 
 
 def apply_log_changes(warehouse: Warehouse, logs: str, output: str) -> Output:
@@ -211,59 +216,81 @@ def snapshot_database(spark: SparkSession, url: str, output: str) -> Output:
     return snapshot.snapshot_database(spark, Database(url, login), output)
 
 
-def refresh_lookups(warehouse: Warehouse, table: str, url: str, output: str) -> Output:
+def refresh_lookups(
+    warehouse: Warehouse, table: str, url: str, output: str, calls_per_second: float | None = None
+) -> Output:
     """Extend one lookup table from a web service whose address holds {request}."""
     bills, mandates = warehouse.table("raw_bills"), warehouse.table("county_mandates")
-    return lookups.refresh_lookups(bills, mandates, {table: Service(from_url(url))}, Store(warehouse.spark, output))
+    service = Service(from_url(url), calls_per_second=calls_per_second)
+    return lookups.refresh_lookups(bills, mandates, {table: service}, Store(warehouse.spark, output))
 
 
-def stream_feeds(warehouse: Warehouse, source: str, output: str, every: str | None = None) -> Store:
+def stream_feeds(
+    warehouse: Warehouse, source: str, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Ingest account feeds as they land."""
-    return file_streams.ingest_feeds(
-        stream_lines(warehouse.spark, source, LATIN_1), office.feed_spec(warehouse), output, every
-    )
+    lines = stream_lines(warehouse.spark, source, LATIN_1, batch_files)
+    return file_streams.ingest_feeds(lines, office.feed_spec(warehouse), output, every)
 
 
-def stream_claims(spark: SparkSession, source: str, logs: str, output: str, every: str | None = None) -> Store:
+def stream_claims(
+    spark: SparkSession, source: str, logs: str, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Filter and digest claim dumps as they land."""
-    return file_streams.digest_claims(stream_lines(spark, source), read_logs(spark, logs), output, every)
+    lines = stream_lines(spark, source, files_per_batch=batch_files)
+    return file_streams.digest_claims(lines, read_logs(spark, logs), output, every)
 
 
-def stream_logs(warehouse: Warehouse, logs: str, output: str, every: str | None = None) -> Store:
+def stream_logs(
+    warehouse: Warehouse, logs: str, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Answer work logs as they land."""
-    lines = stream_lines(warehouse.spark, logs)
+    lines = stream_lines(warehouse.spark, logs, files_per_batch=batch_files)
     return file_streams.resolve_logs(lines, office.postal_index(warehouse), warehouse.lists, output, every)
 
 
-def stream_forms(spark: SparkSession, source: str, output: str, every: str | None = None) -> Store:
+def stream_forms(
+    spark: SparkSession, source: str, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Verify and route the texts of tax forms as they land."""
-    return file_streams.route_forms(stream_lines(spark, source), office.REMIT_TO, output, every)
+    lines = stream_lines(spark, source, files_per_batch=batch_files)
+    return file_streams.route_forms(lines, office.REMIT_TO, output, every)
 
 
-def stream_repairs(warehouse: Warehouse, run_date: date, output: str, every: str | None = None) -> Store:
+def stream_repairs(
+    warehouse: Warehouse, run_date: date, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Repair held bills as they arrive in the warehouse."""
-    bills, settled = warehouse.stream("raw_bills"), settled_accounts(warehouse.table("raw_bills"))
+    bills, settled = warehouse.stream("raw_bills", batch_files), settled_accounts(warehouse.table("raw_bills"))
     return bill_streams.repair_bills(bills, settled, office.directories(warehouse), run_date, output, every).store
 
 
-def stream_notices(warehouse: Warehouse, output: str, every: str | None = None) -> Store:
+def stream_notices(
+    warehouse: Warehouse, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Keep the outbox of notices about wrong cities."""
-    return bill_streams.record_notices(warehouse.stream("raw_bills"), output, every)
+    return bill_streams.record_notices(warehouse.stream("raw_bills", batch_files), output, every)
 
 
-def stream_descriptions(warehouse: Warehouse, output: str, every: str | None = None) -> Store:
+def stream_descriptions(
+    warehouse: Warehouse, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Add diagnosis descriptions to billing records as they arrive."""
-    dictionary = warehouse.lists.entries("diagnosis")
-    return bill_streams.describe_records(warehouse.stream("pre_billing"), dictionary, output, every).store
+    arriving, dictionary = warehouse.stream("pre_billing", batch_files), warehouse.lists.entries("diagnosis")
+    return bill_streams.describe_records(arriving, dictionary, output, every).store
 
 
-def stream_statuses(warehouse: Warehouse, output: str, every: str | None = None) -> Store:
+def stream_statuses(
+    warehouse: Warehouse, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Keep each account and insurer's latest actionable status."""
-    responses, rules = warehouse.stream("claim_responses"), office.response_rules(warehouse)
+    responses, rules = warehouse.stream("claim_responses", batch_files), office.response_rules(warehouse)
     return remittance_streams.track_latest_responses(responses, rules, output, every).store
 
 
-def stream_remittances(warehouse: Warehouse, output: str, every: str | None = None) -> Store:
+def stream_remittances(
+    warehouse: Warehouse, output: str, every: str | None = None, batch_files: int | None = None
+) -> Store:
     """Keep the remittance reconciliation current."""
-    streams = map(warehouse.stream, ("claim_responses", "payments"))
+    streams = [warehouse.stream(name, batch_files) for name in ("claim_responses", "payments")]
     return remittance_streams.track_remittances(*streams, office.response_rules(warehouse), output, every).store

@@ -7,6 +7,7 @@ import pytest
 from claimyard.cli import build_parser, main
 from claimyard.sources.store import Store
 from tests.builders import land, written_lines
+from tests.comparison import sql_rows
 
 
 def test_a_job_runs_from_folder_to_folder(spark, tmp_path, capsys):
@@ -25,6 +26,23 @@ def test_the_run_date_decides_what_is_staged(spark, small, tmp_path):
     assert "content" in then.columns and not then.isEmpty() and later.isEmpty()
 
 
+def test_a_stream_can_take_its_files_one_by_one(spark, tmp_path, capsys):
+    # Made-up forms.
+    source = land(tmp_path / "in", {"a.txt": ["PO BOX 1"], "b.txt": ["PO BOX 2"]})
+    main(["stream-forms", "--source", source, "--output", str(tmp_path / "out"), "--batch-files", "1"])
+    assert capsys.readouterr().out.startswith("2 batches")
+    assert Store(spark, tmp_path / "out").current().read("running_counts").collect() == [("unverified", 2, 0)]
+
+
+def test_a_backfill_can_be_narrowed(spark, small, tmp_path):
+    waiting = sorted(sql_rows("records_awaiting_description", small.root, ["pm_sk", "cust_id"]))
+    after_key, skipped = waiting[2][0], waiting[-1][1]
+    scope = ["--after-key", str(after_key), "--skip-customers", str(skipped), "-1"]
+    main(["backfill-descriptions", "--warehouse", small.root, "--output", str(tmp_path), *scope])
+    handled = sorted(row.pm_sk for row in Store(spark, tmp_path).current().read("outcomes").collect())
+    assert handled == [key for key, customer in waiting[3:] if customer != skipped]
+
+
 def test_missing_options_are_named(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["repair-bills", "--output", "out"])
