@@ -14,6 +14,7 @@ from claimyard.functions.expressions import constant, named
 from claimyard.functions.text import or_empty
 from claimyard.operators.documents import with_computed, with_fields
 from claimyard.operators.joins import lookup
+from claimyard.operators.key_sets import with_membership
 from claimyard.operators.ranking import number_rows
 from claimyard.partitioning import spread
 
@@ -72,7 +73,7 @@ def _stop(checked: DataFrame, reason: Column) -> DataFrame:
 
 def check_unresolved(checked: DataFrame, flagged_keys: DataFrame) -> DataFrame:
     """Stop claims without a ``vx_pm_sk`` ('no_key') and those that the work logs flag ('unresolved')."""
-    marked = lookup(checked, flagged_keys, ["vx_pm_sk"])
+    marked = with_membership(checked, "vx_pm_sk", flagged_keys, "flagged")
     return _stop(marked, F.when(F.isnull("vx_pm_sk"), "no_key").when(F.col("flagged"), "unresolved")).drop("flagged")
 
 

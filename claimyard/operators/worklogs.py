@@ -23,6 +23,7 @@ from claimyard.functions.names import NAME_LIMIT, Abbreviations, abbreviate_name
 from claimyard.functions.text import strip
 from claimyard.operators.addresses import PostalIndex, resolve_addresses
 from claimyard.operators.joins import lookup
+from claimyard.operators.key_sets import key_set
 from claimyard.operators.ranking import keep_last
 from claimyard.sources.lists import LookupLists
 
@@ -138,16 +139,8 @@ def open_issues(logs: DataFrame) -> DataFrame:
 
 
 def flagged_keys(logs: DataFrame) -> DataFrame:
-    """(vx_pm_sk, flagged) for each distinct key whose claims must not be sent."""
-    return open_issues(logs).select("vx_pm_sk").distinct().withColumn("flagged", F.lit(True))
-
-
-def changed_flags(logs_before: DataFrame, logs_after: DataFrame) -> DataFrame:
-    """(vx_pm_sk, flagged_before, flagged) for each key that either state of the logs flags."""
-    before = open_issues(logs_before).selectExpr("vx_pm_sk", "false AS later")
-    after = open_issues(logs_after).selectExpr("vx_pm_sk", "true AS later")
-    keys = before.unionByName(after).groupBy("vx_pm_sk")
-    return keys.agg(F.some(~F.col("later")).alias("flagged_before"), F.some("later").alias("flagged"))
+    """The ``key_set`` of the records whose claims must not be sent."""
+    return key_set(open_issues(logs), "vx_pm_sk")
 
 
 def removal_counts(logs: DataFrame, claims: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimyard.functions.money import amount, total
 from claimyard.operators import dumps, worklogs
 from claimyard.operators.addresses import PostalIndex
+from claimyard.operators.key_sets import with_membership
 from claimyard.sources.delimited import PIPES
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import read_written_lines, write_files, write_lines
@@ -72,8 +73,7 @@ def screen_loss_dates(lines: DataFrame, output_dir: str) -> Output:
 def drop_unresolved(lines: DataFrame, logs: DataFrame, output_dir: str) -> Output:
     """Remove the claims that the work logs still flag. Adds ``removal_counts`` per reason."""
     with Store(lines.sparkSession, output_dir).next() as output:
-        keys = output.save("flagged_keys", worklogs.flagged_keys(logs))
-        ledger = _add_ledger(output, dumps.check_unresolved(dumps.parse_dumps(lines), keys))
+        ledger = _add_ledger(output, dumps.check_unresolved(dumps.parse_dumps(lines), worklogs.flagged_keys(logs)))
         output.add("removal_counts", worklogs.removal_counts(logs, ledger))
     return output
 
@@ -89,8 +89,9 @@ def resolve_then_drop(
     with Store(spark, output_dir).next() as output:
         annotated = output.path("annotated_logs")
         write_files(worklogs.annotate_zips(logs, directory, suffixes), annotated)
-        keys = output.save("flagged_keys", worklogs.changed_flags(logs, read_written_lines(spark, annotated)))
-        _add_ledger(output, dumps.check_unresolved(dumps.parse_dumps(lines), keys))
+        keys = worklogs.flagged_keys(read_written_lines(spark, annotated))
+        checked = dumps.check_unresolved(dumps.parse_dumps(lines), keys)
+        _add_ledger(output, with_membership(checked, "vx_pm_sk", worklogs.flagged_keys(logs), "flagged_before"))
     return output
 
 

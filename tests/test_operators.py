@@ -18,6 +18,7 @@ from claimyard.operators import (
     feed_claims,
     forms,
     joins,
+    key_sets,
     ranking,
     remittances,
     repair_reports,
@@ -66,6 +67,28 @@ def test_symmetric_difference_ignores_repeats(spark, rows):
     assert joins.symmetric_difference(rows, rows, ("l", "r")).isEmpty()
 
 
+def test_key_sets_compare_keys_as_text(spark):
+    members = ["0000000", "0000063", "0000064", "9999999", *[f"{number:07d}" for number in range(1_000, 1_300, 3)]]
+    probes = [
+        *members,
+        *[f"{number:07d}" for number in range(1_400)],
+        "63",
+        " 0000063",
+        "00000063",
+        "0000063\n",
+        "",
+        None,
+    ]
+    keys = key_sets.key_set(frame(spark, "key string", zip([*members, *members, None])), "key")
+    found = key_sets.with_membership(frame(spark, "key string", zip(probes)), "key", keys, "member")
+    assert_same_rows(found.collect(), [(probe, probe in members) for probe in probes])
+
+
+def test_the_set_of_all_keys_is_small(spark):
+    every_key = spark.range(10_000_000).select(F.lpad(F.col("id").cast("string"), 7, "0").alias("key"))
+    assert key_sets.key_set(every_key, "key").groupBy("bits").count().collect() == [(-1, 156_250)]
+
+
 def test_first_last_and_latest_rows(rows):
     assert_same_rows(ranking.keep_first(rows, ["key"], "id").collect(), [group[0] for group in _groups()])
     assert_same_rows(ranking.keep_last(rows, ["key"], "id").collect(), [group[-1] for group in _groups()])

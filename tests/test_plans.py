@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimyard import office, partitioning
-from claimyard.operators import feed_claims, joins, ranking, repairs
+from claimyard.operators import dumps, feed_claims, joins, ranking, repairs, worklogs
 from claimyard.operators.feeds import Feed
 from claimyard.session import materialize
 from tests.builders import feed_spec, read_table
@@ -71,6 +71,14 @@ def test_lookups_shuffle_no_whole_documents(spark, small, set_conf, capsys, name
     assert shuffled and not re.search("content|document", "".join(shuffled))
 
 
+def test_dumps_are_checked_against_the_logs_without_being_shuffled(small, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    flagged = worklogs.flagged_keys(small.lines("log"))
+    dumps.check_unresolved(dumps.parse_dumps(small.lines("dump")), flagged).explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert "line" not in shuffled
+
+
 def test_response_codes_reach_the_scan(spark, small):
     plan = _plan(QUERIES["actionable_responses"](spark, small.root))
     assert re.search(r"PushedFilters: .*In\(code, \[[^]]*835-B13", plan)
