@@ -105,13 +105,12 @@ def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame) ->
     """
     spelling = ["_zip", "typed_street"]
     typed = rows.withColumns({"_zip": zip5(address.zip_code), "typed_street": normalize_place(address.street)})
-    typed = materialize(typed.where("_zip != '' AND typed_street != ''"), "typed-streets")
-    listed_street = normalize_place(F.col("street")).alias("suggested_street")
-    listed = spread(directory).select(F.col("zip5").alias("_zip"), listed_street).distinct()
-    listed = materialize(_with_house(listed, "suggested_street"), "listed-streets")
+    typed = _with_house(typed, "typed_street").where("_zip != '' AND typed_street != ''")
+    typed = materialize(typed, "typed-streets")
+    listed = materialize(_streets_at(typed.select(*_HOUSE).distinct(), directory), "listed-streets")
     crowded = listed.groupBy(*_HOUSE).agg((F.count("*") > FEW_STREETS).alias("_crowded")).where("_crowded")
 
-    wanted = _with_signatures(_with_house(typed.select(spelling).distinct(), "typed_street"), "typed_street", crowded)
+    wanted = _with_signatures(typed.select(*_HOUSE, "typed_street").distinct(), "typed_street", crowded)
     # Spark's size estimates overlook how much an explode adds, so neither side may be broadcast.
     offered = _with_signatures(listed, "suggested_street", crowded).hint("merge")
     pairs = wanted.join(offered, [*_HOUSE, "_signature"])
@@ -128,6 +127,12 @@ def _with_house(streets: DataFrame, name: str) -> DataFrame:
     return streets.withColumn("_house", F.substring_index(name, " ", 1))
 
 
+def _streets_at(houses: DataFrame, directory: DataFrame) -> DataFrame:
+    street = normalize_place(F.col("street")).alias("suggested_street")
+    streets = _with_house(spread(directory).select(F.col("zip5").alias("_zip"), street), "suggested_street")
+    return having(streets, houses, _HOUSE).distinct()
+
+
 def _with_signatures(streets: DataFrame, name: str, crowded: DataFrame) -> DataFrame:
     """A row per street and signature. Streets are compared if they share one, and 0 is that of direct comparison."""
     street, searched = F.col(name), is_true(F.col("_crowded"))
