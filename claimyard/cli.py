@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from claimyard import commands
-from claimyard.plans.lookups import LOOKUP_TABLES
 from claimyard.session import build_session, scratch_scope
 from claimyard.sources.store import Store
 from claimyard.sources.warehouse import Warehouse
@@ -24,9 +23,7 @@ _OPTIONS = {
     "by_insurer": {"help": "list one sum per insurer instead of every payment", "action": "store_true"},
     "votes": {"help": "CSV file or folder with the precinct returns"},
     "mandates": {"help": "CSV file or folder with the mask mandates"},
-    "url": {"help": "address of the database or service"},
-    "table": {"help": "the lookup table to extend", "choices": list(LOOKUP_TABLES)},
-    "calls_per_second": {"help": "the most calls that the service allows", "type": float},
+    "url": {"help": "JDBC address of the database"},
     "after_key": {"help": "only the records with a higher key", "type": int},
     "skip_customers": {"help": "leave out these customer ids", "type": int, "nargs": "+", "default": ()},
     "batch_files": {"help": "the most files per batch, so that a large backlog is published in steps", "type": int},

@@ -13,23 +13,9 @@ from pyspark.sql import functions as F
 from claimyard import office
 from claimyard.operators.bills import settled_accounts
 from claimyard.operators.records import BackfillScope
-from claimyard.plans import (
-    counties,
-    exchange,
-    forms,
-    ingest,
-    lookups,
-    outbound,
-    reconcile,
-    records,
-    repair,
-    snapshot,
-    worklogs,
-)
+from claimyard.plans import counties, exchange, forms, ingest, outbound, reconcile, records, repair, snapshot, worklogs
 from claimyard.sources.database import Database
 from claimyard.sources.files import read_files
-from claimyard.sources.scans import Scanner
-from claimyard.sources.services import Service, from_url
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import LATIN_1, read_exact_lines, read_lines, read_logs, stream_lines
 from claimyard.sources.warehouse import Warehouse
@@ -166,16 +152,9 @@ def send_claims(spark: SparkSession, source: str, logs: str, run_date: date, out
     return outbound.daily_run(spark, *readers, run_date, output)
 
 
-def recognize_forms(spark: SparkSession, source: str, output: str) -> Output:
-    """Turn a folder of scanned PDF forms into text; needs pdf2image and pytesseract on the executors."""
-    return forms.recognize_forms(read_files(spark, source, "*.pdf"), Scanner(), output)
-
-
 def verify_forms(spark: SparkSession, source: str, output: str) -> Output:
-    """Verify and route the forms in a folder of text files, or in the output folder of recognize-forms."""
-    recognized = Store(spark, source)
-    lines = recognized.current().read("lines") if recognized.versions() else read_lines(spark, source)
-    return forms.route_forms(lines, office.REMIT_TO, output)
+    """Verify and route a folder of tax forms, given as their recognised text."""
+    return forms.route_forms(read_lines(spark, source), office.REMIT_TO, output)
 
 
 def export_bills(warehouse: Warehouse, output: str, customer: int | None = None) -> Output:
@@ -216,15 +195,6 @@ def snapshot_database(spark: SparkSession, url: str, output: str) -> Output:
     return snapshot.snapshot_database(spark, Database(url, login), output)
 
 
-def refresh_lookups(
-    warehouse: Warehouse, table: str, url: str, output: str, calls_per_second: float | None = None
-) -> Output:
-    """Extend one lookup table from a web service whose address holds {request}."""
-    bills, mandates = warehouse.table("raw_bills"), warehouse.table("county_mandates")
-    service = Service(from_url(url), calls_per_second=calls_per_second)
-    return lookups.refresh_lookups(bills, mandates, {table: service}, Store(warehouse.spark, output))
-
-
 def stream_feeds(
     warehouse: Warehouse, source: str, output: str, every: str | None = None, batch_files: int | None = None
 ) -> Store:

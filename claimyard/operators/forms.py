@@ -12,8 +12,8 @@ from claimyard.functions.expressions import is_true, named
 from claimyard.functions.text import digits
 from claimyard.operators.joins import lookup
 from claimyard.operators.ranking import first_per_group
-from claimyard.sources.scans import PAGE_BREAK
 
+PAGE_BREAK = "\f"
 ROUTED_STATUSES = ("verified", "verified_addr")
 
 

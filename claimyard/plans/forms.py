@@ -1,4 +1,4 @@
-"""Reading scanned tax forms, verifying them and routing them by the result."""
+"""Verifying the recognised text of tax forms, and routing the forms by the result."""
 
 from __future__ import annotations
 
@@ -7,24 +7,9 @@ from pyspark.sql import functions as F
 
 from claimyard.operators import forms
 from claimyard.operators.forms import ROUTED_STATUSES, RemitAddress
-from claimyard.sources import scans
-from claimyard.sources.scans import Scanner
 from claimyard.sources.store import Output, Store
 
 
-def recognize_forms(files: DataFrame, scanner: Scanner, output_dir: str) -> Output:
-    """Turn scanned PDFs, given as (file_name, content), into the ``lines`` that ``route_forms`` takes.
-
-    Also publishes the rendered ``pages``, their ``texts`` and the ``unreadable`` files.
-    """
-    with Store(files.sparkSession, output_dir).next() as output:
-        pages = output.save("pages", scans.render_pages(files, scanner))
-        output.add("unreadable", pages.where("problem IS NOT NULL").select("file_name", "problem"))
-        texts = output.save("texts", scans.read_pages(pages.where("problem IS NULL"), scanner))
-        output.add("lines", scans.page_lines(texts))
-    return output
-
-
 def route_forms(lines: DataFrame, remit_to: RemitAddress, output_dir: str) -> Output:
     """Publish the datasets of ``add_routed_forms`` and their ``counts``."""
     with Store(lines.sparkSession, output_dir).next() as output:

@@ -1,15 +1,10 @@
-"""Reading and routing tax forms."""
+"""Verifying and routing tax forms."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
-import numpy as np
-
 from claimyard import commands
-from claimyard.plans import forms
-from claimyard.sources.scans import Scanner
-from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -23,21 +18,3 @@ def test_forms_are_routed_by_status(spark, warehouse, landed, tmp_path):
     counts = (sum(form.address_ok for form in verdicts), sum(bool(form.tax_id) for form in verdicts), len(verdicts))
     assert output.read("counts").collect() == [counts]
     assert len(list(Path(landed["form"]).iterdir())) == len(verdicts)
-
-
-def test_scanned_pages_are_cleaned_read_and_put_in_order(spark, tmp_path):
-    # Made-up engines: each byte of a file is a page with a ruled line and that many dots, which the reader counts.
-    def render(content, _dots_per_inch):
-        if not content:
-            raise ValueError("empty file")
-        for dots in content:
-            page = np.full((5, 21), 255, np.uint8)
-            page[0, :] = page[2, : 2 * dots : 2] = 30
-            yield page
-
-    scanner = Scanner(render, lambda page: f"{(page == 0).sum()} dots\nend", dots_per_inch=50)
-    files = frame(spark, "file_name string, content binary", [("a.pdf", bytes([3, 1])), ("b.pdf", b"")])
-    output = forms.recognize_forms(files, scanner, tmp_path)
-    expected = [("a.pdf", number, line) for number, line in enumerate(["3 dots", "end", "\f1 dots", "end"], 1)]
-    assert_same_rows(output.read("lines").collect(), expected)
-    assert output.read("unreadable").collect() == [("b.pdf", "empty file")]

@@ -6,18 +6,13 @@ import itertools
 from datetime import date, datetime
 from unittest import mock
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis.extra.numpy import array_shapes, arrays
 
 from claimyard.plans.snapshot import snapshot_tables
 from claimyard.sources import lists, textfiles
 from claimyard.sources.database import Database, range_conditions
 from claimyard.sources.delimited import CSV, PIPES, WINDOWS_PIPES
 from claimyard.sources.files import read_files
-from claimyard.sources.scans import without_ruled_lines
-from claimyard.sources.services import Service, from_url
 from claimyard.sources.textfiles import LATIN_1, read_lines, read_logs, read_new_lines, write_files
 from claimyard.sources.warehouse import Warehouse
 from claimyard.sources.workbooks import first_sheets
@@ -148,25 +143,3 @@ def test_a_snapshot_is_a_warehouse(spark, small, tmp_path):
     zoned = payments.withColumn("created_at", payments["created_at"].cast("timestamp"))
     copy = Warehouse(spark, snapshot_tables(spark, {"payments": zoned}, tmp_path).folder)
     assert_same_rows(copy.table("payments").collect(), payments.collect())
-
-
-def test_failed_calls_are_repeated_with_growing_pauses():
-    ask = mock.Mock(side_effect=[OSError, TimeoutError, "{}", None, OSError, "<html>busy</html>", OSError])
-    with mock.patch("time.sleep") as sleep:
-        assert [Service(ask).answer(request)["status"] for request in "abc"] == ["found", "unknown", "failed"]
-    assert [call.args[0] for call in sleep.call_args_list] == [1, 2, 1, 2]
-
-
-def test_requests_are_quoted_into_the_address(tmp_path):
-    (tmp_path / "A #1, ZZ.json").write_text("[]")
-    assert from_url(f"{tmp_path.as_uri()}/{{request}}.json")("A #1, ZZ") == "[]"
-
-
-@settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(arrays(bool, array_shapes(min_dims=2, max_dims=2, max_side=8)))
-def test_only_long_straight_runs_are_erased(ink):
-    def in_long_run(image):
-        runs = [[len(list(run)) for _, run in itertools.groupby(row)] for row in image]
-        return np.array([np.repeat(lengths, lengths) for lengths in runs]) >= 3
-
-    assert (without_ruled_lines(ink, 3) == (ink & ~in_long_run(ink) & ~in_long_run(ink.T).T)).all()
