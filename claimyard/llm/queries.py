@@ -22,6 +22,14 @@ from claimyard.partitioning import spread
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# The result of ``exact_dedup``, stated for DuckDB.
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, first(doc_id) OVER (PARTITION BY squeezed ORDER BY length(whole) DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY squeezed) AS group_size, doc_id = keep_id AS kept, sha256(squeezed) AS text_sha256
+FROM (SELECT doc_id, coalesce(text, '') AS whole, regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g') AS squeezed
+      FROM documents)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables: documents, labels or embeddings."""
