@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimyard.llm.joins import with_summary
 from claimyard.session import materialize
 
 # About so many members of a bucket share a join key, so that a crowded bucket is searched by many tasks.
@@ -69,7 +70,7 @@ def unsettled_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
         F.ceil(F.col("top.count") / _BLOCK_MEMBERS).alias("inner_blocks"),
         F.ceil((F.col("total") - F.col("top.count")) / _BLOCK_MEMBERS).alias("outer_blocks"),
     )
-    placed = materialize(labelled.join(contested, "bucket"), "contested")
+    placed = materialize(with_summary(labelled, contested, "bucket"), "contested")
 
     # The largest component fills the blocks below zero, and only the other members visit them.
     inside, salt = F.col("component") == F.col("largest"), F.xxhash64("node")

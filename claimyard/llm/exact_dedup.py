@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimyard.llm.joins import with_keys, without_keys
+from claimyard.operators.joins import lookup
 from claimyard.session import materialize
 
 MIN_CHUNK_BYTES = 256
@@ -38,7 +39,7 @@ def find_exact_copies(docs: DataFrame, *, fingerprint_bits: int = 64) -> DataFra
     best = F.min(F.struct(-F.col("characters"), "doc_id"))["doc_id"]
     groups = recipes.groupBy("recipe").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
     keep_id = F.coalesce("keep_id", "doc_id")
-    return recipes.join(groups.where(F.col("group_size") > 1), "recipe", "left").select(
+    return lookup(recipes, groups.where(F.col("group_size") > 1), ["recipe"]).select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -97,5 +98,5 @@ def _verified_recipes(texts: DataFrame, bits: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("fingerprint").orderBy("chunk"))
     ranks = doubtful.select("fingerprint", "chunk").distinct().withColumn("rank", rank)
     in_order = F.sort_array(F.collect_set(F.struct("position", "rank")))["rank"].alias("ranks")
-    per_document = doubtful.join(ranks, ["fingerprint", "chunk"]).groupBy("doc_id").agg(in_order)
+    per_document = lookup(doubtful, ranks, ["fingerprint", "chunk"]).groupBy("doc_id").agg(in_order)
     return recipes.join(per_document, "doc_id", "left").withColumn("recipe", F.struct("recipe", "ranks")).drop("ranks")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.llm.components import connected_components, smaller_first, unsettled_pairs, with_component
-from claimyard.llm.joins import with_keys, without_keys
+from claimyard.llm.joins import with_keys, with_summary, without_keys
 from claimyard.llm.shingles import overlaps, rarest_shingles
 from claimyard.session import materialize
 
@@ -50,7 +50,7 @@ class JaccardJoin:
         prefixes = materialize(self._prefixes(docs), "prefixes")
         firsts = prefixes.groupBy("digest").agg(F.min("doc_id").alias("first"))
         node = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("node")
-        sets = materialize(prefixes.join(firsts, "digest").select("doc_id", "size", node), "sets")
+        sets = materialize(with_summary(prefixes, firsts, "digest").select("doc_id", "size", node), "sets")
 
         copies = sets.where(F.col("doc_id") != F.col("node")).select("doc_id")
         postings = self._shared_postings(without_keys(prefixes, copies))
@@ -82,7 +82,7 @@ class JaccardJoin:
             F.col("doc_id").alias("node"), "size", F.posexplode("prefix").alias("position", "bucket")
         )
         lists = postings.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-        shared = materialize(postings.join(lists, "bucket"), "postings")
+        shared = materialize(with_summary(postings, lists, "bucket"), "postings")
         choices = shared.groupBy("node", "size").agg(self._cheapest_requirement().alias("required"))
         return materialize(shared.drop("others").join(choices, ["node", "size"]), "postings")
 

@@ -1,10 +1,11 @@
-"""Joining long rows with a short list of keys without moving the rows, where the list's measured size allows it."""
+"""Joins that do not move long rows where a measured size allows it, and that stay balanced on a hot key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimyard.operators.joins import lookup
 from claimyard.session import materialize
 
 # The most integers that a broadcast table may hold. Beyond that, both sides are shuffled.
@@ -16,6 +17,11 @@ def broadcast_if_small(table: DataFrame, numbers: int) -> DataFrame:
     return F.broadcast(table) if numbers <= BROADCAST_NUMBERS else table
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``summary``, an aggregate by that key, with its columns. Spark can split a hot key."""
+    return lookup(rows, summary.withColumn("_found", F.lit(True)), [key]).where("_found").drop("_found")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is listed in ``keys``, a table of one integer column of the same name."""
     return _filter_by(rows, keys, "semi")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.llm.components import connected_components, smaller_first, unsettled_pairs, with_component
-from claimyard.llm.joins import broadcast_if_small, with_keys
+from claimyard.llm.joins import broadcast_if_small, with_keys, with_summary
 from claimyard.session import materialize
 
 # Shingles are cut from UTF-16, in which the n-th character is found without reading those before it.
@@ -64,7 +64,7 @@ class LineDedup:
         place = F.struct("doc_id", "line_no")
         firsts = placed.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         return (
-            placed.join(firsts.where(F.col("copies") > 1), "component")
+            with_summary(placed, firsts.where(F.col("copies") > 1), "component")
             .where(place != F.col("first"))
             .select("doc_id", "line_no", "first.*")
             .toDF("doc_id", "line_no", "keep_doc_id", "keep_line_no")
@@ -144,7 +144,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _central_partners(members: DataFrame) -> DataFrame:
     """Pair each line with the line, among those it shares a bucket with, whose own buckets are the most crowded."""
     sizes = members.groupBy("bucket").count()
-    weights = members.join(sizes, "bucket").groupBy("node").agg(F.sum("count").alias("weight"))
+    weights = with_summary(members, sizes, "bucket").groupBy("node").agg(F.sum("count").alias("weight"))
     centres = members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
-    partners = members.join(centres, "bucket").groupBy("node").agg(F.max("centre")["node"])
+    partners = with_summary(members, centres, "bucket").groupBy("node").agg(F.max("centre")["node"])
     return smaller_first(partners.toDF("left", "right"))
