@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import let, named
 from claimyard.functions.money import MONEY, amount
+from claimyard.functions.text import strip
 
 DOCUMENT = "map<string,string>"
 
@@ -54,6 +55,11 @@ def render_document(document: Column, numeric_keys: Sequence[str]) -> Column:
     return text
 
 
+def on_one_line(content: Column) -> Column:
+    """A readable document as a line of a dump. Line breaks can only lie between its members, never within a value."""
+    return strip(F.regexp_replace(content, r"[\r\n]", " "))
+
+
 def merge_patches(*patches: Column) -> Column:
     """One patch with the effect of all in order: the last value of a key wins, and null patches are skipped."""
 

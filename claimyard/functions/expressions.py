@@ -27,7 +27,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions holds; false if there are none."""
+    """True if one of a few conditions holds; false if there are none."""
     return functools.reduce(operator.or_, conditions, F.lit(False))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimyard.functions.expressions import any_of, constant, let
+from claimyard.functions.expressions import constant, let
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_CHARACTERS = r"\p{L}0-9_"
@@ -53,13 +53,19 @@ def non_empty(text: Column) -> Column:
 
 def blank_if(text: Column, marker: str, blank: str | None) -> Column:
     """Replace text that carries a placeholder ``marker``, in any case, by ``blank``."""
-    return F.when(contains_any(text, [marker]), blank).otherwise(text)
+    return F.when(F.lower(text).contains(marker.lower()), blank).otherwise(text)
 
 
-def contains_any(text: Column, terms: Iterable[str]) -> Column:
-    """Whether the text contains one of the literal terms, ignoring case."""
-    lowered = F.lower(text)
-    return any_of(lowered.contains(term.lower()) for term in terms)
+def contains_any(text: Column, terms: Iterable[str] | Column) -> Column:
+    """Whether the text contains one of the literal terms, ignoring case. A column must hold them in lower case."""
+    if not isinstance(terms, Column):
+        terms = constant([term.lower() for term in terms], "array<string>")
+    return let(F.lower(text), lambda lowered: F.exists(terms, lambda term: lowered.contains(term)))
+
+
+def joined_in_order(text: Column, separator: str, *order: Column | str) -> Column:
+    """Aggregate: the texts that are not null, in the given order, with the separator between them."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("_text"))))["_text"], separator)
 
 
 def strip_punctuation(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimyard.functions import holds
 from claimyard.functions.addresses import display_address
 from claimyard.functions.dates import age_days
-from claimyard.functions.expressions import is_true, named
+from claimyard.functions.expressions import constant, is_true, named
 from claimyard.functions.money import MONEY, amount, total, whole_dollars
 from claimyard.functions.text import blank_if, contains_any, digits, or_empty
 from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS
@@ -38,14 +38,15 @@ def settled_accounts(bills: DataFrame) -> DataFrame:
     return bills.where("queue IN ('accepted', 'rejected')").select(*ACCOUNT).distinct()
 
 
-def recent(bills: DataFrame, run_date: datetime.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """The unprocessed pending bills younger than the horizon, with their ``document`` and without loader notes.
-
-    Bills dated after the run date pass.
-    """
+def waiting(bills: DataFrame, run_date: datetime.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The unprocessed pending bills younger than the horizon. Bills dated after the run date pass."""
     first_day = F.lit(run_date - datetime.timedelta(days=horizon_days - 1)).cast("timestamp_ntz")
-    waiting = pending(bills).where("processed = false").where(F.col("created_at") >= first_day)
-    return with_document(without_loader_notes(waiting.drop("queue")))
+    return pending(bills).where("processed = false").where(F.col("created_at") >= first_day)
+
+
+def recent(bills: DataFrame, run_date: datetime.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The ``waiting`` bills with their ``document`` and without loader notes."""
+    return with_document(without_loader_notes(waiting(bills, run_date, horizon_days).drop("queue")))
 
 
 def unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def is_domestic(lists: LookupLists) -> Column:
         F.length(digits(zip_code)).isin(5, 9)
         & (state != UNCOVERED_STATE)
         & (street.isNotNull() & ~contains_any(street, lists.terms("foreign_street")))
-        & (city.isNotNull() & ~city.isin(lists.terms("foreign_city")))
+        & (city.isNotNull() & ~F.array_contains(constant(lists.terms("foreign_city"), "array<string>"), city))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import map_of
-from claimyard.functions.text import contains_any, non_empty, or_empty
+from claimyard.functions.text import non_empty, or_empty
 from claimyard.operators.joins import for_every, lookup
 from claimyard.operators.repairs import REPAIRS, original_fields, patched_fields
 
@@ -52,7 +52,7 @@ def repair_counts(decided: DataFrame) -> DataFrame:
 def doubtful_facilities(bills: DataFrame) -> DataFrame:
     """The facility map before any repair: each customer's doubtful names, with how many bills carry the name at all."""
     counts = (
-        bills.where(contains_any(F.col("reason"), ["facility name"]))
+        bills.where(F.lower("reason").contains("facility name"))
         .groupBy("cust_id", F.col("facility").alias("incoming_name"), "facility_npi")
         .count()
     )

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lists that people maintain by hand. They are configuration, and are compiled into the expressions of a job.
+# Lists that people maintain by hand. They are configuration: a job loads those it needs, each as one literal.
 RULE_LISTS = (
     "facility_override",
     "feed_field",
@@ -22,7 +19,6 @@ RULE_LISTS = (
     "service_field",
     "street_suffix",
 )
-MAX_RULES = 20_000
 
 
 class LookupLists:
@@ -30,6 +26,7 @@ class LookupLists:
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
+        self._loaded: dict[str, list[tuple[str, str]]] = {}
 
     def entries(self, name: str) -> DataFrame:
         """A list of any size, such as the diagnosis dictionary, to be joined."""
@@ -39,19 +36,11 @@ class LookupLists:
         """The (term, value) pairs of a rule list, in order."""
         if name not in RULE_LISTS:
             raise KeyError(f"{name!r} is no rule list; join its entries instead")
-        return self._rules[name]
+        if name not in self._loaded:
+            entries = sorted(self.entries(name).select("entry_id", "term", "value").collect())
+            self._loaded[name] = [(term, value) for _, term, value in entries]
+        return self._loaded[name]
 
     def terms(self, name: str) -> list[str]:
         """The terms of a rule list, in order."""
         return [term for term, _ in self.rules(name)]
-
-    @cached_property
-    def _rules(self) -> dict[str, list[tuple[str, str]]]:
-        rules = self.table.where(f"list_name IN {RULE_LISTS}").selectExpr("entry_id", "list_name", "term", "value")
-        rows = rules.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"the rule lists hold more than {MAX_RULES} entries, too many to compile into a job")
-        lists = defaultdict(list)
-        for _, name, term, value in sorted(rows):
-            lists[name].append((term, value))
-        return lists
