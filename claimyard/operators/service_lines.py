@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from claimyard.functions.codes import zero_pad
@@ -12,7 +12,7 @@ from claimyard.functions.dates import compact_date, parse_compact_date
 from claimyard.functions.documents import service_line_entries, service_line_total
 from claimyard.functions.expressions import constant, let, named
 from claimyard.functions.money import amount, charge_verdict, discrepancy, total
-from claimyard.functions.text import strip
+from claimyard.functions.text import joined_in_order, strip
 from claimyard.operators.documents import with_computed, with_document
 from claimyard.operators.feeds import CLAIM_IN_FILE, RECORD, Feed
 from claimyard.session import materialize
@@ -56,20 +56,41 @@ def feed_service_lines(feed: Feed) -> DataFrame:
     return numbered.select("file_name", "claim.line_no", "line_number", fields)
 
 
-def gather_service_lines(lines: DataFrame, lines_per_part: int | None = None) -> DataFrame:
+def gather_service_lines(lines: DataFrame) -> DataFrame:
     """Each claim's ``line_count`` and all its ``service_fields`` in one map.
 
-    With ``lines_per_part`` a longer claim continues in further rows, numbered by ``part`` from 0, so that no row
-    outgrows a task.
+    Lines are sorted and joined in blocks, so that the last step only strings a long claim's blocks together.
     """
-    parts = [F.floor((F.col("line_number") - 1) / lines_per_part).alias("part")] if lines_per_part else []
-    in_order = F.sort_array(F.collect_list(F.struct("line_number", F.map_entries("service_fields").alias("entries"))))
-    return lines.groupBy(*RECORD, *parts).agg(
-        F.count("*").cast("int").alias("line_count"),
-        F.map_from_entries(F.flatten(in_order["entries"])).alias("service_fields"),
+
+    def joined(order: str) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(F.struct(order, "entries")))["entries"])
+
+    entries = lines.withColumn("entries", F.map_entries("service_fields"))
+    blocks = _in_blocks(entries).agg(F.count("*").alias("lines"), joined("line_number").alias("entries"))
+    return blocks.groupBy(*RECORD).agg(
+        F.sum("lines").cast("int").alias("line_count"), F.map_from_entries(joined("block")).alias("service_fields")
     )
 
 
+def with_service_members(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """The claims with all their service lines added to their JSON ``content``.
+
+    Each line is rendered on its own, and only finished text is joined, first in blocks and then per claim.
+    """
+    text = F.to_json("service_fields")
+    members = F.when(F.size("service_fields") > 0, F.concat(F.lit(","), F.substring(text, 2, F.length(text) - 2)))
+    rendered = lines.withColumn("members", members)
+    blocks = _in_blocks(rendered).agg(joined_in_order(F.col("members"), "", "line_number").alias("members"))
+    whole = blocks.groupBy(*RECORD).agg(joined_in_order(F.col("members"), "", "block").alias("members"))
+    content = F.concat(F.left("content", F.length("content") - 1), "members", F.lit("}"))
+    # Stored maps compress so well that either side could be mistaken for small enough to broadcast.
+    return claims.join(whole.hint("merge"), list(RECORD)).withColumn("content", content).drop("members")
+
+
+def _in_blocks(lines: DataFrame) -> GroupedData:
+    return lines.groupBy(*RECORD, F.floor(F.col("line_number") / _LINES_PER_BLOCK).alias("block"))
+
+
 def explode_service_lines(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A typed row for each line number in each record's document. LX01 and LX001 are one line; the shorter key wins."""
     lines = with_document(records).select(*keys, F.explode(service_line_entries(F.col("document"))).alias("entries"))
@@ -104,14 +125,14 @@ def check_totals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_charge_verdict(measured.select(*keys, "amounts.*"))
 
 
-def check_feed_totals(claims: DataFrame, parts: DataFrame) -> DataFrame:
-    """The same comparison for freshly ingested claims and their gathered service lines, with their ``line_count``."""
+def check_feed_totals(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same comparison for freshly ingested claims and their rows of service lines, with their ``line_count``."""
     sums = (
-        parts.withColumn("part_sum", service_line_total(F.col("service_fields")))
+        with_computed(lines, "charge", service_line_total(F.col("service_fields")))
         .groupBy(*RECORD)
         .agg(
-            F.sum("line_count").alias("line_count"),
-            F.when(F.count("part_sum") == F.count("*"), total(F.col("part_sum"))).alias("line_sum"),
+            F.count("*").alias("line_count"),
+            F.when(F.count("charge") == F.count("*"), total(F.col("charge"))).alias("line_sum"),
         )
     )
     stated = claims.select(*RECORD, amount(F.col("document")["total_charges"]).alias("total_charges"))

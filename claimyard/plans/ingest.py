@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from claimyard.functions.expressions import map_of
 from claimyard.operators import feed_claims, service_lines
 from claimyard.operators.documents import with_fields
-from claimyard.operators.feeds import CLAIM_KEY, RECORD, Feed, FeedSpec, header_report
+from claimyard.operators.feeds import CLAIM_KEY, Feed, FeedSpec, header_report
 from claimyard.sources.keyed import KeyedTable
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import LATIN_1, read_lines, read_new_lines, write_json_lines
 
-# A claim with more service lines than this continues in further documents, each repeating the claim's own fields.
-SERVICE_LINES_PER_DOCUMENT = 10_000
-
 
 def ingest_feed_folder(spark: SparkSession, input_dir: str, spec: FeedSpec, output_dir: str) -> Output:
     """Run ``ingest_feed`` on the Latin-1 files in ``input_dir``."""
@@ -77,23 +74,18 @@ def route_feed(lines: DataFrame, spec: FeedSpec, bills: DataFrame, output_dir: s
     return output
 
 
-def audit_feed_charges(
-    lines: DataFrame, spec: FeedSpec, output_dir: str, lines_per_document: int = SERVICE_LINES_PER_DOCUMENT
-) -> Output:
+def audit_feed_charges(lines: DataFrame, spec: FeedSpec, output_dir: str) -> Output:
     """Ingest claims with their service lines and check their totals against those lines.
 
-    Publishes ``documents`` (JSON lines), ``review`` (the claims that do not balance) and ``verdicts`` per file.
+    Publishes ``documents`` (one JSON line per claim), ``review`` (those that do not balance) and ``verdicts`` per file.
     """
     feed = Feed(lines, spec)
-    gathered = service_lines.gather_service_lines(service_lines.feed_service_lines(feed), lines_per_document)
     with Store(lines.sparkSession, output_dir).next() as output:
-        parts = output.save("service_lines", gathered)
+        services = output.save("service_lines", service_lines.feed_service_lines(feed))
         claims = output.save("claims", _claim_documents(output, feed))
-        # Stored maps compress so well that either side could be mistaken for small enough to broadcast.
-        joined = claims.join(parts.hint("merge"), list(RECORD))
-        whole = joined.select(F.map_concat("document", "service_fields").alias("document"))
-        output.add("documents", feed_claims.with_content(whole), write_json_lines)
-        checked = output.save("totals", service_lines.check_feed_totals(claims, parts))
+        whole = service_lines.with_service_members(feed_claims.with_content(claims), services)
+        output.add("documents", whole, write_json_lines)
+        checked = output.save("totals", service_lines.check_feed_totals(claims, services))
         output.add("review", checked.where("verdict != 'balanced'"))
         output.add("verdicts", service_lines.summarize_verdicts(checked))
     return output
