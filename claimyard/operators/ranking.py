@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimyard.operators.joins import having, lookup
+from claimyard.functions.expressions import named
+from claimyard.operators.joins import lookup
 from claimyard.session import materialize
 
 
@@ -32,9 +33,9 @@ def group_max(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def latest_per_group(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """All rows at their group's latest time, ties included. The time is a join key, which spreads a hot group."""
-    timed = rows.where(F.col(time).isNotNull())
-    return having(timed, group_max(rows, keys, time), [*keys, time], nulls_match=True)
+    """All rows at their group's latest time, ties included. Spark cuts every task's share before the shuffle."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
+    return rows.where(F.col(time).isNotNull()).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, name: str) -> DataFrame:
@@ -51,21 +52,23 @@ def take_batch(rows: DataFrame, order: str, count: int, name: str) -> DataFrame:
     return numbered.select("row.*", (F.col("index") + 1).alias(name))
 
 
-def number_runs(rows: DataFrame, keys: Sequence[str], run: str, name: str) -> DataFrame:
+def number_runs(rows: DataFrame, run: Sequence[str], group: Mapping[str, Column], name: str) -> DataFrame:
     """Number each group's rows from 1, given that they lie in order within tasks, in runs that ``run`` puts in order.
 
-    A row's number is its place within its run plus the sizes of the group's earlier runs. So the rows stay where they
-    are, and only one row per run is sorted.
+    The ``group`` columns follow from the ``run`` columns, and replace them. A row's number is its place within its run
+    plus the sizes of the group's earlier runs. So the rows stay where they are, and only one row per run is sorted.
     """
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "runs")
-    runs = placed.groupBy(*keys, run).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
-    rows_so_far = F.sum("size").over(Window.partitionBy(*keys).orderBy(run))
-    shifts = materialize(runs.select(*keys, run, (rows_so_far - F.col("last")).alias("_shift")), "shifts")
-    shifted = lookup(placed, shifts, [*keys, run], nulls_match=True)
-    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(run, "_place", "_shift")
+    runs = placed.groupBy(*run).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    runs = runs.withColumn("_group", F.struct(*named(group)))
+    shift = F.sum("size").over(Window.partitionBy("_group").orderBy(*run)) - F.col("last")
+    shifts = materialize(runs.select(*run, "_group", shift.alias("_shift")), "shifts")
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return lookup(placed, shifts, run, nulls_match=True).select("_group.*", *rows.drop(*run).columns, number)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 by a unique ``order``. A range sort shares a large group among many tasks."""
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_runs(in_order.withColumn("_task", F.spark_partition_id()), keys, "_task", name)
+    runs = in_order.withColumn("_task", F.spark_partition_id())
+    return number_runs(runs, [*keys, "_task"], {key: F.col(key) for key in keys}, name).select(*rows.columns, name)

@@ -6,14 +6,24 @@ import contextlib
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """(file_name, path, content) of the files in ``folder`` whose names fit ``pattern``. Spark skips empty files."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "path", "content")
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, content) of the files in ``folder``. Spark scans no empty files, so they come from its listing."""
+    files = spark.read.format("binaryFile").load(str(folder))
+    name = F.substring_index("path", "/", -1)
+    scanned = files.select(name.alias("file_name"), "content")
+    listing = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = listing.select(unquoted(name).alias("file_name")).join(scanned, "file_name", "left_anti")
+    return scanned.unionByName(empty.withColumn("content", F.lit(b"")))
+
+
+def unquoted(text: Column) -> Column:
+    """A part of a URI with its percent codes replaced. A plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 class FileSystem:
@@ -29,11 +39,16 @@ class FileSystem:
         """Whether there is such a file or folder."""
         return self._hadoop.exists(self._path(path))
 
-    def children(self, path: str) -> list[str]:
-        """The names in a folder; none if it does not exist."""
-        statuses = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []
+    def children(self, path: str, pattern: str = "*") -> list[str]:
+        """The names in a folder that fit a pattern; none if it does not exist."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        statuses = self._hadoop.listStatus(self._path(path), wanted) if self.exists(path) else []
         return [status.getPath().getName() for status in statuses]
 
+    def uri(self, path: str) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._hadoop.mkdirs(self._path(path))

@@ -59,15 +59,16 @@ class Output:
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table now and return it as stored, so that the rest of the block need not compute it again."""
-        self._write(name, frame, write_parquet)
+        self.write(name, frame, write_parquet)
         return self.read(name)
 
     def add(self, name: str, frame: DataFrame, sink: Sink = write_parquet) -> None:
         """Start writing a dataset beside the rest of the block, which waits for it at its end."""
-        write = inheritable_thread_target(self.spark)(self._write)
+        write = inheritable_thread_target(self.spark)(self.write)
         self._writes.append(self._writers.submit(write, name, frame, sink))
 
-    def _write(self, name: str, frame: DataFrame, sink: Sink) -> None:
+    def write(self, name: str, frame: DataFrame, sink: Sink) -> None:
+        """Write a dataset now."""
         if self._location == self.folder:
             raise RuntimeError(f"datasets can be added to {self.folder} only within its 'with' block")
         sink(frame, self.path(name))
@@ -151,7 +152,11 @@ class Store:
         paths = self.paths(name)
         if not paths:
             raise FileNotFoundError(f"no {name} has been published in {self.root}")
-        return _read_parquet(self.spark, paths, self._schemas.get(name))
+        return self.read(name, paths)
+
+    def read(self, name: str, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        """Some published folders of a Parquet dataset as one table."""
+        return _read_parquet(self.spark, paths, schema or self._schemas.get(name))
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/version={number:06d}"

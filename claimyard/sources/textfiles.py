@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimyard.operators.joins import lacking
 from claimyard.operators.ranking import number_runs
 from claimyard.partitioning import in_ranges
-from claimyard.sources.files import read_files
+from claimyard.sources.files import unquoted
 
 LATIN_1 = "ISO-8859-1"
 LF = "\n"
@@ -23,16 +23,23 @@ LINES_PER_PART = 25_000
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: str | None = None) -> DataFrame:
-    """The lines, numbered from 1, of the files in ``folder`` whose names fit ``pattern``. UTF-8 is the default."""
+    """The lines, numbered from 1, of the files in ``folder`` whose names fit ``pattern``. UTF-8 is the default.
+
+    What ``write_files`` wrote comes back under its original names, and the parts in any other folder such as
+    ``cust_id=7`` as one file named after that folder.
+    """
     return numbered(_with_origin(spark.read.text(str(folder), pathGlobFilter=pattern), encoding))
 
 
 def read_new_lines(spark: SparkSession, folder: str, known: DataFrame, encoding: str | None = None) -> DataFrame:
     """Like ``read_lines``, but without opening the files that have a ``file_name`` in ``known``.
 
-    The paths that are collected are a part of the listing which Spark holds for any scan of the folder.
+    Only the paths of the files that came after the first load are collected, to name them to the scan.
     """
-    new_files = lacking(read_files(spark, folder).drop("content"), known, ["file_name"])
+    if known.isEmpty():
+        return read_lines(spark, folder, encoding=encoding)
+    listing = spark.read.format("binaryFile").load(str(folder))
+    new_files = lacking(listing.withColumn("file_name", F.substring_index("path", "/", -1)), known, ["file_name"])
     paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in new_files.select("path").collect()]
     return numbered(_with_origin(spark.read.text(paths), encoding))
 
@@ -47,7 +54,10 @@ def read_exact_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_logs(spark: SparkSession, folder: str, day: datetime.date | None = None) -> DataFrame:
     """All work logs, or one day's; their names begin with their date."""
-    return read_lines(spark, folder, f"{day:%Y%m%d}*" if day else "*")
+    if day is None:
+        return read_lines(spark, folder)
+    stamp = f"{day:%Y%m%d}"
+    return read_lines(spark, folder, f"{{{stamp},part-}}*").where(F.col("file_name").startswith(stamp))
 
 
 def stream_lines(
@@ -63,15 +73,23 @@ def stream_lines(
 
 def _with_origin(text: DataFrame, encoding: str | None) -> DataFrame:
     line = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), line.alias("line"))
+    path, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return text.select(path.alias("path"), split.alias("split"), line.alias("line"))
+
+
+def _file_name(path: Column) -> Column:
+    """Spark quotes a value once to name its folder, and the path once more."""
+    folders = F.regexp_extract(path, r"((?:/[^/=]+=[^/]*)+)/part-[^/]*\z", 1)
+    written_name = unquoted(unquoted(F.regexp_replace(folders, r"\A(?:.*/file_name=|/)", "")))
+    return F.when(folders != "", written_name).otherwise(unquoted(F.substring_index(path, "/", -1)))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
     """Give freshly scanned lines their ``line_no``, unless they have one. Large files are read in parallel splits."""
     if "line_no" in lines.columns:
         return lines
-    return number_runs(lines, ["file_name"], "split", "line_no").select("file_name", "line_no", "line")
+    file = {"file_name": _file_name(F.col("path"))}
+    return number_runs(lines, ["path", "split"], file, "line_no").select("file_name", "line_no", "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
