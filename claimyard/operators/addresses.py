@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.addresses import Address, cut_after_suffix, normalize_place, zip5
-from claimyard.functions.expressions import is_true, named
+from claimyard.functions.expressions import constant, is_true, named
 from claimyard.operators.joins import having, lookup
 from claimyard.partitioning import spread
 from claimyard.session import materialize
@@ -23,12 +24,11 @@ MAX_DISTANCE = 2
 # Up to this many streets that share a ZIP and a house number are compared directly; more are searched by spelling.
 FEW_STREETS = 16
 
-# A longer street has too many spellings to list. It is compared directly with the other long ones of its house number.
+# A longer street has too many spellings to list. It is searched by its thirds instead.
 LONG_STREET = 64
 
 _HOUSE = ("_zip", "_house")
-_BY_ZIP = ("_street", "_zip")
-_BY_PLACE = ("_street", "_city", "_state")
+_KEY = ("_street", "_zip", "_city", "_state")
 
 
 def patient_address() -> Address:
@@ -43,56 +43,59 @@ class PostalIndex:
     Leaving out all others means that a lookup never multiplies rows and never guesses at an ambiguous address.
     """
 
-    by_zip: DataFrame
-    by_place: DataFrame
+    entries: DataFrame
 
     @classmethod
     def of(cls, directory: DataFrame) -> PostalIndex:
-        """The index of a postal directory."""
-        entries = spread(directory).select(
+        """The index of a postal directory, from one scan and one aggregation for both kinds of key."""
+        listed = spread(directory).select(
             *named(_comparable(Address(*map(F.col, ("street", "city", "state"))))),
             F.col("zip5").alias("_zip"),
             F.struct(*DIRECTORY_COLUMNS).alias("entry"),
         )
-
-        def sole_entries(keys: Sequence[str]) -> DataFrame:
-            is_sole = " AND ".join(["min(entry) = max(entry)", *[f"{key} != ''" for key in keys]])
-            sole_entry = F.expr(f"if({is_sole}, min(entry), NULL) AS entry")
-            return entries.groupBy(*keys).agg(sole_entry).where("entry IS NOT NULL")
-
-        return cls(sole_entries(_BY_ZIP), sole_entries(_BY_PLACE))
+        keyed = listed.select(F.inline(F.array(_key(by_zip=True), _key(by_zip=False))), "entry")
+        complete = keyed.where("_street != '' AND (_zip != '' OR (_city != '' AND _state != ''))")
+        sole_entry = F.expr("if(min(entry) = max(entry), min(entry), NULL) AS entry")
+        return cls(complete.groupBy(*_KEY).agg(sole_entry).where("entry IS NOT NULL"))
 
     def stored(self) -> PostalIndex:
-        """The same index computed once, for a stream that consults it in every batch."""
-        return PostalIndex(materialize(self.by_zip, "postal-by-zip"), materialize(self.by_place, "postal-by-place"))
+        """The same index computed once, for a job that consults it repeatedly."""
+        return PostalIndex(materialize(self.entries, "postal-index"))
 
 
 def resolve_addresses(
     rows: DataFrame, address: Address, postal: PostalIndex, suffixes: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add ``postal``, the directory entry for each row's address, and ``match_try``; both are null without a hit.
+    """Add ``postal``, the directory entry for each distinct row's address, and ``match_try``; null without a hit.
 
     Try 1 matches street and ZIP, if the address has one. Try 2 matches street, city and state. With ``suffixes``, try
-    3 repeats it without whatever follows the street suffix.
+    3 repeats it without whatever follows the street suffix. All tries go through one join.
     """
-    tries = {}
-    if address.zip_code is not None:
-        tries[1] = (postal.by_zip, _BY_ZIP, {"_zip": zip5(address.zip_code)})
-    tries[2] = (postal.by_place, _BY_PLACE, {})
+    typed, entries = rows.withColumns(_comparable(address)), postal.entries
+    tries = {2: _key(by_zip=False)}
+    if address.zip_code is None:
+        entries = entries.where("_zip IS NULL")
+    else:
+        typed, tries[1] = typed.withColumn("_zip", zip5(address.zip_code)), _key(by_zip=True)
     if suffixes is not None:
-        tries[3] = (postal.by_place, _BY_PLACE, {"_street": cut_after_suffix(F.col("_street"), suffixes)})
+        typed = typed.withColumn("_cut", cut_after_suffix(F.col("_street"), suffixes))
+        tries[3] = F.when(F.col("_cut") != F.col("_street"), _key(by_zip=False, street="_cut"))
 
-    found = rows.withColumns(_comparable(address))
-    for number, (index, keys, new_keys) in tries.items():
-        hits = index.withColumnRenamed("entry", f"_hit{number}")
-        found = lookup(found.withColumns(new_keys), hits, keys, nulls_match=True)
-    first_hit = " ".join(f"WHEN _hit{number} IS NOT NULL THEN {number}" for number in tries)
-    entry = F.coalesce(*[f"_hit{number}" for number in tries])
-    return found.select(*rows.columns, F.expr(f"CASE {first_hit} END AS match_try"), entry.alias("postal"))
+    numbered = F.map_from_arrays(F.lit(list(tries)), F.array(*tries.values()))
+    attempts = typed.select(*rows.columns, F.explode(numbered).alias("match_try", "_key")).where("_key IS NOT NULL")
+    found = lookup(attempts.select(*rows.columns, "match_try", "_key.*"), entries, _KEY, nulls_match=True)
+    hit = F.when(F.isnotnull("entry"), F.struct("match_try", F.col("entry").alias("postal")))
+    return found.groupBy(*rows.columns).agg(F.min(hit).alias("_hit")).select(*rows.columns, "_hit.*")
 
 
 def _comparable(address: Address) -> dict[str, Column]:
-    return {name: normalize_place(part) for name, part in zip(_BY_PLACE, address)}
+    return {name: normalize_place(part) for name, part in zip(("_street", "_city", "_state"), address)}
+
+
+def _key(by_zip: bool, street: str = "_street") -> Column:
+    """A key of the index, with null for the parts that its kind does not compare."""
+    place = "_zip, string(NULL) AS _city, string(NULL) AS _state" if by_zip else "string(NULL) AS _zip, _city, _state"
+    return F.expr(f"struct({street} AS _street, {place})")
 
 
 def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame) -> DataFrame:
@@ -101,7 +104,8 @@ def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame) ->
     They gain ``typed_street``, the nearest ``suggested_street`` (first in text order on ties), its edit ``distance``
     and the number of ``candidates``. Each distinct spelling is searched once. Where many streets share a ZIP and a
     house number, two spellings are compared only if deleting up to ``MAX_DISTANCE`` characters from each can make them
-    equal. Every pair within that distance passes this test, so the result is exact without comparing all pairs.
+    equal, or, if they are long, if a third of one recurs at nearly the same place in the other. Every pair within that
+    distance passes this test, so the result is exact without comparing all pairs.
     """
     spelling = ["_zip", "typed_street"]
     typed = rows.withColumns({"_zip": zip5(address.zip_code), "typed_street": normalize_place(address.street)})
@@ -110,9 +114,9 @@ def nearest_streets(rows: DataFrame, address: Address, directory: DataFrame) ->
     listed = materialize(_streets_at(typed.select(*_HOUSE).distinct(), directory), "listed-streets")
     crowded = listed.groupBy(*_HOUSE).agg((F.count("*") > FEW_STREETS).alias("_crowded")).where("_crowded")
 
-    wanted = _with_signatures(typed.select(*_HOUSE, "typed_street").distinct(), "typed_street", crowded)
+    wanted = _with_signatures(typed.select(*_HOUSE, "typed_street").distinct(), "typed_street", crowded, MAX_DISTANCE)
     # Spark's size estimates overlook how much an explode adds, so neither side may be broadcast.
-    offered = _with_signatures(listed, "suggested_street", crowded).hint("merge")
+    offered = _with_signatures(listed, "suggested_street", crowded, 0).hint("merge")
     pairs = wanted.join(offered, [*_HOUSE, "_signature"])
     distance = F.levenshtein("typed_street", "suggested_street", MAX_DISTANCE)
     close = pairs.select(*spelling, distance.alias("distance"), "suggested_street").where("distance > 0").distinct()
@@ -133,15 +137,38 @@ def _streets_at(houses: DataFrame, directory: DataFrame) -> DataFrame:
     return having(streets, houses, _HOUSE).distinct()
 
 
-def _with_signatures(streets: DataFrame, name: str, crowded: DataFrame) -> DataFrame:
+def _with_signatures(streets: DataFrame, name: str, crowded: DataFrame, edits: int) -> DataFrame:
     """A row per street and signature. Streets are compared if they share one, and 0 is that of direct comparison."""
     street, searched = F.col(name), is_true(F.col("_crowded"))
-    is_direct = ~searched | (F.length(street) > LONG_STREET - MAX_DISTANCE)
-    by_spelling = F.when(searched & (F.length(street) <= LONG_STREET), _deletion_hashes(street, MAX_DISTANCE))
-    signatures = F.flatten(F.array_compact(F.array(F.when(is_direct, F.expr("array(0L)")), by_spelling)))
+    kinds = (
+        F.when(~searched, F.expr("array(0L)")),
+        F.when(searched & (F.length(street) <= LONG_STREET), _deletion_hashes(street, MAX_DISTANCE)),
+        F.when(searched & (F.length(street) > LONG_STREET - MAX_DISTANCE), _segment_hashes(street, edits)),
+    )
+    signatures = F.flatten(F.array_compact(F.array(*kinds)))
     return lookup(streets, crowded, _HOUSE).select(*_HOUSE, street, F.explode(signatures).alias("_signature"))
 
 
+def _segment_hashes(text: Column, edits: int) -> Column:
+    """Hashes of what the segments of a street may be, if ``edits`` turned it into this text.
+
+    There is one segment more than ``MAX_DISTANCE``, so one of them is untouched, and has only moved.
+    """
+    segments, offsets = MAX_DISTANCE + 1, range(-edits, edits + 1)
+    guesses = [
+        (segment, growth, shift)
+        for segment, growth, shift in itertools.product(range(segments), offsets, offsets)
+        if abs(shift) + abs(growth - shift) <= edits
+    ]
+
+    def segment_hash(guess: Column) -> Column:
+        segment, length, shift = guess[0], F.length(text) - guess[1], guess[2]
+        width = (length / segments).cast("int")
+        return F.xxhash64(segment, length, F.substring(text, segment * width + shift + 1, width))
+
+    return F.transform(constant(guesses, "array<array<int>>"), segment_hash)
+
+
 def _deletion_hashes(text: Column, deletions: int) -> Column:
     """Hashes of all spellings that lack up to ``deletions`` of the text's characters."""
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions import holds
-from claimyard.functions.expressions import is_true, map_of
-from claimyard.operators.addresses import PostalIndex, patient_address, resolve_addresses
+from claimyard.functions.expressions import map_of
+from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS, PostalIndex, patient_address, resolve_addresses
+from claimyard.session import materialize
 
 
 def fix_bad_cities(bills: DataFrame, directory: PostalIndex) -> DataFrame:
@@ -18,11 +19,13 @@ def fix_bad_cities(bills: DataFrame, directory: PostalIndex) -> DataFrame:
     The reason shown to staff must quote a wrong city, and the street must match in full. A fixed bill is released
     whatever else it was held for.
     """
-    postal = F.col("postal")
-    fixed = is_true(holds.names_bad_city(F.col("reason")) & postal.isNotNull())
+    bills, postal, fixed = materialize(bills, "repair-inputs"), F.col("postal"), F.isnotnull("postal")
+    wanted = bills.where(holds.names_bad_city(F.col("reason"))).select("id", *PATIENT_ADDRESS_FIELDS)
+    resolved = resolve_addresses(wanted, patient_address(), directory).select("id", "postal")
     patch = map_of(patient_city=postal["city"], patient_state=postal["state"], holding_flag="N", reject_flag="N")
-    resolved = resolve_addresses(bills, patient_address(), directory)
-    return resolved.select(*bills.columns, fixed.alias("city_fixed"), F.when(fixed, patch).alias("patch"))
+    return bills.join(resolved, "id", "left").select(
+        *bills.columns, fixed.alias("city_fixed"), F.when(fixed, patch).alias("patch")
+    )
 
 
 def release_batches(fixes: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Automatic repairs of held bills.
 
 Each repair judges a bill by its original fields and adds two columns: ``<repair>_outcome``, which is null where the
-hold reason does not call for it, and ``<repair>_patch``, the fields to change. Only the few fields that repairs need go
-through the lookups; the patches meet the whole documents at the end.
+hold reason does not call for it, and ``<repair>_patch``, the fields to change. A lookup sees only the bills that call
+for its repair, and only their id and search fields; the patches meet the whole documents at the end.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from claimyard.functions.documents import merge_patches, service_line_total
 from claimyard.functions.expressions import any_of, let, map_of, named
 from claimyard.functions.money import REPAIR_TOLERANCE, amount, charge_verdict
 from claimyard.operators import bills as queues
-from claimyard.operators.addresses import PostalIndex, patient_address, resolve_addresses
+from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS, PostalIndex, patient_address, resolve_addresses
 from claimyard.operators.documents import with_computed, with_fields
 from claimyard.operators.facilities import resolve_facilities
+from claimyard.operators.joins import lookup
+from claimyard.session import materialize
 from claimyard.sources.lists import LookupLists
 
 # In the order in which their patches are applied.
@@ -60,6 +62,18 @@ class Directories:
     providers: DataFrame
     lists: LookupLists
 
+    def stored(self) -> Directories:
+        """The same with the postal index computed once, for a job that consults it repeatedly."""
+        return Directories(self.postal.stored(), self.providers, self.lists)
+
+
+@dataclass(frozen=True)
+class RepairPolicy:
+    """How far a total may be off, as a share of its lines' sum, and which (city, state) pairs need no directory."""
+
+    tolerance: Decimal = REPAIR_TOLERANCE
+    allowed_places: Sequence[tuple[str, str]] = UNLISTED_PLACES
+
 
 def calls_for(repair: str) -> Column:
     """Whether a bill's ``holding_info`` calls for the 'facility', 'city_state' or 'charges' repair."""
@@ -96,13 +110,19 @@ def _solved(**fields: Column) -> Column:
 
 def repair_facility(bills: DataFrame, directories: Directories) -> DataFrame:
     """Replace a doubtful facility name: 'fixed' or 'unresolved'. The provider id found is reported, never stored."""
-    doubtful = calls_for("facility")
-    overrides = directories.lists.rules("facility_override")
-    resolved = resolve_facilities(bills, F.when(doubtful, F.col("facility")), directories.providers, overrides)
+    bills = materialize(bills, "repair-inputs")
+    return bills.join(_facility_decisions(bills, directories), "id", "left")
+
+
+def _facility_decisions(bills: DataFrame, directories: Directories) -> DataFrame:
+    """A few providers are on most bills, so each distinct name and provider id is resolved once."""
+    pair, overrides = ["facility", "facility_npi"], directories.lists.rules("facility_override")
+    wanted = bills.where(calls_for("facility")).select("id", "holding_info", *pair)
+    names = resolve_facilities(wanted.select(pair).distinct(), F.col("facility"), directories.providers, overrides)
     found = F.col("source") != "unresolved"
-    return resolved.select(
-        *bills.columns,
-        F.when(found, "fixed").when(doubtful, "unresolved").alias("facility_outcome"),
+    return lookup(wanted, names, pair, nulls_match=True).select(
+        "id",
+        F.when(found, "fixed").otherwise("unresolved").alias("facility_outcome"),
         F.when(found, _solved(facility=F.col("new_name"))).alias("facility_patch"),
         F.col("new_npi").alias("reported_npi"),
     )
@@ -112,14 +132,19 @@ def repair_city_state(
     bills: DataFrame, directories: Directories, unlisted: Sequence[tuple[str, str]] = UNLISTED_PLACES
 ) -> DataFrame:
     """Take a doubtful city and state from the directory: 'fixed', 'allowed' for an unlisted place, or 'unresolved'."""
+    bills = materialize(bills, "repair-inputs")
+    return bills.join(_city_decisions(bills, directories, unlisted), "id", "left")
+
+
+def _city_decisions(bills: DataFrame, directories: Directories, unlisted: Sequence[tuple[str, str]]) -> DataFrame:
     address, postal = patient_address(), F.col("postal")
-    doubtful = calls_for("city_state")
-    allowed = doubtful & any_of((address.city == city) & (address.state == state) for city, state in unlisted)
-    found = doubtful & postal.isNotNull()
+    wanted = bills.where(calls_for("city_state")).select("id", "holding_info", *PATIENT_ADDRESS_FIELDS)
+    allowed = any_of((address.city == city) & (address.state == state) for city, state in unlisted)
+    found = postal.isNotNull()
     corrected = _solved(patient_city=postal["city"], patient_state=postal["state"])
-    return resolve_addresses(bills, address, directories.postal, directories.lists.terms("street_suffix")).select(
-        *bills.columns,
-        F.when(allowed, "allowed").when(found, "fixed").when(doubtful, "unresolved").alias("city_state_outcome"),
+    return resolve_addresses(wanted, address, directories.postal, directories.lists.terms("street_suffix")).select(
+        "id",
+        F.when(allowed, "allowed").when(found, "fixed").otherwise("unresolved").alias("city_state_outcome"),
         F.when(allowed, _solved()).when(found, corrected).alias("city_state_patch"),
     )
 
@@ -146,9 +171,13 @@ def trim_zips(bills: DataFrame) -> DataFrame:
     )
 
 
-def repair_all(bills: DataFrame, directories: Directories) -> DataFrame:
+def repair_all(bills: DataFrame, directories: Directories, policy: RepairPolicy = RepairPolicy()) -> DataFrame:
     """Decide all four repairs, and add ``patch``: the fields that have another value after all of them."""
-    decided = trim_zips(repair_charges(repair_city_state(repair_facility(bills, directories), directories)))
+    bills = materialize(bills, "repair-inputs")
+    facilities = _facility_decisions(bills, directories)
+    cities = _city_decisions(bills, directories, policy.allowed_places)
+    looked_up = bills.join(facilities, "id", "left").join(cities, "id", "left")
+    decided = trim_zips(repair_charges(looked_up, policy.tolerance))
     joint, originals = merge_patches(*[F.col(f"{repair}_patch") for repair in REPAIRS]), original_fields()
     effect = let(originals, lambda old: F.map_filter(joint, lambda key, value: ~value.eqNullSafe(old[key])))
     return with_computed(decided, "patch", effect)

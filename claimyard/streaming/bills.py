@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from claimyard.operators import bills as queues
 from claimyard.operators import records as billing
 from claimyard.operators import repairs
 from claimyard.operators.documents import apply_patches
-from claimyard.operators.repairs import Directories
+from claimyard.operators.repairs import Directories, RepairPolicy
 from claimyard.plans.records import records_table
 from claimyard.plans.repair import staging_rows
 from claimyard.session import materialize
@@ -27,15 +26,16 @@ def repair_bills(
     run_date: datetime.date,
     output_dir: str,
     every: str | None = None,
+    policy: RepairPolicy = RepairPolicy(),
 ) -> KeyedTable:
     """Repair a stream of bills against the ``settled`` accounts, and return the staging table that this keeps by id."""
     staging = KeyedTable(Store(bills.sparkSession, output_dir), "staging", ["id"])
     settled = materialize(settled, "settled-accounts")
-    directories = dataclasses.replace(directories, postal=directories.postal.stored())
+    directories = directories.stored()
 
     def handle(output: Output, batch: DataFrame) -> None:
         staged = repairs.staged_inputs(batch, run_date, directories.lists, settled)
-        decided = output.save("decisions", repairs.repair_all(staged, directories))
+        decided = output.save("decisions", repairs.repair_all(staged, directories, policy))
         staging.upsert(output, staging_rows(batch, decided))
 
     run_batches(queues.pending(bills), staging.store, handle, every)

@@ -6,8 +6,6 @@
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,7 @@ def resolve_logs(
 ) -> Store:
     """Answer each work log once."""
     store = Store(lines.sparkSession, output_dir)
-    index = dataclasses.replace(directory, by_place=materialize(directory.by_place, "postal-by-place"))
+    index = directory.stored()
     run_batches(lines, store, lambda output, batch: add_resolutions(output, numbered(batch), index, lists), every)
     return store
 

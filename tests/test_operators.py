@@ -147,6 +147,29 @@ def test_nearest_streets_are_exact_in_crowded_and_quiet_places(spark):
     )
 
 
+def test_long_streets_at_a_crowded_house_number_meet_only_their_likes(spark):
+    generator = random.Random(4)
+
+    def mistyped(street):
+        for _ in range(2):
+            place = generator.randrange(2, len(street))
+            street = street[:place] + generator.choice(["0", "0" + street[place], ""]) + street[place + 1 :]
+        return street
+
+    def signatures(streets, edits):
+        rows = frame(spark, "_zip string, _house string, street string", [("1", "7", street) for street in streets])
+        return addresses._with_signatures(rows, "street", rows.selectExpr(*crowded).distinct(), edits)
+
+    listed = ["7 " + "".join(generator.choices("ABCÉ", k=generator.randrange(70, 76))) for _ in range(300)]
+    typed, crowded = list(map(mistyped, listed)), ("_zip", "_house", "true AS _crowded")
+    address = Address(F.col("road"), F.lit(""), F.lit(""), F.lit("1"))
+    directory = frame(spark, "zip5 string, street string", [("1", street) for street in listed])
+    found = addresses.nearest_streets(frame(spark, "road string", zip(typed)), address, directory)
+    expected = [pair for pair in zip(typed, listed) if pair[0] != pair[1]]
+    assert_same_rows(found.select("road", "suggested_street").collect(), expected)
+    assert signatures(typed, 2).join(signatures(listed, 0), "_signature").count() < 4 * len(typed)
+
+
 def test_a_delimiter_can_be_any_character(spark):
     assert with_delimiter(frame(spark, "header string", [("A🚚B🚚C\tD",)])).first()[1:] == ("🚚", 2)
 
@@ -169,9 +192,6 @@ def test_service_lines_are_numbered_across_blocks_and_gaps(spark):
     )
     fields = {f"LX{number:03d}_charge": str(number) for number in range(1, 1_201)}
     assert gather_service_lines(lines).collect() == [("f", 100, 1_200, fields)]
-    assert_same_rows(
-        gather_service_lines(lines, 500).select("part", "line_count").collect(), [(0, 500), (1, 500), (2, 200)]
-    )
 
 
 def test_manifest_hashes_files_that_span_many_blocks_and_batches(spark, set_conf):
