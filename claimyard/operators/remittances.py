@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.codes import claim_class, remittance_fields
-from claimyard.functions.expressions import any_of, yes_no
+from claimyard.functions.documents import parse_document
+from claimyard.functions.expressions import constant, yes_no
 from claimyard.functions.money import MONEY, format_dollars, whole_dollars
-from claimyard.functions.text import Rules, contains_any
-from claimyard.operators.documents import with_document
+from claimyard.functions.text import Rules, contains_any, joined_in_order
 from claimyard.operators.joins import having, lookup
+from claimyard.operators.key_sets import key_set, with_membership
 from claimyard.operators.ranking import group_max, latest_per_group
+from claimyard.partitioning import spread
+from claimyard.session import materialize
 from claimyard.sources.lists import LookupLists
 from claimyard.sources.warehouse import ACCOUNT
 
@@ -75,13 +78,16 @@ def actionable(responses: DataFrame, rules: ResponseRules) -> DataFrame:
     """The responses that match a rule. This is a plain filter, so the codes reach the scan and streams can use it."""
     code, note = F.col("code"), F.col("note")
 
-    def matches(wanted: str) -> Column:
-        notes = [text for rule_code, text in rules.notes if rule_code == wanted]
-        phrases = [text for rule_code, text in rules.phrases if rule_code == wanted]
-        return (code == wanted) & (note.isin(notes) | contains_any(note, phrases))
+    def texts_for_code(pairs: Rules) -> Column:
+        texts = {rule_code: [] for rule_code in rules.codes}
+        for rule_code, text in pairs:
+            texts[rule_code].append(text)
+        return constant(texts, "map<string,array<string>>")[code]
 
+    phrases = texts_for_code([(rule_code, phrase.lower()) for rule_code, phrase in rules.phrases])
+    matches = F.array_contains(texts_for_code(rules.notes), note) | contains_any(note, phrases)
     heard = ~F.col("response_from").eqNullSafe(rules.ignored_channel)
-    return responses.where(heard & code.isin(rules.codes) & any_of(map(matches, rules.codes))).drop("response_from")
+    return responses.where(heard & code.isin(rules.codes) & matches).drop("response_from")
 
 
 def latest(responses: DataFrame) -> DataFrame:
@@ -115,9 +121,17 @@ def summarize_latest(latest_responses: DataFrame, more: Sequence[Column] = ()) -
 
 
 def with_claim_class(responses: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the billing record's party (``fp_tp``) and claim class (``inst_prof``); both are null without a record."""
-    inst_prof = claim_class(F.col("document")["claim_type"]).alias("inst_prof")
-    classes = with_document(records).select("pm_sk", "cust_id", F.col("claim_type").alias("fp_tp"), inst_prof)
+    """Add the billing record's party (``fp_tp``) and claim class (``inst_prof``); both are null without a record.
+
+    Only the records whose last seven digits are those of a response's key are parsed. That test is a small bitmap, so
+    unlike a semi-join it never shuffles documents.
+    """
+    responses = materialize(responses, "responses")
+    ending = F.lpad(F.pmod("pm_sk", F.lit(10**7)).cast("string"), 7, "0")
+    endings = key_set(responses.where("pm_sk IS NOT NULL").select(ending.alias("ending")), "ending")
+    needed = with_membership(spread(records).withColumn("ending", ending), "ending", endings, "needed").where("needed")
+    inst_prof = claim_class(parse_document(F.col("content"))["claim_type"]).alias("inst_prof")
+    classes = needed.select("pm_sk", "cust_id", F.col("claim_type").alias("fp_tp"), inst_prof)
     return responses.join(classes, ["pm_sk", "cust_id"], "left")
 
 
@@ -157,30 +171,39 @@ def payments_by_insurer(payments: DataFrame) -> DataFrame:
     )
 
 
-def summarize_payments(payments: DataFrame) -> DataFrame:
-    """Each account's charge, total paid, first and last date, and a list of 'insurer -- $amount' by date and id.
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Each account's charge, total paid, and first and last date. These need constant memory for any account."""
+    return (
+        counted_payments(payments)
+        .groupBy(*ACCOUNT)
+        .agg(
+            whole_dollars(F.max("charges")).alias("charges"),
+            whole_dollars(F.sum("trans_amt")).alias("tot_trans_amt"),
+            F.min("trans_date").alias("earliest_cust_trans"),
+            F.max("trans_date").alias("latest_cust_trans"),
+        )
+    )
+
+
+def payment_lists(payments: DataFrame) -> DataFrame:
+    """Each account's ``trans_carrier``, a list of 'insurer -- $amount' by date and id.
 
     Payments are first sorted and joined per day and run of ids. That splits a busy account over many tasks; the last
     step only strings the finished pieces together into the one value that the result asks for.
     """
     item = F.concat_ws("", "insurance_name", F.lit(" -- "), format_dollars(F.col("trans_amt")))
-
-    def joined(*order: Column | str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "items")))["items"], WIDE_SEPARATOR)
-
     pieces = (
         counted_payments(payments)
-        .withColumn("items", item)
         .groupBy(*ACCOUNT, "trans_date", F.expr(f"trans_id div {_IDS_PER_PIECE} AS piece"))
-        .agg(F.max("charges").alias("charges"), F.sum("trans_amt").alias("paid"), joined("trans_id").alias("items"))
-    )
-    return pieces.groupBy(*ACCOUNT).agg(
-        whole_dollars(F.max("charges")).alias("charges"),
-        whole_dollars(F.sum("paid")).alias("tot_trans_amt"),
-        F.min("trans_date").alias("earliest_cust_trans"),
-        F.max("trans_date").alias("latest_cust_trans"),
-        joined(F.isnull("trans_date"), "trans_date", "piece").alias("trans_carrier"),
+        .agg(joined_in_order(item, WIDE_SEPARATOR, "trans_id").alias("items"))
     )
+    whole_list = joined_in_order(F.col("items"), WIDE_SEPARATOR, F.isnull("trans_date"), "trans_date", "piece")
+    return pieces.groupBy(*ACCOUNT).agg(whole_list.alias("trans_carrier"))
+
+
+def summarize_payments(payments: DataFrame) -> DataFrame:
+    """Each account's totals beside its list of payments."""
+    return lookup(payment_totals(payments), payment_lists(payments), ACCOUNT, nulls_match=True)
 
 
 def already_paid(summaries: DataFrame) -> DataFrame:
@@ -201,9 +224,14 @@ def compare_with_payments(summaries: DataFrame, account_totals: DataFrame) -> Da
 
 
 def reconcile(summaries: DataFrame, payments: DataFrame) -> DataFrame:
-    """The remittance report. Payment lists are built only for the accounts that appear in it."""
-    relevant = having(payments, already_paid(summaries).select(*ACCOUNT).distinct(), ACCOUNT)
-    return compare_with_payments(summaries, summarize_payments(relevant).drop("charges")).select(*REPORT_COLUMNS)
+    """The figures of the remittance report, which never depend on an account's list of payments."""
+    return compare_with_payments(summaries, payment_totals(payments).drop("charges")).select(*REPORT_COLUMNS[:-1])
+
+
+def with_payment_lists(figures: DataFrame, payments: DataFrame) -> DataFrame:
+    """The whole remittance report. Lists are built only for the accounts that appear in it."""
+    relevant = having(payments, figures.select(*ACCOUNT).distinct(), ACCOUNT)
+    return lookup(figures, payment_lists(relevant), ACCOUNT)
 
 
 def estimate_accounts(responses: DataFrame) -> DataFrame:

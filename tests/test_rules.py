@@ -151,7 +151,8 @@ def test_every_insurer_is_checked_against_the_whole_accounts_payments(spark):
         for key, insurer, dollars, day, duplicate in postings
     ]
     summaries = remittances.summarize_latest(table(spark, "claim_responses", responses))
-    report = remittances.reconcile(summaries, table(spark, "payments", payments))
+    posted = table(spark, "payments", payments)
+    report = remittances.with_payment_lists(remittances.reconcile(summaries, posted), posted)
     listed = " -- $    -100;  X -- $   1,300"
     assert_same_rows(
         report.select("remit_carrier", "trans_meet_payment", "trans_after_response", "trans_carrier").collect(),
