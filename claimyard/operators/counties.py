@@ -21,10 +21,18 @@ LAYER_SCALES = {"dem": 1, "rep": 4}
 
 def geocode(mandates: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Mandate records with their five-digit code and the gazetteer's best point for 'County, ST', if it has one."""
+    return locate(mandates, best_points(gazetteer))
+
+
+def best_points(gazetteer: DataFrame) -> DataFrame:
+    """(place, lat, lon) of each place's first candidate."""
     candidates = gazetteer.select(F.lower("term").alias("place"), "entry_id", "lat", "lon")
-    located = lookup(
-        mandates.withColumn("place", F.lower(search_text())), keep_first(candidates, ["place"], "entry_id"), ["place"]
-    )
+    return keep_first(candidates, ["place"], "entry_id").drop("entry_id")
+
+
+def locate(mandates: DataFrame, points: DataFrame) -> DataFrame:
+    """Mandate records with their five-digit code and the point of their ``place``, if there is one."""
+    located = lookup(mandates.withColumn("place", place()), points, ["place"])
     return located.select(
         "state",
         F.upper("county").alias("county"),
@@ -33,9 +41,9 @@ def geocode(mandates: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def search_text() -> Column:
-    """A mandate record's county as a gazetteer lists it."""
-    return F.concat(strip(F.col("county")), F.lit(", "), strip(F.col("state")))
+def place() -> Column:
+    """A mandate record's county as a gazetteer lists it, in lower case."""
+    return F.lower(F.concat(strip(F.col("county")), F.lit(", "), strip(F.col("state"))))
 
 
 def vote_shares(votes: DataFrame, first_year: int = ELECTIONS[0]) -> DataFrame:

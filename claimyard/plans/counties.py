@@ -15,17 +15,20 @@ GEOCODED_SCHEMA = (
 
 
 def geocode_once(mandates: DataFrame, gazetteer: DataFrame, stored_dir: str) -> DataFrame:
-    """The geocoded mandates as stored in ``stored_dir``, which the first run fills and later runs reuse.
+    """Geocode the mandates into ``stored_dir`` and return them as stored. Only new places are looked up.
 
-    It holds the CSV datasets ``counties`` and ``unresolved``.
+    Each run adds the ``points`` that it found, and publishes the CSV datasets ``counties`` and ``unresolved``.
     """
-    stored = Store(mandates.sparkSession, stored_dir).version(0)
-    if not stored.published:
-        geocoded = counties.geocode(mandates, gazetteer)
-        with stored:
-            stored.add("counties", geocoded, CSV.write)
-            stored.add("unresolved", geocoded.where("lat IS NULL OR lon IS NULL").select("state", "county"), CSV.write)
-    return CSV.read(stored.spark, stored.path("counties"), GEOCODED_SCHEMA)
+    store = Store(mandates.sparkSession, stored_dir)
+    candidates = counties.best_points(gazetteer)
+    with store.next() as output:
+        known = store.appended("points") if store.paths("points") else candidates.limit(0)
+        wanted = mandates.select(counties.place().alias("place")).subtract(known.select("place"))
+        found = output.save("points", candidates.join(wanted, "place", "left_semi"))
+        geocoded = counties.locate(mandates, known.unionByName(found))
+        output.add("counties", geocoded, CSV.write)
+        output.add("unresolved", geocoded.where("lat IS NULL OR lon IS NULL").select("state", "county"), CSV.write)
+    return CSV.read(output.spark, output.path("counties"), GEOCODED_SCHEMA)
 
 
 def study_mask_trend(votes: DataFrame, geocoded: DataFrame, output_dir: str) -> Output:

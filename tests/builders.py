@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from claimyard.operators.feeds import FeedSpec
 from claimyard.sources.files import FileSystem
-from claimyard.sources.warehouse import SCHEMAS
+from claimyard.sources.warehouse import SCHEMAS, Warehouse
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -63,6 +63,42 @@ def write_warehouse(target: Path, base: Path, more: Mapping[str, list[dict]]) ->
     return str(target)
 
 
+def warehouse_of(spark: SparkSession, target: Path, **tables: list[dict] | pa.Table) -> Warehouse:
+    """A warehouse of the given rows, in which all other tables are empty."""
+    target.mkdir(exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        rows = tables.get(name, [])
+        if isinstance(rows, list):
+            rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+        pq.write_table(rows, target / f"{name}.parquet")
+    return Warehouse(spark, str(target))
+
+
+def a_day_earlier(warehouse: Warehouse, target: Path, name: str) -> Warehouse:
+    """The warehouse when only every other row of one table had arrived."""
+    tables = {other: read_table(warehouse.root, other) for other in SCHEMAS}
+    return warehouse_of(warehouse.spark, target, **{**tables, name: tables[name][::2]})
+
+
+def archived(folder: str, files: Mapping[str, Sequence[str]]) -> list[dict]:
+    """The rows of ``file_lines`` for files given as lists of lines."""
+    return [
+        {"file_name": name, "line_no": number, "folder": folder, "line": line}
+        for name, lines in files.items()
+        for number, line in enumerate(lines, 1)
+    ]
+
+
+def listed(**lists: Mapping[str, str] | Sequence[tuple[str, str]]) -> list[dict]:
+    """The rows of ``lookup_lists`` for lists of terms and values."""
+    entries = [
+        {"list_name": name, "term": term, "value": value}
+        for name, pairs in lists.items()
+        for term, value in (pairs.items() if isinstance(pairs, Mapping) else pairs)
+    ]
+    return [{"entry_id": number, **entry} for number, entry in enumerate(entries)]
+
+
 def archived_files(root: Path | str, folder: str) -> dict[str, list[str]]:
     """The lines, in order, of each archived text file of a folder."""
     files: dict[str, list[str]] = {}

@@ -5,20 +5,22 @@ from __future__ import annotations
 import csv
 
 from claimyard import commands
-from tests.builders import read_table
+from tests.builders import read_table, warehouse_of
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.jobs.reading import written_records
 
 
-def test_county_study_from_csv_reuses_its_geocodes(warehouse, tmp_path):
+def test_county_study_from_csv_reuses_its_geocodes_and_adds_new_counties(spark, warehouse, tmp_path):
     for name in ("county_votes", "county_mandates"):
         table = read_table(warehouse.root, name)
         with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([table.column_names, *[row.values() for row in table.to_pylist()]])
     paths = (tmp_path / "county_votes.csv", tmp_path / "county_mandates.csv", tmp_path / "study")
-    commands.study_counties(warehouse, *paths)
-    paths[1].write_text("no longer readable")
-    output = commands.study_counties(warehouse, *paths)
+    mandates = paths[1].read_bytes()
+    for delivered in (b"".join(mandates.splitlines(keepends=True)[:100]), mandates):
+        paths[1].write_bytes(delivered)
+        commands.study_counties(warehouse, *paths)
+    output = commands.study_counties(warehouse_of(spark, tmp_path / "without a gazetteer"), *paths)
 
     assert_matches_sql(output.read("lines"), "county_mask_trend", warehouse.root)
     plots = {
@@ -31,5 +33,5 @@ def test_county_study_from_csv_reuses_its_geocodes(warehouse, tmp_path):
             [(row["fips"] or None,) for row in written_records(output.path(name), ",")],
             sql_rows(statement, warehouse.root, ["fips"]),
         )
-    unresolved = written_records(tmp_path / "study/geocoded/version=000000/unresolved", ",")
+    unresolved = written_records(tmp_path / "study/geocoded/version=000002/unresolved", ",")
     assert len(unresolved) == sql_rows("geocode_counties", warehouse.root, ["lat"]).count((None,))
