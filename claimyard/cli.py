@@ -6,12 +6,24 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from claimyard import commands
+from claimyard.operators.forms import RemitAddress
 from claimyard.session import build_session, scratch_scope
 from claimyard.sources.store import Store
 from claimyard.sources.warehouse import Warehouse
 
+
+def _place(text: str) -> tuple[str, str]:
+    city, state = text.rsplit(",", 1)
+    return city, state
+
+
+def _remit_address(text: str) -> RemitAddress:
+    return RemitAddress(*text.split(","))
+
+
 _OPTIONS = {
     "warehouse": {"help": "folder with the Parquet tables"},
     "source": {"help": "folder with the input"},
@@ -25,7 +37,14 @@ _OPTIONS = {
     "mandates": {"help": "CSV file or folder with the mask mandates"},
     "url": {"help": "JDBC address of the database"},
     "after_key": {"help": "only the records with a higher key", "type": int},
-    "skip_customers": {"help": "leave out these customer ids", "type": int, "nargs": "+", "default": ()},
+    "skip_customers": {"help": "leave out these customer ids", "type": int, "nargs": "+"},
+    "feed_customer": {"help": "id of the customer who sends the feeds", "type": int},
+    "own_payer": {"help": "the name under which the office itself appears among a claim's payers"},
+    "own_channel": {"help": "the response channel that records the office's own calls, and needs no action"},
+    "remit_to": {"help": "the address that forms must show, as BOX,CITY,ST,ZIP5,ZIP4", "type": _remit_address},
+    "tolerance": {"help": "how far a total may be off to be repaired, as a share of its lines' sum", "type": Decimal},
+    "allowed_places": {"help": "valid places that no directory lists, each as CITY,ST", "type": _place, "nargs": "*"},
+    "buckets": {"help": "into how many parts a new table is divided; a batch reads only those it touches", "type": int},
     "batch_files": {"help": "the most files per batch, so that a large backlog is published in steps", "type": int},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of ending once caught up"},
 }
@@ -42,8 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name != "spark":
-                flag = f"--{parameter.name.replace('_', '-')}"
-                options.add_argument(flag, required=parameter.default is parameter.empty, **_OPTIONS[parameter.name])
+                flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+                options.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[parameter.name])
     return parser
 
 

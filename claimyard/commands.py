@@ -6,14 +6,31 @@ import functools
 import os
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimyard import office
+from claimyard.functions.money import REPAIR_TOLERANCE
+from claimyard.office import FEED_CUSTOMER, OWN_CHANNEL, OWN_PAYER, REMIT_TO
 from claimyard.operators.bills import settled_accounts
+from claimyard.operators.forms import RemitAddress
 from claimyard.operators.records import BackfillScope
-from claimyard.plans import counties, exchange, forms, ingest, outbound, reconcile, records, repair, snapshot, worklogs
+from claimyard.operators.repairs import UNLISTED_PLACES, RepairPolicy
+from claimyard.plans import (
+    counties,
+    daily,
+    exchange,
+    forms,
+    ingest,
+    outbound,
+    reconcile,
+    records,
+    repair,
+    snapshot,
+    worklogs,
+)
 from claimyard.sources.database import Database
 from claimyard.sources.files import read_files
 from claimyard.sources.store import Output, Store
@@ -28,27 +45,36 @@ def _feed_lines(warehouse: Warehouse, folder: str) -> DataFrame:
     return read_lines(warehouse.spark, folder, encoding=LATIN_1)
 
 
-def ingest_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
+def ingest_feeds(
+    warehouse: Warehouse, source: str, output: str, feed_customer: int = FEED_CUSTOMER, own_payer: str = OWN_PAYER
+) -> Output:
     """Turn a folder of account feeds into claim documents."""
-    return ingest.ingest_feed_folder(warehouse.spark, source, office.feed_spec(warehouse), output)
+    spec = office.feed_spec(warehouse, feed_customer, own_payer)
+    return ingest.ingest_feed_folder(warehouse.spark, source, spec, output)
 
 
-def route_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
+def route_feeds(
+    warehouse: Warehouse, source: str, output: str, feed_customer: int = FEED_CUSTOMER, own_payer: str = OWN_PAYER
+) -> Output:
     """Ingest account feeds, and sort the claims by whether their accounts are already known."""
-    return ingest.route_feed(
-        _feed_lines(warehouse, source), office.feed_spec(warehouse), warehouse.table("raw_bills"), output
-    )
+    spec = office.feed_spec(warehouse, feed_customer, own_payer)
+    return ingest.route_feed(_feed_lines(warehouse, source), spec, warehouse.table("raw_bills"), output)
 
 
-def audit_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
+def audit_feeds(
+    warehouse: Warehouse, source: str, output: str, feed_customer: int = FEED_CUSTOMER, own_payer: str = OWN_PAYER
+) -> Output:
     """Ingest account feeds with their service lines, and check the totals."""
-    return ingest.audit_feed_charges(_feed_lines(warehouse, source), office.feed_spec(warehouse), output)
+    spec = office.feed_spec(warehouse, feed_customer, own_payer)
+    return ingest.audit_feed_charges(_feed_lines(warehouse, source), spec, output)
 
 
-def load_feeds(warehouse: Warehouse, source: str, output: str) -> Output:
+def load_feeds(
+    warehouse: Warehouse, source: str, output: str, feed_customer: int = FEED_CUSTOMER, own_payer: str = OWN_PAYER
+) -> Output:
     """Fold the feed files that are not loaded yet into the table of current claims."""
-    table = ingest.claims_table(warehouse.spark, output)
-    return ingest.load_feed_folder(source, office.feed_spec(warehouse), table)
+    spec = office.feed_spec(warehouse, feed_customer, own_payer)
+    return ingest.load_feed_folder(source, spec, ingest.claims_table(warehouse.spark, output))
 
 
 def stage_bills(warehouse: Warehouse, run_date: date, output: str) -> Output:
@@ -63,17 +89,36 @@ def list_pending(warehouse: Warehouse, run_date: date, output: str) -> Output:
     return repair.write_worklist(warehouse.table("raw_bills"), warehouse.lists, run_date, output)
 
 
-def repair_bills(warehouse: Warehouse, run_date: date, output: str) -> Output:
+def repair_bills(
+    warehouse: Warehouse,
+    run_date: date,
+    output: str,
+    tolerance: Decimal = REPAIR_TOLERANCE,
+    allowed_places: Sequence[tuple[str, str]] = UNLISTED_PLACES,
+) -> Output:
     """Repair the facility names, cities, totals and ZIPs of held bills."""
     bills, customers = warehouse.table("raw_bills"), warehouse.table("customers")
-    return repair.repair_bills(bills, customers, office.directories(warehouse), run_date, output)
+    policy = RepairPolicy(tolerance, allowed_places)
+    return repair.repair_bills(bills, customers, office.directories(warehouse), run_date, output, policy)
+
+
+def run_pending(
+    warehouse: Warehouse,
+    run_date: date,
+    output: str,
+    tolerance: Decimal = REPAIR_TOLERANCE,
+    allowed_places: Sequence[tuple[str, str]] = UNLISTED_PLACES,
+) -> Output:
+    """The day's run on the stored bill queues: take in new bills, repair held ones, and accept released batches."""
+    table, policy = daily.queues_table(warehouse.spark, output), RepairPolicy(tolerance, allowed_places)
+    bills, directories = warehouse.table("raw_bills"), office.directories(warehouse).stored()
+    return daily.pending_run(bills, directories, run_date, table, policy)
 
 
 def merge_repairs(warehouse: Warehouse, source: str, output: str) -> Output:
     """Merge the newest run in the output folder of repair-bills into the stored bills."""
-    table = repair.bills_table(warehouse.spark, output)
-    table.create(warehouse.table("raw_bills"))
-    return repair.merge_repairs(Store(warehouse.spark, source).current().read("staging"), table)
+    staging = Store(warehouse.spark, source).current().read("staging")
+    return repair.merge_repairs(staging, warehouse.table("raw_bills"), repair.bills_table(warehouse.spark, output))
 
 
 def release_city_fixes(warehouse: Warehouse, run_date: date, output: str) -> Output:
@@ -84,27 +129,37 @@ def release_city_fixes(warehouse: Warehouse, run_date: date, output: str) -> Out
 
 def load_released(warehouse: Warehouse, source: str, output: str) -> Output:
     """Accept the bills exported by the newest run in the output folder of release-city-fixes."""
-    table = repair.bills_table(warehouse.spark, output)
-    table.create(warehouse.table("raw_bills"))
-    return repair.load_released(Store(warehouse.spark, source).current().path("export"), table)
+    export = Store(warehouse.spark, source).current().path("keyed_export")
+    return repair.load_released(export, warehouse.table("raw_bills"), repair.bills_table(warehouse.spark, output))
 
 
 def reconcile_remittances(
-    warehouse: Warehouse, output: str, customer: int | None = None, by_insurer: bool = False
+    warehouse: Warehouse,
+    output: str,
+    customer: int | None = None,
+    by_insurer: bool = False,
+    own_channel: str = OWN_CHANNEL,
 ) -> Output:
     """Check 'already paid' responses against the posted payments."""
     tables = map(warehouse.table, ("claim_responses", "payments", "pre_billing", "customers"))
-    return reconcile.reconcile_remittances(*tables, office.response_rules(warehouse), output, customer, by_insurer)
+    rules = office.response_rules(warehouse, own_channel)
+    return reconcile.reconcile_remittances(*tables, rules, output, customer, by_insurer)
 
 
 def backfill_descriptions(
     warehouse: Warehouse, output: str, after_key: int | None = None, skip_customers: Sequence[int] = ()
 ) -> Output:
     """Add the missing diagnosis descriptions to the stored billing records."""
-    table = records.records_table(warehouse.spark, output)
-    table.create(warehouse.table("pre_billing"))
+    table, dictionary = records.records_table(warehouse.spark, output), warehouse.lists.entries("diagnosis")
     scope = BackfillScope(after_key, skip_customers)
-    return records.backfill_descriptions(table, warehouse.lists.entries("diagnosis"), scope)
+    return records.backfill_descriptions(warehouse.table("pre_billing"), table, dictionary, scope)
+
+
+def run_billing(warehouse: Warehouse, logs: str, output: str) -> Output:
+    """The day's run on the stored billing records: answer the logs, correct and complete, and dump what is ready."""
+    lines, table = read_logs(warehouse.spark, logs), records.records_table(warehouse.spark, output)
+    directory = office.postal_index(warehouse)
+    return daily.billing_run(warehouse.table("pre_billing"), lines, directory, warehouse.lists, table)
 
 
 def apply_log_changes(warehouse: Warehouse, logs: str, output: str) -> Output:
@@ -152,9 +207,9 @@ def send_claims(spark: SparkSession, source: str, logs: str, run_date: date, out
     return outbound.daily_run(spark, *readers, run_date, output)
 
 
-def verify_forms(spark: SparkSession, source: str, output: str) -> Output:
-    """Verify and route a folder of tax forms, given as their recognised text."""
-    return forms.route_forms(read_lines(spark, source), office.REMIT_TO, output)
+def verify_forms(spark: SparkSession, source: str, output: str, remit_to: RemitAddress = REMIT_TO) -> Output:
+    """Verify a folder of tax forms, given as their recognised text, and file each in the folder for its result."""
+    return forms.route_forms(read_lines(spark, source), remit_to, output)
 
 
 def export_bills(warehouse: Warehouse, output: str, customer: int | None = None) -> Output:
@@ -183,6 +238,12 @@ def find_config_drift(warehouse: Warehouse, source: str, output: str) -> Output:
     return exchange.find_config_drift(read_files(warehouse.spark, source), warehouse.table("customers"), output)
 
 
+def load_workbooks(warehouse: Warehouse, source: str, output: str) -> Output:
+    """Update the customers' stored rules from a folder of configuration workbooks."""
+    table = exchange.customers_table(warehouse.spark, output)
+    return exchange.load_workbooks(read_files(warehouse.spark, source), warehouse.table("customers"), table)
+
+
 def study_counties(warehouse: Warehouse, votes: str, mandates: str, output: str) -> Output:
     """Relate counties' mask coverage to their vote margins."""
     return counties.study_csv_files(warehouse.spark, votes, mandates, warehouse.lists.entries("gazetteer"), output)
@@ -196,11 +257,17 @@ def snapshot_database(spark: SparkSession, url: str, output: str) -> Output:
 
 
 def stream_feeds(
-    warehouse: Warehouse, source: str, output: str, every: str | None = None, batch_files: int | None = None
+    warehouse: Warehouse,
+    source: str,
+    output: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+    feed_customer: int = FEED_CUSTOMER,
+    own_payer: str = OWN_PAYER,
 ) -> Store:
     """Ingest account feeds as they land."""
     lines = stream_lines(warehouse.spark, source, LATIN_1, batch_files)
-    return file_streams.ingest_feeds(lines, office.feed_spec(warehouse), output, every)
+    return file_streams.ingest_feeds(lines, office.feed_spec(warehouse, feed_customer, own_payer), output, every)
 
 
 def stream_claims(
@@ -220,19 +287,30 @@ def stream_logs(
 
 
 def stream_forms(
-    spark: SparkSession, source: str, output: str, every: str | None = None, batch_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+    remit_to: RemitAddress = REMIT_TO,
 ) -> Store:
     """Verify and route the texts of tax forms as they land."""
-    lines = stream_lines(spark, source, files_per_batch=batch_files)
-    return file_streams.route_forms(lines, office.REMIT_TO, output, every)
+    return file_streams.route_forms(stream_lines(spark, source, files_per_batch=batch_files), remit_to, output, every)
 
 
 def stream_repairs(
-    warehouse: Warehouse, run_date: date, output: str, every: str | None = None, batch_files: int | None = None
+    warehouse: Warehouse,
+    run_date: date,
+    output: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+    tolerance: Decimal = REPAIR_TOLERANCE,
+    allowed_places: Sequence[tuple[str, str]] = UNLISTED_PLACES,
 ) -> Store:
     """Repair held bills as they arrive in the warehouse."""
     bills, settled = warehouse.stream("raw_bills", batch_files), settled_accounts(warehouse.table("raw_bills"))
-    return bill_streams.repair_bills(bills, settled, office.directories(warehouse), run_date, output, every).store
+    directories, policy = office.directories(warehouse), RepairPolicy(tolerance, allowed_places)
+    return bill_streams.repair_bills(bills, settled, directories, run_date, output, every, policy).store
 
 
 def stream_notices(
@@ -251,16 +329,27 @@ def stream_descriptions(
 
 
 def stream_statuses(
-    warehouse: Warehouse, output: str, every: str | None = None, batch_files: int | None = None
+    warehouse: Warehouse,
+    output: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+    own_channel: str = OWN_CHANNEL,
+    buckets: int = remittance_streams.BUCKETS,
 ) -> Store:
     """Keep each account and insurer's latest actionable status."""
-    responses, rules = warehouse.stream("claim_responses", batch_files), office.response_rules(warehouse)
-    return remittance_streams.track_latest_responses(responses, rules, output, every).store
+    responses, rules = warehouse.stream("claim_responses", batch_files), office.response_rules(warehouse, own_channel)
+    return remittance_streams.track_latest_responses(responses, rules, output, every, buckets).store
 
 
 def stream_remittances(
-    warehouse: Warehouse, output: str, every: str | None = None, batch_files: int | None = None
+    warehouse: Warehouse,
+    output: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+    own_channel: str = OWN_CHANNEL,
+    buckets: int = remittance_streams.BUCKETS,
 ) -> Store:
     """Keep the remittance reconciliation current."""
     streams = [warehouse.stream(name, batch_files) for name in ("claim_responses", "payments")]
-    return remittance_streams.track_remittances(*streams, office.response_rules(warehouse), output, every).store
+    rules = office.response_rules(warehouse, own_channel)
+    return remittance_streams.track_remittances(*streams, rules, output, every, buckets).store

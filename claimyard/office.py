@@ -1,4 +1,4 @@
-"""The particulars of the billing office. Operators and jobs take them as arguments; queries and commands pass these."""
+"""The particulars of the billing office: what the named queries use, and the defaults of the commands' options."""
 
 from __future__ import annotations
 
@@ -22,14 +22,14 @@ REMIT_TO = RemitAddress(box="550123", city="VELMORA", state="GA", zip5="00714",
 OWN_CHANNEL = "OUTBOUND_CALL"
 
 
-def feed_spec(warehouse: Warehouse) -> FeedSpec:
+def feed_spec(warehouse: Warehouse, customer: int = FEED_CUSTOMER, own_payer: str = OWN_PAYER) -> FeedSpec:
     """The agreement on the account feed."""
-    return FeedSpec.from_lists(warehouse.lists, FEED_CUSTOMER, OWN_PAYER)
+    return FeedSpec.from_lists(warehouse.lists, customer, own_payer)
 
 
-def response_rules(warehouse: Warehouse) -> ResponseRules:
+def response_rules(warehouse: Warehouse, own_channel: str = OWN_CHANNEL) -> ResponseRules:
     """The payer responses that call for action."""
-    return ResponseRules.from_lists(warehouse.lists, OWN_CHANNEL)
+    return ResponseRules.from_lists(warehouse.lists, own_channel)
 
 
 def postal_index(warehouse: Warehouse) -> PostalIndex:

@@ -42,6 +42,11 @@ def readable_rows(sheets: DataFrame) -> DataFrame:
     return sheets.where("problem IS NULL").drop("problem")
 
 
+def unreadable_files(sheets: DataFrame) -> DataFrame:
+    """(file_name, reason, byte_count) of the workbooks that could not be read."""
+    return sheets.where("problem IS NOT NULL").select("file_name", "problem.*")
+
+
 def stored_rules(customers: DataFrame) -> DataFrame:
     """The customers' stored rules as text, with '' for null."""
     return _as_text(customers.select("cust_id", F.inline("return_config")))

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.codes import normalize_codes
-from claimyard.functions.documents import parse_document, patch_document
+from claimyard.functions.documents import merge_patches, parse_document, patch_document
 from claimyard.functions.expressions import is_true, map_of
 from claimyard.functions.names import Abbreviations, abbreviate_name, clean_company_name
-from claimyard.functions.text import or_empty, remove
+from claimyard.functions.text import joined_in_order, or_empty, remove
 from claimyard.operators.documents import with_computed, with_document, with_fields
-from claimyard.operators.joins import lookup
+from claimyard.operators.joins import having, lookup
 from claimyard.operators.ranking import keep_first
 from claimyard.partitioning import spread
 
@@ -53,19 +53,15 @@ def describe(waiting: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     One known code is enough for 'updated'; with none the outcome is 'unknown' and the description is null.
     """
-
-    def joined(order: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "items")))["items"], "@")
-
     item = F.upper(remove(F.concat_ws("|", "term", "value"), "'"))
     entries = dictionary.select(F.col("term").alias("code"), "entry_id", item.alias("items"))
-    texts = entries.groupBy("code").agg(joined("entry_id").alias("items"))
+    texts = entries.groupBy("code").agg(joined_in_order(F.col("items"), "@", "entry_id").alias("items"))
     any_known = F.count("items") > 0
     return (
         lookup(_one_row_per_code(waiting), texts, ["code"])
         .groupBy("pm_sk", "codes")
         .agg(
-            F.when(any_known, joined("code")).alias("dx_code_desc"),
+            F.when(any_known, joined_in_order(F.col("items"), "@", "code")).alias("dx_code_desc"),
             F.when(any_known, "updated").otherwise("unknown").alias("outcome"),
         )
     )
@@ -143,3 +139,43 @@ def apply_corrections(records: DataFrame, patches: DataFrame) -> DataFrame:
         "fields_patched": F.zeroifnull(F.array_size(F.map_keys(patch))),
     }
     return guarded.withColumns(patched).drop("patch")
+
+
+def unapplied_corrections(corrections: DataFrame, records: DataFrame) -> DataFrame:
+    """The corrections that find no open, readable record, with its ``status`` and the ``reason``."""
+    corrected = having(records, corrections.select("pm_sk").distinct(), ["pm_sk"])
+    unreadable = parse_document(F.col("content")).isNull()
+    reason = F.when(~is_true(_is_open()), "not_open").when(unreadable, "unreadable").otherwise("applied")
+    judged = lookup(corrections, corrected.select("pm_sk", "status", reason.alias("reason")), ["pm_sk"])
+    return judged.fillna({"reason": "no_record"}).where("reason != 'applied'")
+
+
+def review_open_records(records: DataFrame, patches: DataFrame, described: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The open records with their corrections and descriptions, whether that ``changed`` them, and their ``outcome``.
+
+    That is 'unreadable', 'unresolved' if their pm_sk is ``flagged``, 'no_description' if none of their codes is known,
+    or 'ready'. Fields that already have their new value are left alone, so a second review changes nothing.
+    """
+    descriptions = description_patches(described).toDF("pm_sk", "backfill", "description")
+    joined = (
+        records.where(_is_open())
+        .join(patches, "pm_sk", "left")
+        .join(descriptions, "pm_sk", "left")
+        .join(flagged.distinct().withColumn("flagged", F.lit(True)), "pm_sk", "left")
+    )
+    document = F.col("document")
+    wanted = F.when(document.isNotNull(), merge_patches(F.col("patch"), F.col("description")))
+    effect = F.map_filter(wanted, lambda key, value: ~value.eqNullSafe(document[key]))
+    outcome = (
+        F.when(document.isNull(), "unreadable")
+        .when(F.col("flagged"), "unresolved")
+        .when(F.col("backfill") == "unknown", "no_description")
+        .otherwise("ready")
+    )
+    parsed = with_computed(joined, "document", parse_document(F.col("content")))
+    columns = {
+        "content": patch_document(F.col("content"), F.col("effect")),
+        "changed": is_true(F.size("effect") > 0),
+        "outcome": outcome,
+    }
+    return with_computed(parsed, "effect", effect).withColumns(columns).select(*records.columns, "changed", "outcome")

@@ -30,7 +30,7 @@ from claimyard.sources.lists import LookupLists
 # The length from which a name line is a request: the key, the separator and a name at the limit of a claim.
 _NAME_LINE_LENGTH = 39
 
-_RESOLUTION = ("file_name", "line_no", "kind", "pm_sk", "proposal", "change_line")
+_RESOLUTION = ("file_name", "line_no", "kind", "pm_sk", "proposal", "change_line", "first_asked")
 _COUNTS = ("names_changed", "names_remaining", "zips_changed", "zips_remaining")
 
 # The document field that each kind of note corrects, and the pattern that captures the new value.
@@ -61,23 +61,28 @@ def propose_names(logs: DataFrame, rules: Abbreviations) -> DataFrame:
     proposed = logs.where(wanted).withColumn("proposal", abbreviate_name(name, rules)["short_name"])
     change_line = F.concat(strip(line), F.lit(" (changed to "), "proposal", F.lit(")"))
     columns = {"kind": F.lit("name"), "pm_sk": _record_key(line), "change_line": change_line}
-    return proposed.withColumns(columns).select(*_RESOLUTION)
+    return proposed.withColumns({**columns, "first_asked": F.col("line_no")}).select(*_RESOLUTION)
 
 
 def propose_zips(logs: DataFrame, directory: PostalIndex, suffixes: Sequence[str] | None = None) -> DataFrame:
     """The ``zip5`` for the last open request of each key in each log; a miss leaves the ``change_line`` without a note.
 
-    With ``suffixes`` a missed address is tried again without whatever follows its street suffix.
+    ``first_asked`` is the line of the key's first request. With ``suffixes`` a missed address is tried again without
+    whatever follows its street suffix.
     """
     key, address = (strip(F.split_part(F.col("line"), F.lit("|"), F.lit(place))) for place in (1, 2))
     requests = logs.where(_is_zip_request(F.col("line"))).select(
         "file_name", key.alias("request_key"), "line_no", address.alias("address")
     )
-    last_requests = keep_last(requests, ["file_name", "request_key"], "line_no")
+    last_requests = requests.groupBy("file_name", "request_key").agg(
+        F.max("line_no").alias("line_no"),
+        F.max_by("address", "line_no").alias("address"),
+        F.min("line_no").alias("first_asked"),
+    )
     resolved = resolve_addresses(last_requests, split_address(F.col("address")), directory, suffixes)
     note = F.concat(F.lit("(to add zip "), "postal.zip5", F.lit(")"))
     change_line = F.concat_ws("", "request_key", F.lit("|"), "address", F.lit(" "), note)
-    return resolved.select(*requests.columns, "postal.zip5", change_line.alias("change_line"))
+    return resolved.select(*requests.columns, "postal.zip5", change_line.alias("change_line"), "first_asked")
 
 
 def resolve_requests(logs: DataFrame, directory: PostalIndex, lists: LookupLists) -> DataFrame:
@@ -108,16 +113,29 @@ def _per_log(logs: DataFrame, answers: DataFrame, conditions: dict[str, Column])
 
 
 def change_logs(resolutions: DataFrame, counts: DataFrame) -> DataFrame:
-    """The lines of every log's change log by ``section``: names, ZIPs, then the counts."""
+    """The lines of every log's change log by ``section``: names and ZIPs as first asked, then the counts."""
     section = F.when(F.col("kind") == "name", 1).otherwise(2)
-    answers = resolutions.select("file_name", section.alias("section"), "line_no", F.col("change_line").alias("line"))
-    return answers.unionByName(count_lines(counts))
+    columns = {"section": section, "line_no": F.col("first_asked"), "line": F.col("change_line")}
+    return resolutions.select("file_name", *named(columns)).unionByName(count_lines(counts))
 
 
 def count_lines(counts: DataFrame) -> DataFrame:
-    """The last line of every log's change log."""
-    line = F.format_string("names changed %d, remaining %d; zips changed %d, remaining %d", *_COUNTS)
-    return counts.select("file_name", *named({"section": F.lit(3), "line_no": F.lit(1), "line": line}))
+    """The last lines of every log's change log: an empty one, and the counts for each kind of request."""
+    tallies = [
+        F.format_string(f"{kind} changed %d, {kind} remaining %d", f"{kind}s_changed", f"{kind}s_remaining")
+        for kind in ("name", "zip")
+    ]
+    lines = F.posexplode(F.array(F.lit(""), *tallies)).alias("line_no", "line")
+    return counts.select("file_name", F.lit(3).alias("section"), lines)
+
+
+def answered_logs(logs: DataFrame, change_log_lines: DataFrame) -> DataFrame:
+    """Each log without its ZIP requests, followed by its change log. ``line_no`` becomes a pair that sorts so."""
+
+    def as_part(lines: DataFrame, part: int) -> DataFrame:
+        return lines.withColumn("line_no", F.struct(F.lit(part).alias("part"), "line_no"))
+
+    return as_part(logs.where(~_is_zip_request(F.col("line"))), 1).unionByName(as_part(change_log_lines, 2))
 
 
 def annotate_zips(logs: DataFrame, directory: PostalIndex, suffixes: Sequence[str]) -> DataFrame:
@@ -126,16 +144,28 @@ def annotate_zips(logs: DataFrame, directory: PostalIndex, suffixes: Sequence[st
     return logs.where(~_is_zip_request(F.col("line"))).unionByName(answers)
 
 
-def open_issues(logs: DataFrame) -> DataFrame:
-    """(reason, vx_pm_sk) for every line that reports an issue which nobody has resolved."""
-    line = F.col("line")
+def _open_issue(line: Column) -> Column:
     unanswered = ~line.contains("to change") & ~line.contains("to add")
-    reason = (
+    return (
         F.when(line.rlike(r"\AI\d{7}\|") & unanswered, "no found insured zip")
         .when(line.rlike(r"\A\d{7}\s:\sno\sdx_code_desc"), "no dx_code_desc (full)")
         .when(line.rlike(r"\A\d{7}:\s[\p{L}0-9_]"), "other issues")
     )
-    return logs.select(reason.alias("reason"), _record_key(line).alias("vx_pm_sk")).where("reason IS NOT NULL")
+
+
+def _has_note(line: Column) -> Column:
+    return line.contains("(changed to ") | line.contains("(to add zip ")
+
+
+def notable(logs: DataFrame) -> DataFrame:
+    """The lines that may flag or correct a record."""
+    return logs.where(_has_note(F.col("line")) | _open_issue(F.col("line")).isNotNull())
+
+
+def open_issues(logs: DataFrame) -> DataFrame:
+    """(reason, vx_pm_sk) for every line that reports an issue which nobody has resolved."""
+    issues = {"reason": _open_issue(F.col("line")), "vx_pm_sk": _record_key(F.col("line"))}
+    return logs.select(*named(issues)).where("reason IS NOT NULL")
 
 
 def flagged_keys(logs: DataFrame) -> DataFrame:
@@ -158,16 +188,28 @@ def removal_counts(logs: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def noted_patches(logs: DataFrame) -> DataFrame:
-    """(pm_sk, patch): the corrections noted for each record. Per field, the last line of the newest log wins."""
+def noted_corrections(logs: DataFrame) -> DataFrame:
+    """(file_name, line_no, pm_sk, field, new_value) for every line that notes a correction."""
     line = F.col("line")
-    values = {key: F.when(line.rlike(form), F.regexp_extract(line, form, 1)) for key, form in _NOTED_CHANGES.items()}
-    notes = (
-        logs.where(line.contains("(changed to ") | line.contains("(to add zip "))
-        .withColumn("line", strip(line))
-        .select("file_name", "line_no", _record_key(line).try_cast("bigint").alias("pm_sk"), *named(values))
-    )
-    recency = F.struct("file_name", "line_no")
-    latest = [part for key in values for part in (F.lit(key), F.max_by(key, F.when(F.isnotnull(key), recency)))]
-    patch = F.map_filter(F.create_map(*latest), lambda _, value: value.isNotNull())
-    return notes.groupBy("pm_sk").agg(patch.alias("patch")).where(F.size("patch") > 0)
+
+    def reading(field: str, form: str) -> Column:
+        parts = {"field": F.lit(field), "new_value": F.regexp_extract(line, form, 1)}
+        return F.when(line.rlike(form), F.struct(*named(parts)))
+
+    readings = [reading(field, form) for field, form in _NOTED_CHANGES.items()]
+    notes = logs.where(_has_note(line)).withColumn("line", strip(line))
+    key = _record_key(line).try_cast("bigint").alias("pm_sk")
+    return notes.select("file_name", "line_no", key, F.inline(F.array_compact(F.array(*readings))))
+
+
+def without_overlong_names(corrections: DataFrame) -> DataFrame:
+    """Leave out the names in square brackets, which could not be made short enough and wait for staff."""
+    value = F.col("new_value")
+    return corrections.where(~(value.startswith("[") & value.endswith("]")))
+
+
+def latest_patches(corrections: DataFrame) -> DataFrame:
+    """(pm_sk, patch) for each corrected record. Per field, the last line of the newest log wins."""
+    latest = keep_last(corrections, ["pm_sk", "field"], F.struct("file_name", "line_no"))
+    entries = F.sort_array(F.collect_list(F.struct("field", "new_value")))
+    return latest.groupBy("pm_sk").agg(F.map_from_entries(entries).alias("patch"))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimyard.operators import exchange
+from claimyard.operators import exchange, return_rules
 from claimyard.operators.exchange import RETURN_RULE
 from claimyard.operators.ranking import first_per_group
 from claimyard.partitioning import in_ranges
 from claimyard.sources.delimited import PIPES, WINDOWS_PIPES
+from claimyard.sources.keyed import KeyedTable
 from claimyard.sources.store import Output, Store
 from claimyard.sources.textfiles import CRLF, write_files
 
@@ -58,7 +59,7 @@ def convert_line_endings(lines: DataFrame, output_dir: str) -> Output:
 
 def _add_sheets(output: Output, workbooks: DataFrame) -> DataFrame:
     sheets = output.save("sheets", exchange.workbook_rules(workbooks))
-    output.add("unreadable", sheets.where("problem IS NOT NULL").select("file_name", "problem"))
+    output.add("unreadable", exchange.unreadable_files(sheets))
     return exchange.readable_rows(sheets)
 
 
@@ -78,3 +79,27 @@ def find_config_drift(workbooks: DataFrame, customers: DataFrame, output_dir: st
         converted = PIPES.read(output.spark, output.path("text"), rules.schema)
         output.add("differences", exchange.rule_drift(converted, customers))
     return output
+
+
+def customers_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored copy of the customers that ``load_workbooks`` updates, with the ``source_file`` of their rules."""
+    return KeyedTable(Store(spark, table_dir), "customers", ["cust_id"])
+
+
+def load_workbooks(workbooks: DataFrame, customers: DataFrame, table: KeyedTable) -> Output:
+    """Replace each customer's stored rules by the valid rows of its newest readable workbook.
+
+    An older workbook that arrives later changes nothing. Also publishes the ``unreadable`` files, the invalid rows as
+    ``quarantine``, and in ``rule_changes`` how many rules each customer gained and lost.
+    """
+    source = customers.withColumn("source_file", F.lit(None).cast("string"))
+    with table.store.next() as output:
+        rows, stored = _add_sheets(output, workbooks), table.including(source)
+        readable = workbooks.join(exchange.unreadable_files(output.read("sheets")), "file_name", "left_anti")
+        newest = output.save("newest", return_rules.newest_workbooks(readable, stored))
+        rules, valid = rows.join(newest, "file_name", "left_semi"), return_rules.is_valid_rule()
+        output.add("quarantine", rules.where(~valid))
+        loaded = output.save("loaded", return_rules.with_loaded_rules(stored, newest, rules.where(valid)))
+        table.take_in(output, source, loaded.select(*source.columns))
+        output.add("rule_changes", loaded.select("cust_id", "source_file", "added", "removed"))
+    return output

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimyard.operators import forms
 from claimyard.operators.forms import ROUTED_STATUSES, RemitAddress
+from claimyard.sources.named_files import write_named_files
 from claimyard.sources.store import Output, Store
 
 
@@ -18,8 +19,8 @@ def route_forms(lines: DataFrame, remit_to: RemitAddress, output_dir: str) -> Ou
 
 
 def add_routed_forms(output: Output, lines: DataFrame, remit_to: RemitAddress) -> DataFrame:
-    """Add and return the ``verdicts``. The text of passing forms goes to ``verified`` or ``verified_addr``."""
+    """Add and return the ``verdicts``. Each passing form becomes a text file in ``forms/<its status>``."""
     verdicts = output.save("verdicts", forms.verify_forms(lines, remit_to))
-    for status in ROUTED_STATUSES:
-        output.add(status, lines.join(verdicts.where(F.col("status") == status), "file_name", "left_semi"))
+    routes = verdicts.where(F.col("status").isin(*ROUTED_STATUSES)).selectExpr("file_name", "status AS folder")
+    output.add("forms", lines.join(routes, "file_name"), write_named_files)
     return verdicts

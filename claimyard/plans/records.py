@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimyard.operators import records as billing
 from claimyard.operators.documents import apply_patches
 from claimyard.operators.records import BackfillScope
-from claimyard.operators.worklogs import noted_patches
+from claimyard.operators.worklogs import latest_patches, noted_corrections
 from claimyard.sources.keyed import OUTBOX, KeyedTable, new_notices
 from claimyard.sources.store import Output, Store
 
@@ -17,17 +17,19 @@ def records_table(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(Store(spark, table_dir), "records", ["pm_sk"])
 
 
-def backfill_descriptions(table: KeyedTable, dictionary: DataFrame, scope: BackfillScope = BackfillScope()) -> Output:
-    """Add the missing diagnosis descriptions to the stored records, all of them or none.
+def backfill_descriptions(
+    source: DataFrame, table: KeyedTable, dictionary: DataFrame, scope: BackfillScope = BackfillScope()
+) -> Output:
+    """Take in the ``source`` records that are not stored yet, and add the missing diagnosis descriptions, all or none.
 
     Also publishes each waiting record's ``outcomes``, their ``counts``, and an ``outbox`` if there are records with
     only unknown codes that have not been reported before.
     """
     with table.store.next() as output:
-        records = table.read()
+        records = table.including(source)
         described = output.save("outcomes", billing.describe(billing.awaiting_description(records, scope), dictionary))
         patches = billing.description_patches(described.where("outcome = 'updated'")).drop("outcome")
-        table.upsert(output, apply_patches(records, patches, "pm_sk"))
+        table.take_in(output, source, output.save("described", apply_patches(records, patches, "pm_sk")))
         output.add("counts", described.selectExpr("count(dx_code_desc) AS updated", "count(*) AS waiting"))
         notices = new_notices(table.store, billing.unknown_code_notices(described))
         if not notices.isEmpty():
@@ -38,13 +40,14 @@ def backfill_descriptions(table: KeyedTable, dictionary: DataFrame, scope: Backf
 def apply_log_changes(records: DataFrame, logs: DataFrame, output_dir: str) -> Output:
     """Merge the name and ZIP corrections noted in the work logs into the billing records.
 
-    Publishes all ``records``, the ``patches``, those ``not_applied`` for want of an open, readable record, and
+    Publishes all ``records``, the ``corrections``, those ``not_applied`` for want of an open, readable record, and
     ``counts``.
     """
     with Store(records.sparkSession, output_dir).next() as output:
-        patches = output.save("patches", noted_patches(logs))
-        affected = output.save("records", billing.apply_corrections(records, patches)).where("fields_patched > 0")
-        output.add("not_applied", patches.join(affected, "pm_sk", "left_anti"))
+        corrections = output.save("corrections", noted_corrections(logs))
+        output.add("not_applied", billing.unapplied_corrections(corrections, records))
+        merged = output.save("records", billing.apply_corrections(records, latest_patches(corrections)))
+        affected = merged.where("fields_patched > 0")
         output.add(
             "counts", affected.selectExpr("count(*) AS affected_records", "zeroifnull(sum(fields_patched)) AS fields")
         )

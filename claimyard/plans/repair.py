@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimyard.functions.documents import on_one_line
 from claimyard.operators import bills as queues
 from claimyard.operators import releases, repair_reports, repairs
 from claimyard.operators.addresses import PostalIndex
 from claimyard.operators.documents import apply_patches
 from claimyard.operators.joins import lookup
-from claimyard.operators.repairs import REPAIRED_FIELDS, Directories
+from claimyard.operators.repairs import REPAIRED_FIELDS, Directories, RepairPolicy
 from claimyard.session import materialize
 from claimyard.sources.keyed import OUTBOX, KeyedTable, new_notices
 from claimyard.sources.lists import LookupLists
@@ -41,7 +43,12 @@ def write_worklist(bills: DataFrame, lists: LookupLists, run_date: datetime.date
 
 
 def repair_bills(
-    bills: DataFrame, customers: DataFrame, directories: Directories, run_date: datetime.date, output_dir: str
+    bills: DataFrame,
+    customers: DataFrame,
+    directories: Directories,
+    run_date: datetime.date,
+    output_dir: str,
+    policy: RepairPolicy = RepairPolicy(),
 ) -> Output:
     """Repair facility names, cities, totals and ZIPs on a staged copy of the held bills.
 
@@ -50,7 +57,7 @@ def repair_bills(
     """
     staged = repairs.staged_inputs(bills, run_date, directories.lists)
     with Store(bills.sparkSession, output_dir).next() as output:
-        decided = output.save("decisions", repairs.repair_all(staged, directories))
+        decided = output.save("decisions", repairs.repair_all(staged, directories, policy))
         output.add("staging", queues.with_customer(staging_rows(bills, decided), customers))
         output.add("changes", repair_reports.change_record(decided))
         output.add("facility_map", repair_reports.facility_map(decided))
@@ -80,28 +87,47 @@ def release_city_fixes(
 ) -> Output:
     """Correct wrong cities, and export each customer's batch if every bill in it is fixed and professional.
 
-    Publishes ``staging``, ``batches`` (the counts behind each decision), ``export`` (JSON lines under the run date and
-    customer) and an ``outbox`` notice for each released batch that has none for that day yet.
+    Publishes ``staging``, ``batches`` (the counts behind each decision), the ``export`` of ``add_export``, the same
+    documents with their bills' ids as ``keyed_export``, and an ``outbox`` notice for each released batch that has none
+    for that day yet.
     """
     store = Store(bills.sparkSession, output_dir)
     staged = repairs.staged_inputs(bills, run_date).drop("line_sum")
     with store.next() as output:
         fixes = output.save("decisions", releases.fix_bad_cities(staged, directory))
-        batches = releases.release_batches(fixes)
-        output.add("batches", batches)
+        batches = output.save("batches", releases.release_batches(fixes))
         output.add(OUTBOX, new_notices(store, releases.release_notices(batches, run_date)))
         gated = lookup(fixes, batches.select("cust_id", "released"), ["cust_id"], nulls_match=True)
         corrected = staging_rows(bills, gated, "city_fixed", "released")
         staging = output.save("staging", queues.with_customer(corrected, customers))
-        output.add("export", staging.where("released").withColumn("run_date", F.lit(run_date)), _write_export)
+        add_export(output, staging.where("released"), run_date)
+        output.add("keyed_export", staging.where("released"), _write_keyed_export)
     return output
 
 
-def _write_export(released: DataFrame, path: str) -> None:
+def export_of(run_date: datetime.date) -> str:
+    """The dataset that holds a day's released documents. Every run makes it, even if it releases nothing."""
+    return f"export/run_date={run_date}"
+
+
+def add_export(output: Output, released: DataFrame, run_date: datetime.date) -> None:
+    """Add the released bills as plain claim documents, one to a line as in any dump, in a folder per customer."""
+    documents = released.select("cust_id", on_one_line(F.col("content")).alias("content")).hint("rebalance", "cust_id")
+    output.add(export_of(run_date), documents, functools.partial(write_json_lines, folder_by=["cust_id"]))
+
+
+def read_export(output: Output, run_date: datetime.date) -> DataFrame:
+    """(cust_id, content) of each line of a day's export; the customer is that of the line's folder."""
+    lines = output.spark.read.text(output.path(export_of(run_date)), recursiveFileLookup=True)
+    customer = F.regexp_extract("_metadata.file_path", r"/cust_id=([^/]*)/[^/]*\z", 1).try_cast("bigint")
+    return lines.select(customer.alias("cust_id"), F.col("value").alias("content"))
+
+
+def _write_keyed_export(released: DataFrame, path: str) -> None:
     """Each line holds a bill's id and account, and its ``document`` as it is spelt in the staging table."""
     bill = F.rtrim(F.to_json(F.struct("id", *ACCOUNT)), F.lit("}"))
-    line = F.format_string('%s,"document":%s}', bill, F.regexp_replace("content", r"[\r\n]", " "))
-    write_json_lines(released.withColumn("content", line), path, folder_by=["run_date", "cust_id"])
+    line = F.format_string('%s,"document":%s}', bill, on_one_line(F.col("content")))
+    write_json_lines(released.withColumn("content", line), path)
 
 
 def bills_table(spark: SparkSession, table_dir: str) -> KeyedTable:
@@ -109,26 +135,33 @@ def bills_table(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(Store(spark, table_dir), "bills", ["id"])
 
 
-def merge_repairs(staging: DataFrame, table: KeyedTable) -> Output:
-    """Give the stored bills their repaired documents. ``merge_counts`` says how many rows that changed."""
+def merge_repairs(staging: DataFrame, source: DataFrame, table: KeyedTable) -> Output:
+    """Take in the ``source`` bills that are not stored yet, and give the stored bills their repaired documents.
+
+    ``merge_counts`` says how many documents that changed.
+    """
     repaired = staging.selectExpr("id", "content AS repaired")
     with table.store.next() as output:
-        stored = table.read()
+        stored = table.including(source)
         differing = stored.join(repaired, "id").where("NOT content <=> repaired")
         changed = output.save("merged", differing.withColumn("content", F.col("repaired")).select(*stored.columns))
-        table.upsert(output, changed)
+        table.take_in(output, source, changed)
         output.add("merge_counts", changed.selectExpr("count(*) AS affected_rows"))
     return output
 
 
-def load_released(export_dir: str, table: KeyedTable) -> Output:
-    """Move the bills of an export of ``release_city_fixes`` to the accepted queue, and publish ``queue_sizes``."""
+def load_released(export_dir: str, source: DataFrame, table: KeyedTable) -> Output:
+    """Take in the ``source`` bills that are not stored yet, and move those of a ``keyed_export`` to the accepted queue.
+
+    Also publishes the ``queue_sizes`` before and after the move.
+    """
     reader = table.store.spark.read.schema("id bigint, cust_id bigint, pat_acct string, document string")
     exported = reader.json(str(export_dir), mode="FAILFAST", recursiveFileLookup=True)
     released = exported.withColumnRenamed("document", "content")
     with table.store.next() as output:
-        before = table.read()
+        before = table.including(source)
         accepted = output.save("accepted", queues.accept(before, released))
-        table.upsert(output, accepted)
-        output.add("queue_sizes", queues.queue_sizes(before, table.after(accepted)))
+        table.take_in(output, source, accepted)
+        after = before.join(accepted, "id", "left_anti").unionByName(accepted)
+        output.add("queue_sizes", queues.queue_sizes(before, after))
     return output

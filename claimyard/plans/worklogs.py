@@ -23,11 +23,12 @@ def add_resolutions(output: Output, logs: DataFrame, directory: PostalIndex, lis
     """Add the tables ``resolutions`` and ``counts``, and a change log for every log.
 
     Change logs that hold a request go to ``outgoing``; the others, which have only their counts, to ``withheld``.
+    ``read_logs`` reads either folder back under the names of the logs.
     """
     resolutions = output.save("resolutions", worklogs.resolve_requests(logs, directory, lists))
     counts = output.save("counts", worklogs.run_counts(logs, resolutions))
-    output.add("outgoing", worklogs.change_logs(resolutions, counts.where("released")), _write_change_logs)
     output.add("withheld", worklogs.count_lines(counts.where("NOT released")), _write_change_logs)
+    output.write("outgoing", worklogs.change_logs(resolutions, counts.where("released")), _write_change_logs)
 
 
 def _write_change_logs(lines: DataFrame, path: str) -> None:
@@ -37,7 +38,7 @@ def _write_change_logs(lines: DataFrame, path: str) -> None:
 def fill_zips(logs: DataFrame, directory: PostalIndex, output_dir: str) -> Output:
     """Answer only the ZIP requests, without a second try. Publishes ``zips``, ``change_logs`` and ``counts``."""
     with Store(logs.sparkSession, output_dir).next() as output:
-        zips = output.save("zips", worklogs.propose_zips(logs, directory))
+        zips = output.save("zips", worklogs.propose_zips(logs, directory).drop("first_asked"))
         output.add("change_logs", zips.withColumnRenamed("change_line", "line"), write_files)
         output.add("counts", worklogs.zip_counts(logs, zips))
     return output

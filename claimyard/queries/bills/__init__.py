@@ -11,7 +11,7 @@ from claimyard.operators import bills as queues
 from claimyard.operators import facilities, releases, repair_reports, repairs
 from claimyard.operators.documents import with_document, with_fields
 from claimyard.operators.repairs import REPAIRED_FIELDS
-from claimyard.plans import repair
+from claimyard.plans import daily, repair
 from claimyard.session import scratch_path
 from claimyard.sources.keyed import OUTBOX, KeyedTable
 from claimyard.sources.store import Output
@@ -36,9 +36,7 @@ def _city_fix_run(warehouse: Warehouse) -> Output:
 
 
 def _stored_bills(warehouse: Warehouse) -> KeyedTable:
-    table = repair.bills_table(warehouse.spark, scratch_path(warehouse.spark, "bills"))
-    table.create(warehouse.table("raw_bills"))
-    return table
+    return repair.bills_table(warehouse.spark, scratch_path(warehouse.spark, "bills"))
 
 
 def stage_pending_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +139,9 @@ def list_repair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_repairs_into_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of all bills after the repaired documents were merged into it, marking those that changed."""
     warehouse = Warehouse(spark, data_dir)
-    table = _stored_bills(warehouse)
+    source, table = warehouse.table("raw_bills"), _stored_bills(warehouse)
     effective = _decisions(warehouse).where("size(patch) > 0")
-    merged = repair.merge_repairs(repair.staging_rows(warehouse.table("raw_bills"), effective), table).read("merged")
+    merged = repair.merge_repairs(repair.staging_rows(source, effective), source, table).read("merged")
     bills = with_fields(with_document(table.read()), *REPAIRED_FIELDS)
     marked = bills.join(merged.selectExpr("id", "true AS changed"), "id", "left").fillna({"changed": False})
     return marked.select("id", "queue", "changed", *REPAIRED_FIELDS)
@@ -167,7 +165,25 @@ def summarize_release_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_released_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's queue sizes before and after the released city fixes are loaded as accepted."""
     warehouse = Warehouse(spark, data_dir)
-    return repair.load_released(_city_fix_run(warehouse).path("export"), _stored_bills(warehouse)).read("queue_sizes")
+    export = _city_fix_run(warehouse).path("keyed_export")
+    return repair.load_released(export, warehouse.table("raw_bills"), _stored_bills(warehouse)).read("queue_sizes")
+
+
+def export_released_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected documents of the released batches, as they read back from the day's export."""
+    exported = repair.read_export(_city_fix_run(Warehouse(spark, data_dir)), RUN_DATE)
+    return with_document(exported).drop("content")
+
+
+def daily_pending_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bill queues after two daily runs: one in mid-month on the bills until then, one on the run date."""
+    warehouse = Warehouse(spark, data_dir)
+    bills, directories = warehouse.table("raw_bills"), office.directories(warehouse).stored()
+    table, mid_month = daily.queues_table(spark, scratch_path(spark, "queues")), RUN_DATE.replace(day=15)
+    daily.pending_run(bills.where(F.col("created_at").cast("date") <= mid_month), directories, mid_month, table)
+    daily.pending_run(bills, directories, RUN_DATE, table)
+    stored = with_fields(with_document(table.read()), *REPAIRED_FIELDS)
+    return stored.select("id", "queue", "repair_runs", "released_on", *REPAIRED_FIELDS)
 
 
 def stream_pending_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimyard.operators.exchange import readable_rows
+from claimyard.operators.exchange import readable_rows, unreadable_files, workbook_rules
 from claimyard.plans import exchange, snapshot
 from claimyard.session import scratch_path
 from claimyard.sources.delimited import WINDOWS_PIPES
@@ -42,6 +42,18 @@ def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.find_config_drift(*tables, scratch_path(spark, "drift")).read("differences")
 
 
+def list_unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configuration workbooks that cannot be read, with the reason and their size."""
+    return unreadable_files(workbook_rules(Warehouse(spark, data_dir).table("workbooks")))
+
+
+def load_config_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's distinct account-return rules after its newest readable workbook was loaded, if it has one."""
+    table = exchange.customers_table(spark, scratch_path(spark, "customers"))
+    exchange.load_workbooks(*map(Warehouse(spark, data_dir).table, ("workbooks", "customers")), table)
+    return table.read().selectExpr("cust_id", "inline(return_config)", "source_file").distinct()
+
+
 def snapshot_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types and counts of a snapshot of the billing tables, taken here from the warehouse folder."""
     tables = {name: Warehouse(spark, data_dir).table(name) for name in snapshot.BILLING_TABLES}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimyard.office import REMIT_TO
 from claimyard.plans.forms import route_forms
 from claimyard.session import scratch_path
+from claimyard.sources.named_files import read_named_files
 from claimyard.sources.warehouse import Warehouse
 from claimyard.streaming import files as file_streams
 
@@ -17,6 +18,12 @@ def verify_tax_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_forms(lines, REMIT_TO, scratch_path(spark, "forms")).read("verdicts")
 
 
+def deliver_routed_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text files of the passing forms, as they read back from the folder for each result."""
+    output = route_forms(Warehouse(spark, data_dir).lines("form"), REMIT_TO, scratch_path(spark, "forms"))
+    return read_named_files(spark, output.path("forms"))
+
+
 def stream_form_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts per status that result from routing the forms as a stream."""
     lines = Warehouse(spark, data_dir).line_stream("form")

@@ -12,7 +12,8 @@ from claimyard.operators import records as billing
 from claimyard.operators.addresses import PATIENT_ADDRESS_FIELDS, patient_address
 from claimyard.operators.documents import with_document, with_fields
 from claimyard.operators.ranking import take_batch
-from claimyard.operators.worklogs import abbreviations
+from claimyard.operators.worklogs import abbreviations, noted_corrections
+from claimyard.plans import daily
 from claimyard.plans import records as updates
 from claimyard.session import scratch_path
 from claimyard.sources.warehouse import Warehouse
@@ -40,8 +41,7 @@ def _resolved_patients(warehouse: Warehouse) -> DataFrame:
 def backfill_diagnosis_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill on a stored copy of the records does for each record that awaits a diagnosis description."""
     table = updates.records_table(spark, scratch_path(spark, "records"))
-    table.create(_records(spark, data_dir))
-    return updates.backfill_descriptions(table, _diagnoses(spark, data_dir)).read("outcomes")
+    return updates.backfill_descriptions(_records(spark, data_dir), table, _diagnoses(spark, data_dir)).read("outcomes")
 
 
 def match_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,23 @@ def apply_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fields(with_document(output.read("records")), *fields).select("pm_sk", *fields, "fields_patched")
 
 
+def list_unapplied_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections noted in the work logs that find no open, readable record, with the reason."""
+    warehouse = Warehouse(spark, data_dir)
+    return billing.unapplied_corrections(noted_corrections(warehouse.lines("log")), warehouse.table("pre_billing"))
+
+
+def daily_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record after the daily run from work logs to dump: whether it is ready, and the fields that runs correct."""
+    warehouse, table = Warehouse(spark, data_dir), updates.records_table(spark, scratch_path(spark, "billing"))
+    logs, directory = warehouse.lines("log"), postal_index(warehouse)
+    output = daily.billing_run(warehouse.table("pre_billing"), logs, directory, warehouse.lists, table)
+    fields = ("employer", "patient_zip", "dx_code_desc")
+    stored = with_fields(with_document(table.read()), *fields)
+    judged = stored.join(output.read("reviewed").select("pm_sk", "outcome"), "pm_sk", "left")
+    return judged.select("pm_sk", "outcome", *fields).fillna({"outcome": "not_open"})
+
+
 def standardize_patient_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's patient address in its postal form, and the try that found it."""
     resolved = _resolved_patients(Warehouse(spark, data_dir))

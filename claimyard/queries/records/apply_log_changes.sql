@@ -1,11 +1,10 @@
--- uses: record_documents
+-- uses: record_documents, correction_forms
 WITH notes AS (
     SELECT file_name, line_no, trim(line, e' \t\n\x0b\f\r') AS text FROM file_lines WHERE folder = 'log'
 ), patches AS (
     SELECT regexp_extract(text, '\d{7}')::BIGINT AS pm_sk, field,
            last(regexp_extract(text, pattern, 1) ORDER BY file_name, line_no) AS value
-    FROM notes, (VALUES ('employer', '^\d{7}[[:space:]]\|[[:space:]].*\(changed to (.*)\)$'),
-                        ('patient_zip', '^I\d{7}.*\(to add zip (\d{5})\)$')) AS forms(field, pattern)
+    FROM notes, correction_forms
     WHERE regexp_matches(text, pattern)
     GROUP BY 1, 2
 ), applied AS (

@@ -74,7 +74,8 @@ def stream_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of latest statuses that results from reading the responses as a stream."""
     warehouse = Warehouse(spark, data_dir)
     responses, rules = warehouse.stream("claim_responses"), office.response_rules(warehouse)
-    return remittance_streams.track_latest_responses(responses, rules, scratch_path(spark, "statuses")).read()
+    table = remittance_streams.track_latest_responses(responses, rules, scratch_path(spark, "statuses"))
+    return table.read().drop("codes")
 
 
 def stream_remittance_status(spark: SparkSession, data_dir: str) -> DataFrame:

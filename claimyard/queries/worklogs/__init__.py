@@ -8,15 +8,25 @@ from claimyard.office import postal_index
 from claimyard.operators.worklogs import resolve_requests, run_counts
 from claimyard.plans.worklogs import fill_zips, resolve_logs
 from claimyard.session import scratch_path
+from claimyard.sources.store import Output
+from claimyard.sources.textfiles import read_logs
 from claimyard.sources.warehouse import Warehouse
 from claimyard.streaming import files as file_streams
 
 
+def _resolution_run(warehouse: Warehouse) -> Output:
+    output_dir = scratch_path(warehouse.spark, "change-logs")
+    return resolve_logs(warehouse.lines("log"), postal_index(warehouse), warehouse.lists, output_dir)
+
+
 def resolve_billing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short form for each overlong company name in the logs, and a ZIP for each address without one."""
-    warehouse = Warehouse(spark, data_dir)
-    logs, directory = warehouse.lines("log"), postal_index(warehouse)
-    return resolve_logs(logs, directory, warehouse.lists, scratch_path(spark, "change-logs")).read("resolutions")
+    return _resolution_run(Warehouse(spark, data_dir)).read("resolutions").drop("first_asked")
+
+
+def hand_on_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the change logs as the next job reads them from the outgoing folder, under their logs' names."""
+    return read_logs(spark, _resolution_run(Warehouse(spark, data_dir)).path("outgoing"))
 
 
 def fill_log_zips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +47,4 @@ def stream_log_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     logs, directory = warehouse.line_stream("log"), postal_index(warehouse)
     store = file_streams.resolve_logs(logs, directory, warehouse.lists, scratch_path(spark, "log-stream"))
-    return store.appended("resolutions")
+    return store.appended("resolutions").drop("first_asked")

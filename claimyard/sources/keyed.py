@@ -3,95 +3,184 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimyard.operators.joins import having, lacking
 from claimyard.operators.ranking import latest_per_group
+from claimyard.session import materialize
+from claimyard.sources.files import FileSystem
 from claimyard.sources.store import Output, Store
 
 OUTBOX = "outbox"
 
+# A bucket's folder is named like 'bucket_of_16=3', so a stored table tells how many it has.
+_BUCKET_OF = "bucket_of_"
+
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table in a store whose rows are replaced by key; null is a key like any other.
 
     Parquet cannot be updated in place, and rewriting a large table for a few rows is wasteful. So a run publishes
     only its changes, and readers lay them over the last full copy. Once ``max_change_sets`` have piled up, the next
     run publishes a full copy again.
+
+    A new table is divided into ``buckets`` by a hash of its keys, and keeps that number. Each bucket has its own copies
+    and changes, so a run that touches few keys reads and rewrites only their buckets.
     """
 
-    store: Store
-    name: str
-    keys: Sequence[str]
-    max_change_sets: int = 16
+    def __init__(
+        self, store: Store, name: str, keys: Sequence[str], max_change_sets: int = 16, buckets: int = 1
+    ) -> None:
+        self.store, self.name, self.keys = store, name, keys
+        self._changes = f"{name}_changes"
+        self._max_change_sets = max_change_sets
+        self._buckets_if_new = buckets
+        self._files = FileSystem(store.spark, store.root)
+        self._folders = functools.cache(self._list_folders)
 
     def exists(self) -> bool:
         """Whether any run has written the table."""
-        return bool(self._history())
-
-    def create(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as the table unless it exists already."""
-        if not self.exists():
-            with self.store.next() as output:
-                output.add(self.name, rows)
+        return self._newest_folder() is not None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        history = self._history()
-        if not history:
+        if not self.exists():
             raise FileNotFoundError(f"no {self.name} has been published in {self.store.root}")
-        return self._overlay(history[0].read(self.name), [output.read(self._changes) for output in history[1:]])
+        return self._read(range(self._bucket_count()))
+
+    def arrivals(self, source: DataFrame) -> DataFrame:
+        """The rows of ``source`` whose key is not stored yet."""
+        return lacking(source, self._keys_of(self.read()), self.keys, nulls_match=True) if self.exists() else source
+
+    def including(self, source: DataFrame) -> DataFrame:
+        """The current rows and the ``arrivals`` from a source table."""
+        return self.read().unionByName(self.arrivals(source)) if self.exists() else source
+
+    def take_in(self, output: Output, source: DataFrame, changed: DataFrame) -> None:
+        """As part of ``output``, store the ``arrivals`` from a source table, and over them the ``changed`` rows."""
+        unchanged = lacking(self.arrivals(source), self._keys_of(changed), self.keys, nulls_match=True)
+        self.upsert(output, unchanged.unionByName(changed))
 
     def with_stored(self, rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
         """``rows`` and the stored rows of their keys, or of the ``wanted`` keys, to be reduced to their next state."""
         if not self.exists():
             return rows
-        keys = (rows if wanted is None else wanted).select(*self.keys).distinct()
-        return rows.unionByName(having(self.read(), keys, self.keys, nulls_match=True))
+        keys = self._keys_of(rows if wanted is None else wanted)
+        stored = self._read(self._touched(keys))
+        return rows.unionByName(having(stored, keys, self.keys, nulls_match=True))
 
-    def after(self, rows: DataFrame) -> DataFrame:
-        """The table as it will be once ``rows`` have been upserted."""
-        return self._overlay(self.read(), [_change_set(rows, None)]) if self.exists() else rows
+    def after(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        """The table as it will be after ``upsert``."""
+        if not self.exists():
+            return rows
+        replaced = self._keys_of(_change_set(rows, cleared))
+        return lacking(self.read(), replaced, self.keys, nulls_match=True).unionByName(rows)
 
     def upsert(self, output: Output, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """As part of ``output``, replace all stored rows of the keys in ``rows`` or ``cleared`` by ``rows``."""
-        history = self._history()
-        if not history:
-            output.add(self.name, rows)
-        elif len(history) > self.max_change_sets:
-            output.add(self.name, self._overlay(self.read(), [_change_set(rows, cleared)]))
-        else:
-            output.add(self._changes, _change_set(rows, cleared))
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
-
-    def _history(self) -> list[Output]:
-        """The output with the last full copy, then those with later changes."""
-        changed: list[Output] = []
-        for output in map(self.store.version, reversed(self.store.versions())):
-            if output.has(self.name):
-                return [output, *reversed(changed)]
-            if output.has(self._changes):
-                changed.append(output)
-        if changed:
-            raise FileNotFoundError(f"{self.store.root} holds changes to {self.name}, but its last full copy is gone")
-        return []
-
-    def _overlay(self, full_copy: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
+        count = self._bucket_count()
+        if not self.exists():
+            self._add(output, self.name, rows, range(count))
+            return
+        changes = _change_set(rows, cleared) if count == 1 else materialize(_change_set(rows, cleared), "changes")
+        touched = self._touched(changes)
+        due = {bucket for bucket, folders in self._histories(touched).items() if len(folders) > self._max_change_sets}
+        is_due = self._bucket().isin(list(due)) if count > 1 else F.lit(bool(due))
+        if due:
+            copy = self._overlay(self._read(due), changes.where(is_due))
+            self._add(output, self.name, copy, due)
+        if touched - due:
+            self._add(output, self._changes, changes.where(~is_due), touched - due)
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.keys).distinct()
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._bucket_count()))
+
+    def _touched(self, rows: DataFrame) -> set[int]:
+        if self._bucket_count() == 1:
+            return {0}
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _bucket_count(self) -> int:
+        folder = self._newest_folder()
+        if folder is None:
+            return self._buckets_if_new
+        name = folder.rpartition("/")[2]
+        return int(name.removeprefix(_BUCKET_OF).partition("=")[0]) if name.startswith(_BUCKET_OF) else 1
+
+    def _newest_folder(self) -> str | None:
+        for version in reversed(self.store.versions()):
+            for dataset in (self.name, self._changes):
+                if folders := self._folders(version, dataset):
+                    return next(iter(folders.values()))
+        return None
+
+    def _list_folders(self, version: int, dataset: str) -> dict[int, str]:
+        """The folder of each bucket that a published dataset holds."""
+        path = self.store.version(version).path(dataset)
+        if not self._files.exists(path):
+            return {}
+        names = self._files.children(path, f"{_BUCKET_OF}*")
+        return {int(name.partition("=")[2]): f"{path}/{name}" for name in names} or {0: path}
+
+    def _histories(self, buckets: Collection[int]) -> dict[int, list[str]]:
+        """For each bucket, the folder of its last full copy and then those of its later changes."""
+        histories, changed, waiting = {}, defaultdict(list), set(buckets)
+        for version in reversed(self.store.versions()):
+            copies, changes = self._folders(version, self.name), self._folders(version, self._changes)
+            for bucket in waiting & changes.keys():
+                changed[bucket].append(changes[bucket])
+            histories.update({bucket: [copies[bucket], *changed[bucket]] for bucket in waiting & copies.keys()})
+            if not (waiting := waiting - copies.keys()):
+                return histories
+        raise FileNotFoundError(f"{self.store.root} holds changes to {self.name}, but its last full copy is gone")
+
+    @functools.cached_property
+    def _schema(self) -> StructType:
+        """A bucket may be empty, but the buckets that one run copied have a file among them."""
+        copies = (self._folders(version, self.name) for version in reversed(self.store.versions()))
+        return self.store.read(self.name, list(next(filter(None, copies)).values())).schema
+
+    def _read(self, buckets: Collection[int]) -> DataFrame:
+        histories = self._histories(buckets).values()
+        copy = self.store.read(self.name, [folders[0] for folders in histories], self._schema)
+        change_sets = max((len(folders) - 1 for folders in histories), default=0)
         if not change_sets:
-            return full_copy
-        numbered = [changes.withColumn("_order", F.lit(order)) for order, changes in enumerate(change_sets)]
-        changes = functools.reduce(DataFrame.unionByName, numbered)
-        newest = latest_per_group(changes, self.keys, "_order") if len(change_sets) > 1 else changes
-        untouched = lacking(full_copy, changes.select(*self.keys).distinct(), self.keys, nulls_match=True)
-        return untouched.unionByName(newest.where("NOT _cleared").drop("_order", "_cleared"))
+            return copy
+        changes = self.store.read(self._changes, [folder for folders in histories for folder in folders[1:]])
+        if change_sets > 1:
+            version = F.substring_index(F.substring_index("_metadata.file_path", "/version=", -1), "/", 1)
+            numbered = changes.withColumn("_version", version.cast("bigint"))
+            changes = latest_per_group(numbered, self.keys, "_version").drop("_version")
+        return self._overlay(copy, changes)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = lacking(rows, self._keys_of(changes), self.keys, nulls_match=True)
+        return untouched.unionByName(changes.where("NOT _cleared").drop("_cleared"))
+
+    def _add(self, output: Output, dataset: str, rows: DataFrame, buckets: Collection[int]) -> None:
+        if self._bucket_count() == 1:
+            output.add(dataset, rows)
+            return
+        column, bucket_of_row = f"{_BUCKET_OF}{self._bucket_count()}", self._bucket()
+
+        def write_buckets(frame: DataFrame, path: str) -> None:
+            """An empty bucket gets its folder too, and an empty dataset one file that tells its columns."""
+            frame.withColumn(column, bucket_of_row).hint("rebalance", column).write.partitionBy(column).parquet(path)
+            empty = {f"{column}={bucket}" for bucket in buckets}.difference(self._files.children(path))
+            if len(empty) == len(buckets):
+                frame.limit(0).write.parquet(f"{path}/{empty.pop()}")
+            for name in empty:
+                self._files.make_folder(f"{path}/{name}")
+
+        output.add(dataset, rows, write_buckets)
 
 
 def _change_set(rows: DataFrame, cleared: DataFrame | None) -> DataFrame:

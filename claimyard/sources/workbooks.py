@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import functools
 import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -16,8 +18,9 @@ from pyspark.sql import DataFrame
 
 from claimyard.partitioning import spread
 
+_PROBLEM = pa.struct({"reason": pa.string(), "byte_count": pa.int64()})
 _SHEET_ROWS = pa.schema(
-    {"file_name": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "problem": pa.string()}
+    {"file_name": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "problem": _PROBLEM}
 )
 # What the zip and XML readers raise on cut-off, encrypted or otherwise damaged files.
 _DAMAGE = (
@@ -33,11 +36,23 @@ _DAMAGE = (
 )
 
 
+class _Unreadable(Exception):
+    """A workbook cannot be read, for the reason that is the message."""
+
+
+@contextlib.contextmanager
+def _damage_means(reason: str) -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise _Unreadable(reason) from error
+
+
 def first_sheets(workbooks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(file_name, row_no, *columns, problem): the leftmost cells of all rows after the header that are not empty.
 
-    Empty cells are ''. A file that cannot be read gives a single row, which names the problem, and never part of its
-    sheet.
+    Empty cells are ''. A file that cannot be read gives no part of its sheet, but a single row whose problem holds its
+    byte_count and the reason: 'empty', 'bad_archive', 'no_workbook' or 'bad_sheet'.
     """
     width = len(columns)
 
@@ -46,12 +61,12 @@ def first_sheets(workbooks: DataFrame, columns: Sequence[str]) -> DataFrame:
             for name, content in zip(batch["file_name"], batch["content"]):
                 try:
                     rows = [{"row_no": number, "cells": cells} for number, cells in _sheet(content.as_py(), width)]
-                except _DAMAGE as error:
-                    rows = [{"problem": f"{type(error).__name__}: {error}"}]
+                except _Unreadable as error:
+                    rows = [{"problem": {"reason": str(error), "byte_count": len(content.as_py() or b"")}}]
                 yield pa.RecordBatch.from_pylist([{"file_name": name.as_py(), **row} for row in rows], _SHEET_ROWS)
 
     unpacked = spread(workbooks.select("file_name", "content")).mapInArrow(
-        unpack, "file_name string, row_no int, cells array<string>, problem string"
+        unpack, "file_name string, row_no int, cells array<string>, problem struct<reason: string, byte_count: bigint>"
     )
     wanted = unpacked.where("problem IS NOT NULL OR (row_no > 1 AND array_join(cells, '') != '')")
     cells = [f"cells[{place}] AS `{name}`" for place, name in enumerate(columns)]
@@ -60,20 +75,30 @@ def first_sheets(workbooks: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _sheet(content: bytes, width: int) -> Iterator[tuple[int, list[str]]]:
     """The row numbers and first cells of the first tab, which need not be the first sheet stored."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with _damage_means("bad_archive" if content else "empty"):
+        archive = zipfile.ZipFile(io.BytesIO(content))
 
-        def part(target: str) -> Element:
-            return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
+    def part(target: str) -> Element:
+        return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
 
-        links = {link.get("Id"): link.attrib for link in part("_rels/workbook.xml.rels")}
+    with _damage_means("no_workbook"):
         tab = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
+
+    with _damage_means("bad_sheet"):
+        links = {link.get("Id"): link.attrib for link in part("_rels/workbook.xml.rels")}
         tab_link = [value for name, value in tab.items() if name.endswith("}id")][0]
-        string_tables = [part(link["Target"]) for link in links.values() if link["Type"].endswith("/sharedStrings")]
-        strings = [_text(item) for table in string_tables for item in table]
-        rows = part(links[tab_link]["Target"]).findall("{*}sheetData/{*}row")
 
+        @functools.cache
+        def shared_strings() -> list[str]:
+            tables = [part(link["Target"]) for link in links.values() if link["Type"].endswith("/sharedStrings")]
+            return [_text(item) for table in tables for item in table]
+
+        yield from _rows(part(links[tab_link]["Target"]), width, shared_strings)
+
+
+def _rows(sheet: Element, width: int, strings: Callable[[], Sequence[str]]) -> Iterator[tuple[int, list[str]]]:
     number = 0
-    for row in rows:
+    for row in sheet.findall("{*}sheetData/{*}row"):
         number, column, cells = int(row.get("r", number + 1)), 0, [""] * width
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1
@@ -89,13 +114,13 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: Element, strings: Sequence[str]) -> str:
+def _value(cell: Element, strings: Callable[[], Sequence[str]]) -> str:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         return "".join(_text(item) for item in cell.findall("{*}is"))
     stored = cell.findtext("{*}v", "")
     if stored and kind == "s":
-        return strings[int(stored)]
+        return strings()[int(stored)]
     if stored and kind == "n" and (number := Decimal(stored)) == number.to_integral_value():
         return str(int(number))
     return stored

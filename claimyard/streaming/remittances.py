@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimyard.functions.money import whole_dollars
 from claimyard.operators import remittances
+from claimyard.operators.ranking import latest_per_group
 from claimyard.operators.remittances import ACCOUNT_AND_INSURER, WIDE_SEPARATOR, ResponseRules
 from claimyard.session import materialize
 from claimyard.sources.keyed import KeyedTable
@@ -20,31 +21,57 @@ from claimyard.streaming.batches import run_batches
 
 _RESPONSE = (*ACCOUNT_AND_INSURER, "created_at", "charges", "code", "note")
 
+# A batch reads only the buckets of its accounts. A very large table wants more buckets than a batch has accounts.
+BUCKETS = 16
+
 
 def track_latest_responses(
-    responses: DataFrame, rules: ResponseRules, output_dir: str, every: str | None = None
+    responses: DataFrame, rules: ResponseRules, output_dir: str, every: str | None = None, buckets: int = BUCKETS
 ) -> KeyedTable:
     """Keep and return a table of each account and insurer's latest actionable time, codes and charge.
 
-    The stream's state holds, per group, when each code of the rules was last seen. That is enough to emit a changed
-    group's whole row, so a batch is upserted without reading the table.
+    The table is the stream's only memory, and holds the ``codes`` as data. So the rules may change between runs; they
+    apply to the responses that arrive from then on.
     """
+    table = KeyedTable(Store(responses.sparkSession, output_dir), "statuses", ACCOUNT_AND_INSURER, buckets=buckets)
     timed = remittances.actionable(responses, rules).where("created_at IS NOT NULL")
-    created_at = F.col("created_at")
-    last_seen = {code: F.max(F.when(F.col("code") == code, created_at)) for code in rules.codes}
-    current_codes = [F.when(seen == F.max(created_at), code) for code, seen in last_seen.items()]
-    statuses = timed.groupBy(*ACCOUNT_AND_INSURER).agg(
-        F.max(created_at).alias("latest_at"),
-        F.concat_ws(WIDE_SEPARATOR, *current_codes).alias("x12_response"),
-        whole_dollars(F.max(F.struct(created_at, "charges"))["charges"]).alias("claim_charge"),
+    sightings = timed.select(
+        *ACCOUNT_AND_INSURER,
+        F.col("created_at").alias("latest_at"),
+        F.array("code").alias("codes"),
+        whole_dollars(F.col("charges")).alias("claim_charge"),
     )
-    table = KeyedTable(Store(responses.sparkSession, output_dir), "statuses", ACCOUNT_AND_INSURER)
-    run_batches(statuses, table.store, table.upsert, every)
+
+    def handle(output: Output, batch: DataFrame) -> None:
+        statuses = _newest_statuses(batch)
+        if table.exists():
+            statuses = _newest_statuses(table.with_stored(materialize(statuses, "statuses")))
+        table.upsert(output, statuses)
+
+    run_batches(sightings, table.store, handle, every)
     return table
 
 
+def _newest_statuses(statuses: DataFrame) -> DataFrame:
+    codes = F.sort_array(F.array_distinct(F.flatten(F.collect_set("codes"))))
+    return (
+        latest_per_group(statuses, ACCOUNT_AND_INSURER, "latest_at")
+        .groupBy(*ACCOUNT_AND_INSURER, "latest_at")
+        .agg(
+            F.array_join(codes, WIDE_SEPARATOR).alias("x12_response"),
+            F.max("claim_charge").alias("claim_charge"),
+            codes.alias("codes"),
+        )
+    )
+
+
 def track_remittances(
-    responses: DataFrame, payments: DataFrame, rules: ResponseRules, output_dir: str, every: str | None = None
+    responses: DataFrame,
+    payments: DataFrame,
+    rules: ResponseRules,
+    output_dir: str,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> KeyedTable:
     """Keep and return the reconciliation of two streams, whichever of a response and its payment comes first.
 
@@ -53,7 +80,8 @@ def track_remittances(
     """
     store = Store(responses.sparkSession, output_dir)
     latest_table, totals_table, report_table = (
-        KeyedTable(store, name, ACCOUNT) for name in ("latest_responses", "payment_totals", "reconciliation")
+        KeyedTable(store, name, ACCOUNT, buckets=buckets)
+        for name in ("latest_responses", "payment_totals", "reconciliation")
     )
     answers = remittances.actionable(responses, rules).where("created_at IS NOT NULL").select(*_RESPONSE)
     postings = remittances.counted_payments(payments).selectExpr(

@@ -7,8 +7,9 @@ from pathlib import Path
 
 from claimyard import commands
 from claimyard.operators.exchange import RETURN_RULE
+from claimyard.plans.exchange import customers_table
 from claimyard.sources.store import Store
-from tests.builders import land, read_table, sha256, written_bytes
+from tests.builders import land, read_table, sha256, warehouse_of, workbook, written_bytes
 from tests.comparison import assert_same_rows, sql_rows
 from tests.jobs.reading import written_records
 
@@ -63,8 +64,34 @@ def test_workbooks_become_text_and_broken_ones_are_listed(spark, warehouse, land
     assert sheets and written_records(output.path("text"), "|") == [
         {name: row[name] for name in RETURN_RULE} for row in sheets
     ]
-    listed = [file for file in Path(landed["workbook"]).glob("config_*.xlsx") if file.stat().st_size]
-    broken = {file.name for file in listed if not zipfile.is_zipfile(file)}
+    broken = {file.name for file in Path(landed["workbook"]).glob("config_*.xlsx") if not zipfile.is_zipfile(file)}
     drift = commands.find_config_drift(warehouse, landed["workbook"], tmp_path / "drift")
     for run in (output, drift):
-        assert {row.file_name for row in run.read("unreadable").collect() if row.problem} == broken != set()
+        assert {row.file_name for row in run.read("unreadable").collect() if row.reason} == broken != set()
+
+
+def test_the_newest_readable_workbook_wins_whenever_it_arrives(spark, tmp_path):
+    def sheet(*rows):
+        cells = ("".join(f'<c t="str"><v>{value}</v></c>' for value in row) for row in [["header"], *rows])
+        return workbook("".join(f"<row>{row}</row>" for row in cells))
+
+    def load(delivery, files):
+        folder = Path(land(tmp_path / delivery, {}))
+        for name, content in files.items():
+            (folder / f"config_{name}.xlsx").write_bytes(content)
+        return commands.load_workbooks(warehouse, str(folder), tmp_path / "out")
+
+    # Made-up customers and rules.
+    customers = [{"cust_id": key, "cust_name": "KEPT", "return_config": [{"state": "OLD"}]} for key in (1, 2, 3)]
+    warehouse = warehouse_of(spark, tmp_path / "tables", customers=customers)
+    rules = sheet([1, "TEN"], [2, "NOT ITS OWN"], [1, "", "", "", "", "1.5"])
+    first = load("first", {"1_v10": rules, "1_v11": b"", "2_v1": sheet(), "03_v1": sheet(), "4_v1": sheet([4, "X"])})
+    changes = [(1, "config_1_v10.xlsx", 1, 1), (2, "config_2_v1.xlsx", 0, 1)]
+    assert sorted(first.read("rule_changes").collect()) == changes
+    assert sorted(row.row_no for row in first.read("quarantine").collect()) == [3, 4]
+    assert first.read("unreadable").collect() == [("config_1_v11.xlsx", "empty", 0)]
+
+    second = load("second", {"1_v9": sheet([1, "NINE"]), "2_v1": sheet()})
+    assert second.read("rule_changes").collect() == [(2, "config_2_v1.xlsx", 0, 0)]
+    stored = customers_table(spark, tmp_path / "out").read().select("cust_id", "cust_name", "return_config.state")
+    assert sorted(stored.collect()) == [(1, "KEPT", ["TEN"]), (2, "KEPT", []), (3, "KEPT", ["OLD"])]

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pathlib import Path
 
 from claimyard import commands
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql
 
 
 def test_forms_are_routed_by_status(spark, warehouse, landed, tmp_path):
     output = commands.verify_forms(spark, landed["form"], tmp_path)
     assert_matches_sql(output.read("verdicts"), "verify_tax_forms", warehouse.root)
-    verdicts, lines = output.read("verdicts").collect(), warehouse.lines("form").collect()
+    verdicts = output.read("verdicts").collect()
     for status in ("verified", "verified_addr"):
         names = {form.file_name for form in verdicts if form.status == status}
-        assert_same_rows(output.read(status).collect(), [line for line in lines if line.file_name in names])
+        written = {file.name: file.read_bytes() for file in Path(output.path("forms"), status).iterdir()}
+        assert written == {f"{name}.txt": Path(landed["form"], name).read_bytes() for name in names}
     counts = (sum(form.address_ok for form in verdicts), sum(bool(form.tax_id) for form in verdicts), len(verdicts))
     assert output.read("counts").collect() == [counts]
     assert len(list(Path(landed["form"]).iterdir())) == len(verdicts)

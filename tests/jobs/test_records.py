@@ -7,16 +7,16 @@ import json
 from claimyard import commands
 from claimyard.plans import records
 from claimyard.sources.keyed import OUTBOX
-from tests.builders import stopped_at_publishing
+from tests.builders import a_day_earlier, stopped_at_publishing
 from tests.comparison import assert_same_rows, sql_rows
 from tests.jobs.reading import fields_except, rows_by_key
 
 
 def test_backfill_is_all_or_nothing_and_finishes_once(spark, warehouse, tmp_path):
     originals, table = rows_by_key(warehouse, "pre_billing"), records.records_table(spark, tmp_path)
-    with stopped_at_publishing(after=1):
+    with stopped_at_publishing():
         commands.backfill_descriptions(warehouse, tmp_path)
-    assert_same_rows(table.read().collect(), [record.values() for record in originals.values()])
+    assert not table.exists()
 
     first, second = (commands.backfill_descriptions(warehouse, tmp_path) for _ in range(2))
     outcomes = sql_rows("backfill_diagnosis_descriptions", warehouse.root)
@@ -37,6 +37,13 @@ def test_backfill_is_all_or_nothing_and_finishes_once(spark, warehouse, tmp_path
             assert record.asDict() == original
 
 
+def test_a_backfill_takes_in_the_records_that_arrived_since_its_last_run(spark, small, tmp_path):
+    for day in (a_day_earlier(small, tmp_path / "earlier", "pre_billing"), small):
+        assert commands.backfill_descriptions(day, tmp_path / "daily").read("counts").first().updated > 0
+    commands.backfill_descriptions(small, tmp_path / "fresh")
+    assert_same_rows(*(records.records_table(spark, tmp_path / run).read().collect() for run in ("daily", "fresh")))
+
+
 def test_applying_the_logs_again_changes_nothing(warehouse, landed, tmp_path):
     output = commands.apply_log_changes(warehouse, landed["log"], tmp_path)
     merged, originals = output.read("records").collect(), rows_by_key(warehouse, "pre_billing")

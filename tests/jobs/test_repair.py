@@ -11,7 +11,7 @@ from claimyard.plans import repair
 from claimyard.sources.keyed import OUTBOX
 from claimyard.sources.store import Store
 from tests.awkward_rows import CLEAN_CUSTOMER
-from tests.builders import land, stopped_at_publishing, written_documents
+from tests.builders import a_day_earlier, land, stopped_at_publishing, written_documents
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.jobs.reading import fields_except, rows_by_key, written_rows
 
@@ -49,17 +49,18 @@ def test_repair_run_and_its_merge(spark, warehouse, tmp_path):
             originals[bill.id]["content"], REPAIRED_FIELDS
         )
 
-    def merge():
-        run = commands.merge_repairs(warehouse, tmp_path / "repairs", tmp_path / "bills")
+    def merge(day=warehouse):
+        run = commands.merge_repairs(day, tmp_path / "repairs", tmp_path / "bills")
         return run.read("merge_counts").first().affected_rows
 
     table = repair.bills_table(spark, tmp_path / "bills")
-    with stopped_at_publishing(after=1):
+    with stopped_at_publishing():
         merge()
-    assert_same_rows(table.read().collect(), [bill.values() for bill in originals.values()])
+    assert not table.exists()
     changed = {bill.id: {"content": bill.content} for bill in staging if bill.content != originals[bill.id]["content"]}
     assert len(changed) == sql_rows("merge_repairs_into_bills", warehouse.root, ["changed"]).count((True,))
-    assert [merge(), merge()] == [len(changed), 0]
+    on_first_day = merge(a_day_earlier(warehouse, tmp_path / "earlier", "raw_bills"))
+    assert 0 < on_first_day < len(changed) and [merge(), merge()] == [len(changed) - on_first_day, 0]
     assert_same_rows(
         table.read().collect(), [(bill | changed.get(key, {})).values() for key, bill in originals.items()]
     )
@@ -74,9 +75,16 @@ def test_only_clean_batches_are_exported_announced_and_loaded(spark, warehouse,
     assert_matches_sql(output.read("batches"), "summarize_release_batches", warehouse.root)
     assert Store(spark, tmp_path / "fixes").appended(OUTBOX).count() == len(customers)
     documents = [(key, json.loads(bill.content)) for key, bill in released.items()]
+    keyed = written_documents(output.path("keyed_export"))
+    assert_same_rows([(line["id"], line["document"]) for line in keyed], documents)
     exported = written_documents(output.path(f"export/run_date={RUN_DATE}"))
-    assert_same_rows([(line["id"], line["document"]) for line in exported], documents)
+    assert_same_rows(zip(exported), [(document,) for _, document in documents])
+    ledger = commands.audit_claims(spark, output.path("export"), tmp_path / "audit").read("ledger").collect()
+    assert len({(row.file_name, row.line_no) for row in ledger}) == len(documents)
+    assert {row.outcome for row in ledger} <= {"claim", "missing_field"}
 
+    earlier = a_day_earlier(warehouse, tmp_path / "earlier", "raw_bills").table("raw_bills")
+    repair.load_released(land(tmp_path / "no export", {}), earlier, repair.bills_table(spark, tmp_path / "bills"))
     first, second = (commands.load_released(warehouse, tmp_path / "fixes", tmp_path / "bills") for _ in range(2))
     assert_matches_sql(first.read("queue_sizes"), "load_released_bills", warehouse.root)
     assert second.read("queue_sizes").where("bills_before != bills_after").isEmpty()
@@ -88,7 +96,6 @@ def test_loading_inserts_a_released_bill_that_is_not_stored_yet(spark, small, tm
     # A made-up export.
     line = '{"id":-1,"cust_id":7,"pat_acct":"A","document":{"total_charges": 1.50}}'
     table = repair.bills_table(spark, tmp_path / "bills")
-    table.create(small.table("raw_bills"))
-    repair.load_released(land(tmp_path / "export", {"batch.json": [line]}), table)
+    repair.load_released(land(tmp_path / "export", {"batch.json": [line]}), small.table("raw_bills"), table)
     inserted = table.read().where("id = -1").select("queue", "cust_id", "pat_acct", "content")
     assert inserted.collect() == [("accepted", 7, "A", '{"total_charges": 1.50}')]

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 from claimyard import commands
-from tests.builders import archived_files, land, written_lines
+from claimyard.sources import textfiles
+from tests.builders import archived_files, land, warehouse_of, written_lines
 from tests.comparison import assert_same_rows, sql_rows
 
 
 def test_change_logs_list_names_then_zips_then_counts(warehouse, landed, tmp_path):
     output = commands.resolve_logs(warehouse, landed["log"], tmp_path / "first", day=date(2024, 6, 29))
-    answers = sql_rows("resolve_billing_log", warehouse.root, ["file_name", "kind", "line_no", "change_line"])
-    expected = [line for name, *_, line in sorted(answers) if name == "20240629_awkward.txt"]
+    lines = sorted(sql_rows("hand_on_change_logs", warehouse.root))
+    expected = [line for name, _, line in lines if name == "20240629_awkward.txt"]
     change_log = written_lines(output.path("outgoing/file_name=20240629_awkward.txt"))
-    assert change_log == [*expected, "names changed 3, remaining 1; zips changed 2, remaining 4"]
+    assert change_log == [*expected[:-3], "", "name changed 3, name remaining 1", "zip changed 2, zip remaining 4"]
     assert not output.has("outgoing/file_name=20240629_quiet.txt") and output.has(
         "withheld/file_name=20240629_quiet.txt"
     )
@@ -25,6 +28,27 @@ def test_change_logs_list_names_then_zips_then_counts(warehouse, landed, tmp_pat
     assert reread.read("resolutions").where("proposal IS NOT NULL").isEmpty()
 
 
+def test_change_logs_of_several_parts_are_read_by_the_next_jobs(spark, tmp_path, monkeypatch):
+    # Made-up logs, in which one record's name is shortened again and again.
+    def request(number):
+        return f"0000001 | FIRM {number} LLC AND A LONG TAIL THAT IS CUT OFF"
+
+    monkeypatch.setattr(textfiles, "LINES_PER_PART", 20)
+    logs = {"20240101 a%+b.txt": [request(999), "I0000002|NOWHERE"], "20240102=2.txt": list(map(request, range(200)))}
+    warehouse = warehouse_of(spark, tmp_path, pre_billing=[{"pm_sk": 1, "status": "W", "content": "{}"}])
+    outgoing = commands.resolve_logs(warehouse, land(tmp_path / "logs", logs), tmp_path / "answers").path("outgoing")
+    assert len(list(Path(outgoing).rglob("part-*"))) > 3
+    places = textfiles.read_logs(spark, outgoing).select("file_name", "line_no").collect()
+    assert sorted(places) == [(name, number + 1) for name, lines in logs.items() for number in range(len(lines) + 3)]
+    assert textfiles.read_logs(spark, outgoing, date(2024, 1, 1)).count() == 5
+
+    corrected = commands.apply_log_changes(warehouse, outgoing, tmp_path / "records").read("records")
+    assert json.loads(corrected.first().content) == {"employer": "FIRM 199"}
+    claims = [json.dumps({"vx_pm_sk": key}) for key in ("0000001", "0000002")]
+    sent = commands.drop_unresolved(spark, land(tmp_path / "dumps", {"claims": claims}), outgoing, tmp_path / "sent")
+    assert written_lines(sent.path("claims")) == claims[:1]
+
+
 def test_zip_lines_and_counts(warehouse, landed, tmp_path):
     output = commands.fill_zips(warehouse, landed["log"], tmp_path)
     answers = sql_rows("fill_log_zips", warehouse.root, ["file_name", "line_no", "zip5 IS NULL", "change_line"])

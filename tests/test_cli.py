@@ -6,7 +6,7 @@ import pytest
 
 from claimyard.cli import build_parser, main
 from claimyard.sources.store import Store
-from tests.builders import land, written_lines
+from tests.builders import archived_files, land, written_documents, written_lines
 from tests.comparison import sql_rows
 
 
@@ -34,6 +34,19 @@ def test_a_stream_can_take_its_files_one_by_one(spark, tmp_path, capsys):
     assert Store(spark, tmp_path / "out").current().read("running_counts").collect() == [("unverified", 2, 0)]
 
 
+def test_another_office_can_name_its_own_address_and_customer(spark, small, tmp_path):
+    # A made-up address.
+    forms = land(tmp_path / "forms", {"a": ["PO BOX 7", "ELMTOWN, ZZ 99901-0007"]})
+    main(["verify-forms", "--source", forms, "--output", str(tmp_path / "a"), "--remit-to", "7,ELMTOWN,ZZ,99901,0007"])
+    assert Store(spark, tmp_path / "a").current().has("forms/verified_addr/a.txt")
+
+    feeds = land(tmp_path / "feeds", archived_files(small.root, "feed"), "latin-1")
+    folders = ["--warehouse", small.root, "--source", feeds, "--output", str(tmp_path / "b")]
+    main(["ingest-feeds", *folders, "--feed-customer", "77"])
+    documents = written_documents(Store(spark, tmp_path / "b").current().path("documents"))
+    assert {document["cust_id"] for document in documents} == {77}
+
+
 def test_a_backfill_can_be_narrowed(spark, small, tmp_path):
     waiting = sorted(sql_rows("records_awaiting_description", small.root, ["pm_sk", "cust_id"]))
     after_key, skipped = waiting[2][0], waiting[-1][1]

@@ -15,15 +15,23 @@ import pytest
 from claimyard.operators.exchange import RETURN_RULE
 from claimyard.plans.snapshot import BILLING_TABLES
 from claimyard.queries.sql import sql_for
-from tests.builders import read_table
+from tests.awkward_rows import awkward_rows
+from tests.builders import read_table, write_warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.named_queries import QUERIES, WITH_SQL
 
 
+@pytest.fixture(scope="module")
+def odd_tables(data_root, warehouse, tmp_path_factory):
+    """The awkward rows added to ``odd``, the middle-sized tables with nulls and repeats, where that copy is given."""
+    if not (data_root / "odd").exists():
+        return warehouse.root
+    return write_warehouse(tmp_path_factory.mktemp("odd"), data_root / "odd", awkward_rows(data_root / "sf0.01"))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, warehouse, name):
-    result = QUERIES[name](spark, warehouse.root)
-    assert assert_matches_sql(result, name, warehouse.root) > 0
+def test_query_matches_its_sql(spark, odd_tables, name):
+    assert assert_matches_sql(QUERIES[name](spark, odd_tables), name, odd_tables) > 0
 
 
 def test_every_query_is_in_the_documentation():
@@ -31,12 +39,15 @@ def test_every_query_is_in_the_documentation():
     assert listed == list(QUERIES)
 
 
-def test_queries_without_sql_are_those_tested_below():
+def test_queries_without_sql_are_those_tested_below_or_as_jobs():
     assert set(QUERIES) - set(WITH_SQL) == {
         "approx_accounts_needing_action",
         "approx_discrepancy_quantiles",
         "convert_workbooks",
         "config_drift",
+        "daily_pending_run",
+        "list_unreadable_workbooks",
+        "load_config_workbooks",
         "snapshot_database_tables",
     }
 
@@ -107,6 +118,34 @@ def test_config_drift_is_the_symmetric_difference(spark, warehouse):
     assert_same_rows(QUERIES["config_drift"](spark, warehouse.root).collect(), expected)
 
 
+def test_unreadable_workbooks_are_those_that_are_no_archives(spark, warehouse):
+    files = zip(*read_table(warehouse.root, "workbooks").to_pydict().values())
+    expected = [
+        (name, "bad_archive" if content else "empty", len(content))
+        for name, content in files
+        if re.fullmatch(r"config_.*\.xlsx", name) and not zipfile.is_zipfile(io.BytesIO(content))
+    ]
+    assert_same_rows(QUERIES["list_unreadable_workbooks"](spark, warehouse.root).collect(), expected)
+
+
+def test_loaded_rules_are_the_valid_rows_of_each_newest_workbook(spark, odd_tables):
+    newest = {}
+    for name, content in zip(*read_table(odd_tables, "workbooks").to_pydict().values()):
+        if (parts := re.fullmatch(r"config_(\d+)_v(\d{1,9})\.xlsx", name)) and zipfile.is_zipfile(io.BytesIO(content)):
+            newest[parts[1]] = max(newest.get(parts[1], ()), (int(parts[2]), name))
+    sheets, expected = list(_workbook_rows_by_pattern(odd_tables)), set()
+    for customer in read_table(odd_tables, "customers").to_pylist():
+        key = customer["cust_id"]
+        _, source = newest.get(str(key), (None, None))
+        expected |= {(key, *rule.values(), None) for rule in customer["return_config"] or [] if not source}
+        for name, _, owner, *cells in sheets:
+            if (name, owner) == (source, str(key)) and all(re.fullmatch("[0-9]{0,9}", cell) for cell in cells[4:7]):
+                typed = [*cells[:4], *(cell and int(cell) for cell in cells[4:7]), cells[7]]
+                expected.add((key, *(None if value == "" else value for value in typed), source))
+    assert len({row[-1] is None for row in expected}) == 2
+    assert_same_rows(QUERIES["load_config_workbooks"](spark, odd_tables).collect(), expected)
+
+
 def test_snapshot_manifest_describes_every_column(spark, warehouse):
     expected = [
         (name, number, column, kind, table.num_rows, table[column].null_count)

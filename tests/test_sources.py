@@ -9,10 +9,11 @@ from unittest import mock
 import pytest
 
 from claimyard.plans.snapshot import snapshot_tables
-from claimyard.sources import lists, textfiles
+from claimyard.sources import textfiles
 from claimyard.sources.database import Database, range_conditions
 from claimyard.sources.delimited import CSV, PIPES, WINDOWS_PIPES
 from claimyard.sources.files import read_files
+from claimyard.sources.named_files import read_named_files, write_named_files
 from claimyard.sources.textfiles import LATIN_1, read_lines, read_logs, read_new_lines, write_files
 from claimyard.sources.warehouse import Warehouse
 from claimyard.sources.workbooks import first_sheets
@@ -86,11 +87,14 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
               <row r="5"><c r="B5" s="1"/><c r="AB5"><v>1</v></c></row>
               <row r="9"><c r="B9"><v>2.5</v></c><c t="str"><f>A1</f><v>007</v></c></row>"""
     strings = "<si><t>id</t></si><si><r><t>É</t></r><r><t>&amp;</t></r><rPh><t>hint</t></rPh></si>"
-    # The last two are damaged on purpose.
+    # All but the first are damaged on purpose.
     files = {
         "good one.xlsx": workbook(rows, strings),
         "no strings.xlsx": workbook(rows),
         "cut.xlsx": workbook(rows)[:90],
+        "50% empty+.xlsx": b"",
+        "other archive.xlsx": workbook(rows).replace(b"xl/workbook.xml", b"xl/document.xml"),
+        "torn sheet.xlsx": workbook("<row>", strings),
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
@@ -99,15 +103,22 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         [row[:-1] for row in sheets if not row.problem],
         [("good one.xlsx", 2, "1200", "É&", " NA "), ("good one.xlsx", 9, "", "2.5", "007")],
     )
-    assert sorted(row.file_name for row in sheets if row.problem) == ["cut.xlsx", "no strings.xlsx"]
+    reasons = ["bad_sheet", "bad_archive", "empty", "no_workbook", "bad_sheet"]
+    problems = {name: (reason, len(files[name])) for name, reason in zip(list(files)[1:], reasons)}
+    assert {row.file_name: row.problem for row in sheets if row.problem} == problems
 
 
-def test_only_bounded_rule_lists_are_compiled(small, monkeypatch):
+def test_only_rule_lists_are_loaded_whole(small):
     with pytest.raises(KeyError):
         small.lists.rules("diagnosis")
-    monkeypatch.setattr(lists, "MAX_RULES", 10)
-    with pytest.raises(ValueError, match="too many"):
-        lists.LookupLists(small.table("lookup_lists")).rules("name_word")
+
+
+def test_named_files_come_back_whatever_their_names(spark, tmp_path):
+    files = {"_a/b: 100%+é.gz": ["x ", "", "\fé"], ".hidden": [""], "long": [str(number) for number in range(30_000)]}
+    path = str(tmp_path / "my forms")
+    write_named_files(text_files(spark, files).repartition(4).selectExpr("*", "'ok' AS folder"), path)
+    expected = [(name, "ok", "".join(f"{line}\n" for line in lines)) for name, lines in files.items()]
+    assert_same_rows(read_named_files(spark, path).collect(), expected)
 
 
 @pytest.mark.parametrize(

@@ -50,7 +50,8 @@ def test_an_empty_store_says_so(spark, tmp_path):
             read()
 
 
-def test_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path, buckets):
     steps = [
         ({"a": [1], "b": [2, 3], None: [4]}, []),
         ({"b": [5], "c": [6]}, ["a"]),
@@ -58,7 +59,7 @@ def test_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path):
         ({None: [9]}, ["b"]),
         ({}, ["a", "unknown"]),
     ]
-    table, model = KeyedTable(Store(spark, tmp_path), "rows", ["key"], max_change_sets=2), {}
+    table, model = KeyedTable(Store(spark, tmp_path), "rows", ["key"], max_change_sets=2, buckets=buckets), {}
     for changes, cleared in steps:
         rows = frame(
             spark, "key string, value int", [(key, value) for key, values in changes.items() for value in values]
@@ -67,7 +68,32 @@ def test_keyed_table_follows_a_dictionary_through_full_copies(spark, tmp_path):
             table.upsert(output, rows, frame(spark, "key string", [(key,) for key in cleared]))
         model = {key: values for key, values in model.items() if key not in cleared} | changes
         assert_same_rows(table.read().collect(), [(key, value) for key, values in model.items() for value in values])
-    assert [Path(path).parent.name for path in table.store.paths("rows")] == ["version=000000", "version=000003"]
+    copies = [Path(path).parent.name for path in table.store.paths("rows")]
+    assert copies == ["version=000000", "version=000003"] if buckets == 1 else len(copies) > 1
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    created = KeyedTable(Store(spark, tmp_path), "rows", ["id"], buckets=8)
+    with created.store.next() as output:
+        created.upsert(output, spark.range(200).selectExpr("id", "0L AS visits"))
+
+    table = KeyedTable(Store(spark, tmp_path), "rows", ["id"], max_change_sets=1)
+    for _ in range(3):
+        both = table.with_stored(frame(spark, "id bigint, visits bigint", [(7, 1)]))
+        assert len({Path(file).parent.name for file in both.inputFiles()}) == 1
+        with table.store.next() as output:
+            table.upsert(output, both.groupBy("id").sum("visits").toDF("id", "visits"))
+        assert len(list(Path(output.folder).glob("*/bucket_of_8=*"))) == 1
+    assert len(table.store.paths("rows")) == 2
+    assert_same_rows(table.read().collect(), [(key, 3 * (key == 7)) for key in range(200)])
+
+
+def test_a_bucketed_table_may_start_and_stay_empty(spark, tmp_path):
+    for _ in range(2):
+        table = KeyedTable(Store(spark, tmp_path), "rows", ["id"], buckets=4)
+        with table.store.next() as output:
+            table.upsert(output, table.with_stored(spark.range(0)))
+    assert KeyedTable(Store(spark, tmp_path), "rows", ["id"]).read().collect() == []
 
 
 def test_changes_without_their_full_copy_are_never_taken_for_an_empty_table(spark, tmp_path):
@@ -75,7 +101,7 @@ def test_changes_without_their_full_copy_are_never_taken_for_an_empty_table(spar
     with table.store.next() as output:
         output.add("rows_changes", spark.range(1))
     with pytest.raises(FileNotFoundError, match="full copy"):
-        table.create(spark.range(1))
+        table.including(spark.range(1))
 
 
 def test_the_outbox_takes_each_notice_once(spark, tmp_path):

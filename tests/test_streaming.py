@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,14 +12,15 @@ from claimyard import commands, office
 from claimyard.operators import dumps
 from claimyard.operators.bills import settled_accounts
 from claimyard.operators.documents import with_document, with_fields
-from claimyard.operators.remittances import ACCOUNT_AND_INSURER, REPORT_COLUMNS
+from claimyard.operators.remittances import ACCOUNT_AND_INSURER, REPORT_COLUMNS, ResponseRules
 from claimyard.operators.repairs import REPAIRED_FIELDS
 from claimyard.plans.records import records_table
 from claimyard.sources.keyed import OUTBOX, KeyedTable
 from claimyard.sources.store import Store
 from claimyard.sources.warehouse import ACCOUNT, Warehouse
 from claimyard.streaming import bills as bill_streams
-from tests.builders import archived_files, land, read_table, stopped_at_publishing, written_lines
+from claimyard.streaming.remittances import track_latest_responses
+from tests.builders import archived_files, land, read_table, stopped_at_publishing, table, written_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 
 DELIVERIES = 3
@@ -55,10 +57,10 @@ def _arriving(warehouse, target, *names, repeated=()):
 
     def deliver(delivery):
         for name in names:
-            table = read_table(warehouse.root, name)
-            places = _share(range(len(table)), delivery) + (_share(range(len(table)), 0) if name in repeated else [])
+            rows = read_table(warehouse.root, name)
+            places = _share(range(len(rows)), delivery) + (_share(range(len(rows)), 0) if name in repeated else [])
             (target / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(table.take(places), target / f"{name}.parquet" / f"{delivery}.parquet")
+            pq.write_table(rows.take(places), target / f"{name}.parquet" / f"{delivery}.parquet")
 
     return Warehouse(warehouse.spark, target), deliver
 
@@ -89,7 +91,7 @@ def test_claims_are_digested_once(spark, warehouse, tmp_path):
 def test_logs_are_answered_once(warehouse, tmp_path):
     deliver = _landing(warehouse, "log", tmp_path / "in")
     store = _run_with_stops(deliver, lambda: commands.stream_logs(warehouse, tmp_path / "in", tmp_path / "out"))
-    assert_matches_sql(store.appended("resolutions"), "resolve_billing_log", warehouse.root)
+    assert_matches_sql(store.appended("resolutions").drop("first_asked"), "resolve_billing_log", warehouse.root)
     assert_matches_sql(store.appended("counts"), "summarize_log_runs", warehouse.root)
 
 
@@ -128,9 +130,24 @@ def test_records_are_completed_and_reported_once(spark, warehouse, tmp_path):
 def test_late_responses_never_displace_newer_ones(warehouse, tmp_path):
     live, deliver = _arriving(warehouse, tmp_path / "in", "claim_responses", repeated=["claim_responses"])
     store = _run_with_stops(deliver, lambda: commands.stream_statuses(live, tmp_path / "out"))
-    assert_matches_sql(
-        KeyedTable(store, "statuses", ACCOUNT_AND_INSURER).read(), "stream_latest_responses", warehouse.root
-    )
+    statuses = KeyedTable(store, "statuses", ACCOUNT_AND_INSURER).read().drop("codes")
+    assert_matches_sql(statuses, "stream_latest_responses", warehouse.root)
+
+
+def test_statuses_keep_their_codes_when_rules_are_swapped_added_and_removed(spark, tmp_path):
+    # Made-up responses, all at one time: for each run, the codes that have a rule and what each account receives.
+    runs = [("B", {"1": "B", "2": "B"}), ("C", {"1": "C", "3": "C"}), ("AC", {"2": "A"}), ("A", {"1": "A", "3": "C"})]
+    responses = tmp_path / "claim_responses.parquet"
+    for codes, received in runs:
+        rows = [
+            {"pat_acct": account, "code": code, "note": "act", "created_at": datetime(2024, 6, 1)}
+            for account, code in received.items()
+        ]
+        table(spark, "claim_responses", rows).write.parquet(str(responses), mode="append")
+        rules = ResponseRules([(code, "act") for code in codes], [], "IGNORED")
+        statuses = track_latest_responses(Warehouse(spark, tmp_path).stream("claim_responses"), rules, tmp_path / "out")
+    shown = dict(statuses.read().select("pat_acct", "x12_response").collect())
+    assert shown == {"1": "A;  B;  C", "2": "A;  B", "3": "C"}
 
 
 def test_reconciliation_rows_come_change_and_go(warehouse, tmp_path):
