@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimyard import office, partitioning
-from claimyard.operators import dumps, feed_claims, joins, ranking, repairs, worklogs
+from claimyard.operators import dumps, feed_claims, joins, ranking, worklogs
 from claimyard.operators.feeds import Feed
 from claimyard.session import materialize
-from tests.builders import feed_spec, read_table
+from tests.builders import feed_spec, listed, read_table, warehouse_of
+from tests.examples.test_bills import bill
 from tests.named_queries import QUERIES
 
 
@@ -20,6 +23,23 @@ def _plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def steps(spark, small, monkeypatch):
+    """Gives every table that a query stores on its way, and then its result."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    def run(name):
+        result = QUERIES[name](spark, small.root)
+        return [*frames, result]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
 def _shuffles(plan):
     return len(re.findall(r"\bExchange (?:hash|range|Single|RoundRobin)", plan))
 
@@ -40,9 +60,11 @@ def whole_plans(set_conf):
         "margin_heat_layers",
     ],
 )
-def test_no_python_cross_join_or_forced_broadcast(spark, small, set_conf, name):
+def test_no_python_cross_join_or_forced_broadcast_but_of_a_bitmap(steps, set_conf, name):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert not re.search("Python|MapInArrow|Cartesian|Broadcast", _plan(QUERIES[name](spark, small.root)))
+    plans = "".join(map(_plan, steps(name)))
+    assert not re.search("Python|MapInArrow|Cartesian|NestedLoop", plans)
+    assert all("[word#" in join for join in re.findall("BroadcastHashJoin.*", plans))
 
 
 @pytest.mark.parametrize(
@@ -53,20 +75,59 @@ def test_work_within_a_document_needs_one_parse_and_no_shuffle(spark, small, nam
     assert (plan.count("from_json"), _shuffles(plan)) == (1, 0)
 
 
-def test_repairs_parse_once_and_push_their_filters_down(small):
-    staged = repairs.staged_inputs(small.table("raw_bills"), office.RUN_DATE, small.lists)
-    plan = _plan(repairs.repair_all(staged, office.directories(small)))
+def test_repairs_parse_once_and_push_their_filters_down(steps):
+    plan = "".join(map(_plan, steps("summarize_holds")))
     assert plan.count("from_json") == 1
     assert all(test in plan for test in ("EqualTo(queue,pending)", "GreaterThanOrEqual(created_at,"))
     assert "ReadSchema: struct<queue:string,cust_id:bigint,pat_acct:string>" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "issue"),
+    [
+        ("summarize_repair_run", "provider_registry", "facility name"),
+        ("summarize_repair_run", "address_directory", "city name"),
+        ("summarize_release_batches", "address_directory", "bad city name:"),
+    ],
+)
+def test_a_directory_is_scanned_once_and_meets_only_the_bills_with_its_issue(steps, name, table, issue):
+    frames = steps(name)
+    assert "".join(map(_plan, frames)).count(f"{table}.parquet") == 1
+    node, met = frames[-1]._jdf.queryExecution().sparkPlan(), None
+    while children := [node.children().apply(place) for place in range(node.children().size())]:
+        node, *others = sorted(children, key=lambda child: table not in child.toString())
+        met = others[0].toString() if others else met
+    assert re.search(f"Filter.*{issue}", met)
+
+
+def test_reconciliation_scans_the_responses_once_and_parses_only_wanted_records(steps):
+    plans = [_plan(frame) for frame in steps("reconcile_remittances")]
+    assert "".join(plans).count("claim_responses.parquet") == 1
+    assert any(re.search(r"from_json[\s\S]*Filter.*bit_get[\s\S]*pre_billing.parquet", plan) for plan in plans)
+    (totals,) = [plan for plan in plans if "sum(trans_amt" in plan]
+    assert "collect_list" not in totals
+
+
+def test_thousands_of_rules_are_one_literal_each(spark, tmp_path):
+    terms = {f"<{number}>": f"PHRASE {number}." for number in range(5_000)}
+    bills = [bill(1, {"patient_addr1": "1 <4999> ST"}), bill(2, {"patient_city": "<7>"}), bill(3, {})]
+    lists = listed(foreign_street=terms, foreign_city=terms, response_contains=[("A", text) for text in terms.values()])
+    responses = [{"code": "A", "note": f"a phrase {number}."} for number in (4_999, 5_000)]
+    root = warehouse_of(spark, tmp_path, raw_bills=bills, lookup_lists=lists * 2, claim_responses=responses).root
+    began = time.monotonic()
+    assert [row.id for row in QUERIES["stage_pending_bills"](spark, root).where("domestic").collect()] == [3]
+    actionable = QUERIES["actionable_responses"](spark, root)
+    assert actionable.count() == 1 and _plan(actionable).count("Contains(") <= 2
+    assert time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize(
     "name", ["summarize_holds", "summarize_release_batches", "standardize_patient_addresses", "response_action_list"]
 )
-def test_lookups_shuffle_no_whole_documents(spark, small, set_conf, capsys, name):
+def test_lookups_shuffle_no_whole_documents(steps, set_conf, capsys, name):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    QUERIES[name](spark, small.root).explain("formatted")
+    for frame in steps(name):
+        frame.explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert shuffled and not re.search("content|document", "".join(shuffled))
 
