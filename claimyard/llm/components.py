@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from claimyard.llm.joins import with_summary
 from claimyard.session import materialize
 
+# The many short steps of union-find get a task, and so write a file, for so many links.
+_TASK_LINKS = 100_000
+
 # About so many members of a bucket share a join key, so that a crowded bucket is searched by many tasks.
 _BLOCK_MEMBERS = 256
 
@@ -23,15 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     minimum or a join that Spark can split, so a component may have any size.
     """
     links = smaller_first(links)
-    forests = []
+    tasks, forests = math.ceil(links.count() / _TASK_LINKS), []
     while not links.isEmpty():
         hooks = links.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("component"))
-        forests.append(_compress_paths(materialize(hooks, "parents")))
+        forests.append(_compress_paths(materialize(hooks.coalesce(tasks), "parents"), tasks))
         for end in ("left", "right"):
             links = with_component(links, end, forests[-1]).drop(end).withColumnRenamed("component", end)
-        links = materialize(smaller_first(links).distinct(), "links")
+        links = materialize(smaller_first(links).distinct().coalesce(tasks), "links")
     if len(forests) > 1:
-        return _compress_paths(functools.reduce(DataFrame.union, forests))
+        return _compress_paths(functools.reduce(DataFrame.union, forests), tasks)
     return forests[0] if forests else links.limit(0).toDF("node", "component")
 
 
@@ -41,11 +45,11 @@ def smaller_first(pairs: DataFrame) -> DataFrame:
     return ordered.where(F.col("left") < F.col("right"))
 
 
-def _compress_paths(parents: DataFrame) -> DataFrame:
+def _compress_paths(parents: DataFrame, tasks: int) -> DataFrame:
     """Point every node at its root. Each jump to the grandparent halves the depth of the trees."""
     while not parents.join(parents.select(F.col("node").alias("component")), "component", "semi").isEmpty():
         jumped = with_component(parents.toDF("child", "parent"), "parent", parents)
-        parents = materialize(jumped.select(F.col("child").alias("node"), "component"), "parents")
+        parents = materialize(jumped.select(F.col("child").alias("node"), "component").coalesce(tasks), "parents")
     return parents
 
 
@@ -81,3 +85,8 @@ def unsettled_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
     hosts = placed.select("bucket", home.alias("block"), member.alias("right"))
     pairs = visitors.join(hosts, ["bucket", "block"])
     return pairs.where(F.col("left.component") != F.col("right.component")).select("left", "right")
+
+
+def node_pairs(pairs: DataFrame) -> DataFrame:
+    """The distinct nodes (left, right), smaller first, of some ``unsettled_pairs``."""
+    return pairs.where("left.node < right.node").select("left.node", "right.node").toDF("left", "right").distinct()

@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, filtered by adaptive multi-match prefixes.
 
 With all shingles in one order, rarest first, two sets that overlap in ``o`` shingles share at least ``m`` of them
-within their first ``size - o + m``. Each document chooses the ``m`` that it estimates to be cheapest: a longer prefix
-meets more postings, but leaves fewer candidates to verify (Wang, Li and Feng, "Can we beat the prefix filtering?").
+within their first ``size - o + m``. Pairs are found through the shortest prefixes, where ``m`` is 1. Each document then
+lengthens its prefix to the ``m`` that it estimates to be cheapest, and only partners with that many matches are
+verified (Wang, Li and Feng, "Can we beat the prefix filtering?").
 
 Shingles are compared by 64-bit hashes. The order is estimated and only affects the cost, never the result.
 """
@@ -14,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimyard.llm.components import connected_components, smaller_first, unsettled_pairs, with_component
+from claimyard.functions.expressions import let
+from claimyard.llm.components import connected_components, node_pairs, smaller_first, unsettled_pairs, with_component
 from claimyard.llm.joins import with_keys, with_summary, without_keys
 from claimyard.llm.shingles import overlaps, rarest_shingles
 from claimyard.session import materialize
 
-# Verifying one shingle of a candidate costs about this share of joining one pair of postings.
-_VERIFY_COST = 0.5
+# Verifying one shingle of a candidate, from its text, costs about as much as comparing so many of a prefix.
+_VERIFY_COST = 5
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,15 @@ class JaccardJoin:
         sets = materialize(with_summary(prefixes, firsts, "digest").select("doc_id", "size", node), "sets")
 
         copies = sets.where(F.col("doc_id") != F.col("node")).select("doc_id")
-        postings = self._shared_postings(without_keys(prefixes, copies))
-        tried = materialize(self._central_partners(postings), "candidates")
-        components = connected_components(self._verify(tried, docs))
+        shared = materialize(_shared_postings(without_keys(prefixes, copies)), "postings")
+        profiles = materialize(self._profiles(shared), "profiles")
+        postings = shared.where(F.col("position") <= self._spare())
 
-        pairs = unsettled_pairs(postings, components)
-        larger_first = F.struct("left.size", "left.node") > F.struct("right.size", "right.node")
-        others = smaller_first(self._candidates(pairs.where(larger_first))).join(tried, ["left", "right"], "anti")
-        more_links = self._verify(materialize(others, "candidates"), docs)
+        tried = self._candidates(self._central_partners(postings), profiles)
+        components = connected_components(self._verify(tried, docs))
+        pairs = unsettled_pairs(postings.drop("others"), components).where(may_be_first_match(self.percent))
+        others = node_pairs(pairs).join(tried, ["left", "right"], "anti")
+        more_links = self._verify(self._candidates(others, profiles), docs)
         if not more_links.isEmpty():
             components = connected_components(more_links.union(components))
         return with_component(sets, "node", components).select(
@@ -76,50 +79,53 @@ class JaccardJoin:
         spare = 100 - self.percent
         return rarest_shingles(docs, self.shingle_words, percent=spare, extra=self.max_matches, counters=self.counters)
 
-    def _shared_postings(self, prefixes: DataFrame) -> DataFrame:
-        """(bucket, node, size, position, required) for each prefix shingle, the bucket, that another set has too."""
-        postings = prefixes.select(
-            F.col("doc_id").alias("node"), "size", F.posexplode("prefix").alias("position", "bucket")
-        )
-        lists = postings.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-        shared = materialize(with_summary(postings, lists, "bucket"), "postings")
-        choices = shared.groupBy("node", "size").agg(self._cheapest_requirement().alias("required"))
-        return materialize(shared.drop("others").join(choices, ["node", "size"]), "postings")
+    def _spare(self) -> Column:
+        """How many of a set's shingles a partner may lack."""
+        return F.floor(F.col("size") * (100 - self.percent) / 100)
 
-    def _cheapest_requirement(self) -> Column:
-        """Aggregates a set's postings to the number of matches for which filtering plus verifying costs least.
+    def _profiles(self, shared: DataFrame) -> DataFrame:
+        """(node, size, postings, required): each set's postings, and the matches for which its total cost is least.
 
-        A candidate with m matches takes up m of the postings met, and m - 1 of those outside the longest list.
+        A candidate with m matches takes up m of the postings that the prefix meets, and m - 1 of those outside its
+        longest list. That bounds the candidates to verify, against which stands the comparing of longer prefixes.
         """
-        spare = F.floor(F.col("size") * (100 - self.percent) / 100)
-        options = []
+        spare, options = self._spare(), []
+        found = F.sum(F.when(F.col("position") <= spare, F.col("others")).otherwise(0))
         for matches in range(1, self.max_matches + 1):
             others = F.when(F.col("position") < spare + matches, F.col("others")).otherwise(0)
             met = F.sum(others)
-            candidates = F.floor(F.least(met / matches, F.try_divide(met - F.max(others), F.lit(matches - 1))))
-            cost = met + candidates * F.col("size") * _VERIFY_COST
+            remaining = F.floor(F.least(found, met / matches, F.try_divide(met - F.max(others), F.lit(matches - 1))))
+            cost = found * (spare + matches) + remaining * F.col("size") * _VERIFY_COST
             option = F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
             options.append(F.when(F.col("size") - spare >= matches, option))
-        return F.array_min(F.array(*options))["matches"]
+        return shared.groupBy("node", "size").agg(
+            F.collect_set(F.struct("position", "bucket")).alias("postings"),
+            F.array_min(F.array(*options))["matches"].alias("required"),
+        )
 
     def _central_partners(self, postings: DataFrame) -> DataFrame:
-        """Each set's best candidate among the sets in which one of its prefix shingles comes earliest."""
-        centres = postings.groupBy("bucket").agg(F.min(F.struct("position", "node", "size")).alias("right"))
-        probes = postings.select("bucket", F.struct("position", "node", "size", "required").alias("left"))
-        candidates = self._candidates(probes.join(centres, "bucket").where(F.col("left.node") != F.col("right.node")))
-        best = F.min(F.struct(-F.col("matches"), "right"))["right"]
-        return smaller_first(candidates.groupBy("left").agg(best.alias("right"))).distinct()
-
-    def _candidates(self, pairs: DataFrame) -> DataFrame:
-        """(left, right, matches) of the sets whose paired postings match as often as the left one requires."""
-        left, right = F.col("left"), F.col("right")
-        overlap = F.ceil((left["size"] + right["size"]) * self.percent / (100 + self.percent))
-        for side in (left, right):
-            in_prefix = side["position"] < side["size"] - overlap + left["required"]
-            pairs = pairs.where((side["size"] >= overlap) & in_prefix)
-        ends = pairs.select(left["node"].alias("left"), right["node"].alias("right"), "left.required")
-        counted = ends.groupBy("left", "right", "required").agg(F.count("*").alias("matches"))
-        return counted.where(F.col("matches") >= F.col("required")).drop("required")
+        """Pair each set with the centre of its most crowded shingles: the set in which these come earliest."""
+        posting = F.struct("position", "node", "size")
+        centres = postings.groupBy("bucket").agg(F.min(posting).alias("right"))
+        pairs = with_summary(postings.withColumn("left", posting), centres, "bucket")
+        possible = pairs.where(may_be_first_match(self.percent) & (F.col("node") != F.col("right.node")))
+        crowds = possible.groupBy("node", F.col("right.node").alias("centre")).agg(F.sum("others").alias("crowd"))
+        partners = crowds.groupBy("node").agg(F.max(F.struct("crowd", "centre"))["centre"])
+        return smaller_first(partners.toDF("left", "right")).distinct()
+
+    def _candidates(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The pairs (left, right) whose lengthened prefixes match as often as the more demanding set requires."""
+        for end in ("left", "right"):
+            pairs = pairs.join(profiles.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_set")), end)
+        left, right = F.col("left_set"), F.col("right_set")
+        required = F.greatest(left["required"], right["required"])
+
+        def prefix(side: Column) -> Column:
+            length = side["size"] - least_overlap(left["size"], right["size"], self.percent) + required
+            return let(length, lambda end: F.filter(side["postings"], lambda entry: entry["position"] < end)["bucket"])
+
+        matching = pairs.where(F.size(F.array_intersect(prefix(left), prefix(right))) >= required)
+        return materialize(matching.select("left", "right"), "candidates")
 
     def _verify(self, candidates: DataFrame, docs: DataFrame) -> DataFrame:
         """The candidates (left, right) whose whole sets are similar enough."""
@@ -128,3 +134,21 @@ class JaccardJoin:
             candidates = candidates.join(texts.toDF(end, f"{end}_text"), end)
         similar = (F.col("common") > 0) & (100 * F.col("common") >= self.percent * F.col("union"))
         return materialize(overlaps(candidates, self.shingle_words).where(similar).select("left", "right"), "links")
+
+
+def least_overlap(left_size: Column, right_size: Column, percent: int) -> Column:
+    """How many elements two sets must share for that to be ``percent`` % of their union."""
+    return F.ceil((left_size.cast("bigint") + right_size) * percent / (100 + percent))
+
+
+def may_be_first_match(percent: int) -> Column:
+    """Whether two postings (size, position), left and right, come so early that enough matches can follow."""
+    overlap = least_overlap(F.col("left.size"), F.col("right.size"), percent)
+    return F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") for side in ("left", "right"))) >= overlap
+
+
+def _shared_postings(prefixes: DataFrame) -> DataFrame:
+    """(node, size, position, bucket, others) for each prefix shingle, the bucket, that other prefixes have too."""
+    postings = prefixes.select("doc_id", "size", F.posexplode("prefix")).toDF("node", "size", "position", "bucket")
+    lists = postings.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
+    return with_summary(postings, lists.where(F.col("others") > 0), "bucket")

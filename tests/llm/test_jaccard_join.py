@@ -59,10 +59,11 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_time(spark, monkeypa
 
 def test_a_prefix_is_lengthened_only_where_that_saves_candidates(spark):
     # (node, position, other sets with that shingle) of sets with 100 shingles, whose shortest prefix has 21.
-    postings = [(1, 20, 50), *[(2, position, 1) for position in range(21)], (2, 21, 100_000)]
-    shared = frame(spark, "node int, position int, others bigint", postings).selectExpr("*", "100 AS size")
-    chosen = shared.groupBy("node", "size").agg(JaccardJoin()._cheapest_requirement()).drop("size")
-    assert dict(chosen.collect()) == {1: 2, 2: 1}
+    postings = [(1, 20, 50), (2, 20, 1), *[(2, position, 100_000) for position in (21, 22, 23)]]
+    postings += [(3, position, 9) for position in range(21)]
+    shared = frame(spark, "node int, position int, others bigint", postings)
+    profiles = JaccardJoin()._profiles(shared.selectExpr("*", "100 AS size", "position AS bucket"))
+    assert dict(profiles.select("node", "required").collect()) == {1: 2, 2: 1, 3: 4}
 
 
 def test_no_documents(spark):
