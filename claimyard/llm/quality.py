@@ -149,7 +149,8 @@ def train_quality_model(
         return sum(design.T @ np.column_stack([design, good]) for design, good in _designs(batches, features))
 
     equations = sum_over_partitions(examples, normal_equations, (size, size + 1))
-    inverse = np.linalg.inv(equations[:, :size] + ridge * np.eye(size))
+    # Inverted by eigenvalues: OpenBLAS's parallel LU can deadlock in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(equations[:, :size] + ridge * np.eye(size), hermitian=True)
     weights = inverse @ equations[:, size]
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
