@@ -1,23 +1,24 @@
 """Fuzzy de-duplication of lines by MinHash, in native expressions only.
 
-Each distinct line gets a MinHash signature of its character shingles. Lines that agree in a band of it are candidates,
-and are linked if their exact Jaccard similarity is high enough. Of every connected component one line stays.
+Each line gets a MinHash signature of its character shingles. Lines that agree in a band of it share a bucket, and are
+linked if their exact Jaccard similarity is high enough. Of every connected component one line stays.
 """
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimyard.llm.components import connected_components, smaller_first, unsettled_pairs, with_component
+from claimyard.functions.expressions import any_of
+from claimyard.llm.components import connected_components, node_pairs, smaller_first, unsettled_pairs, with_component
+from claimyard.llm.jaccard_join import may_be_first_match
 from claimyard.llm.joins import broadcast_if_small, with_keys, with_summary
+from claimyard.llm.line_shingles import NativeShingles
 from claimyard.session import materialize
 
-# Shingles are cut from UTF-16, in which the n-th character is found without reading those before it.
-_UNIT_BYTES = 2
+_MARGINS = " \t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -25,22 +26,16 @@ class LineDedup:
     """Treats two lines as copies if their sets of shingles overlap in at least ``percent`` % of their union.
 
     Lines end at LF and are compared without the ASCII white space around them; equal lines are recognised by a 64-bit
-    hash. A line shorter than ``shingle_characters`` is its own shingle, and a character beyond U+FFFF counts as two.
-    Blank lines always stay. Of each component, the first line of the document with the smallest doc_id stays.
+    hash. Blank lines always stay. Of each component, the first line of the document with the smallest doc_id stays.
+    A bucket of more than ``few_lines`` is searched by a prefix filter, which finds the same links as all its pairs.
 
     A null text stays null. Repeated rows count as one document and get the same result. A row without doc_id has no
     place in the order: it is left as it is and displaces nothing.
     """
 
-    shingle_characters: int = 8
+    shingles: NativeShingles = NativeShingles()
     percent: int = 80
-    bands: int = 8
-    band_hashes: int = 4
-    seed: int = 0
-
-    def recall(self, similarity: float) -> float:
-        """The chance that two lines of this Jaccard similarity become candidates."""
-        return 1 - (1 - similarity**self.band_hashes) ** self.bands
+    few_lines: int = 16
 
     def drop_repeated_lines(self, docs: DataFrame) -> DataFrame:
         """(doc_id, text, removed_lines): each text without its repeated lines, and their numbers, from 1."""
@@ -50,7 +45,7 @@ class LineDedup:
         marked = docs.select("doc_id", "text").join(removals, "doc_id", "left")
         staying = F.array_except(F.sequence(F.lit(1), F.size("lines")), "removed_lines")
         rest = F.array_join(F.transform(staying, lambda number: F.element_at("lines", number)), "\n")
-        return marked.withColumn("lines", F.split("text", "\n")).select(
+        return marked.withColumn("lines", F.when(F.isnotnull("removed_lines"), F.split("text", "\n"))).select(
             "doc_id",
             F.coalesce(rest, "text").alias("text"),
             F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
@@ -58,9 +53,8 @@ class LineDedup:
 
     def repeated_lines(self, docs: DataFrame) -> DataFrame:
         """(doc_id, line_no, keep_doc_id, keep_line_no) of every line that goes, with the line that stays for it."""
-        lines = _lines(docs)
-        places = materialize(lines.drop("line"), "lines")
-        placed = with_component(places, "node", self._components(lines))
+        signed = materialize(self.shingles.with_buckets(_lines(docs)), "signatures")
+        placed = with_component(signed.drop("buckets"), "node", self._components(signed, docs))
         place = F.struct("doc_id", "line_no")
         firsts = placed.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         return (
@@ -70,81 +64,69 @@ class LineDedup:
             .toDF("doc_id", "line_no", "keep_doc_id", "keep_line_no")
         )
 
-    def _components(self, lines: DataFrame) -> DataFrame:
+    def _components(self, signed: DataFrame, docs: DataFrame) -> DataFrame:
         """Each line is first tried against one partner, which unites groups of near copies in linear time.
 
         Then all candidates that could still unite two components are verified, so that no link is lost.
         """
-        signatures = materialize(self._band_keys(lines), "signatures")
-        members = signatures.select("node", F.explode("buckets").alias("bucket"))
-        crowded = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-        members = materialize(with_keys(members, crowded), "buckets")
-        candidates = with_keys(lines, members.select("node").distinct())
+        members = materialize(_shared_buckets(signed), "buckets")
+        holders = with_keys(docs, members.select("doc_id").distinct())
+        candidates = with_keys(_lines(holders), members.select("node").distinct())
         texts = materialize(candidates.select("node", "line").distinct(), "candidates")
 
         tried = materialize(_central_partners(members), "pairs")
         components = connected_components(self._verify(tried, texts))
-        pairs = unsettled_pairs(members, components).select("left.node", "right.node").toDF("left", "right")
-        others = pairs.where(F.col("left") < F.col("right")).distinct().join(tried, ["left", "right"], "anti")
-        more_links = self._verify(others, texts)
+        pairs = unsettled_pairs(materialize(self._postings(members, texts), "postings"), components)
+        possible = pairs.where(may_be_first_match(self.percent) & F.arrays_overlap("left.bands", "right.bands"))
+        more_links = self._verify(node_pairs(possible).join(tried, ["left", "right"], "anti"), texts)
         return components if more_links.isEmpty() else connected_components(more_links.union(components))
 
-    def _band_keys(self, lines: DataFrame) -> DataFrame:
-        """(node, buckets). Shingles become rows, as an aggregate is compiled and a function on arrays is not."""
-        units = lines.select("node", _units("line").alias("units"))
-        starts = units.select("*", F.explode(self._starts(F.col("units"))).alias("start"))
-        hashes = starts.select("node", F.hash(self._shingle(F.col("units"), F.col("start"))).alias("hash"))
-
-        # Flipping a random choice of a hash's bits gives each minimum its own order of the shingles.
-        masks = random.Random(self.seed)
-
-        def minimum() -> Column:
-            return F.min(F.col("hash").bitwiseXOR(masks.getrandbits(32) - (1 << 31)))
-
-        bands = [F.xxhash64(F.lit(band), *(minimum() for _ in range(self.band_hashes))) for band in range(self.bands)]
-        return hashes.groupBy("node").agg(F.array(*bands).alias("buckets"))
-
-    def _starts(self, units: Column) -> Column:
-        last = F.greatest(F.lit(1), F.length(units) - _UNIT_BYTES * self.shingle_characters + 1)
-        return F.sequence(F.lit(1), last, F.lit(_UNIT_BYTES))
-
-    def _shingle(self, units: Column, start: Column) -> Column:
-        return F.substring(units, start, _UNIT_BYTES * self.shingle_characters)
+    def _postings(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """(bucket, node, bands, size, position). In place of its crowded buckets, a line posts its rarest shingles."""
+        is_crowded = F.col("crowd") > self.few_lines
+        few = members.where(~is_crowded).selectExpr("bucket", "node", "array(bucket) AS bands", "0 size", "0 position")
+        crowded = members.where(is_crowded).groupBy("node").agg(F.collect_list("bucket").alias("bands"))
+        sets = crowded.join(texts, "node").select("node", "bands", self.shingles.of(F.col("line")).alias("shingles"))
+        sets = materialize(sets, "sets").withColumn("size", F.size("shingles"))
+
+        shingles = sets.select("node", F.explode("shingles").alias("bucket"))
+        counted = with_summary(shingles, shingles.groupBy("bucket").count(), "bucket")
+        position = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket")) - 1
+        ranked = counted.withColumn("position", position).where(F.col("count") > 1).join(sets, "node")
+        in_prefix = F.col("position") <= F.col("size").cast("bigint") * (100 - self.percent) / 100
+        return few.unionByName(ranked.where(in_prefix).select(*few.columns))
 
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs (left, right) whose lines are similar enough."""
-
-        def shingles(units: Column) -> Column:
-            """Set operations hash strings, but would compare binary values pair by pair."""
-            return F.transform(self._starts(units), lambda start: self._shingle(units, start).cast("string"))
-
-        def similar(sets: Column) -> Column:
-            """common / (sizes - common) >= percent / 100, solved for common."""
-            common = F.size(F.array_intersect(sets[0], sets[1])).cast("bigint")
-            return (100 + self.percent) * common >= self.percent * (F.size(sets[0]).cast("bigint") + F.size(sets[1]))
-
-        paired = pairs.join(texts.toDF("left", "left_line"), "left").join(texts.toDF("right", "right_line"), "right")
-        both = F.array(_units("left_line"), _units("right_line"))
-        sets = F.transform(both, lambda units: F.array_distinct(shingles(units)))
-        return materialize(paired.where(F.exists(F.array(sets), similar)).select("left", "right"), "links")
-
-
-def _units(line: str) -> Column:
-    return F.encode(line, "UTF-16BE")
+        for end in ("left", "right"):
+            pairs = pairs.join(texts.toDF(end, f"{end}_line"), end)
+        similar = self.shingles.similarity(F.col("left_line"), F.col("right_line")) >= self.percent / 100
+        return materialize(pairs.where(similar).select("left", "right"), "links")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, node) of the lines that are not blank; equal lines are the same node."""
     split = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")))
-    line = F.btrim("col", F.lit(" \t\v\f\r"))
+    # Trimming given characters reads the whole line, so the many that need none are spared it.
+    raw = F.col("col")
+    has_margin = any_of(raw.startswith(character) | raw.endswith(character) for character in _MARGINS)
+    line = F.when(has_margin, F.btrim(raw, F.lit(_MARGINS))).otherwise(raw)
     lines = split.select("doc_id", (F.col("pos") + 1).alias("line_no"), line.alias("line"))
     return lines.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
 
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """(bucket, node, doc_id, crowd) for each of a bucket's ``crowd`` of different lines, and a document with it."""
+    entries = signed.select("doc_id", "node", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("shared")).where("shared")
+    members = with_keys(entries, shared.select("bucket")).groupBy("bucket", "node").agg(F.min("doc_id").alias("doc_id"))
+    members = materialize(members, "members")
+    return with_summary(members, members.groupBy("bucket").agg(F.count("*").alias("crowd")), "bucket")
+
+
 def _central_partners(members: DataFrame) -> DataFrame:
     """Pair each line with the line, among those it shares a bucket with, whose own buckets are the most crowded."""
-    sizes = members.groupBy("bucket").count()
-    weights = with_summary(members, sizes, "bucket").groupBy("node").agg(F.sum("count").alias("weight"))
-    centres = members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    weighted = members.withColumn("weight", F.sum("crowd").over(Window.partitionBy("node")))
+    centres = weighted.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
     partners = with_summary(members, centres, "bucket").groupBy("node").agg(F.max("centre")["node"])
     return smaller_first(partners.toDF("left", "right"))

@@ -6,8 +6,11 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
+
 from claimyard.llm import queries
 from claimyard.llm.line_dedup import LineDedup
+from claimyard.llm.line_shingles import NativeShingles
 from tests.builders import read_table
 from tests.llm.corpus import documents, edited, prose, similar_components
 
@@ -24,11 +27,13 @@ def by_all_pairs(rows: list[tuple], width: int = 8) -> list[tuple]:
     return sorted((*place, *first) for place, first in similar_components(sets, 80).items() if place != first)
 
 
-def test_with_enough_bands_no_link_is_lost_or_invented(spark, written_plans):
+@pytest.mark.parametrize("few_lines", [3, 1000], ids=["prefix filter", "whole buckets"])
+def test_with_enough_bands_no_link_is_lost_or_invented(spark, written_plans, few_lines):
     lines = [edited(prose(size, size), copy, copy % 4) for size in (6, 15, 30, 60) for copy in range(30)]
     lines += [prose(1, 120)[start : start + 200] for start in range(400, 0, -20)]
     rows = [(doc_id, "\n".join(lines[doc_id::25])) for doc_id in range(25)]
-    found = LineDedup(bands=16, band_hashes=2).repeated_lines(documents(spark, rows))
+    dedup = LineDedup(NativeShingles(bands=16, band_hashes=2), few_lines=few_lines)
+    found = dedup.repeated_lines(documents(spark, rows))
     assert sorted(found.collect()) == by_all_pairs(rows)
     assert written_plans and not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", "".join(written_plans))
 
@@ -38,7 +43,7 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
     rows = [(doc_id, f"{line}\n{line[:87]}") for doc_id, line in enumerate(originals)]
     found = LineDedup().repeated_lines(documents(spark, rows)).collect()
     assert all(row == (row.doc_id, 2, row.doc_id, 1) for row in found)
-    assert LineDedup().recall(0.8) > 0.98 and len(found) > 965
+    assert LineDedup().shingles.recall(0.8) > 0.98 and len(found) > 965
 
 
 def test_odd_documents(spark, without_broadcasts):
