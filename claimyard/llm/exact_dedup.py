@@ -19,8 +19,10 @@ from claimyard.session import materialize
 MIN_CHUNK_BYTES = 256
 MAX_CHUNK_BYTES = 8192
 
-# A chunk ends after so many bytes that each lie in a fixed quarter of all values: about once in 4 ** 5 places.
-_WINDOW_BYTES = 5
+# A chunk ends after a few bytes that each lie in a fixed quarter of all values. Beyond its usual size fewer of them
+# suffice, so that texts with a small alphabet are cut by their content too.
+_USUAL_CHUNK_BYTES = 1024
+_STRICT_WINDOW, _LAX_WINDOW = 5, 3
 
 
 def find_exact_copies(docs: DataFrame, *, fingerprint_bits: int = 64) -> DataFrame:
@@ -63,9 +65,13 @@ def chunks(text: Column) -> Column:
 
     The chunks are strings with one Latin-1 character per byte.
     """
-    window = "".join(_quarter_of_bytes(seed) for seed in range(_WINDOW_BYTES))
-    shortest, longest = MIN_CHUNK_BYTES - _WINDOW_BYTES, MAX_CHUNK_BYTES - _WINDOW_BYTES
-    pattern = f"(?s).{{{shortest},{longest}}}?{window}|.{{1,{MAX_CHUNK_BYTES}}}"
+
+    def ending(shortest: int, longest: int, window: int) -> str:
+        return f".{{{shortest - window},{longest - window}}}?" + "".join(map(_quarter_of_bytes, range(window)))
+
+    early = ending(MIN_CHUNK_BYTES, _USUAL_CHUNK_BYTES, _STRICT_WINDOW)
+    late = ending(_USUAL_CHUNK_BYTES, MAX_CHUNK_BYTES, _LAX_WINDOW)
+    pattern = f"(?s){early}|{late}|.{{1,{MAX_CHUNK_BYTES}}}"
     return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(pattern), 0)
 
 
