@@ -10,6 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -56,11 +59,24 @@ def spans(sizes: Iterable[int], limit: int) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([*cuts, len(starts)]))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches of 8 MB, unless it has a limit of its own.
+
+    Both sides keep buffers for their largest batch outside the executor's heap, and do so from job to job.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 << 20)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``max_bytes`` of one column, which bounds the arrays made from them. Values stay whole."""
+    """Cut batches to about ``max_bytes`` of one column, which bounds the arrays made from them. Values stay whole.
+
+    Workers outlive their tasks, so the memory that Arrow no longer uses goes back to the system after each batch.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from (batch[span] for span in spans(sizes, max_bytes))
+        pa.default_memory_pool().release_unused()
 
 
 def compress(values: np.ndarray) -> bytes:

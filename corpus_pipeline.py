@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimyard.llm import quality
+from claimyard.llm.arrays import limit_arrow_batches
 from claimyard.llm.exact_dedup import drop_exact_copies
 from claimyard.llm.jaccard_join import JaccardJoin
 from claimyard.llm.language_id import train_language_classifier
@@ -20,9 +21,14 @@ from claimyard.session import materialize
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
+    return spread(docs)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the table ``labels``, rejects. Without labels all stay."""
-    docs = spread(docs)
+    docs = _prepared(docs)
     model = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= quality.THRESHOLD)
 
@@ -32,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the column lang. If it is all null, only the documents without letters go.
     """
-    docs = spread(docs)
+    docs = _prepared(docs)
     classifier = train_language_classifier(docs)
     if not classifier.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
@@ -41,17 +47,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are equal but for white space, and of repeated rows, keep one."""
-    return drop_exact_copies(spread(docs))
+    return drop_exact_copies(_prepared(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that are linked by five-word shingles at least 80 % alike."""
-    return JaccardJoin(shingle_words=5, percent=80).drop_near_copies(spread(docs))
+    return JaccardJoin(shingle_words=5, percent=80).drop_near_copies(_prepared(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of the remaining documents in sequences of 2,048 tokens."""
-    return packing_plan(spread(docs))
+    return packing_plan(_prepared(docs))
 
 
 STAGES = [
