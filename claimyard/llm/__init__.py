@@ -1,4 +1,5 @@
 """Operators that prepare a corpus for training language models: filter, de-duplicate, score, tokenize and pack it.
 
-They take documents as (doc_id, text) and ignore any other column. Nothing else in the library depends on them.
+They take documents as (doc_id, text) and ignore any other column. A doc_id is an integer that names one text, though
+its row may be repeated. Nothing else in the library depends on this package.
 """

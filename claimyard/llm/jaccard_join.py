@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import let
-from claimyard.llm.components import connected_components, node_pairs, smaller_first, unsettled_pairs, with_component
+from claimyard.llm.components import connected_components, node_pairs, unsettled_pairs, with_component
 from claimyard.llm.joins import with_keys, with_summary, without_keys
+from claimyard.llm.postings import central_partners, least_overlap, may_be_first_match
 from claimyard.llm.shingles import overlaps, rarest_shingles
 from claimyard.session import materialize
 
@@ -45,8 +46,8 @@ class JaccardJoin:
     def classes(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_shingles, component_id), the component being the smallest doc_id that links lead to.
 
-        Equal sets enter the join once. Each set is first tried against one central partner, which unites groups of
-        near copies in linear time. Then every candidate pair that could still unite two components is verified.
+        Equal sets enter the join once. Each set is first tried against its central partners. Then every candidate pair
+        that could still unite two components is verified, so that no link is lost.
         """
         docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
         prefixes = materialize(self._prefixes(docs), "prefixes")
@@ -59,9 +60,10 @@ class JaccardJoin:
         profiles = materialize(self._profiles(shared), "profiles")
         postings = shared.where(F.col("position") <= self._spare())
 
-        tried = self._candidates(self._central_partners(postings), profiles)
+        possible = may_be_first_match(self.percent)
+        tried = self._candidates(central_partners(postings, possible), profiles)
         components = connected_components(self._verify(tried, docs))
-        pairs = unsettled_pairs(postings.drop("others"), components).where(may_be_first_match(self.percent))
+        pairs = unsettled_pairs(postings.drop("others"), components).where(possible)
         others = node_pairs(pairs).join(tried, ["left", "right"], "anti")
         more_links = self._verify(self._candidates(others, profiles), docs)
         if not more_links.isEmpty():
@@ -103,16 +105,6 @@ class JaccardJoin:
             F.array_min(F.array(*options))["matches"].alias("required"),
         )
 
-    def _central_partners(self, postings: DataFrame) -> DataFrame:
-        """Pair each set with the centre of its most crowded shingles: the set in which these come earliest."""
-        posting = F.struct("position", "node", "size")
-        centres = postings.groupBy("bucket").agg(F.min(posting).alias("right"))
-        pairs = with_summary(postings.withColumn("left", posting), centres, "bucket")
-        possible = pairs.where(may_be_first_match(self.percent) & (F.col("node") != F.col("right.node")))
-        crowds = possible.groupBy("node", F.col("right.node").alias("centre")).agg(F.sum("others").alias("crowd"))
-        partners = crowds.groupBy("node").agg(F.max(F.struct("crowd", "centre"))["centre"])
-        return smaller_first(partners.toDF("left", "right")).distinct()
-
     def _candidates(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         """The pairs (left, right) whose lengthened prefixes match as often as the more demanding set requires."""
         for end in ("left", "right"):
@@ -136,17 +128,6 @@ class JaccardJoin:
         return materialize(overlaps(candidates, self.shingle_words).where(similar).select("left", "right"), "links")
 
 
-def least_overlap(left_size: Column, right_size: Column, percent: int) -> Column:
-    """How many elements two sets must share for that to be ``percent`` % of their union."""
-    return F.ceil((left_size.cast("bigint") + right_size) * percent / (100 + percent))
-
-
-def may_be_first_match(percent: int) -> Column:
-    """Whether two postings (size, position), left and right, come so early that enough matches can follow."""
-    overlap = least_overlap(F.col("left.size"), F.col("right.size"), percent)
-    return F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") for side in ("left", "right"))) >= overlap
-
-
 def _shared_postings(prefixes: DataFrame) -> DataFrame:
     """(node, size, position, bucket, others) for each prefix shingle, the bucket, that other prefixes have too."""
     postings = prefixes.select("doc_id", "size", F.posexplode("prefix")).toDF("node", "size", "position", "bucket")

@@ -1,7 +1,8 @@
-"""Fuzzy de-duplication of lines by MinHash, in native expressions only.
+"""Fuzzy de-duplication of lines by MinHash.
 
 Each line gets a MinHash signature of its character shingles. Lines that agree in a band of it share a bucket, and are
-linked if their exact Jaccard similarity is high enough. Of every connected component one line stays.
+linked if their exact Jaccard similarity is high enough. Of every connected component one line stays. With
+``NativeShingles`` the whole job consists of built-in expressions.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import any_of
-from claimyard.llm.components import connected_components, node_pairs, smaller_first, unsettled_pairs, with_component
-from claimyard.llm.jaccard_join import may_be_first_match
+from claimyard.llm.components import connected_components, node_pairs, unsettled_pairs, with_component
 from claimyard.llm.joins import broadcast_if_small, with_keys, with_summary
-from claimyard.llm.line_shingles import NativeShingles
+from claimyard.llm.line_shingles import ArrowShingles, Shingles
+from claimyard.llm.postings import central_partners, may_be_first_match
 from claimyard.session import materialize
 
 _MARGINS = " \t\v\f\r"
@@ -33,7 +34,7 @@ class LineDedup:
     place in the order: it is left as it is and displaces nothing.
     """
 
-    shingles: NativeShingles = NativeShingles()
+    shingles: Shingles = ArrowShingles()
     percent: int = 80
     few_lines: int = 16
 
@@ -65,7 +66,7 @@ class LineDedup:
         )
 
     def _components(self, signed: DataFrame, docs: DataFrame) -> DataFrame:
-        """Each line is first tried against one partner, which unites groups of near copies in linear time.
+        """Each line is first tried against its central partners, which unites groups of near copies in linear time.
 
         Then all candidates that could still unite two components are verified, so that no link is lost.
         """
@@ -73,28 +74,38 @@ class LineDedup:
         holders = with_keys(docs, members.select("doc_id").distinct())
         candidates = with_keys(_lines(holders), members.select("node").distinct())
         texts = materialize(candidates.select("node", "line").distinct(), "candidates")
+        postings = materialize(self._postings(members, texts), "postings")
+        possible = may_be_first_match(self.percent) & F.arrays_overlap("left.bands", "right.bands")
 
-        tried = materialize(_central_partners(members), "pairs")
+        tried = materialize(central_partners(postings, possible), "pairs")
         components = connected_components(self._verify(tried, texts))
-        pairs = unsettled_pairs(materialize(self._postings(members, texts), "postings"), components)
-        possible = pairs.where(may_be_first_match(self.percent) & F.arrays_overlap("left.bands", "right.bands"))
-        more_links = self._verify(node_pairs(possible).join(tried, ["left", "right"], "anti"), texts)
+        pairs = unsettled_pairs(postings.drop("others"), components).where(possible)
+        more_links = self._verify(node_pairs(pairs).join(tried, ["left", "right"], "anti"), texts)
         return components if more_links.isEmpty() else connected_components(more_links.union(components))
 
     def _postings(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """(bucket, node, bands, size, position). In place of its crowded buckets, a line posts its rarest shingles."""
+        """A line posts its small buckets, and in place of its crowded ones, the ``bands``, its rarest shingles."""
         is_crowded = F.col("crowd") > self.few_lines
-        few = members.where(~is_crowded).selectExpr("bucket", "node", "array(bucket) AS bands", "0 size", "0 position")
+        few = members.where(~is_crowded).selectExpr(
+            "bucket", "node", "array(bucket) AS bands", "0 AS size", "0 AS position", "crowd - 1 AS others"
+        )
         crowded = members.where(is_crowded).groupBy("node").agg(F.collect_list("bucket").alias("bands"))
         sets = crowded.join(texts, "node").select("node", "bands", self.shingles.of(F.col("line")).alias("shingles"))
-        sets = materialize(sets, "sets").withColumn("size", F.size("shingles"))
-
-        shingles = sets.select("node", F.explode("shingles").alias("bucket"))
-        counted = with_summary(shingles, shingles.groupBy("bucket").count(), "bucket")
-        position = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket")) - 1
-        ranked = counted.withColumn("position", position).where(F.col("count") > 1).join(sets, "node")
-        in_prefix = F.col("position") <= F.col("size").cast("bigint") * (100 - self.percent) / 100
-        return few.unionByName(ranked.where(in_prefix).select(*few.columns))
+        sets = materialize(sets.withColumn("size", F.size("shingles")), "sets")
+
+        shingle = F.explode("shingles").alias("bucket")
+        counts = sets.select(shingle).groupBy("bucket").agg((F.count("*") - 1).alias("others"))
+        shared = materialize(counts.where(F.col("others") > 0), "counts")
+        rarest_first = Window.partitionBy("node").orderBy(F.asc_nulls_first("others"), "bucket")
+        prefixes = (
+            sets.repartition("node")
+            .select("node", "size", shingle)
+            .join(broadcast_if_small(shared, 2 * shared.count()), "bucket", "left")
+            .withColumn("position", F.row_number().over(rarest_first) - 1)
+            .where(F.col("position") <= F.col("size").cast("bigint") * (100 - self.percent) / 100)
+            .where(F.isnotnull("others"))
+        )
+        return few.unionByName(prefixes.join(sets.select("node", "bands"), "node"))
 
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs (left, right) whose lines are similar enough."""
@@ -122,11 +133,3 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     members = with_keys(entries, shared.select("bucket")).groupBy("bucket", "node").agg(F.min("doc_id").alias("doc_id"))
     members = materialize(members, "members")
     return with_summary(members, members.groupBy("bucket").agg(F.count("*").alias("crowd")), "bucket")
-
-
-def _central_partners(members: DataFrame) -> DataFrame:
-    """Pair each line with the line, among those it shares a bucket with, whose own buckets are the most crowded."""
-    weighted = members.withColumn("weight", F.sum("crowd").over(Window.partitionBy("node")))
-    centres = weighted.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
-    partners = with_summary(members, centres, "bucket").groupBy("node").agg(F.max("centre")["node"])
-    return smaller_first(partners.toDF("left", "right"))

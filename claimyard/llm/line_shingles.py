@@ -7,19 +7,27 @@ beyond U+FFFF counts as two. A line shorter than a shingle is its own. Sets of s
 from __future__ import annotations
 
 import random
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import let
+from claimyard.llm.arrays import extend_hashes, offsets_of, small_batches, sorted_distinct
 
 _UNIT_BYTES = 2
+_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+# The hashes of so much text fit the processor's cache, where every minimum of the signature reads them again.
+_CACHED_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
-class NativeShingles:
-    """Shingles of ``width`` characters and signatures of ``bands`` times ``band_hashes``, in native expressions."""
+class Shingles(ABC):
+    """Shingles of ``width`` characters, and signatures of ``bands`` times ``band_hashes`` minima."""
 
     width: int = 8
     bands: int = 8
@@ -30,11 +38,29 @@ class NativeShingles:
         """The chance that two lines of this Jaccard similarity agree in a band."""
         return 1 - (1 - similarity**self.band_hashes) ** self.bands
 
+    @abstractmethod
     def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Replace the column line by buckets, a hash of each band of its signature.
+        """Replace the column line, which the others identify, by buckets: a hash of each band of its signature."""
 
-        Shingles become rows, as an aggregate is compiled and a function on arrays is not.
-        """
+    @abstractmethod
+    def of(self, line: Column) -> Column:
+        """The distinct shingles of a line."""
+
+    @abstractmethod
+    def similarity(self, left: Column, right: Column) -> Column:
+        """The Jaccard similarity of two lines' whole sets."""
+
+    def _masks(self) -> list[list[int]]:
+        """Flipping a random choice of a 32-bit hash's bits gives each minimum its own order of the shingles."""
+        chance = random.Random(self.seed)
+        return [[chance.getrandbits(32) - (1 << 31) for _ in range(self.band_hashes)] for _ in range(self.bands)]
+
+
+class NativeShingles(Shingles):
+    """In built-in expressions only, for executors that run no Python."""
+
+    def with_buckets(self, lines: DataFrame) -> DataFrame:
+        """Shingles become rows, as an aggregate is compiled and a function on arrays is not."""
         others, units = lines.drop("line").columns, F.col("units")
         starts = lines.select(*others, _units(F.col("line")).alias("units")).select("*", F.explode(self._starts(units)))
         hashes = starts.select(*others, F.hash(self._shingle(units, F.col("col"))).alias("hash"))
@@ -45,27 +71,18 @@ class NativeShingles:
         return hashes.groupBy(*others).agg(F.array(*bands).alias("buckets"))
 
     def of(self, line: Column) -> Column:
-        """The distinct shingles of a line."""
-
         def hashes(units: Column) -> Column:
             return F.transform(self._starts(units), lambda start: F.xxhash64(self._shingle(units, start)))
 
         return F.array_distinct(let(_units(line), hashes))
 
     def similarity(self, left: Column, right: Column) -> Column:
-        """The Jaccard similarity of two lines' whole sets."""
-
         def jaccard(sets: Column) -> Column:
             sizes = F.size(sets[0]) + F.size(sets[1])
             return let(F.size(F.array_union(sets[0], sets[1])), lambda union: (sizes - union) / union)
 
         return let(F.array(self.of(left), self.of(right)), jaccard)
 
-    def _masks(self) -> list[list[int]]:
-        """Flipping a random choice of a 32-bit hash's bits gives each minimum its own order of the shingles."""
-        chance = random.Random(self.seed)
-        return [[chance.getrandbits(32) - (1 << 31) for _ in range(self.band_hashes)] for _ in range(self.bands)]
-
     def _starts(self, units: Column) -> Column:
         last = F.greatest(F.lit(1), F.length(units) - _UNIT_BYTES * self.width + 1)
         return F.sequence(F.lit(1), last, F.lit(_UNIT_BYTES))
@@ -74,5 +91,67 @@ class NativeShingles:
         return F.substring(units, start, _UNIT_BYTES * self.width)
 
 
+class ArrowShingles(Shingles):
+    """The same in NumPy, on whole batches of lines, at a fraction of the cost per character."""
+
+    def with_buckets(self, lines: DataFrame) -> DataFrame:
+        masks = np.array(self._masks(), np.int32)
+
+        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = np.concatenate([_band_keys(*part, masks) for part in self._hashes(batch["line"])])
+                buckets = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), self.bands)
+                yield batch.drop_columns("line").append_column("buckets", buckets.cast(pa.list_(pa.int64())))
+
+        others = [f"{name} {kind}" for name, kind in lines.drop("line").dtypes]
+        return lines.mapInArrow(sign, ", ".join([*others, "buckets array<bigint>"]))
+
+    def of(self, line: Column) -> Column:
+        @F.arrow_udf("array<bigint>")
+        def shingles(lines: pa.Array) -> pa.Array:
+            return pa.array(self._sets(lines), pa.list_(pa.int64()))
+
+        return shingles(line)
+
+    def similarity(self, left: Column, right: Column) -> Column:
+        def share(one: np.ndarray, other: np.ndarray) -> float:
+            common = len(np.intersect1d(one, other, assume_unique=True))
+            return common / (len(one) + len(other) - common)
+
+        @F.arrow_udf("double")
+        def jaccard(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            return pa.array(map(share, self._sets(lefts), self._sets(rights)), pa.float64())
+
+        return jaccard(left, right)
+
+    def _sets(self, lines: pa.Array) -> Iterator[np.ndarray]:
+        for hashes, bounds in self._hashes(lines):
+            yield from (sorted_distinct(hashes[start:stop]).view(np.int64) for start, stop in bounds.tolist())
+
+    def _hashes(self, lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some lines at a time: a hash at every place of their padded text, and each line's range of shingles."""
+        for batch in small_batches([pa.record_batch({"line": lines})], "line", _CACHED_BYTES):
+            texts = batch["line"].to_numpy(zero_copy_only=False)
+            padded = [(line + "\n" * self.width).encode("utf-16-le") for line in texts]
+            units, lengths = np.frombuffer(b"".join(padded), "<u2"), np.array(list(map(len, padded))) // _UNIT_BYTES
+            hashes = np.zeros(len(units) - self.width + 1, np.uint64)
+            for place in range(self.width):
+                hashes *= _MULTIPLIER
+                hashes += units[place : place + len(hashes)]
+            starts = offsets_of(lengths)[:-1]
+            stops = starts + np.maximum(1, lengths - 2 * self.width + 1)
+            yield extend_hashes(hashes, np.uint64(0)), np.column_stack([starts, stops])
+
+
+def _band_keys(hashes: np.ndarray, bounds: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """A row for each range of shingles, with a hash of each band's number and minima."""
+    short, edges = hashes.astype(np.int32), bounds.ravel()
+    keys = np.tile(np.arange(len(masks), dtype=np.uint64), (len(bounds), 1))
+    for one_per_band in masks.T:
+        minima = np.column_stack([np.minimum.reduceat(short ^ mask, edges)[::2] for mask in one_per_band])
+        keys = extend_hashes(keys, minima.astype(np.uint64))
+    return keys
+
+
 def _units(line: Column) -> Column:
     return F.encode(line, "UTF-16BE")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from claimyard.llm.arrays import extend_hashes, offsets_of, small_batches, split_words
+from claimyard.llm.arrays import extend_hashes, offsets_of, small_batches, sorted_distinct, split_words
 from claimyard.llm.sums import sum_over_partitions
 
 _BATCH_BYTES = 1 << 20
@@ -23,8 +23,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         runs.append(extend_hashes(runs[-1][:-1], runs[0][length:]))
     for start, count in zip(offsets_of(words.per_text).tolist(), words.per_text.tolist()):
         length = min(max(count, 1), width)
-        shingles = np.sort(runs[length - 1][start : start + count - length + 1])
-        yield np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
+        yield sorted_distinct(runs[length - 1][start : start + count - length + 1])
 
 
 def rarest_shingles(docs: DataFrame, width: int, *, percent: int, extra: int, counters: int) -> DataFrame:

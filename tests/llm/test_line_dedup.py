@@ -10,7 +10,7 @@ import pytest
 
 from claimyard.llm import queries
 from claimyard.llm.line_dedup import LineDedup
-from claimyard.llm.line_shingles import NativeShingles
+from claimyard.llm.line_shingles import ArrowShingles, NativeShingles
 from tests.builders import read_table
 from tests.llm.corpus import documents, edited, prose, similar_components
 
@@ -27,23 +27,25 @@ def by_all_pairs(rows: list[tuple], width: int = 8) -> list[tuple]:
     return sorted((*place, *first) for place, first in similar_components(sets, 80).items() if place != first)
 
 
-@pytest.mark.parametrize("few_lines", [3, 1000], ids=["prefix filter", "whole buckets"])
-def test_with_enough_bands_no_link_is_lost_or_invented(spark, written_plans, few_lines):
+@pytest.mark.parametrize(("kind", "few_lines"), [(NativeShingles, 3), (ArrowShingles, 3), (ArrowShingles, 1000)])
+def test_with_enough_bands_no_link_is_lost_or_invented(spark, written_plans, kind, few_lines):
     lines = [edited(prose(size, size), copy, copy % 4) for size in (6, 15, 30, 60) for copy in range(30)]
     lines += [prose(1, 120)[start : start + 200] for start in range(400, 0, -20)]
     rows = [(doc_id, "\n".join(lines[doc_id::25])) for doc_id in range(25)]
-    dedup = LineDedup(NativeShingles(bands=16, band_hashes=2), few_lines=few_lines)
+    dedup = LineDedup(kind(bands=16, band_hashes=2), few_lines=few_lines)
     found = dedup.repeated_lines(documents(spark, rows))
     assert sorted(found.collect()) == by_all_pairs(rows)
-    assert written_plans and not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", "".join(written_plans))
+    assert written_plans and not re.search("Cartesian|NestedLoop", "".join(written_plans))
+    assert bool(re.search("Python|InPandas|InArrow", "".join(written_plans))) == (kind is ArrowShingles)
 
 
-def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("kind", [NativeShingles, ArrowShingles])
+def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark, kind):
     originals = [prose(seed, 60, LETTERS).replace(" ", "_")[:107] for seed in range(1000)]
     rows = [(doc_id, f"{line}\n{line[:87]}") for doc_id, line in enumerate(originals)]
-    found = LineDedup().repeated_lines(documents(spark, rows)).collect()
+    found = LineDedup(kind()).repeated_lines(documents(spark, rows)).collect()
     assert all(row == (row.doc_id, 2, row.doc_id, 1) for row in found)
-    assert LineDedup().shingles.recall(0.8) > 0.98 and len(found) > 965
+    assert kind().recall(0.8) > 0.98 and len(found) > 965
 
 
 def test_odd_documents(spark, without_broadcasts):
