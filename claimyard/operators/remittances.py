@@ -224,14 +224,10 @@ def compare_with_payments(summaries: DataFrame, account_totals: DataFrame) -> Da
 
 
 def reconcile(summaries: DataFrame, payments: DataFrame) -> DataFrame:
-    """The figures of the remittance report, which never depend on an account's list of payments."""
-    return compare_with_payments(summaries, payment_totals(payments).drop("charges")).select(*REPORT_COLUMNS[:-1])
-
-
-def with_payment_lists(figures: DataFrame, payments: DataFrame) -> DataFrame:
-    """The whole remittance report. Lists are built only for the accounts that appear in it."""
-    relevant = having(payments, figures.select(*ACCOUNT).distinct(), ACCOUNT)
-    return lookup(figures, payment_lists(relevant), ACCOUNT)
+    """The remittance report. Payment lists are built apart from the totals, and only for the accounts in it."""
+    relevant = having(payments, already_paid(summaries).select(*ACCOUNT).distinct(), ACCOUNT)
+    figures = compare_with_payments(summaries, payment_totals(payments).drop("charges"))
+    return lookup(figures, payment_lists(relevant), ACCOUNT).select(*REPORT_COLUMNS)
 
 
 def estimate_accounts(responses: DataFrame) -> DataFrame:

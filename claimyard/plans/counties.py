@@ -20,12 +20,13 @@ def geocode_once(mandates: DataFrame, gazetteer: DataFrame, stored_dir: str) ->
     Each run adds the ``points`` that it found, and publishes the CSV datasets ``counties`` and ``unresolved``.
     """
     store = Store(mandates.sparkSession, stored_dir)
-    candidates = counties.best_points(gazetteer)
+    points = new_points = counties.best_points(gazetteer)
     with store.next() as output:
-        known = store.appended("points") if store.paths("points") else candidates.limit(0)
-        wanted = mandates.select(counties.place().alias("place")).subtract(known.select("place"))
-        found = output.save("points", candidates.join(wanted, "place", "left_semi"))
-        geocoded = counties.locate(mandates, known.unionByName(found))
+        if store.paths("points"):
+            new_points = points.join(store.appended("points"), "place", "left_anti")
+            points = store.appended("points").unionByName(new_points)
+        output.add("points", new_points.join(mandates.select(counties.place().alias("place")), "place", "left_semi"))
+        geocoded = counties.locate(mandates, points)
         output.add("counties", geocoded, CSV.write)
         output.add("unresolved", geocoded.where("lat IS NULL OR lon IS NULL").select("state", "county"), CSV.write)
     return CSV.read(output.spark, output.path("counties"), GEOCODED_SCHEMA)

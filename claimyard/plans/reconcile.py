@@ -25,7 +25,7 @@ def reconcile_remittances(
     """Publish the ``action_list`` and the ``report``, newest response first, for all customers or for one.
 
     The report lists every payment of an account in one value. Where a catch-all account has millions, ``by_insurer``
-    lists one sum per insurer instead; all other columns, also published as ``figures``, stay the same.
+    lists one sum per insurer instead; all other columns stay the same.
     """
     if cust_id is not None:
         responses, payments, records = (
@@ -34,8 +34,7 @@ def reconcile_remittances(
     latest = remittances.latest(remittances.actionable(responses, rules))
     with Store(responses.sparkSession, output_dir).next() as output:
         actions = output.save("action_list", remittances.action_list(latest, records, customers))
-        figures = output.save("figures", remittances.reconcile(actions, payments))
         listed = remittances.payments_by_insurer(payments) if by_insurer else payments
-        report = materialize(remittances.with_payment_lists(figures, listed), "report")
+        report = materialize(remittances.reconcile(actions, listed), "report")
         output.add("report", report.orderBy(F.desc("latest_response"), *ACCOUNT, "remit_carrier"))
     return output

@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting where every partition of the smaller side turns out to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Jobs add no classes to their session, and a class loader of its own slows the compiling of every generated class.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job generates more classes than the default cache holds, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

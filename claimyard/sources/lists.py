@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lists that people maintain by hand. They are configuration: a job loads those it needs, each as one literal.
+# Lists that people maintain by hand, grouped by the task that they serve. They are configuration: a job loads the
+# groups that it needs, and each list becomes one literal.
 RULE_LISTS = (
-    "facility_override",
-    "feed_field",
-    "feed_header",
-    "foreign_city",
-    "foreign_street",
-    "name_substring",
-    "name_word",
-    "response_contains",
-    "response_equals",
-    "service_field",
-    "street_suffix",
+    ("facility_override",),
+    ("feed_field", "feed_header", "service_field"),
+    ("foreign_city", "foreign_street"),
+    ("name_substring", "name_word"),
+    ("response_contains", "response_equals"),
+    ("street_suffix",),
 )
 
 
@@ -34,11 +30,14 @@ class LookupLists:
 
     def rules(self, name: str) -> list[tuple[str, str]]:
         """The (term, value) pairs of a rule list, in order."""
-        if name not in RULE_LISTS:
+        group = next((names for names in RULE_LISTS if name in names), None)
+        if group is None:
             raise KeyError(f"{name!r} is no rule list; join its entries instead")
         if name not in self._loaded:
-            entries = sorted(self.entries(name).select("entry_id", "term", "value").collect())
-            self._loaded[name] = [(term, value) for _, term, value in entries]
+            wanted = self.table.where(F.col("list_name").isin(*group)).select("entry_id", "list_name", "term", "value")
+            rows = sorted(wanted.collect())
+            for member in group:
+                self._loaded[member] = [(row.term, row.value) for row in rows if row.list_name == member]
         return self._loaded[name]
 
     def terms(self, name: str) -> list[str]:

@@ -104,8 +104,8 @@ def test_reconciliation_scans_the_responses_once_and_parses_only_wanted_records(
     plans = [_plan(frame) for frame in steps("reconcile_remittances")]
     assert "".join(plans).count("claim_responses.parquet") == 1
     assert any(re.search(r"from_json[\s\S]*Filter.*bit_get[\s\S]*pre_billing.parquet", plan) for plan in plans)
-    (totals,) = [plan for plan in plans if "sum(trans_amt" in plan]
-    assert "collect_list" not in totals
+    totals = re.findall(r".*sum\(trans_amt.*", "".join(plans))
+    assert totals and "collect_list" not in "".join(totals)
 
 
 def test_thousands_of_rules_are_one_literal_each(spark, tmp_path):
