@@ -55,11 +55,13 @@ class LineDedup:
     def repeated_lines(self, docs: DataFrame) -> DataFrame:
         """(doc_id, line_no, keep_doc_id, keep_line_no) of every line that goes, with the line that stays for it."""
         signed = materialize(self.shingles.with_buckets(_lines(docs)), "signatures")
-        placed = with_component(signed.drop("buckets"), "node", self._components(signed, docs))
+        components = self._components(signed, docs)
+        exact = signed.groupBy("node").count().where(F.col("count") > 1).select("node")
+        near = components.select(F.explode(F.array("node", "component")))
+        placed = with_component(with_keys(signed.drop("buckets"), exact.union(near).distinct()), "node", components)
         place = F.struct("doc_id", "line_no")
-        firsts = placed.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         return (
-            with_summary(placed, firsts.where(F.col("copies") > 1), "component")
+            with_summary(placed, placed.groupBy("component").agg(F.min(place).alias("first")), "component")
             .where(place != F.col("first"))
             .select("doc_id", "line_no", "first.*")
             .toDF("doc_id", "line_no", "keep_doc_id", "keep_line_no")
