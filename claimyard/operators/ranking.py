@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,13 +53,16 @@ def take_batch(rows: DataFrame, order: str, count: int, name: str) -> DataFrame:
     return numbered.select("row.*", (F.col("index") + 1).alias(name))
 
 
-def number_runs(rows: DataFrame, run: Sequence[str], group: Mapping[str, Column], name: str) -> DataFrame:
+def number_runs(
+    rows: DataFrame, run: Sequence[str], group: Mapping[str, Column], name: str, fix: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Number each group's rows from 1, given that they lie in order within tasks, in runs that ``run`` puts in order.
 
     The ``group`` columns follow from the ``run`` columns, and replace them. A row's number is its place within its run
     plus the sizes of the group's earlier runs. So the rows stay where they are, and only one row per run is sorted.
+    They are read once to be counted and again to be numbered; ``fix`` must make them come out the same every time.
     """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "runs")
+    placed = fix(rows.withColumn("_place", F.monotonically_increasing_id()))
     runs = placed.groupBy(*run).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
     runs = runs.withColumn("_group", F.struct(*named(group)))
     shift = F.sum("size").over(Window.partitionBy("_group").orderBy(*run)) - F.col("last")
@@ -71,4 +75,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     """Number each group's rows from 1 by a unique ``order``. A range sort shares a large group among many tasks."""
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     runs = in_order.withColumn("_task", F.spark_partition_id())
-    return number_runs(runs, [*keys, "_task"], {key: F.col(key) for key in keys}, name).select(*rows.columns, name)
+    group, store = {key: F.col(key) for key in keys}, functools.partial(materialize, label="runs")
+    return number_runs(runs, [*keys, "_task"], group, name, store).select(*rows.columns, name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimyard.sources.files import FileSystem
 
@@ -37,6 +38,18 @@ def _scan_fills(rows: DataFrame, size: int, tasks: int) -> bool:
     return size >= tasks * spark._jconf.filesOpenCostInBytes() and sum(row_groups) >= tasks
 
 
+def pinned(scan: DataFrame) -> DataFrame:
+    """A file scan that gives the same rows to the same tasks each time it is read, also after a lost executor.
+
+    Spark otherwise cuts the files anew for every query, by the cores it has just then. Nothing is stored and the rows
+    stay in the JVM. Strings pass as bytes, which keeps those that are not valid UTF-8.
+    """
+    spark, strings = scan.sparkSession, [name for name, kind in scan.dtypes if kind == "string"]
+    raw = scan.withColumns({name: F.col(name).cast("binary") for name in strings})._jdf
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(raw.rdd(), raw.schema()), spark)
+    return fixed.withColumns({name: F.col(name).cast("string") for name in strings})
+
+
 def in_ranges(rows: DataFrame, by: Sequence[Column | str], then: Sequence[str] = ()) -> DataFrame:
     """Sort rows for writing; tasks are cut only between different values of ``by``.
 

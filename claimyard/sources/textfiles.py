@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimyard.operators.joins import lacking
 from claimyard.operators.ranking import number_runs
-from claimyard.partitioning import in_ranges
+from claimyard.partitioning import in_ranges, pinned
 from claimyard.sources.files import unquoted
 
 LATIN_1 = "ISO-8859-1"
@@ -85,11 +85,15 @@ def _file_name(path: Column) -> Column:
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their ``line_no``, unless they have one. Large files are read in parallel splits."""
+    """Give freshly scanned lines their ``line_no``, unless they have one.
+
+    Large files are read in parallel splits. Only an offset per split is stored, never the text, so the files must not
+    change while a job reads them.
+    """
     if "line_no" in lines.columns:
         return lines
     file = {"file_name": _file_name(F.col("path"))}
-    return number_runs(lines, ["path", "split"], file, "line_no").select("file_name", "line_no", "line")
+    return number_runs(lines, ["path", "split"], file, "line_no", pinned).select("file_name", "line_no", "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

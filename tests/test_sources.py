@@ -14,7 +14,7 @@ from claimyard.sources.database import Database, range_conditions
 from claimyard.sources.delimited import CSV, PIPES, WINDOWS_PIPES
 from claimyard.sources.files import read_files
 from claimyard.sources.named_files import read_named_files, write_named_files
-from claimyard.sources.textfiles import LATIN_1, read_lines, read_logs, read_new_lines, write_files
+from claimyard.sources.textfiles import LATIN_1, read_exact_lines, read_lines, read_logs, read_new_lines, write_files
 from claimyard.sources.warehouse import Warehouse
 from claimyard.sources.workbooks import first_sheets
 from tests.builders import frame, land, text_files, workbook, written_bytes, written_lines
@@ -30,6 +30,29 @@ def test_line_numbers_survive_many_splits(spark, tmp_path, set_conf):
     assert_same_rows(lines.collect(), text_files(spark, files).collect())
 
 
+def test_line_numbers_hold_when_spark_would_split_the_files_anew(spark, tmp_path, set_conf):
+    files = {name: [f"{name}{number}" for number in range(1_000)] for name in "abc"}
+    set_conf("spark.sql.files.maxPartitionBytes", 1_500)
+    lines = read_lines(spark, land(tmp_path, files))
+    set_conf("spark.sql.files.maxPartitionBytes", 4_000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    in_two_scans = lines.where("line LIKE '%7'").union(lines.where("line NOT LIKE '%7'"))
+    assert_same_rows(in_two_scans.collect(), text_files(spark, files).collect())
+
+
+def test_lines_are_numbered_without_storing_their_text(spark, tmp_path):
+    stored = read_lines(spark, land(tmp_path, {"a.txt": ["x"] * 500, "b.txt": ["y"] * 500})).inputFiles()
+    offsets = spark.read.parquet(*stored)
+    assert offsets.count() == 2 and "line" not in offsets.columns
+
+
+def test_exact_lines_keep_bytes_that_are_not_utf_8(spark, tmp_path):
+    # Made up to be invalid as UTF-8.
+    (tmp_path / "mixed.txt").write_bytes(b"\xff\xfe\r\n\xd1\rz\n")
+    lines = read_exact_lines(spark, tmp_path).selectExpr("line_no", "hex(line)")
+    assert sorted(lines.collect()) == [(1, "FFFE"), (2, "D10D7A")]
+
+
 def test_known_files_are_left_out(spark, tmp_path):
     folder = land(tmp_path, {"old.txt": ["a"], "new [2] 50%+*.txt": ["b", "c"]})
     lines = read_new_lines(spark, folder, frame(spark, "file_name string", [("old.txt",)]))
