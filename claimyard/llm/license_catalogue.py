@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # SPDX identifiers, and the other names by which notices call these licences.
 _NAMES = {
+    "0BSD": ("Zero-Clause BSD", "BSD Zero Clause"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
     "BSD-2-Clause": ("2-Clause BSD", "Simplified BSD"),
     "BSD-3-Clause": ("3-Clause BSD", "New BSD"),
@@ -39,6 +40,21 @@ _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 _ENDINGS = ("", "License")
 
+# The header that the GNU licences ask to put in each file, and its two usual endings.
+_GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as published
+by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {title} for more details.
+
+You should have received a copy of the GNU {title} along with this {work}. If not, {ending}
+"""
+_GNU_ENDINGS = (
+    "see <https://www.gnu.org/licenses/>.",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+)
+
 # Notices that name no licence.
 _OTHER_NOTICES = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
@@ -48,8 +64,8 @@ _OTHER_NOTICES = (
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The usual one-line notices of common licences, and the standard texts in ``license_texts``."""
-    licenses, texts = zip(*_OTHER_NOTICES, *_notices(), *_standard_texts())
+    """The usual one-line notices of common licences, the GNU headers, and the standard texts in ``license_texts``."""
+    licenses, texts = zip(*_OTHER_NOTICES, *_notices(), *_gnu_headers(), *_standard_texts())
     return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
 
 
@@ -67,6 +83,8 @@ def _names() -> Iterator[tuple[str, tuple[str, ...]]]:
             number = version.removesuffix(".0")
             names = (f"GNU {title}, version {number}", f"GNU {title} v{version}", f"{short}v{number}")
             yield f"{short}-{version}", names
+            yield f"{short}-{version}-only", ()
+            yield f"{short}-{version}-or-later", tuple(f"{name} or later" for name in names)
     for code, (version, scope) in itertools.product(_COMMONS_LICENSES, _COMMONS_VERSIONS.items()):
         terms = "-".join(_COMMONS_TERMS[term] for term in code.split("-"))
         yield f"CC-{code}-{version}", (f"Creative Commons {terms} {version} {scope}",)
@@ -79,6 +97,13 @@ def _notices() -> Iterator[tuple[str, str]]:
             yield identifier, " ".join(parts)
 
 
+def _gnu_headers() -> Iterator[tuple[str, str]]:
+    for short, (title, versions) in _GNU_LICENSES.items():
+        for version, work, ending in itertools.product(versions, ("program", "library"), _GNU_ENDINGS):
+            header = _GNU_HEADER.format(work=work, title=title, number=version.removesuffix(".0"), ending=ending)
+            yield f"{short}-{version}-or-later", header
+
+
 def _standard_texts() -> Iterator[tuple[str, str]]:
     """Each text as it is, and under its usual titles."""
     for file in resources.files(__package__).joinpath("license_texts").iterdir():

@@ -96,13 +96,14 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _digest(words: Column) -> Column:
-    """The SHA-256 of words with their spellings made uniform. One search spares most texts the replacements."""
+    """The SHA-256 of words with their spellings made uniform. One search spares most texts the replacements.
+
+    Spaces are doubled meanwhile, as a replacement takes up the space on both sides and the next word may need it too.
+    """
     padded = F.concat(F.lit(" "), words, F.lit(" "))
-    uniform = functools.reduce(
-        lambda text, spellings: F.replace(text, *(F.lit(f" {spelling} ") for spelling in spellings)),
-        EQUIVALENT_SPELLINGS.items(),
-        padded,
-    )
+    spellings = [[f" {spelling.replace(' ', '  ')} " for spelling in pair] for pair in EQUIVALENT_SPELLINGS.items()]
+    steps = [(" ", "  "), *spellings, ("  ", " ")]
+    uniform = functools.reduce(lambda text, step: F.replace(text, *map(F.lit, step)), steps, padded)
     has_variant = padded.rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)}) ")
     return F.sha2(F.when(has_variant, F.trim(uniform)).otherwise(words), 256)
 

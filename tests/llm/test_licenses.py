@@ -47,6 +47,42 @@ def test_variants_match_and_changed_terms_do_not(spark):
     assert not re.search("Python|InPandas|InArrow", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_file_headers_and_version_ranges(spark):
+    header = """
+    /* Copyright (C) 2004 Ann Example
+     *
+     * This library is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU Lesser General Public
+     * License as published by the Free Software Foundation; either
+     * version 2.1 of the License, or (at your option) any later version.
+     *
+     * This library is distributed in the hope that it will be useful,
+     * but WITHOUT ANY WARRANTY; without even the implied warranty of
+     * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+     * Lesser General Public License for more details.
+     *
+     * You should have received a copy of the GNU Lesser General Public
+     * License along with this library; if not, see <http://www.gnu.org/licenses/>.
+     */
+    """
+    cases = {
+        header: "LGPL-2.1-or-later",
+        header.replace("2.1", "3").replace("Lesser", "").replace("library", "program"): "GPL-3.0-or-later",
+        header.replace("2.1", "4"): None,
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0-only",
+        "Licensed under the GPLv3 or later.": "GPL-3.0-or-later",
+        **{standard_text(name).upper(): name for name in ("0BSD", "ISC", "MPL-2.0", "Unlicense", "Zlib")},
+    }
+    found = scan_licenses(documents(spark, enumerate(cases)), builtin_catalogue(spark))
+    assert [row.text_license for row in sorted(found.collect())] == list(cases.values())
+
+
+def test_neighbouring_variant_spellings_are_all_replaced(spark):
+    catalogue = frame(spark, "license string, text string", [("A", "This License. License to sublicense, 5 percent")])
+    rows = [(1, "This Licence. Licence to sub-licence, 5 per cent")]
+    assert scan_licenses(documents(spark, rows), catalogue).first().text_license == "A"
+
+
 def test_odd_rows_and_an_odd_catalogue(spark):
     known = [("B", "Free  to use!"), ("A", "free to use"), (None, "other"), ("Blank", "--"), ("Null", None)]
     catalogue = frame(spark, "license string, text string", known)
