@@ -1,8 +1,8 @@
 """Fuzzy de-duplication of lines by MinHash.
 
 Each line gets a MinHash signature of its character shingles. Lines that agree in a band of it share a bucket, and are
-linked if their exact Jaccard similarity is high enough. Of every connected component one line stays. With
-``NativeShingles`` the whole job consists of built-in expressions.
+linked if their exact Jaccard similarity is high enough. Of every connected component one line stays. The whole job
+consists of built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimyard.functions.expressions import any_of
 from claimyard.llm.components import connected_components, node_pairs, unsettled_pairs, with_component
 from claimyard.llm.joins import broadcast_if_small, with_keys, with_summary
-from claimyard.llm.line_shingles import ArrowShingles, Shingles
+from claimyard.llm.line_shingles import Shingles
 from claimyard.llm.postings import central_partners, may_be_first_match
 from claimyard.session import materialize
 
@@ -34,7 +34,7 @@ class LineDedup:
     place in the order: it is left as it is and displaces nothing.
     """
 
-    shingles: Shingles = ArrowShingles()
+    shingles: Shingles = Shingles()
     percent: int = 80
     few_lines: int = 16
 
@@ -54,11 +54,12 @@ class LineDedup:
 
     def repeated_lines(self, docs: DataFrame) -> DataFrame:
         """(doc_id, line_no, keep_doc_id, keep_line_no) of every line that goes, with the line that stays for it."""
-        signed = materialize(self.shingles.with_buckets(_lines(docs)), "signatures")
-        components = self._components(signed, docs)
-        exact = signed.groupBy("node").count().where(F.col("count") > 1).select("node")
+        places = materialize(_lines(docs).drop("line"), "places")
+        members = materialize(_shared_buckets(self._buckets(docs, places)), "members")
+        components = self._components(members, materialize(_texts(members, docs, places), "candidates"))
+        exact = places.groupBy("node").count().where(F.col("count") > 1).select("node")
         near = components.select(F.explode(F.array("node", "component")))
-        placed = with_component(with_keys(signed.drop("buckets"), exact.union(near).distinct()), "node", components)
+        placed = with_component(with_keys(places, exact.union(near).distinct()), "node", components)
         place = F.struct("doc_id", "line_no")
         return (
             with_summary(placed, placed.groupBy("component").agg(F.min(place).alias("first")), "component")
@@ -67,15 +68,18 @@ class LineDedup:
             .toDF("doc_id", "line_no", "keep_doc_id", "keep_line_no")
         )
 
-    def _components(self, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    def _buckets(self, docs: DataFrame, places: DataFrame) -> DataFrame:
+        """(node, bucket) for each band of each distinct line. The few that a quick pass leaves open are read again."""
+        quick = materialize(self.shingles.quick_buckets(_lines(docs)), "signatures")
+        undecided = materialize(quick.where(F.isnull("bucket")).drop("bucket"), "undecided")
+        rest = materialize(self.shingles.full_buckets(undecided.join(_texts(undecided, docs, places), "node")), "rest")
+        return quick.where(F.isnotnull("bucket")).unionByName(rest).drop("band")
+
+    def _components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Each line is first tried against its central partners, which unites groups of near copies in linear time.
 
         Then all candidates that could still unite two components are verified, so that no link is lost.
         """
-        members = materialize(_shared_buckets(signed), "buckets")
-        holders = with_keys(docs, members.select("doc_id").distinct())
-        candidates = with_keys(_lines(holders), members.select("node").distinct())
-        texts = materialize(candidates.select("node", "line").distinct(), "candidates")
         postings = materialize(self._postings(members, texts), "postings")
         possible = may_be_first_match(self.percent) & F.arrays_overlap("left.bands", "right.bands")
 
@@ -113,8 +117,12 @@ class LineDedup:
         """The pairs (left, right) whose lines are similar enough."""
         for end in ("left", "right"):
             pairs = pairs.join(texts.toDF(end, f"{end}_line"), end)
-        similar = self.shingles.similarity(F.col("left_line"), F.col("right_line")) >= self.percent / 100
-        return materialize(pairs.where(similar).select("left", "right"), "links")
+        sets = pairs.withColumns({f"{end}_set": self.shingles.of(F.col(f"{end}_line")) for end in ("left", "right")})
+        both, union = F.size("left_set") + F.size("right_set"), F.size(F.array_union("left_set", "right_set"))
+        similar = 100 * both.cast("bigint") >= (100 + self.percent) * union.cast("bigint")
+        # The verdict is stored before it is used, as a filter would build each set twice.
+        verdicts = materialize(sets.select("left", "right", similar.alias("similar")), "verdicts")
+        return verdicts.where("similar").drop("similar")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -128,10 +136,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """(bucket, node, doc_id, crowd) for each of a bucket's ``crowd`` of different lines, and a document with it."""
-    entries = signed.select("doc_id", "node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("shared")).where("shared")
-    members = with_keys(entries, shared.select("bucket")).groupBy("bucket", "node").agg(F.min("doc_id").alias("doc_id"))
-    members = materialize(members, "members")
-    return with_summary(members, members.groupBy("bucket").agg(F.count("*").alias("crowd")), "bucket")
+def _texts(wanted: DataFrame, docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(node, line) of the ``wanted`` nodes. Only the first document that has each is split again."""
+    nodes = materialize(wanted.select("node").distinct(), "nodes")
+    nodes = broadcast_if_small(nodes, nodes.count())
+    holders = places.join(nodes, "node", "semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    lines = _lines(with_keys(docs, holders.select("doc_id").distinct()))
+    return lines.join(nodes, "node", "semi").select("node", "line").distinct()
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """(bucket, node, crowd) for each of a bucket's ``crowd`` of lines, if it has more than one."""
+    crowds = materialize(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "crowds")
+    return entries.join(broadcast_if_small(crowds, 2 * crowds.count()), "bucket")

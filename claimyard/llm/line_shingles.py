@@ -1,156 +1,100 @@
-"""The work that line de-duplication does for every character: shingles, their MinHash bands and their overlap.
+"""The work that line de-duplication does for every character: shingles and their MinHash bands.
 
 Shingles are cut from UTF-16, in which the n-th character is found without reading those before it, so a character
-beyond U+FFFF counts as two. A line shorter than a shingle is its own. Sets of shingles hold their 64-bit hashes.
+beyond U+FFFF counts as two. A line shorter than a shingle is its own.
+
+Signatures use one-permutation hashing (Li, Owen and Zhang). A shingle's one hash names its band, its bin within the
+band and its rank within the bin. Each bin gives one minimum, and an empty bin borrows that of its nearest neighbour.
 """
 
 from __future__ import annotations
 
-import random
-from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import let
-from claimyard.llm.arrays import extend_hashes, offsets_of, small_batches, sorted_distinct
 
 _UNIT_BYTES = 2
-_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
-# The hashes of so much text fit the processor's cache, where every minimum of the signature reads them again.
-_CACHED_BYTES = 1 << 16
+_HASH_BITS = 31
+# The minima of a long line are first sought among ranks so low that a bin can expect this many shingles there.
+_LOW_RANKS_PER_BIN = 6
 
 
 @dataclass(frozen=True)
-class Shingles(ABC):
+class Shingles:
     """Shingles of ``width`` characters, and signatures of ``bands`` times ``band_hashes`` minima."""
 
     width: int = 8
     bands: int = 8
     band_hashes: int = 4
-    seed: int = 0
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of this Jaccard similarity agree in a band."""
+        """The chance that two long lines of this Jaccard similarity agree in a band. Short ones do so more often."""
         return 1 - (1 - similarity**self.band_hashes) ** self.bands
 
-    @abstractmethod
-    def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Replace the column line, which the others identify, by buckets: a hash of each band of its signature."""
-
-    @abstractmethod
     def of(self, line: Column) -> Column:
-        """The distinct shingles of a line."""
-
-    @abstractmethod
-    def similarity(self, left: Column, right: Column) -> Column:
-        """The Jaccard similarity of two lines' whole sets."""
-
-    def _masks(self) -> list[list[int]]:
-        """Flipping a random choice of a 32-bit hash's bits gives each minimum its own order of the shingles."""
-        chance = random.Random(self.seed)
-        return [[chance.getrandbits(32) - (1 << 31) for _ in range(self.band_hashes)] for _ in range(self.bands)]
-
-
-class NativeShingles(Shingles):
-    """In built-in expressions only, for executors that run no Python."""
-
-    def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Shingles become rows, as an aggregate is compiled and a function on arrays is not."""
-        others, units = lines.drop("line").columns, F.col("units")
-        starts = lines.select(*others, _units(F.col("line")).alias("units")).select("*", F.explode(self._starts(units)))
-        hashes = starts.select(*others, F.hash(self._shingle(units, F.col("col"))).alias("hash"))
-        bands = [
-            F.xxhash64(F.lit(band), *(F.min(F.col("hash").bitwiseXOR(mask)) for mask in masks))
-            for band, masks in enumerate(self._masks())
-        ]
-        return hashes.groupBy(*others).agg(F.array(*bands).alias("buckets"))
+        """The 64-bit hashes of a line's distinct shingles."""
 
-    def of(self, line: Column) -> Column:
         def hashes(units: Column) -> Column:
-            return F.transform(self._starts(units), lambda start: F.xxhash64(self._shingle(units, start)))
+            places = F.sequence(F.lit(0), self._count(units) - 1)
+            return F.transform(places, lambda place: F.xxhash64(self._shingle(units, place)))
 
         return F.array_distinct(let(_units(line), hashes))
 
-    def similarity(self, left: Column, right: Column) -> Column:
-        def jaccard(sets: Column) -> Column:
-            sizes = F.size(sets[0]) + F.size(sets[1])
-            return let(F.size(F.array_union(sets[0], sets[1])), lambda union: (sizes - union) / union)
-
-        return let(F.array(self.of(left), self.of(right)), jaccard)
-
-    def _starts(self, units: Column) -> Column:
-        last = F.greatest(F.lit(1), F.length(units) - _UNIT_BYTES * self.width + 1)
-        return F.sequence(F.lit(1), last, F.lit(_UNIT_BYTES))
-
-    def _shingle(self, units: Column, start: Column) -> Column:
-        return F.substring(units, start, _UNIT_BYTES * self.width)
-
+    def quick_buckets(self, lines: DataFrame) -> DataFrame:
+        """(node, band, bucket) of lines (node, line). A bucket is either exact, or null and left to ``full_buckets``.
+
+        Every shingle is hashed, but of a long line only those of low rank are aggregated, which is the costly step.
+        If a bin has any of them, its minimum is among them. A band with a bin that has none stays undecided.
+        """
+        expected = _LOW_RANKS_PER_BIN * self.bands * ((1 << _HASH_BITS) // self._ranks)
+        count, place = self._count(F.col("units")), F.col("place")
+        is_long = count > expected
+        # Places below zero have no shingle. They give each band of a long line a row, even if it has no low rank.
+        hashes = self._hashes(lines, first_place=F.when(is_long, -self.bands).otherwise(0))
+        is_low = F.col("hash").bitwiseAND(self._ranks - 1).cast("bigint") * count < expected * self._ranks
+        band = self._band(F.coalesce("hash", place))
+        low = hashes.where((place < 0) | is_low).select("node", band.alias("band"), is_long.alias("long"), "hash")
+        decided = ~F.col("long") | (F.array_max(F.array(*self._minima())) < self._ranks)
+        return low.groupBy("node", "band", "long").agg(F.when(decided, self._bucket()).alias("bucket")).drop("long")
+
+    def full_buckets(self, wanted: DataFrame) -> DataFrame:
+        """(node, band, bucket) for the rows (node, band, line), from all ranks. A band without shingles gives none."""
+        hashes = self._hashes(wanted, first_place=F.lit(0)).where(self._band(F.col("hash")) == F.col("band"))
+        return hashes.groupBy("node", "band").agg(self._bucket().alias("bucket"))
+
+    @property
+    def _ranks(self) -> int:
+        """How many ranks a bin has; the bits above them name the bin."""
+        return 1 << (_HASH_BITS - (self.band_hashes - 1).bit_length())
+
+    def _hashes(self, lines: DataFrame, first_place: Column) -> DataFrame:
+        """Shingles become rows, as an aggregate is compiled and a function on arrays is not."""
+        units, place = F.col("units"), F.col("place")
+        hashed = F.shiftrightunsigned(F.hash(self._shingle(units, place)), 32 - _HASH_BITS)
+        return (
+            lines.withColumn("units", _units(F.col("line")))
+            .withColumn("place", F.explode(F.sequence(first_place, self._count(units) - 1)))
+            .withColumn("hash", F.when(place >= 0, hashed))
+        )
 
-class ArrowShingles(Shingles):
-    """The same in NumPy, on whole batches of lines, at a fraction of the cost per character."""
+    def _band(self, hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(self.bands))
 
-    def with_buckets(self, lines: DataFrame) -> DataFrame:
-        masks = np.array(self._masks(), np.int32)
+    def _minima(self) -> list[Column]:
+        """Flipping the bits that name a bin puts its own shingles first, and those of its nearest neighbour next."""
+        return [F.min(F.col("hash").bitwiseXOR(number * self._ranks)) for number in range(self.band_hashes)]
 
-        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = np.concatenate([_band_keys(*part, masks) for part in self._hashes(batch["line"])])
-                buckets = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), self.bands)
-                yield batch.drop_columns("line").append_column("buckets", buckets.cast(pa.list_(pa.int64())))
+    def _bucket(self) -> Column:
+        return F.xxhash64("band", *self._minima())
 
-        others = [f"{name} {kind}" for name, kind in lines.drop("line").dtypes]
-        return lines.mapInArrow(sign, ", ".join([*others, "buckets array<bigint>"]))
+    def _count(self, units: Column) -> Column:
+        return F.greatest(F.lit(1), F.shiftright(F.length(units), 1) - (self.width - 1))
 
-    def of(self, line: Column) -> Column:
-        @F.arrow_udf("array<bigint>")
-        def shingles(lines: pa.Array) -> pa.Array:
-            return pa.array(self._sets(lines), pa.list_(pa.int64()))
-
-        return shingles(line)
-
-    def similarity(self, left: Column, right: Column) -> Column:
-        def share(one: np.ndarray, other: np.ndarray) -> float:
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            return common / (len(one) + len(other) - common)
-
-        @F.arrow_udf("double")
-        def jaccard(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            return pa.array(map(share, self._sets(lefts), self._sets(rights)), pa.float64())
-
-        return jaccard(left, right)
-
-    def _sets(self, lines: pa.Array) -> Iterator[np.ndarray]:
-        for hashes, bounds in self._hashes(lines):
-            yield from (sorted_distinct(hashes[start:stop]).view(np.int64) for start, stop in bounds.tolist())
-
-    def _hashes(self, lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For some lines at a time: a hash at every place of their padded text, and each line's range of shingles."""
-        for batch in small_batches([pa.record_batch({"line": lines})], "line", _CACHED_BYTES):
-            texts = batch["line"].to_numpy(zero_copy_only=False)
-            padded = [(line + "\n" * self.width).encode("utf-16-le") for line in texts]
-            units, lengths = np.frombuffer(b"".join(padded), "<u2"), np.array(list(map(len, padded))) // _UNIT_BYTES
-            hashes = np.zeros(len(units) - self.width + 1, np.uint64)
-            for place in range(self.width):
-                hashes *= _MULTIPLIER
-                hashes += units[place : place + len(hashes)]
-            starts = offsets_of(lengths)[:-1]
-            stops = starts + np.maximum(1, lengths - 2 * self.width + 1)
-            yield extend_hashes(hashes, np.uint64(0)), np.column_stack([starts, stops])
-
-
-def _band_keys(hashes: np.ndarray, bounds: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """A row for each range of shingles, with a hash of each band's number and minima."""
-    short, edges = hashes.astype(np.int32), bounds.ravel()
-    keys = np.tile(np.arange(len(masks), dtype=np.uint64), (len(bounds), 1))
-    for one_per_band in masks.T:
-        minima = np.column_stack([np.minimum.reduceat(short ^ mask, edges)[::2] for mask in one_per_band])
-        keys = extend_hashes(keys, minima.astype(np.uint64))
-    return keys
+    def _shingle(self, units: Column, place: Column) -> Column:
+        return F.substring(units, _UNIT_BYTES * place + 1, _UNIT_BYTES * self.width)
 
 
 def _units(line: Column) -> Column:

@@ -10,8 +10,8 @@ import pytest
 
 from claimyard.llm import queries
 from claimyard.llm.line_dedup import LineDedup
-from claimyard.llm.line_shingles import ArrowShingles, NativeShingles
-from tests.builders import read_table
+from claimyard.llm.line_shingles import Shingles
+from tests.builders import frame, read_table
 from tests.llm.corpus import documents, edited, prose, similar_components
 
 LETTERS = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
@@ -27,25 +27,42 @@ def by_all_pairs(rows: list[tuple], width: int = 8) -> list[tuple]:
     return sorted((*place, *first) for place, first in similar_components(sets, 80).items() if place != first)
 
 
-@pytest.mark.parametrize(("kind", "few_lines"), [(NativeShingles, 3), (ArrowShingles, 3), (ArrowShingles, 1000)])
-def test_with_enough_bands_no_link_is_lost_or_invented(spark, written_plans, kind, few_lines):
+@pytest.mark.parametrize("few_lines", [3, 1000])
+def test_with_enough_bands_no_link_is_lost_or_invented(spark, written_plans, few_lines):
     lines = [edited(prose(size, size), copy, copy % 4) for size in (6, 15, 30, 60) for copy in range(30)]
     lines += [prose(1, 120)[start : start + 200] for start in range(400, 0, -20)]
     rows = [(doc_id, "\n".join(lines[doc_id::25])) for doc_id in range(25)]
-    dedup = LineDedup(kind(bands=16, band_hashes=2), few_lines=few_lines)
+    dedup = LineDedup(Shingles(bands=16, band_hashes=2), few_lines=few_lines)
     found = dedup.repeated_lines(documents(spark, rows))
     assert sorted(found.collect()) == by_all_pairs(rows)
-    assert written_plans and not re.search("Cartesian|NestedLoop", "".join(written_plans))
-    assert bool(re.search("Python|InPandas|InArrow", "".join(written_plans))) == (kind is ArrowShingles)
+    assert written_plans and not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", "".join(written_plans))
 
 
-@pytest.mark.parametrize("kind", [NativeShingles, ArrowShingles])
-def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark, kind):
+@pytest.mark.parametrize("shingles", [Shingles(), Shingles(bands=5, band_hashes=3)])
+def test_a_quick_bucket_is_the_full_one_or_undecided(spark, shingles):
+    texts = ["=" * 5_000, "ab " * 900, "x", *(prose(words, words) for words in range(1, 600, 2))]
+    lines = frame(spark, "node bigint, line string", enumerate(texts))
+    every_band = lines.selectExpr("*", f"explode(sequence(0, {shingles.bands - 1})) AS band")
+    quick, full = (
+        {(node, band): bucket for node, band, bucket in buckets.collect()}
+        for buckets in (shingles.quick_buckets(lines), shingles.full_buckets(every_band))
+    )
+    undecided = {key for key, bucket in quick.items() if bucket is None}
+    assert quick.keys() >= full.keys() and all(quick[key] == full[key] for key in quick.keys() - undecided)
+    assert {0, 1} <= {node for node, _ in undecided} and len(undecided) < 0.03 * len(quick)
+
+
+def test_repetitive_lines_match_whatever_their_length(spark):
+    rows = [(1, "=" * 10 + "\n" + "ab " * 5_000), (2, "ab " * 6 + "\n" + "=" * 9_000)]
+    assert sorted(LineDedup().repeated_lines(documents(spark, rows)).collect()) == [(2, 1, 1, 2), (2, 2, 1, 1)]
+
+
+def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
     originals = [prose(seed, 60, LETTERS).replace(" ", "_")[:107] for seed in range(1000)]
     rows = [(doc_id, f"{line}\n{line[:87]}") for doc_id, line in enumerate(originals)]
-    found = LineDedup(kind()).repeated_lines(documents(spark, rows)).collect()
+    found = LineDedup().repeated_lines(documents(spark, rows)).collect()
     assert all(row == (row.doc_id, 2, row.doc_id, 1) for row in found)
-    assert kind().recall(0.8) > 0.98 and len(found) > 965
+    assert Shingles().recall(0.8) > 0.98 and len(found) > 965
 
 
 def test_odd_documents(spark, without_broadcasts):
