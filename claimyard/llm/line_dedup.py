@@ -71,7 +71,8 @@ class LineDedup:
     def _buckets(self, docs: DataFrame, places: DataFrame) -> DataFrame:
         """(node, bucket) for each band of each distinct line. The few that a quick pass leaves open are read again."""
         quick = materialize(self.shingles.quick_buckets(_lines(docs)), "signatures")
-        undecided = materialize(quick.where(F.isnull("bucket")).drop("bucket"), "undecided")
+        open_bands = quick.where(F.isnull("bucket")).groupBy("node").agg(F.collect_list("band").alias("bands"))
+        undecided = materialize(open_bands, "undecided")
         rest = materialize(self.shingles.full_buckets(undecided.join(_texts(undecided, docs, places), "node")), "rest")
         return quick.where(F.isnotnull("bucket")).unionByName(rest).drop("band")
 

@@ -61,9 +61,10 @@ class Shingles:
         return low.groupBy("node", "band", "long").agg(F.when(decided, self._bucket()).alias("bucket")).drop("long")
 
     def full_buckets(self, wanted: DataFrame) -> DataFrame:
-        """(node, band, bucket) for the rows (node, band, line), from all ranks. A band without shingles gives none."""
-        hashes = self._hashes(wanted, first_place=F.lit(0)).where(self._band(F.col("hash")) == F.col("band"))
-        return hashes.groupBy("node", "band").agg(self._bucket().alias("bucket"))
+        """(node, band, bucket) for the rows (node, bands, line), from all ranks. A band without shingles has none."""
+        hashes = self._hashes(wanted, first_place=F.lit(0)).withColumn("band", self._band(F.col("hash")))
+        in_bands = hashes.where(F.array_contains("bands", F.col("band")))
+        return in_bands.groupBy("node", "band").agg(self._bucket().alias("bucket"))
 
     @property
     def _ranks(self) -> int:

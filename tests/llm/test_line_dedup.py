@@ -42,7 +42,7 @@ def test_with_enough_bands_no_link_is_lost_or_invented(spark, written_plans, few
 def test_a_quick_bucket_is_the_full_one_or_undecided(spark, shingles):
     texts = ["=" * 5_000, "ab " * 900, "x", *(prose(words, words) for words in range(1, 600, 2))]
     lines = frame(spark, "node bigint, line string", enumerate(texts))
-    every_band = lines.selectExpr("*", f"explode(sequence(0, {shingles.bands - 1})) AS band")
+    every_band = lines.selectExpr("*", f"sequence(0, {shingles.bands - 1}) AS bands")
     quick, full = (
         {(node, band): bucket for node, band, bucket in buckets.collect()}
         for buckets in (shingles.quick_buckets(lines), shingles.full_buckets(every_band))
