@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimyard.functions.expressions import any_of
@@ -97,7 +97,8 @@ class LineDedup:
             "bucket", "node", "array(bucket) AS bands", "0 AS size", "0 AS position", "crowd - 1 AS others"
         )
         crowded = members.where(is_crowded).groupBy("node").agg(F.collect_list("bucket").alias("bands"))
-        sets = crowded.join(texts, "node").select("node", "bands", self.shingles.of(F.col("line")).alias("shingles"))
+        distinct = F.array_distinct(self.shingles.of(F.col("line")))
+        sets = crowded.join(texts, "node").select("node", "bands", distinct.alias("shingles"))
         sets = materialize(sets.withColumn("size", F.size("shingles")), "sets")
 
         shingle = F.explode("shingles").alias("bucket")
@@ -115,12 +116,17 @@ class LineDedup:
         return few.unionByName(prefixes.join(sets.select("node", "bands"), "node"))
 
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs (left, right) whose lines are similar enough."""
+        """The pairs (left, right) whose lines are similar enough. Most that are not fail even if repeats count."""
+
+        def enough(one: Column, other: Column) -> Column:
+            return 100 * (F.size(one).cast("bigint") + F.size(other)) >= (100 + self.percent) * F.col("union")
+
         for end in ("left", "right"):
             pairs = pairs.join(texts.toDF(end, f"{end}_line"), end)
-        sets = pairs.withColumns({f"{end}_set": self.shingles.of(F.col(f"{end}_line")) for end in ("left", "right")})
-        both, union = F.size("left_set") + F.size("right_set"), F.size(F.array_union("left_set", "right_set"))
-        similar = 100 * both.cast("bigint") >= (100 + self.percent) * union.cast("bigint")
+        hashes = {f"{end}_hashes": self.shingles.of(F.col(f"{end}_line")) for end in ("left", "right")}
+        left, right = map(F.col, hashes)
+        sets = pairs.withColumns(hashes).withColumn("union", F.size(F.array_union(left, right)).cast("bigint"))
+        similar = enough(left, right) & enough(F.array_distinct(left), F.array_distinct(right))
         # The verdict is stored before it is used, as a filter would build each set twice.
         verdicts = materialize(sets.select("left", "right", similar.alias("similar")), "verdicts")
         return verdicts.where("similar").drop("similar")

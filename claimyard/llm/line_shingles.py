@@ -35,13 +35,13 @@ class Shingles:
         return 1 - (1 - similarity**self.band_hashes) ** self.bands
 
     def of(self, line: Column) -> Column:
-        """The 64-bit hashes of a line's distinct shingles."""
+        """The 64-bit hashes of a line's shingles, repeats included."""
 
         def hashes(units: Column) -> Column:
             places = F.sequence(F.lit(0), self._count(units) - 1)
             return F.transform(places, lambda place: F.xxhash64(self._shingle(units, place)))
 
-        return F.array_distinct(let(_units(line), hashes))
+        return let(_units(line), hashes)
 
     def quick_buckets(self, lines: DataFrame) -> DataFrame:
         """(node, band, bucket) of lines (node, line). A bucket is either exact, or null and left to ``full_buckets``.
