@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from claimyard.functions.expressions import any_of
 from claimyard.llm.components import connected_components, node_pairs, unsettled_pairs, with_component
 from claimyard.llm.joins import broadcast_if_small, with_keys, with_summary
-from claimyard.llm.line_shingles import Shingles
+from claimyard.llm.line_shingles import Shingles, least_difference
 from claimyard.llm.postings import central_partners, may_be_first_match
-from claimyard.session import materialize
+from claimyard.session import default_settings, materialize
 
 _MARGINS = " \t\v\f\r"
 
+# An aggregate is much quicker for the groups that fit its first hash table, so a task signs only about so many bands.
+_TASK_BANDS = 180_000
+_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_TASK_BANDS.bit_length())}
+# A line with more copies than this is sent to be signed by its first document only.
+_MANY_COPIES = 100
+
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -54,12 +60,14 @@ class LineDedup:
 
     def repeated_lines(self, docs: DataFrame) -> DataFrame:
         """(doc_id, line_no, keep_doc_id, keep_line_no) of every line that goes, with the line that stays for it."""
-        places = materialize(_lines(docs).drop("line"), "places")
-        members = materialize(_shared_buckets(self._buckets(docs, places)), "members")
-        components = self._components(members, materialize(_texts(members, docs, places), "candidates"))
-        exact = places.groupBy("node").count().where(F.col("count") > 1).select("node")
+        with default_settings(docs.sparkSession, _SETTINGS):
+            places = materialize(_lines(docs).drop("line"), "places")
+            counts = places.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("holder"))
+            exact = materialize(counts.where(F.col("copies") > 1), "exact")
+            members = materialize(_shared_buckets(self._buckets(docs, places, exact)), "members")
+            components = self._components(members, materialize(_texts(members, docs, places), "candidates"))
         near = components.select(F.explode(F.array("node", "component")))
-        placed = with_component(with_keys(places, exact.union(near).distinct()), "node", components)
+        placed = with_component(with_keys(places, exact.select("node").union(near).distinct()), "node", components)
         place = F.struct("doc_id", "line_no")
         return (
             with_summary(placed, placed.groupBy("component").agg(F.min(place).alias("first")), "component")
@@ -68,9 +76,17 @@ class LineDedup:
             .toDF("doc_id", "line_no", "keep_doc_id", "keep_line_no")
         )
 
-    def _buckets(self, docs: DataFrame, places: DataFrame) -> DataFrame:
-        """(node, bucket) for each band of each distinct line. The few that a quick pass leaves open are read again."""
-        quick = materialize(self.shingles.quick_buckets(_lines(docs)), "signatures")
+    def _buckets(self, docs: DataFrame, places: DataFrame, exact: DataFrame) -> DataFrame:
+        """(node, bucket) for each band of each distinct line. The few that a quick pass leaves open are read again.
+
+        Equal lines meet before they are signed, so a line is shuffled as one row, and not as one for each band.
+        """
+        common = exact.where(F.col("copies") > _MANY_COPIES).select(F.col("node").alias("common"), "holder")
+        spare = (F.col("node") == F.col("common")) & (F.col("doc_id") != F.col("holder"))
+        lines = _lines(docs).join(broadcast_if_small(common, 2 * common.count()), spare, "anti")
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, places.count() * self.shingles.bands // _TASK_BANDS)
+        quick = materialize(self.shingles.quick_buckets(lines.repartition(tasks, "node")), "signatures")
         open_bands = quick.where(F.isnull("bucket")).groupBy("node").agg(F.collect_list("band").alias("bands"))
         undecided = materialize(open_bands, "undecided")
         rest = materialize(self.shingles.full_buckets(undecided.join(_texts(undecided, docs, places), "node")), "rest")
@@ -87,7 +103,10 @@ class LineDedup:
         tried = materialize(central_partners(postings, possible), "pairs")
         components = connected_components(self._verify(tried, texts))
         pairs = unsettled_pairs(postings.drop("others"), components).where(possible)
-        more_links = self._verify(node_pairs(pairs).join(tried, ["left", "right"], "anti"), texts)
+        untried = materialize(node_pairs(pairs).join(tried, ["left", "right"], "anti"), "untried")
+        if untried.isEmpty():
+            return components
+        more_links = self._verify(self._within_reach(untried, texts), texts)
         return components if more_links.isEmpty() else connected_components(more_links.union(components))
 
     def _postings(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -115,6 +134,16 @@ class LineDedup:
         )
         return few.unionByName(prefixes.join(sets.select("node", "bands"), "node"))
 
+    def _within_reach(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The pairs (left, right) but those whose bitmaps prove that they differ too much. A line is hashed once."""
+        ends = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+        bitmaps = materialize(self.shingles.bitmaps(with_keys(texts, ends)), "bitmaps")
+        for end in ("left", "right"):
+            pairs = pairs.join(bitmaps.toDF(end, f"{end}_count", f"{end}_bitmap"), end)
+        difference = least_difference(F.col("left_bitmap"), F.col("right_bitmap"))
+        counts = F.col("left_count") + F.col("right_count")
+        return pairs.where((100 + self.percent) * difference <= (100 - self.percent) * counts).select("left", "right")
+
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs (left, right) whose lines are similar enough. Most that are not fail even if repeats count."""
 

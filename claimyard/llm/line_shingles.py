@@ -20,6 +20,7 @@ _UNIT_BYTES = 2
 _HASH_BITS = 31
 # The minima of a long line are first sought among ranks so low that a bin can expect this many shingles there.
 _LOW_RANKS_PER_BIN = 6
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,7 @@ class Shingles:
         """The 64-bit hashes of a line's shingles, repeats included."""
 
         def hashes(units: Column) -> Column:
-            places = F.sequence(F.lit(0), self._count(units) - 1)
-            return F.transform(places, lambda place: F.xxhash64(self._shingle(units, place)))
+            return F.transform(self._places(units), lambda place: F.xxhash64(self._shingle(units, place)))
 
         return let(_units(line), hashes)
 
@@ -50,52 +50,89 @@ class Shingles:
         If a bin has any of them, its minimum is among them. A band with a bin that has none stays undecided.
         """
         expected = _LOW_RANKS_PER_BIN * self.bands * ((1 << _HASH_BITS) // self._ranks)
-        count, place = self._count(F.col("units")), F.col("place")
-        is_long = count > expected
-        # Places below zero have no shingle. They give each band of a long line a row, even if it has no low rank.
-        hashes = self._hashes(lines, first_place=F.when(is_long, -self.bands).otherwise(0))
-        is_low = F.col("hash").bitwiseAND(self._ranks - 1).cast("bigint") * count < expected * self._ranks
-        band = self._band(F.coalesce("hash", place))
-        low = hashes.where((place < 0) | is_low).select("node", band.alias("band"), is_long.alias("long"), "hash")
-        decided = ~F.col("long") | (F.array_max(F.array(*self._minima())) < self._ranks)
-        return low.groupBy("node", "band", "long").agg(F.when(decided, self._bucket()).alias("bucket")).drop("long")
+        count = self._count(F.col("units"))
+        # The slot of a band is its number, less ``bands`` in a long line: one key fewer to look up for every shingle.
+        per_line = {
+            "shift": F.when(count > expected, self.bands).otherwise(0),
+            "low_ranks": (expected * self._ranks / count).cast("bigint"),
+        }
+        # Places below zero have no shingle. They give each band of a long line a row, even if it has no low rank, with
+        # a hash that counts as low and is yet larger than any other.
+        place = F.col("place")
+        filler = F.lit(self.bands << _HASH_BITS) + F.shiftright(-place, 1)
+        hashed = F.when(place > 0, self._hash()).otherwise(filler)
+        hashes = self._hashes(_with_units(lines).withColumns(per_line), hashed, before=F.col("shift"))
+        low = hashes.where(F.col("hash").bitwiseAND(self._ranks - 1) < F.col("low_ranks"))
+
+        slots = low.groupBy("node", (self._band(F.col("hash")) - F.col("shift")).alias("slot")).agg(*self._minima())
+        decided = (F.col("slot") >= 0) | (F.greatest(F.lit(0), *self._bins) < self._ranks)
+        bands = slots.withColumn("band", self._band(F.col("slot")))
+        return bands.select("node", "band", F.when(decided, self._bucket()).alias("bucket"))
 
     def full_buckets(self, wanted: DataFrame) -> DataFrame:
         """(node, band, bucket) for the rows (node, bands, line), from all ranks. A band without shingles has none."""
-        hashes = self._hashes(wanted, first_place=F.lit(0)).withColumn("band", self._band(F.col("hash")))
-        in_bands = hashes.where(F.array_contains("bands", F.col("band")))
-        return in_bands.groupBy("node", "band").agg(self._bucket().alias("bucket"))
+        hashes = self._hashes(_with_units(wanted), self._hash()).withColumn("band", self._band(F.col("hash")))
+        bands = hashes.where(F.array_contains("bands", F.col("band"))).groupBy("node", "band").agg(*self._minima())
+        return bands.select("node", "band", self._bucket().alias("bucket"))
+
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """(node, count, bitmap) of distinct lines (node, line). Each shingle counts, and sets the bit it hashes to."""
+        hashes = self._hashes(_with_units(lines.repartition("node")), self._hash())
+        words = hashes.groupBy("node", (F.shiftright("hash", 6) % _BITMAP_WORDS).alias("word")).agg(
+            F.count("*").alias("count"), F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits")
+        )
+        bitmap = (F.bit_or(F.when(F.col("word") == word, F.col("bits")).otherwise(0)) for word in range(_BITMAP_WORDS))
+        return words.groupBy("node").agg(F.sum("count").alias("count"), F.array(*bitmap).alias("bitmap"))
 
     @property
     def _ranks(self) -> int:
         """How many ranks a bin has; the bits above them name the bin."""
         return 1 << (_HASH_BITS - (self.band_hashes - 1).bit_length())
 
-    def _hashes(self, lines: DataFrame, first_place: Column) -> DataFrame:
+    @property
+    def _bins(self) -> list[str]:
+        return [f"bin_{number}" for number in range(self.band_hashes)]
+
+    def _hashes(self, lines: DataFrame, hashed: Column, before: Column | int = 0) -> DataFrame:
         """Shingles become rows, as an aggregate is compiled and a function on arrays is not."""
-        units, place = F.col("units"), F.col("place")
-        hashed = F.shiftrightunsigned(F.hash(self._shingle(units, place)), 32 - _HASH_BITS)
-        return (
-            lines.withColumn("units", _units(F.col("line")))
-            .withColumn("place", F.explode(F.sequence(first_place, self._count(units) - 1)))
-            .withColumn("hash", F.when(place >= 0, hashed))
-        )
+        places = lines.withColumn("place", F.explode(self._places(F.col("units"), before)))
+        # Spark computes a deterministic column again for each filter on it. This zero does not count as deterministic.
+        return places.withColumn("hash", hashed.bitwiseOR(F.spark_partition_id().bitwiseAND(0)))
+
+    def _hash(self) -> Column:
+        hashed = F.hash(self._shingle(F.col("units"), F.col("place")))
+        return F.shiftrightunsigned(hashed, 32 - _HASH_BITS).cast("bigint")
 
     def _band(self, hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(self.bands))
+        return F.pmod(hashed, F.lit(self.bands)).cast("int")
 
     def _minima(self) -> list[Column]:
         """Flipping the bits that name a bin puts its own shingles first, and those of its nearest neighbour next."""
-        return [F.min(F.col("hash").bitwiseXOR(number * self._ranks)) for number in range(self.band_hashes)]
+        hashed = F.col("hash")
+        return [F.min(hashed.bitwiseXOR(number * self._ranks)).alias(name) for number, name in enumerate(self._bins)]
 
     def _bucket(self) -> Column:
-        return F.xxhash64("band", *self._minima())
+        return F.xxhash64("band", *self._bins)
 
     def _count(self, units: Column) -> Column:
         return F.greatest(F.lit(1), F.shiftright(F.length(units), 1) - (self.width - 1))
 
+    def _places(self, units: Column, before: Column | int = 0) -> Column:
+        """The byte at which each shingle starts, from 1, after ``before`` places below zero."""
+        first = F.lit(1) - _UNIT_BYTES * before
+        return F.sequence(first, _UNIT_BYTES * self._count(units) - 1, F.lit(_UNIT_BYTES))
+
     def _shingle(self, units: Column, place: Column) -> Column:
-        return F.substring(units, _UNIT_BYTES * place + 1, _UNIT_BYTES * self.width)
+        return F.substring(units, place, _UNIT_BYTES * self.width)
+
+
+def least_difference(left: Column, right: Column) -> Column:
+    """At least so many distinct shingles are in only one of two lines: one for each bit in which the bitmaps differ."""
+    return sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(_BITMAP_WORDS))
+
+
+def _with_units(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("units", _units(F.col("line")))
 
 
 def _units(line: Column) -> Column:

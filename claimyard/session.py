@@ -41,6 +41,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the jobs that run within a block, those settings for which the session has no value of its own."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in added:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the folder that the cluster names in ``spark.checkpoint.dir``."""
     return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

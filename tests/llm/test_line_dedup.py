@@ -10,7 +10,7 @@ import pytest
 
 from claimyard.llm import queries
 from claimyard.llm.line_dedup import LineDedup
-from claimyard.llm.line_shingles import Shingles
+from claimyard.llm.line_shingles import Shingles, least_difference
 from tests.builders import frame, read_table
 from tests.llm.corpus import documents, edited, prose, similar_components
 
@@ -52,6 +52,45 @@ def test_a_quick_bucket_is_the_full_one_or_undecided(spark, shingles):
     assert {0, 1} <= {node for node, _ in undecided} and len(undecided) < 0.03 * len(quick)
 
 
+def test_signing_hashes_a_shingle_once_and_shuffles_only_lines(spark, written_plans):
+    settings = spark.conf.getAll
+    LineDedup().repeated_lines(documents(spark, [(doc_id, prose(doc_id, 80)) for doc_id in range(4)]))
+    signing = next(plan for plan in written_plans if "hash(substring(" in plan)
+    assert signing.count("hash(substring(") == 1
+    assert "Exchange" not in signing[: signing.index("hash(substring(")]
+    assert spark.conf.getAll == settings
+
+
+def test_a_very_common_line_still_meets_its_near_copy(spark):
+    line = prose(3, 60)
+    rows = [(0, f"{line}!"), *((doc_id, f"{line}\n{line}") for doc_id in range(1, 150))]
+    assert sorted(LineDedup().repeated_lines(documents(spark, rows)).collect()) == by_all_pairs(rows)
+
+
+def test_bitmaps_never_overstate_a_difference(spark):
+    texts = ["x", "=" * 900, *(edited(prose(size, size), copy, copy) for size in (9, 60, 2_000) for copy in range(5))]
+    bitmaps = Shingles().bitmaps(frame(spark, "node bigint, line string", enumerate(texts)))
+    pairs = bitmaps.toDF("left", "count", "one").crossJoin(bitmaps.drop("count").toDF("right", "other"))
+    rows = pairs.select("left", "right", "count", least_difference(pairs["one"], pairs["other"])).collect()
+    shingles = [[text[at : at + 8] for at in range(max(1, len(text) - 7))] for text in texts]
+    assert len(rows) == len(texts) ** 2
+    for left, right, count, least in rows:
+        assert count == len(shingles[left]) and least <= len(set(shingles[left]) ^ set(shingles[right]))
+
+
+def test_lines_that_clearly_miss_each_other_are_not_verified_pair_by_pair(spark, monkeypatch):
+    verified, verify = [], LineDedup._verify
+
+    def counted(self, pairs, texts):
+        verified.append(pairs.count())
+        return verify(self, pairs, texts)
+
+    monkeypatch.setattr(LineDedup, "_verify", counted)
+    rows = [(seed, f"{prose(0, 100, LETTERS)} {prose(seed, 25, LETTERS)}") for seed in range(1, 17)]
+    assert LineDedup().repeated_lines(documents(spark, rows)).collect() == by_all_pairs(rows) == []
+    assert 0 < sum(verified) < len(rows)
+
+
 def test_repetitive_lines_match_whatever_their_length(spark):
     rows = [(1, "=" * 10 + "\n" + "ab " * 5_000), (2, "ab " * 6 + "\n" + "=" * 9_000)]
     assert sorted(LineDedup().repeated_lines(documents(spark, rows)).collect()) == [(2, 1, 1, 2), (2, 2, 1, 1)]
